@@ -1,21 +1,44 @@
-"""The session that the command line runs on. Library functions take any session and never change its settings."""
+"""Session settings. Library functions work on any session and leave its settings as they found them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+WRITE_SETTINGS = {
     # Unlike the default INT96, these timestamps carry Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a small cached micro-batch shrink to a few partitions, and so be written as a few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+RECOMMENDED_SETTINGS = {
+    **WRITE_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression costs more than running a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch compiles more classes than the default cache holds, so the next would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(app_name: str = "barflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings; master and sizing are left to spark-submit."""
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. A streaming query that starts inside keeps its own copy of them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -2,7 +2,7 @@
 
 import datetime as dt
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from barflow.functions.columns import named
 from barflow.operators.messages import message_decoder
 from barflow.operators.slices import Extent
+from barflow.session import WRITE_SETTINGS, temporary_settings
 from barflow.sources.batch_table import BatchTable
 from barflow.sources.files import Location
 from barflow.sources.scratch import cached
@@ -25,6 +26,7 @@ class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables together in one folder, and resumes from there."""
 
     output: BatchTable
+    settings: Mapping[str, str] = WRITE_SETTINGS
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
@@ -36,18 +38,20 @@ class StreamJob(ABC):
 
     def start(self, topic: Topic, every: str = "5 seconds") -> StreamingQuery:
         """Run until stopped. An error ends the query, and the next start retries the same batch."""
-        return self._resuming_writer(topic).trigger(processingTime=every).start()
+        return self._resume(topic, processingTime=every)
 
     def catch_up(self, topic: Topic) -> DataFrame:
         """Work off what the topic holds now, stop, and return the job's result so far."""
-        self._resuming_writer(topic).trigger(availableNow=True).start().awaitTermination()
+        self._resume(topic, availableNow=True).awaitTermination()
         return self.output.read()
 
     def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
         return BatchTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
 
-    def _resuming_writer(self, topic: Topic) -> DataStreamWriter:
-        return self.writer(topic.read_stream(self.spark)).option("checkpointLocation", f"{self.output_dir}/checkpoint")
+    def _resume(self, topic: Topic, **trigger: str | bool) -> StreamingQuery:
+        writer = self.writer(topic.read_stream(self.spark)).trigger(**trigger)
+        with temporary_settings(self.spark, self.settings):
+            return writer.start(checkpointLocation=f"{self.output_dir}/checkpoint")
 
 
 @dataclass(frozen=True)

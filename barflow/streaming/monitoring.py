@@ -66,9 +66,12 @@ class FeedSessions(MicroBatchJob):
 class FeedCounts(StreamJob):
     """Keeps `daily_counts`: rows received per day, beside estimates of the distinct series and bars among them.
 
-    The state is two fixed-size sketches per day, however many series there are.
+    Every task sketches its own rows, and the state is two fixed-size sketches per day however many series there
+    are, so a single state partition is enough.
     """
 
+    settings = {"spark.sql.shuffle.partitions": "1"}
+
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.output = self.table(
