@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -23,13 +23,14 @@ def named(**columns: Column | str) -> list[Column]:
     ]
 
 
-def computed_once(**columns: Column | str) -> Column:
-    """Like `named`, for costly expressions that are filtered on afterwards.
+def with_costly(rows: DataFrame, **columns: Column | str) -> DataFrame:
+    """Add columns that are expensive to compute and are filtered on afterwards.
 
     Spark pushes a filter below a projection by copying the projected expression into it, which would parse the
-    same text once per mention. A filter cannot pass the one-row generator returned here.
+    same text once per mention. A filter cannot pass the one-row generator that the values go through here.
     """
-    return F.inline(F.array(F.struct(*named(**columns))))
+    computed = rows.withColumn("_costly", F.struct(*named(**columns)))
+    return computed.selectExpr("* EXCEPT (_costly)", "inline(array(_costly))")
 
 
 def nested_literal(value: Any, data_type: DataType | str) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from barflow.functions.columns import ColumnOrName, as_column
 
 _PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)\z"
+# From here on, a double has no fraction left to round.
+_WHOLE_FROM = 2.0**52
 
 
 def is_finite(number: ColumnOrName) -> Column:
@@ -35,6 +37,13 @@ def plain_decimal(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double"))
 
 
+def rounded(number: ColumnOrName, decimals: int) -> Column:
+    """Round away the noise in the last bits of a computed value, without `round`'s costly detour through decimals."""
+    scale = 10.0**decimals
+    scaled = as_column(number) * scale
+    return F.when(F.abs(scaled) < _WHOLE_FROM, F.rint(scaled) / scale + 0.0).otherwise(as_column(number))
+
+
 def percent_of(value: ColumnOrName, base: ColumnOrName) -> Column:
     """100 * value / base, null for a base of zero."""
     return F.try_divide(as_column(value) * 100, base)

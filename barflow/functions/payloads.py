@@ -1,16 +1,16 @@
 """Strict reading of JSON message payloads with Spark's own parser.
 
-Left to itself, `from_json` ignores whatever follows the first value, cannot tell "308.5" from 308.5 in a text field,
-and lets one mistyped field spoil a record. Two small edits to the text before parsing close these gaps:
-
-* A space is put after every double quote. Outside strings that is harmless; inside, every key and every quoted
-  value now starts with a space, which no other value does. All fields can then be declared as text, so that none
-  is ever mistyped, and still reveal their JSON type. A value read this way is called a token here.
-* The payload is followed by an end marker whose key lacks that space. No payload can imitate the marker, so
-  finding it in second place proves that the payload was exactly one value.
+Left to itself, `from_json` has two gaps, which small edits to the text close before it is parsed:
+
+* It ignores whatever follows the first value. So the payload goes into an array ahead of an end marker, and finding
+  the marker in second place shows that the payload was exactly one value.
+* It reports a mistyped field just like broken JSON, and in a text field it cannot tell "308.5" from 308.5. So
+  `parse_tokens` puts a space after every double quote. Outside strings that is harmless; inside, every quoted value
+  now starts with a space, which no other value does. All fields can then be declared as text, so that none is ever
+  mistyped, and still reveal their JSON type. A value read this way is called a token here.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,49 +18,43 @@ from pyspark.sql import functions as F
 from barflow.functions.columns import ColumnOrName, as_column
 
 _MARK = " "
+_END = "barflow end of payload"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "broken"}
 
 # JSON types by the first character of a token. The parser hands bare NaN and infinities back in quotes.
 _TYPE_BY_INITIAL = {_MARK: "string", '"': "non_finite", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def parse_envelope(payload: ColumnOrName, keys: Iterable[str] | None = None) -> Column:
-    """Parse a binary payload for `envelope_body`, keeping the given top-level keys or else all of them."""
-    if keys is None:
-        body_type = "map<string, string>"
-    else:
-        body_type = "struct<" + "".join(f"`{_MARK}{key}`: string, " for key in keys) + "`end`: string>"
-    text = F.try_validate_utf8(as_column(payload).cast("string"))
-    wrapped = F.concat(F.lit('{"items":['), F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')), F.lit(',{"end":1}]}'))
-    return F.from_json(wrapped, f"items array<{body_type}>, broken string", _OPTIONS)
-
-
-def envelope_body(envelope: Column) -> Column:
-    """The parsed object; null unless the payload was one complete UTF-8 JSON object."""
-    items = envelope["items"]
-    return F.when(envelope["broken"].isNull() & F.get(items, 1)["end"].isNotNull(), F.get(items, 0))
+def parse_typed(payload: ColumnOrName, types: Mapping[str, str]) -> Column:
+    """Parse a binary payload straight into Spark types. This is the fast way, but one mistyped field fails it."""
+    return _parse(_utf8(payload), _struct_of(types))
 
 
-def token(body: Column, key: str) -> Column:
-    """The last value that the object gives for one of the declared keys."""
-    return body[_MARK + key]
+def parse_tokens(payload: ColumnOrName, keys: Iterable[str] | None = None) -> Column:
+    """Parse a binary payload into the tokens of the given top-level keys, or else of all of them."""
+    body_type = "map<string, string>" if keys is None else _struct_of({_MARK + key: "string" for key in keys})
+    return _parse(F.replace(_utf8(payload), F.lit('"'), F.lit(f'"{_MARK}')), body_type)
 
 
-def token_text(value: Column) -> Column:
-    """The content of a quoted token, else null."""
-    return F.when(F.startswith(value, F.lit(_MARK)), _unmarked(value))
+def parsed_object(parsed: str) -> Column:
+    """The object in a column made by either parse; null unless the payload was one complete UTF-8 JSON object."""
+    is_complete = f"{parsed}.broken IS NULL AND get({parsed}.items, 1)['{_END}'] IS NOT NULL"
+    return F.expr(f"if({is_complete}, get({parsed}.items, 0), NULL)")
 
 
-def token_number(value: Column) -> Column:
-    """The value of an unquoted number token, else null."""
-    return F.when(value.rlike(r"\A[-0-9]"), value.cast("double"))
+def token_value(tokens: str, key: str, data_type: str) -> Column:
+    """A key's last value in a column of tokens, as 'string' if it is quoted or as 'double' if it is a bare number."""
+    token = f"{tokens}.`{_MARK}{key}`"
+    if data_type == "string":
+        return F.when(F.expr(f"startswith({token}, '{_MARK}')"), _unmarked(F.expr(token)))
+    return F.expr(f"if(startswith({token}, '{_MARK}'), NULL, try_cast({token} AS double))")
 
 
-def key_types(body: Column) -> Column:
+def key_types(tokens: Column) -> Column:
     """The `field_name` and `json_type` of every key of an object parsed whole; a repeated key's last value counts."""
-    names = F.reverse(F.map_keys(body))
+    names = F.reverse(F.map_keys(tokens))
     last_entries = F.filter(
-        F.reverse(F.map_entries(body)), lambda entry, index: F.array_position(names, entry["key"]) == index + 1
+        F.reverse(F.map_entries(tokens)), lambda entry, index: F.array_position(names, entry["key"]) == index + 1
     )
     return F.transform(
         last_entries,
@@ -70,10 +64,24 @@ def key_types(body: Column) -> Column:
     )
 
 
-def _token_type(value: Column) -> Column:
-    json_type = F.when(value.isNull(), "null")
+def _utf8(payload: ColumnOrName) -> Column:
+    return F.try_validate_utf8(as_column(payload).cast("string"))
+
+
+def _struct_of(types: Mapping[str, str]) -> str:
+    fields = ", ".join(f"`{key}`: {data_type}" for key, data_type in {**types, _END: "string"}.items())
+    return f"struct<{fields}>"
+
+
+def _parse(text: Column, body_type: str) -> Column:
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    return F.from_json(wrapped, f"items array<{body_type}>, broken string", _OPTIONS)
+
+
+def _token_type(token: Column) -> Column:
+    json_type = F.when(token.isNull(), "null")
     for initial, name in _TYPE_BY_INITIAL.items():
-        json_type = json_type.when(F.startswith(value, F.lit(initial)), name)
+        json_type = json_type.when(F.startswith(token, F.lit(initial)), name)
     return json_type.otherwise("number")
 
 

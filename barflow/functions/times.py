@@ -55,7 +55,7 @@ def message_date(instant: ColumnOrName) -> Column:
     return F.when(is_utc_midnight(instant), utc_date(instant).cast("string")).otherwise(utc_text(instant))
 
 
-def parse_message_date(text: Column) -> Column:
+def parse_message_date(text: ColumnOrName) -> Column:
     """The inverse of `message_date`; null for any other spelling and for days or times that do not exist."""
     with_time_and_zone = F.concat(F.rpad(text, len("yyyy-MM-dd HH:mm:ss"), " 00:00:00"), F.lit("Z"))
-    return F.when(text.rlike(_DATE_OR_TIME), with_time_and_zone.try_cast("timestamp"))
+    return F.when(F.rlike(text, F.lit(_DATE_OR_TIME)), with_time_and_zone.try_cast("timestamp"))

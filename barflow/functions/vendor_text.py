@@ -44,9 +44,9 @@ def stream_volume(text: ColumnOrName) -> Column:
     return _scaled_volume(text).when(is_blank(text), 0.0).otherwise(plain_decimal(F.trim(text)))
 
 
-def suffixed_volume(text: Column) -> Column:
+def suffixed_volume(text: ColumnOrName) -> Column:
     """`stream_volume` for messages, in which a unit only counts as the last character."""
-    return F.when(~text.rlike(f"(?i)[{_UNIT_LETTERS}] *[^ ]"), stream_volume(text))
+    return F.when(~F.rlike(text, F.lit(f"(?i)[{_UNIT_LETTERS}] *[^ ]")), stream_volume(text))
 
 
 def has_no_unit(text: ColumnOrName) -> Column:

@@ -1,40 +1,25 @@
-"""Keeping the bar archive: compaction, merging vendor downloads in, price history and daily index bars."""
+"""Keeping the bar archive: compaction, merging vendor downloads in, and daily index bars."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.functions.columns import computed_once, named
+from barflow.functions.columns import named
 from barflow.functions.numbers import finite_columns
 from barflow.functions.times import utc_date, utc_midnight
-from barflow.functions.vendor_text import parse_date, parse_price
-from barflow.operators.cleaning import clean_rows, newest_deliveries, parse_vendor_rows, rejected_rows
-from barflow.operators.latest import last_per_key
-from barflow.operators.ordered import OrderedRows, running_last, running_sum
-from barflow.schemas import BAR_KEY, BAR_NUMBERS, LOAD_ORDER, TABLES
+from barflow.operators.cleaning import clean_rows, parse_vendor_rows, rejected_rows
+from barflow.operators.versions import newest_bars, newest_deliveries
+from barflow.schemas import BAR_KEY, BAR_NUMBERS, TABLES
+from barflow.session import run_together
 from barflow.sources.batch_table import BatchTable
 from barflow.sources.scratch import cached
 from barflow.sources.tables import replace_table
 
 
-def newest_bars(bars: DataFrame) -> DataFrame:
-    """One bar per series and time. The version loaded last wins whole, with NaN and infinities made null.
-
-    `n_versions` counts the versions, and `price_changed` tells whether they disagree about the price.
-    """
-    versions = named(n_versions="count(*)", price_changed="coalesce(min(price) < max(price), false)")
-    return last_per_key(bars.withColumns(finite_columns(BAR_NUMBERS)), BAR_KEY, LOAD_ORDER, *versions)
-
-
 def compact(bars: DataFrame, output_dir: str) -> DataFrame:
     """Write `newest_bars` sorted by series and time, so that reloads and corrections stop distorting row windows."""
     return replace_table(newest_bars(bars).orderBy(*BAR_KEY), output_dir)
 
 
-def merged_archive(spark: SparkSession, output_dir: str) -> BatchTable:
-    """The table that `merge_downloads` keeps."""
-    return BatchTable(spark, f"{output_dir}/archive", f"{TABLES['price_bars']}, outcome string", BAR_KEY)
-
-
 def merge_downloads(vendor_rows: DataFrame, bars: DataFrame, output_dir: str) -> DataFrame:
     """Upsert the newest delivery of each series and date into `archive/`, and return the whole archive.
 
@@ -42,46 +27,23 @@ def merge_downloads(vendor_rows: DataFrame, bars: DataFrame, output_dir: str) ->
     not at all. `outcome` tells whether a row was 'kept' from the first load, 'replaced' or 'inserted'. Vendor rows
     that cannot be read go to `rejected/`.
     """
-    archive = merged_archive(bars.sparkSession, output_dir)
-    archive.load_once(lambda: newest_bars(bars).withColumn("outcome", F.lit("kept")))
+    spark = bars.sparkSession
+    archive = BatchTable(spark, f"{output_dir}/archive", f"{TABLES['price_bars']}, outcome string", BAR_KEY)
     with cached(parse_vendor_rows(vendor_rows)) as parsed:
         rejected = rejected_rows(parsed)
-        BatchTable(bars.sparkSession, f"{output_dir}/rejected", rejected.schema.toDDL(), ("delivery_id", "row_id")).write(rejected)
-        delivered = newest_deliveries(clean_rows(parsed)).select(
-            "series_id", *BAR_NUMBERS, *named(bar_id="row_id", bar_ts=utc_midnight("bar_date"), loaded_at="delivered_at")
+        quarantine = BatchTable(spark, f"{output_dir}/rejected", rejected.schema.toDDL(), ("delivery_id", "row_id"))
+        run_together(
+            spark,
+            lambda: quarantine.write(rejected),
+            lambda: archive.load_once(lambda: newest_bars(bars).selectExpr("*", "'kept' AS outcome")),
         )
+        as_archived = named(bar_id="row_id", bar_ts=utc_midnight("bar_date"), loaded_at="delivered_at")
+        delivered = newest_deliveries(clean_rows(parsed)).select("series_id", *BAR_NUMBERS, *as_archived)
         known = archive.read().selectExpr(*BAR_KEY, "'replaced' AS outcome")
         archive.write(delivered.join(known, list(BAR_KEY), "left").fillna({"outcome": "inserted"}))
     return archive.read()
 
 
-def price_revisions(vendor_rows: DataFrame) -> DataFrame:
-    """Every version of each day's closing price, valid from the delivery that brought it until the next change."""
-    day = ("series_id", "bar_date")
-    quotes = vendor_rows.select(
-        "series_id", "delivered_at", "row_id", computed_once(bar_date=parse_date("date_text"), price=parse_price("price_text"))
-    ).dropna(subset=["bar_date", "price"])
-    deliveries = last_per_key(quotes, (*day, "delivered_at"), ("row_id",))
-    dates = vendor_rows.select("series_id", "delivered_at", parse_date("date_text").alias("bar_date"))
-    numbered = (
-        OrderedRows.of(deliveries, day, ("delivered_at",), spread_like=dates)
-        .running(previous_price=running_last("price", with_current_row=False))
-        .with_columns(starts_version=F.expr("int(price IS DISTINCT FROM previous_price)"))
-        .running(version_no=running_sum("starts_version"))
-        .to_frame()
-    )
-    # The delivery that starts a version also ends the one before, so it reports to both.
-    reports = numbered.selectExpr("*", "explode(if(starts_version = 1 AND version_no > 1, array(0, 1), array(0))) AS ends")
-    return reports.groupBy(*day, *named(version_no="int(version_no - ends)")).agg(
-        *named(
-            price="max(price) FILTER (WHERE ends = 0)",
-            valid_from="min(delivered_at)",
-            valid_to="max(delivered_at) FILTER (WHERE ends = 1)",
-            n_deliveries="count_if(ends = 0)",
-        )
-    )
-
-
 def write_daily_bars(ticks: DataFrame, output_dir: str, series_id: int = 0) -> DataFrame:
     """Roll priced ticks up into one bar per UTC day, written by date as a series that training and publishing read."""
     priced = ticks.withColumns(finite_columns(("price", "volume"))).dropna(subset="price")

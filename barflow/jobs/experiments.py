@@ -1,7 +1,8 @@
-"""Comparing ways to train the direction model. The logistic models of an experiment share every pass over the rows."""
+"""Comparing ways to train the direction model. An experiment's logistic models share every pass over the rows."""
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
 from barflow.functions.numbers import log_loss, log_odds_of
-from barflow.jobs.train import ON_TRAIN
 from barflow.models.direction import DirectionModel
 from barflow.models.logistic import Problem, fit_all, try_fit_all
+from barflow.models.metrics import compare_contenders
 from barflow.models.newton import Fit
 from barflow.models.store import ModelStore
 from barflow.operators.features import FEATURES, TRAINING, labelled_rows, momentum_sql
-from barflow.operators.splits import SEED, with_holdout, with_time_blocks
+from barflow.operators.splits import IS_TEST, IS_TRAIN, SEED, with_holdout, with_time_blocks
+from barflow.schemas import BAR_ORDER
 from barflow.sources.scratch import materialize
 from barflow.sources.tables import summary_frame
 
@@ -30,39 +32,49 @@ FEATURE_SETS = {
     "momentum_only": ("momentum_5",),
 }
 
+_EXAMPLE = (*BAR_ORDER, *FEATURES, "target")
+# Prices are mostly noise, so a leaf must speak for a fair share of the rows.
+_MIN_LEAF_SHARE = 0.005
+
 
 def walk_forward(bars: DataFrame, n_folds: int = 4) -> DataFrame:
     """Cut the labelled bars into equal stretches of time, and test on each a model fitted on all before it.
 
     A fold whose past lacks a class has row counts but no scores.
     """
-    rows = with_time_blocks(materialize(labelled_rows(bars)), n_folds + 1)
+    rows = with_time_blocks(materialize(labelled_rows(bars).select(*_EXAMPLE)), n_folds + 1)
     problems = {fold: Problem(rows=f"block < {fold}") for fold in range(1, n_folds + 1)}
-    fits = try_fit_all(rows, list(problems.values()))
-    scored = rows.withColumns(
-        {
-            f"z_{fold}": problem.log_odds(fit) if fit else F.lit(None).cast("double")
-            for (fold, problem), fit in zip(problems.items(), fits)
-        }
-    ).withColumns({f"loss_{fold}": log_loss(f"z_{fold}") for fold in problems})
-    results = ", ".join(
-        f"""struct(
-            {fold} AS fold,
-            count_if(block < {fold}) AS n_train,
-            count_if(block = {fold}) AS n_test,
-            avg(loss_{fold}) FILTER (WHERE block < {fold}) AS train_log_loss,
-            avg(loss_{fold}) FILTER (WHERE block = {fold}) AS test_log_loss,
-            avg(int(int(z_{fold} > 0) = target)) FILTER (WHERE block = {fold}) AS test_accuracy)"""
-        for fold in problems
+    log_odds = {
+        fold: problem.log_odds(fit) if fit else F.lit(None).cast("double")
+        for (fold, problem), fit in zip(problems.items(), try_fit_all(rows, list(problems.values())))
+    }
+    results = (
+        compare_contenders(rows, log_odds, ["block"])
+        .groupBy(*named(fold="contender"))
+        .agg(
+            *named(
+                n_train="sum(n_rows) FILTER (WHERE block < contender)",
+                n_test="sum(n_rows) FILTER (WHERE block = contender)",
+                train_loss="sum(n_rows * log_loss) FILTER (WHERE block < contender)",
+                test_log_loss="max(log_loss) FILTER (WHERE block = contender)",
+                test_accuracy="max(accuracy) FILTER (WHERE block = contender)",
+            )
+        )
+    )
+    folds = summary_frame(bars.sparkSession, [(fold,) for fold in problems], "fold int")
+    return folds.join(results, "fold", "left").select(
+        "fold",
+        *named(n_train="zeroifnull(n_train)", n_test="zeroifnull(n_test)", train_log_loss="train_loss / n_train"),
+        "test_log_loss",
+        "test_accuracy",
     )
-    return scored.selectExpr(f"array({results}) AS folds").selectExpr("inline(folds)")
 
 
 def tune_penalty(bars: DataFrame, model_dir: str, c_exponents: Sequence[int] = C_EXPONENTS) -> DataFrame:
-    """Fit with C = 10^exponent for each exponent, and save the model with the least test loss; ties go to the smaller C."""
+    """Fit with C = 10^exponent for each exponent, and save the model with the least test loss, or the smaller C."""
     exponents = sorted(c_exponents)
-    rows = with_holdout(materialize(labelled_rows(bars)))
-    fits, losses = _fit_and_test(rows, [Problem(penalty=10.0**-exponent, rows=ON_TRAIN.rows) for exponent in exponents])
+    problems = [Problem(penalty=10.0**-exponent, rows=IS_TRAIN) for exponent in exponents]
+    fits, losses = _fit_and_test(labelled_rows(bars).select(*_EXAMPLE), problems)
     best = losses.index(min(losses))
     ModelStore(bars.sparkSession, model_dir).publish(DirectionModel.from_fit(fits[best], TRAINING.momentum))
     return summary_frame(
@@ -77,9 +89,9 @@ def tune_penalty(bars: DataFrame, model_dir: str, c_exponents: Sequence[int] = C
 
 def compare_feature_sets(bars: DataFrame) -> DataFrame:
     """Fit each of `FEATURE_SETS` on the same rows: those on which both kinds of momentum are defined."""
-    comparable = labelled_rows(bars).where("earlier_price <> 0").selectExpr("*", f"{momentum_sql('ratio')} AS momentum_ratio")
-    problems = [Problem(features, rows=ON_TRAIN.rows) for features in FEATURE_SETS.values()]
-    fits, losses = _fit_and_test(with_holdout(materialize(comparable)), problems)
+    comparable = labelled_rows(bars).where("earlier_price <> 0")
+    problems = [Problem(features, rows=IS_TRAIN) for features in FEATURE_SETS.values()]
+    fits, losses = _fit_and_test(comparable.select(*_EXAMPLE, *named(momentum_ratio=momentum_sql("ratio"))), problems)
     return summary_frame(
         bars.sparkSession,
         [(name, fit.n_rows, fit.objective / fit.n_rows, loss) for name, fit, loss in zip(FEATURE_SETS, fits, losses)],
@@ -90,34 +102,34 @@ def compare_feature_sets(bars: DataFrame) -> DataFrame:
 def challenge_with_forest(bars: DataFrame, forest_dir: str, n_trees: int = 20, max_depth: int = 5) -> DataFrame:
     """Test a random forest against the logistic model, and both against always stating the base rate.
 
-    All three learn from the same features and split by time. The forest is saved in MLlib's format; `best` marks
-    the least test loss, and `beats_logistic` a loss below the logistic model's.
+    All three learn from the same features and split by time. The forest is saved as an MLlib pipeline, which holds
+    its feature list; `best` marks the least test loss, and `beats_logistic` a loss below the logistic model's.
     """
-    rows = with_holdout(materialize(labelled_rows(bars)))
-    problems = {"base_rate": Problem(features=(), rows=ON_TRAIN.rows), "logistic": ON_TRAIN}
+    rows = with_holdout(materialize(labelled_rows(bars).select(*_EXAMPLE)))
+    problems = {"base_rate": Problem(features=(), rows=IS_TRAIN), "logistic": Problem(rows=IS_TRAIN)}
     fits = fit_all(rows, list(problems.values()))
 
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    forest = RandomForestClassifier(
-        labelCol="target", numTrees=n_trees, maxDepth=max_depth, minWeightFractionPerNode=0.005, impurity="entropy", seed=SEED
-    ).fit(vectors.where(ON_TRAIN.rows))
+    trees = RandomForestClassifier(
+        labelCol="target",
+        numTrees=n_trees,
+        maxDepth=max_depth,
+        minWeightFractionPerNode=_MIN_LEAF_SHARE,
+        impurity="entropy",
+        seed=SEED,
+    )
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    forest = Pipeline(stages=[assembler, trees]).fit(rows.where(IS_TRAIN))
     forest.write().overwrite().save(forest_dir)
 
     log_odds = {name: problem.log_odds(fit) for (name, problem), fit in zip(problems.items(), fits)}
     log_odds["random_forest"] = log_odds_of(vector_to_array("probability")[1])
-    tested = (
-        forest.transform(vectors.where("split = 'test'"))
-        .select("target", *named(**log_odds))
-        .unpivot("target", list(log_odds), "contender", "z")
-        .groupBy("contender")
-        .agg(*named(n_test="count(*)", test_accuracy="avg(int(int(z > 0) = target))", test_log_loss=F.avg(log_loss("z"))))
-    )
+    tested = compare_contenders(forest.transform(rows.where(IS_TEST)), log_odds)
     results = {row.contender: row for row in tested.collect()}
-    best = min(log_odds, key=lambda name: results[name].test_log_loss)
+    best, to_beat = min(log_odds, key=lambda name: results[name].log_loss), results["logistic"].log_loss
     return summary_frame(
         bars.sparkSession,
         [
-            (name, fits[0].n_rows, *row[1:], row.test_log_loss < results["logistic"].test_log_loss, name == best)
+            (name, fits[0].n_rows, row.n_rows, row.accuracy, row.log_loss, row.log_loss < to_beat, name == best)
             for name, row in sorted(results.items())
         ],
         "contender string, n_train bigint, n_test bigint, test_accuracy double, test_log_loss double, "
@@ -125,8 +137,10 @@ def challenge_with_forest(bars: DataFrame, forest_dir: str, n_trees: int = 20, m
     )
 
 
-def _fit_and_test(rows: DataFrame, problems: Sequence[Problem]) -> tuple[list[Fit], list[float]]:
+def _fit_and_test(examples: DataFrame, problems: Sequence[Problem]) -> tuple[list[Fit], list[float]]:
+    """Each problem's fit on the earlier rows, and its mean loss on the latest fifth."""
+    rows = with_holdout(materialize(examples))
     fits = fit_all(rows, problems)
     losses = [F.avg(log_loss(problem.log_odds(fit))) for problem, fit in zip(problems, fits)]
-    (test_losses,) = rows.where("split = 'test'").agg(*losses).collect()
+    (test_losses,) = rows.where(IS_TEST).agg(*losses).collect()
     return fits, list(test_losses)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.times import utc_midnight
-from barflow.operators.features import FEATURES, TRAINING, labelled_rows, with_features
+from barflow.operators.features import FEATURES, FEATURES_DDL, TRAINING, labelled_rows, with_features
 from barflow.operators.restating import restated_features, surroundings
 from barflow.schemas import BAR_ORDER
 from barflow.sources.batch_table import BatchTable
@@ -26,8 +26,8 @@ def write_training_table(bars: DataFrame, output_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that `refresh` keeps: training features and target for every bar, complete or not."""
-    features = ", ".join(f"{name} double" for name in FEATURES)
-    return BatchTable(spark, path, f"bar_id bigint, series_id bigint, outcome string, {features}, target int", ["bar_id"])
+    schema = f"bar_id bigint, series_id bigint, outcome string, {FEATURES_DDL}, target int"
+    return BatchTable(spark, path, schema, ["bar_id"])
 
 
 def refresh(bars: DataFrame, table_dir: str, loaded_since: dt.date) -> DataFrame:
@@ -42,7 +42,8 @@ def refresh(bars: DataFrame, table_dir: str, loaded_since: dt.date) -> DataFrame
 
     table = feature_table(bars.sparkSession, table_dir)
     table.load_once(lambda: with_features(old, TRAINING).withColumn("outcome", F.lit("loaded")))
-    with cached(surroundings(old, new, BAR_ORDER)) as nearby:
+    n_series = new.select("series_id").distinct().count()
+    with cached(surroundings(new, old, BAR_ORDER, n_series)) as nearby:
         touched = restated_features(nearby, TRAINING, BAR_ORDER)
         batch = table.write(touched.selectExpr("*", "if(is_changed, 'inserted', 'updated') AS outcome"))
     return table.read_batch(batch)

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.errors import EmptySplitError, UnreadableTextError
 from barflow.functions.columns import named
-from barflow.operators.cleaning import clean_rows, newest_deliveries, parse_vendor_rows, rejected_cells, rejected_rows, split_downloads
+from barflow.operators.cleaning import clean_rows, parse_vendor_rows, rejected_cells, rejected_rows, split_downloads
 from barflow.operators.splits import SPLIT_DATE
+from barflow.operators.versions import newest_deliveries
+from barflow.session import run_together
 from barflow.sources.csv_files import write_bar_csv
 from barflow.sources.scratch import cached
 from barflow.sources.tables import read_downloads, read_vendor_rows, replace_table
@@ -77,9 +79,12 @@ def prepare(
 
         prepared = Prepared(f"{output_dir}/training", f"{output_dir}/simulation", f"{output_dir}/rejected", *counts)
         bars = newest_deliveries(clean_rows(parsed)) if newest_only else clean_rows(parsed)
-        write_bar_csv(bars.where(is_training), prepared.training_dir)
-        write_bar_csv(bars.where(f"NOT {is_training}"), prepared.simulation_dir)
-        replace_table(rejected_rows(parsed), prepared.rejected_dir)
+        run_together(
+            spark,
+            lambda: write_bar_csv(bars.where(is_training), prepared.training_dir),
+            lambda: write_bar_csv(bars.where(f"NOT {is_training}"), prepared.simulation_dir),
+            lambda: replace_table(rejected_rows(parsed), prepared.rejected_dir),
+        )
     log.info("loaded %d rows: %d training, %d simulation, %d rejected", *counts)
     return prepared
 

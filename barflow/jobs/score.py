@@ -2,15 +2,14 @@
 
 import functools
 import itertools
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
-from barflow.functions.numbers import log_loss
 from barflow.functions.times import utc_text
 from barflow.models.direction import DirectionModel
+from barflow.models.metrics import compare_contenders
 from barflow.models.store import ModelStore
 from barflow.operators.features import SERVING, labelled_rows
 from barflow.sources.scratch import materialize
@@ -18,7 +17,9 @@ from barflow.sources.tables import replace_table, summary_frame
 
 MODELS_PER_PASS = 24
 
-_COMPARISON = "model_id bigint, n_bars bigint, n_predicted_up bigint, n_correct bigint, accuracy double, log_loss double"
+_COMPARISON = (
+    "model_id bigint, n_bars bigint, n_predicted_up bigint, n_correct bigint, accuracy double, log_loss double"
+)
 
 
 def score_archive(bars: DataFrame, model: DirectionModel, output_dir: str) -> DataFrame:
@@ -36,31 +37,16 @@ def score_archive(bars: DataFrame, model: DirectionModel, output_dir: str) -> Da
 
 
 def compare_versions(bars: DataFrame, store: ModelStore) -> DataFrame:
-    """Accuracy and log loss of every saved version on the same bars. Versions share passes, side by side as columns."""
-    rows = labelled_rows(bars, SERVING)
+    """Accuracy and log loss of every saved version on the same bars. Up to `MODELS_PER_PASS` share a pass."""
     passes = list(itertools.batched(store.versions(), MODELS_PER_PASS))
     if not passes:
         return summary_frame(bars.sparkSession, [], _COMPARISON)
+    rows = labelled_rows(bars, SERVING)
     if len(passes) > 1:
         rows = materialize(rows)
-    return functools.reduce(DataFrame.unionByName, (_evaluate(rows, models) for models in passes))
-
-
-def _evaluate(rows: DataFrame, models: Sequence[DirectionModel]) -> DataFrame:
-    scored = rows.withColumns({f"z_{index}": model.log_odds() for index, model in enumerate(models)}).withColumns(
-        {f"loss_{index}": log_loss(f"z_{index}") for index in range(len(models))}
-    )
-    results = ", ".join(
-        f"""struct(
-            {model.model_id}L AS model_id,
-            count(*) AS n_bars,
-            count_if(z_{index} > 0) AS n_predicted_up,
-            count_if(int(z_{index} > 0) = target) AS n_correct,
-            avg(loss_{index}) AS log_loss)"""
-        for index, model in enumerate(models)
-    )
-    return (
-        scored.selectExpr(f"array({results}) AS models")
-        .selectExpr("inline(models)")
-        .selectExpr("* EXCEPT (log_loss)", "try_divide(n_correct, n_bars) AS accuracy", "log_loss")
+    results = (compare_contenders(rows, {model.model_id: model.log_odds() for model in models}) for models in passes)
+    compared = functools.reduce(DataFrame.union, results).selectExpr(
+        "bigint(contender) AS model_id", "n_rows AS n_bars", "* EXCEPT (contender, n_rows)"
     )
+    listed = store.table().select("model_id").join(compared, "model_id", "left")
+    return listed.fillna(0, ["n_bars", "n_predicted_up", "n_correct"])

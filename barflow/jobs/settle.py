@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from barflow.functions.columns import named
 from barflow.functions.numbers import log_loss, log_odds_of
 from barflow.models.logistic import fit_per_group
-from barflow.operators.joins import join_per_key
 from barflow.operators.outcomes import settled_probabilities, with_outcomes
 from barflow.sources.batch_table import BatchTable
 from barflow.sources.scratch import materialize
@@ -36,19 +35,15 @@ def recalibrate(log: DataFrame, bars: DataFrame, output_dir: str) -> DataFrame:
     stated = materialize(
         settled_probabilities(log, bars).select("deployment", "target", log_odds_of("probability_1").alias("stated"))
     )
-    lines = materialize(fit_per_group(stated, "deployment", ["stated"]))
-    corrections = (
-        join_per_key(stated, lines, ["deployment"], "left")
-        .selectExpr("*", "intercept + weights[0] * stated AS corrected")
-        .groupBy("deployment")
-        .agg(
-            *named(
-                n_predictions="count(*)",
-                slope="first(weights[0])",
-                intercept="first(intercept)",
-                log_loss_before=F.avg(log_loss("stated")),
-                log_loss_after=F.avg(log_loss("corrected")),
-            )
-        )
+    before = stated.groupBy("deployment").agg(
+        *named(n_predictions="count(*)", log_loss_before=F.avg(log_loss("stated")))
+    )
+    corrections = before.join(fit_per_group(stated, "deployment", ["stated"]), "deployment", "left").selectExpr(
+        "deployment",
+        "n_predictions",
+        "weights[0] AS slope",
+        "intercept",
+        "log_loss_before",
+        "log_loss AS log_loss_after",
     )
     return replace_table(corrections, output_dir)

@@ -14,16 +14,16 @@ from barflow.models.logistic import Problem, fit_all, fit_per_group
 from barflow.models.metrics import classification_report
 from barflow.models.newton import Fit
 from barflow.models.store import ModelStore
-from barflow.operators.features import FEATURES, RATIO_TRAINING, SERVING, TRAINING, Recipe, labelled_rows
+from barflow.operators.features import FEATURES, RATIO_TRAINING, SERVING, TRAINING, Recipe, labelled_rows, roll_features
 from barflow.operators.joins import join_per_key
-from barflow.operators.splits import SEED, random_side, with_holdout, with_series_holdout
+from barflow.operators.splits import IS_TEST, IS_TRAIN, SEED, random_side, with_holdout, with_series_holdout
 from barflow.schemas import SERIES_KEY
 from barflow.sources.scratch import materialize
 from barflow.sources.tables import read_bars, replace_table, summary_frame
 
 log = logging.getLogger(__name__)
 
-ON_TRAIN = Problem(rows="split = 'train'")
+_ON_TRAIN = Problem(rows=IS_TRAIN)
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Trained:
 def train(spark: SparkSession, input_path: str, model_dir: str, recipe: Recipe = TRAINING) -> Trained:
     """Fit on the earliest four fifths of the labelled bars, save the model, and test the saved copy on the rest."""
     rows = with_holdout(materialize(labelled_rows(read_bars(spark, input_path), recipe)))
-    (fit,) = fit_all(rows, [ON_TRAIN])
+    (fit,) = fit_all(rows, [_ON_TRAIN])
     saved = ModelStore(spark, model_dir).publish(DirectionModel.from_fit(fit, recipe.momentum))
     return _evaluate(saved, fit, rows)
 
@@ -55,7 +55,7 @@ def train(spark: SparkSession, input_path: str, model_dir: str, recipe: Recipe =
 def train_fallback(bars: DataFrame, seed: int = SEED) -> Trained:
     """Fit a stand-in for a missing model, on ratio momentum and a random four fifths of the bars. It is not saved."""
     rows = materialize(labelled_rows(bars, RATIO_TRAINING)).withColumn("split", random_side("bar_id", seed))
-    (fit,) = fit_all(rows, [ON_TRAIN])
+    (fit,) = fit_all(rows, [_ON_TRAIN])
     return _evaluate(DirectionModel.from_fit(fit, RATIO_TRAINING.momentum), fit, rows)
 
 
@@ -71,18 +71,23 @@ def train_per_series(bars: DataFrame, output_dir: str) -> DataFrame:
 
     A series whose training rows lack a class is listed as not `fitted`.
     """
-    rows = materialize(with_series_holdout(materialize(labelled_rows(bars))).select(*SERIES_KEY, *FEATURES, "target", "split"))
-    fits = materialize(fit_per_group(rows.where(ON_TRAIN.rows), "series_id", FEATURES))
+    series = roll_features(bars, TRAINING).where(TRAINING.is_usable)
+    rows = materialize(with_series_holdout(series).select(*SERIES_KEY, *FEATURES, "target", "split"))
+    fits = materialize(fit_per_group(rows.where(IS_TRAIN), "series_id", FEATURES))
 
     log_odds = "intercept" + "".join(f" + weights[{index}] * {name}" for index, name in enumerate(FEATURES))
     tests = (
-        join_per_key(rows.where("split = 'test'"), fits, SERIES_KEY)
+        join_per_key(rows.where(IS_TEST), fits, SERIES_KEY, fits.count())
         .groupBy(*SERIES_KEY)
         .agg(*named(test_accuracy=f"avg(int(int({log_odds} > 0) = target))"))
     )
-    sizes = rows.groupBy(*SERIES_KEY).agg(*named(n_train="count_if(split = 'train')", n_test="count_if(split = 'test')"))
-    models = sizes.join(fits, "series_id", "left").join(tests, "series_id", "left")
-    return replace_table(models.select("*", *named(fitted="weights IS NOT NULL", features=F.lit(list(FEATURES)))), output_dir)
+    sizes = rows.groupBy(*SERIES_KEY).agg(*named(n_train=f"count_if({IS_TRAIN})", n_test=f"count_if({IS_TEST})"))
+    models = (
+        sizes.join(fits.drop("n_rows"), "series_id", "left")
+        .join(tests, "series_id", "left")
+        .select("*", *named(fitted="weights IS NOT NULL", features=F.lit(list(FEATURES))))
+    )
+    return replace_table(models, output_dir)
 
 
 def retrain_and_promote(bars: DataFrame, store: ModelStore) -> DataFrame:
@@ -92,11 +97,11 @@ def retrain_and_promote(bars: DataFrame, store: ModelStore) -> DataFrame:
     """
     current = store.current()
     rows = with_holdout(materialize(labelled_rows(bars, SERVING)))
-    (fit,) = fit_all(rows, [ON_TRAIN])
+    (fit,) = fit_all(rows, [_ON_TRAIN])
     challenger = DirectionModel.from_fit(fit, SERVING.momentum)
 
-    test = rows.where("split = 'test'").select("target", *named(old=current.log_odds(), new=challenger.log_odds()))
-    ((n_test, current_loss, challenger_loss),) = test.agg(F.count("*"), F.avg(log_loss("old")), F.avg(log_loss("new"))).collect()
+    losses = (F.avg(log_loss(model.log_odds())) for model in (current, challenger))
+    ((n_test, current_loss, challenger_loss),) = rows.where(IS_TEST).agg(F.count("*"), *losses).collect()
     promoted = challenger_loss < current_loss
     if promoted:
         store.publish(challenger)
@@ -122,7 +127,7 @@ def load_or_train(spark: SparkSession, model_dir: str, fallback_bars_path: str |
 
 def _evaluate(model: DirectionModel, fit: Fit, rows: DataFrame) -> Trained:
     scored = model.score(rows)
-    entries = classification_report(scored.where("split = 'test'")).collect()
+    entries = sorted(classification_report(scored.where(IS_TEST)).collect())
     if not entries:
         raise EmptySplitError(f"all {fit.n_rows} labelled bars fell on the training side")
     report = {entry.entry: {name: entry[name] for name in entry.asDict() if name != "entry"} for entry in entries}

@@ -7,7 +7,7 @@ price averages make it take dozens of passes, for one model at a time. Here any
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from barflow.sources.tables import summary_frame
 MAX_ROWS_IN_TASK = 500_000
 
 _MODELS_PER_PASS = 2_000
+_FIT_SCHEMA = "intercept double, weights array<double>, n_rows bigint, objective double, log_loss double"
 
 
 @dataclass(frozen=True)
@@ -63,30 +64,28 @@ def try_fit_all(rows: DataFrame, problems: Sequence[Problem]) -> list[Fit | None
         fields = ", ".join(f"{value} AS x{index}" for index, value in enumerate(values))
         return f"struct({model} AS model, {problem.rows} AS used, {fields})"
 
-    stacked = rows.selectExpr("target", f"inline(array({', '.join(itertools.starmap(inputs, enumerate(problems)))}))")
+    per_model = ", ".join(inputs(model, problem) for model, problem in enumerate(problems))
+    stacked = rows.selectExpr("target", f"inline(array({per_model}))")
     fits = _fit_stacked(stacked.where("used"), width, [problem.penalty for problem in problems])
-    return [
-        fit and Fit(fit.intercept, fit.weights[: len(problem.features)], fit.n_rows, fit.objective)
-        for fit, problem in zip(fits, problems)
-    ]
+    return [fit and replace(fit, weights=fit.weights[: len(problem.features)]) for fit, problem in zip(fits, problems)]
 
 
 def fit_per_group(rows: DataFrame, key: str, features: Sequence[str], penalty: float = 1.0) -> DataFrame:
-    """`intercept` and `weights` for every value of `key` whose rows can be fitted; the others give no row.
+    """The fields of a `Fit` for every value of `key` whose rows can be fitted; the others give no row.
 
     A group of bounded size is fitted inside one task. Larger groups are never gathered: they are fitted together by
     passes over the whole cluster.
     """
     spark = rows.sparkSession
     key_type = dict(rows.dtypes)[key]
-    schema = f"`{key}` {key_type}, intercept double, weights array<double>"
+    schema = f"`{key}` {key_type}, {_FIT_SCHEMA}"
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     columns = [f"x{index}" for index in range(len(features))]
     inputs = rows.selectExpr(key, "target", *(f"double(`{name}`) AS {x}" for name, x in zip(features, columns)))
 
     def fit_group(group: pa.Table) -> pa.Table:
         fit = fit_arrays(np.column_stack([group[x].to_numpy() for x in columns]), group["target"].to_numpy(), penalty)
-        found = [{key: group[key][0].as_py(), "intercept": fit.intercept, "weights": fit.weights}] if fit else []
+        found = [{key: group[key][0].as_py(), **asdict(fit)}] if fit else []
         return pa.Table.from_pylist(found, arrow_schema)
 
     extent = Extent.of(inputs, [key])
@@ -98,7 +97,7 @@ def fit_per_group(rows: DataFrame, key: str, features: Sequence[str], penalty: f
             in_wave = F.col(key).isin(*wave)
             model = F.array_position(nested_literal(wave, f"array<{key_type}>"), F.col(key)).cast("int") - 1
             fits = _fit_stacked(inputs.where(in_wave).withColumn("model", model), len(columns), [penalty] * len(wave))
-            large_fits += [(value, fit.intercept, fit.weights) for value, fit in zip(wave, fits) if fit]
+            large_fits += [(value, *astuple(fit)) for value, fit in zip(wave, fits) if fit]
             small_groups = small_groups.where(~in_wave)
     small_fits = small_groups.groupBy(key).applyInArrow(fit_group, schema)
     return small_fits.unionByName(summary_frame(spark, large_fits, schema)) if large_fits else small_fits

@@ -1,20 +1,23 @@
 """Measures of how good predictions are. Input rows carry `target` and either `prediction` or `probability_1`."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
+from barflow.functions.numbers import log_loss
 from barflow.operators.ordered import OrderedRows, running_sum
 from barflow.sources.scratch import materialize
 
-_CLASSES = (0, 1)
-_SCORES = {
-    "precision_score": "try_divide(correct_{0}, predicted_{0})",
-    "recall_score": "try_divide(correct_{0}, support_{0})",
-    "f1_score": "try_divide(2 * correct_{0}, predicted_{0} + support_{0})",
-}
+# Every entry of the report is a weighted mean over classes. Accuracy is recall weighted by support.
+_REPORT_ENTRIES = """
+    stack(4, string(label),  1L,      precision, recall, f1,
+             'accuracy',     support, recall,    recall, recall,
+             'macro avg',    1L,      precision, recall, f1,
+             'weighted avg', support, precision, recall, f1
+    ) AS (entry, weight, precision_score, recall_score, f1_score)"""
+_REPORT_SCORES = ("precision_score", "recall_score", "f1_score")
 
 
 def classification_report(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -22,37 +25,47 @@ def classification_report(outcomes: DataFrame, keys: Sequence[str] = ()) -> Data
 
     A score of 0/0 counts as 0.
     """
-    counts, derived = {"total": "count(*)"}, {}
-    for label in _CLASSES:
-        counts[f"support_{label}"] = f"count_if(target = {label})"
-        counts[f"predicted_{label}"] = f"count_if(prediction = {label})"
-        counts[f"correct_{label}"] = f"count_if(target = {label} AND prediction = {label})"
-        derived[f"occurs_{label}"] = f"int(support_{label} + predicted_{label} > 0)"
-        derived |= {f"{score}_{label}": f"coalesce({ratio.format(label)}, 0)" for score, ratio in _SCORES.items()}
-
-    def entry(name: str, formula: str, support: str = "total", shown: str = "total") -> str:
-        scores = ", ".join(f"{formula.format(score)} AS {score}" for score in _SCORES)
-        return f"struct('{name}' AS entry, {scores}, {support} AS support, {shown} > 0 AS shown)"
-
-    entries = [
-        *(entry(str(label), f"{{0}}_{label}", f"support_{label}", f"occurs_{label}") for label in _CLASSES),
-        entry("accuracy", "try_divide(correct_0 + correct_1, total)"),
-        entry("macro avg", "try_divide({0}_0 + {0}_1, occurs_0 + occurs_1)"),
-        entry("weighted avg", "try_divide({0}_0 * support_0 + {0}_1 * support_1, total)"),
-    ]
-    scored = outcomes.groupBy(*keys).agg(*named(**counts)).select("*", *named(**derived))
-    return scored.selectExpr(*keys, f"inline(array({', '.join(entries)}))").where("shown").drop("shown")
-
-
-def accuracy(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The share of correct predictions, beside what always guessing the commoner class would achieve."""
-    return outcomes.groupBy(*keys).agg(
-        *named(
-            n_predictions="count(*)",
-            n_correct="count_if(prediction = target)",
-            accuracy="try_divide(count_if(prediction = target), count(*))",
-            majority_accuracy="try_divide(greatest(count_if(target = 1), count_if(target = 0)), count(*))",
-            beats_chance="2 * count_if(prediction = target) > count(*)",
+    confusion = outcomes.groupBy(*keys, "target", "prediction").count()
+    classes = (
+        confusion.selectExpr("*", "explode(array_distinct(array(target, prediction))) AS label")
+        .groupBy(*keys, "label")
+        .agg(
+            *named(
+                support="sum(if(target = label, count, 0))",
+                predicted="sum(if(prediction = label, count, 0))",
+                correct="sum(if(target = prediction, count, 0))",
+            )
+        )
+        .select(
+            "*",
+            *named(
+                precision="zeroifnull(try_divide(correct, predicted))",
+                recall="zeroifnull(try_divide(correct, support))",
+                f1="2 * correct / (predicted + support)",
+            ),
+        )
+    )
+    means = {score: f"sum(weight * {score}) / sum(weight)" for score in _REPORT_SCORES}
+    entries = classes.selectExpr(*keys, "support", _REPORT_ENTRIES)
+    return entries.groupBy(*keys, "entry").agg(*named(**means, support="sum(support)"))
+
+
+def compare_contenders(rows: DataFrame, log_odds: Mapping[int | str, Column], keys: Sequence[str] = ()) -> DataFrame:
+    """Counts, accuracy and mean log loss for each `contender`, given the log-odds that it states, in one pass."""
+    names = {contender: f"_log_odds_{index}" for index, contender in enumerate(log_odds)}
+    pairs = [F.struct(*named(contender=F.lit(contender), z=name)) for contender, name in names.items()]
+    return (
+        rows.withColumns({names[contender]: column for contender, column in log_odds.items()})
+        .select(*keys, "target", F.inline(F.array(*pairs)))
+        .groupBy(*keys, "contender")
+        .agg(
+            *named(
+                n_rows="count(*)",
+                n_predicted_up="count_if(z > 0)",
+                n_correct="count_if(int(z > 0) = target)",
+                accuracy="avg(int(int(z > 0) = target))",
+                log_loss=F.avg(log_loss("z")),
+            )
         )
     )
 
@@ -75,9 +88,11 @@ def roc_auc(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     No pair is formed: each distinct probability is credited with the running count of non-rises below it.
     """
-    tallies = outcomes.groupBy(*keys, "probability_1").agg(*named(up="count_if(target = 1)", not_up="count_if(target = 0)"))
-    ranked = OrderedRows.of(materialize(tallies), keys, ("probability_1",)).running(not_up_so_far=running_sum("not_up"))
-    return ranked.to_frame().groupBy(*keys).agg(
+    tallies = materialize(
+        outcomes.groupBy(*keys, "probability_1").agg(*named(up="count_if(target = 1)", not_up="count_if(target = 0)"))
+    )
+    ranked = OrderedRows.of(tallies, keys, ("probability_1",)).running(not_up_so_far=running_sum("not_up")).to_frame()
+    return ranked.groupBy(*keys).agg(
         *named(
             n_up="sum(up)",
             n_not_up="sum(not_up)",
@@ -109,9 +124,12 @@ def threshold_sweep(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         .selectExpr("* EXCEPT (tallies)", "try_element_at(tallies, threshold_pct) AS tally")
     )
     ascending = Window.partitionBy(*keys).orderBy("threshold_pct")
-    confusion = thresholds.withColumns(
-        {"fn": F.zeroifnull(F.sum("tally.up").over(ascending)), "tn": F.zeroifnull(F.sum("tally.not_up").over(ascending))}
-    ).selectExpr(*keys, "threshold_pct", "n_up - fn AS tp", "n_not_up - tn AS fp", "fn", "tn")
+    not_called = {"fn": F.sum("tally.up").over(ascending), "tn": F.sum("tally.not_up").over(ascending)}
+    confusion = (
+        thresholds.withColumns(not_called)
+        .fillna(0, list(not_called))
+        .selectExpr(*keys, "threshold_pct", "n_up - fn AS tp", "n_not_up - tn AS fp", "fn", "tn")
+    )
     best_first = Window.partitionBy(*keys).orderBy(F.expr("tp + tn").desc(), "threshold_pct")
     return confusion.select(
         "*", *named(accuracy="(tp + tn) / (tp + fp + fn + tn)", best=F.row_number().over(best_first) == 1)

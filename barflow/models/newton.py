@@ -11,12 +11,16 @@ _RELATIVE_TOLERANCE = 1e-11
 
 @dataclass(frozen=True)
 class Fit:
-    """The minimiser of summed log loss plus penalty * sum(weights^2) / 2, in the features' own units."""
+    """The minimiser of summed log loss plus penalty * sum(weights^2) / 2, in the features' own units.
+
+    `objective` is that minimum, and `log_loss` the mean loss per row without the penalty.
+    """
 
     intercept: float
     weights: tuple[float, ...]
     n_rows: int
     objective: float
+    log_loss: float
 
 
 class NewtonSearch:
@@ -56,7 +60,9 @@ class NewtonSearch:
         if expected_gain <= tolerance:
             weights = self.point[1:]
             intercept = float(self.point[0] - weights @ self.means)
-            self.fit = Fit(intercept, tuple(weights.tolist()), self._n_rows, float(objective - expected_gain))
+            minimum = float(objective - expected_gain)
+            mean_loss = float(minimum - self._penalties @ self.point**2 / 2) / self._n_rows
+            self.fit = Fit(intercept, tuple(weights.tolist()), self._n_rows, minimum, mean_loss)
             self.done = True
 
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.columns import computed_once, named
+from barflow.functions.columns import named, with_costly
 from barflow.functions.csv_lines import split_cells, split_lines, unquote
 from barflow.functions.vendor_text import batch_volume, parse_date, parse_percent, parse_price
-from barflow.operators.latest import last_per_key
-from barflow.schemas import BAR_NUMBERS, DELIVERY_ORDER, VENDOR_HEADERS
+from barflow.schemas import BAR_NUMBERS, VENDOR_HEADERS
 
 # For each text column, the typed column that it becomes and how it is read.
 _READERS = {
@@ -21,6 +20,10 @@ _READERS = {
 }
 TEXT_COLUMNS = tuple(_READERS)
 
+_ROW_IDS = ("row_id", "delivery_id", "series_id", "delivered_at")
+_LINE_STATUS = "CASE WHEN NOT has_header THEN 'bad_header' WHEN size(cells) = width THEN 'ok' ELSE 'malformed' END"
+_DATE_FAULT = "CASE WHEN date_text_unreadable THEN 'bad_date' WHEN bar_date IS NULL THEN 'missing_date' END"
+
 
 def split_downloads(files: DataFrame) -> DataFrame:
     """One row per non-empty line of each download, with its `status`, its cells and the `raw_text` of rejects.
@@ -29,36 +32,36 @@ def split_downloads(files: DataFrame) -> DataFrame:
     stray quote or another number of cells than the header is 'malformed'; all others are 'ok'.
     """
     file_columns = ("file_id", "series_id", "delivered_at")
-    headers = ", ".join(f"array_position(header, '{name}')" for name in VENDOR_HEADERS.values())
-    opened = (
+    places = ", ".join(f"int(array_position(header, '{name}'))" for name in VENDOR_HEADERS.values())
+    lines = (
         files.select(*file_columns, "csv_text", split_lines("csv_text").alias("lines"))
-        .select("*", computed_once(header=F.transform(split_cells(F.get("lines", 0)), unquote)))
-        .selectExpr("*", "size(header) AS width", f"cast(array({headers}) AS array<int>) AS places")
+        .transform(with_costly, header=F.transform(split_cells(F.get("lines", 0)), unquote))
+        .selectExpr("*", "size(header) AS width", f"array({places}) AS places")
         .selectExpr("*", "coalesce(array_min(places) > 0, false) AS has_header")
+        .selectExpr("* EXCEPT (csv_text, lines)", "posexplode(if(has_header, lines, array(csv_text))) AS (index, line)")
+        .where("NOT has_header OR (index > 0 AND line <> '')")
+        .transform(with_costly, cells=F.when(F.col("has_header"), split_cells("line")))
+        .selectExpr("*", f"{_LINE_STATUS} AS status")
     )
-    lines = opened.selectExpr(
-        *file_columns, "width", "places", "has_header", "posexplode(if(has_header, lines, array(csv_text))) AS (index, line)"
-    ).where("NOT has_header OR (index > 0 AND line <> '')")
-    judged = lines.select("*", computed_once(cells=F.when(F.col("has_header"), split_cells("line")))).selectExpr(
-        "*", "CASE WHEN NOT has_header THEN 'bad_header' WHEN size(cells) = width THEN 'ok' ELSE 'malformed' END AS status"
-    )
-    cells = {
-        column: unquote(F.expr(f"if(status = 'ok', element_at(cells, places[{index}]), NULL)"))
+    picked = {
+        column: f"if(status = 'ok', element_at(cells, places[{index}]), NULL)"
         for index, column in enumerate(VENDOR_HEADERS)
     }
-    return judged.select(
-        *file_columns, "status", *named(line_no="index + 1", **cells, raw_text="if(status = 'ok', NULL, line)")
+    texts = {column: unquote(F.col(column)) for column in picked}
+    return with_costly(lines, **picked).select(
+        *file_columns, "status", *named(line_no="index + 1", **texts, raw_text="if(status = 'ok', NULL, line)")
     )
 
 
-def parse_vendor_rows(raw: DataFrame) -> DataFrame:
+def parse_cells(raw: DataFrame) -> DataFrame:
     """Add each cell's typed value and a flag `<column>_unreadable`, and sum the row up as `unreadable` and `rejected`.
 
     A blank cell is null, not unreadable. A row is rejected if any cell is unreadable or it has no date.
     """
-    typed = raw.select("*", computed_once(**{name: read(text) for text, (name, read) in _READERS.items()}))
+    typed = with_costly(raw, **{name: read(text) for text, (name, read) in _READERS.items()})
     flags = {
-        f"{text}_unreadable": f"{name} IS NULL AND coalesce(trim({text}), '') <> ''" for text, (name, _) in _READERS.items()
+        f"{text}_unreadable": f"{name} IS NULL AND coalesce(trim({text}), '') <> ''"
+        for text, (name, _) in _READERS.items()
     }
     return (
         typed.select("*", *named(**flags))
@@ -67,34 +70,31 @@ def parse_vendor_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_rows(parsed: DataFrame) -> DataFrame:
-    """The typed bars among parsed vendor rows."""
-    return parsed.where("NOT rejected").selectExpr("row_id", "series_id", "delivered_at", "bar_date", *BAR_NUMBERS)
+def parse_vendor_rows(raw: DataFrame) -> DataFrame:
+    """Vendor rows as typed bars. Only the `rejected` ones keep their `cells`, each with its text and fault."""
+    reasons = {text: f"if({text}_unreadable, 'bad_number', NULL)" for text in TEXT_COLUMNS} | {"date_text": _DATE_FAULT}
+    cells = ", ".join(
+        f"struct('{text}' AS column_name, {text} AS raw_text, {reason} AS reason)" for text, reason in reasons.items()
+    )
+    return parse_cells(raw).selectExpr(
+        *_ROW_IDS, "bar_date", *BAR_NUMBERS, "rejected", f"if(rejected, array({cells}), NULL) AS cells"
+    )
 
 
-def newest_deliveries(clean: DataFrame) -> DataFrame:
-    """One bar per series and date: the one that was delivered last."""
-    return last_per_key(clean, ("series_id", "bar_date"), DELIVERY_ORDER)
+def clean_rows(parsed: DataFrame) -> DataFrame:
+    """The sound bars among parsed vendor rows."""
+    return parsed.where("NOT rejected").drop("delivery_id", "rejected", "cells")
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """The rejected rows as they were delivered, with the `faults` of each: column name, raw text and reason."""
-    reasons = {text: f"if({text}_unreadable, 'bad_number', NULL)" for text in TEXT_COLUMNS}
-    reasons["date_text"] = "CASE WHEN date_text_unreadable THEN 'bad_date' WHEN bar_date IS NULL THEN 'missing_date' END"
-    cells = ", ".join(
-        f"struct('{text}' AS column_name, {text} AS raw_text, {reason} AS reason)" for text, reason in reasons.items()
-    )
-    return parsed.where("rejected").selectExpr(
-        "row_id",
-        "delivery_id",
-        "series_id",
-        "delivered_at",
-        *TEXT_COLUMNS,
-        f"filter(array({cells}), cell -> cell.reason IS NOT NULL) AS faults",
-    )
+    texts = (f"cells[{index}].raw_text AS {text}" for index, text in enumerate(TEXT_COLUMNS))
+    faults = "filter(cells, cell -> cell.reason IS NOT NULL) AS faults"
+    return parsed.where("rejected").selectExpr(*_ROW_IDS, *texts, faults)
 
 
 def rejected_cells(parsed: DataFrame) -> DataFrame:
     """One row for each cell that keeps its row out of the prepared bars."""
-    cells = rejected_rows(parsed).selectExpr("row_id", "delivery_id", "series_id", "inline_outer(faults)")
-    return cells.select("row_id", "column_name", "delivery_id", "series_id", "raw_text", "reason")
+    cells = parsed.where("rejected").selectExpr("row_id", "delivery_id", "series_id", "inline_outer(cells)")
+    faulty = cells.where("reason IS NOT NULL")
+    return faulty.select("row_id", "column_name", "delivery_id", "series_id", "raw_text", "reason")

@@ -1,8 +1,9 @@
 """Rolling features and next-bar labels. Training, batch scoring and live scoring all use these definitions."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ FEATURE_REACH = Reach(before=LONG_WINDOW - 1, after=1)
 # The feature columns in model order, with the names that saved models know them by.
 MODEL_NAMES = {"sma_5": "SMA_5", "sma_20": "SMA_20", "momentum_5": "Momentum_5", "volume_sma_20": "Volume_SMA_20"}
 FEATURES = tuple(MODEL_NAMES)
+FEATURES_DDL = ", ".join(f"{name} double" for name in FEATURES)
 
 Momentum = Literal["difference", "ratio"]
 
@@ -40,6 +42,12 @@ class Recipe:
     full_windows: bool
     momentum: Momentum
 
+    @property
+    def is_usable(self) -> str:
+        """A SQL condition: under full windows a bar must lack no number and no feature, otherwise only its price."""
+        required = (*BAR_NUMBERS, *FEATURES) if self.full_windows else ("price",)
+        return " AND ".join(f"{name} IS NOT NULL" for name in required)
+
 
 TRAINING = Recipe(full_windows=True, momentum="difference")
 RATIO_TRAINING = Recipe(full_windows=True, momentum="ratio")
@@ -49,8 +57,11 @@ SERVING = Recipe(full_windows=False, momentum="ratio")
 def moving_average(value: ColumnOrName, n_rows: int, window: WindowSpec, *, full: bool) -> Column:
     """The mean over the last `n_rows` rows; if `full`, null unless all of them exist and have the value."""
     frame = window.rowsBetween(1 - n_rows, 0)
-    mean = F.avg(value).over(frame)
-    return F.when(F.count(value).over(frame) == n_rows, mean) if full else mean
+    if not full:
+        return F.avg(value).over(frame)
+    # Spark adds a sliding frame up afresh for every row. NaN marks a hole within the sum, which saves counting.
+    total = F.sum(F.coalesce(value, F.lit(math.nan))).over(frame)
+    return F.when(F.row_number().over(window) >= n_rows, F.nanvl(total / n_rows, F.lit(None)))
 
 
 def averages(window: WindowSpec, recipe: Recipe) -> dict[str, Column]:
@@ -70,21 +81,20 @@ def momentum_sql(kind: Momentum, *, filled: bool = False) -> str:
     return f"coalesce({move}, {no_move})" if filled else move
 
 
-def with_features(
+def roll_features(
     bars: DataFrame,
     recipe: Recipe,
     *,
     keys: Sequence[str] = SERIES_KEY,
     order: Sequence[str] = BAR_ORDER,
     also: WindowColumns | None = None,
-    position: str | None = None,
     extent: Extent | None = None,
-) -> DataFrame:
+) -> OrderedRows:
     """Add the four features, `earlier_price`, `next_price` and `target`, keeping every row.
 
     NaN and infinities become null first. `target` is 1 if the next bar's price is higher and 0 in every other
-    case, a series' last bar included. Without `keys`, all rows are one series. In the same pass, `also` adds further
-    window columns of no greater reach, and `position` a column that numbers each series' rows from 1.
+    case, a series' last bar included. Without `keys`, all rows are one series. `also` adds further window columns of
+    no greater reach. The rows stay in their slices, so that further ordered steps need no shuffle.
     """
 
     def windows(window: WindowSpec) -> dict[str, Column]:
@@ -96,19 +106,21 @@ def with_features(
         }
 
     cleaned = bars.withColumns(finite_columns(set(BAR_NUMBERS) & set(bars.columns)))
-    rolled = OrderedRows.rolling(cleaned, keys, order, FEATURE_REACH, windows, extent=extent)
-    if position:
-        rolled = rolled.numbered(position, counted_in=bars)
-    momentum = momentum_sql(recipe.momentum, filled=not recipe.full_windows)
-    return rolled.to_frame().selectExpr("*", f"{momentum} AS momentum_5", "if(next_price > price, 1, 0) AS target")
+    return OrderedRows.rolling(cleaned, keys, order, FEATURE_REACH, windows, extent=extent).with_columns(
+        momentum_5=F.expr(momentum_sql(recipe.momentum, filled=not recipe.full_windows)),
+        target=F.expr("if(next_price > price, 1, 0)"),
+    )
+
+
+def with_features(bars: DataFrame, recipe: Recipe, **options: Any) -> DataFrame:
+    """The result of `roll_features` as a plain DataFrame."""
+    return roll_features(bars, recipe, **options).to_frame()
 
 
 def labelled_rows(bars: DataFrame, recipe: Recipe = TRAINING) -> DataFrame:
     """The bars that a model can learn from or score, with their features and target.
 
-    With full windows these are the bars that lack no number and no feature, otherwise all that have a price. Bars
-    that are left out still count in their neighbours' windows and targets.
+    Bars that are left out still count in their neighbours' windows and targets.
     """
-    required = (*BAR_NUMBERS, *FEATURES) if recipe.full_windows else ("price",)
-    complete = with_features(bars, recipe).dropna(subset=required)
-    return complete.selectExpr("bar_id", "series_id", "bar_ts", "price", "earlier_price", *FEATURES, "target")
+    usable = with_features(bars, recipe).where(recipe.is_usable)
+    return usable.selectExpr("bar_id", "series_id", "bar_ts", "price", "earlier_price", *FEATURES, "target")

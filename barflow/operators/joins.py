@@ -7,15 +7,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.ordered import OrderedRows, running_last
+from barflow.operators.slices import Extent, rows_per_slice
 
+BROADCAST_ROWS_SETTING = "spark.barflow.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with one row per key, which Spark broadcasts only if it finds it small.
 
-    Otherwise adaptive execution splits the hot key's partition. It can only do so if both sides are shuffled for
-    the join itself, so the partitioning that an aggregation left on `per_key` is given up first.
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], n_keys: int) -> DataFrame:
+    """Inner-join rows to a narrow table that has one row for each of at most `n_keys` keys.
+
+    A table that is small by that count is broadcast. Otherwise each hot key is salted into pieces of one slice's
+    size, and only its own row of `per_key` is repeated for them.
     """
-    return rows.join(per_key.hint("rebalance"), list(keys), how)
+    spark, keys = rows.sparkSession, list(keys)
+    if n_keys <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
+        return rows.join(F.broadcast(per_key), keys)
+
+    extent = Extent.of(rows, keys)
+    piece = rows_per_slice(spark, extent.n_rows)
+    if extent.longest <= piece:
+        return rows.join(per_key, keys)
+    # No more keys can outgrow a slice than there are slices, which bounds this broadcast.
+    hot_keys = rows.groupBy(*keys).count().where(f"count > {piece}")
+    pieces = F.broadcast(hot_keys.selectExpr(*keys, f"ceil(count / {piece}) AS _pieces"))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(_pieces, 1)"))
+    salted = rows.join(pieces, keys, "left").withColumn("_salt", salt).drop("_pieces")
+    repeated = per_key.join(pieces, keys, "left").selectExpr(
+        "* EXCEPT (_pieces)", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt"
+    )
+    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def join_nearest(
@@ -45,9 +65,8 @@ def join_nearest(
             *columns, f"{reverse}unix_micros({time}) AS _at", f"{is_target} AS _is_target", f"{reverse}{row_id} AS _id"
         )
 
-    offers = in_sequence(
-        targets.dropna(subset=[*keys, target_order[0]]), target_order, True, *keys, f"struct({', '.join(values)}) AS _offer"
-    )
+    placed = targets.dropna(subset=[*keys, target_order[0]])
+    offers = in_sequence(placed, target_order, True, *keys, f"struct({', '.join(values)}) AS _offer")
 
     def merged(rows: DataFrame) -> DataFrame:
         return in_sequence(rows, probe_order, False, "*").unionByName(offers, allowMissingColumns=True)

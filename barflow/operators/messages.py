@@ -1,19 +1,22 @@
 """Bars as JSON messages, and back."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.columns import computed_once, named
+from barflow.functions.columns import named, with_costly
 from barflow.functions.numbers import finite_columns
-from barflow.functions.payloads import envelope_body, parse_envelope, token, token_number, token_text
+from barflow.functions.payloads import parse_tokens, parse_typed, parsed_object, token_value
 from barflow.functions.times import message_date, parse_message_date
 from barflow.functions.vendor_text import suffixed_volume
 from barflow.schemas import PUBLIC_NAMES
 
-# The keys of a message and the JSON type of each. Older senders write Vol and Change for Volume and Change_Pct.
-MESSAGE_SCHEMA = {"Date": "string", **dict.fromkeys(PUBLIC_NAMES.values(), "number"), "Vol": "string", "Change": "number"}
+# The keys of a message and their types. Older senders write Vol and Change for Volume and Change_Pct.
+MESSAGE_SCHEMA = {
+    "Date": "string",
+    **dict.fromkeys(PUBLIC_NAMES.values(), "double"),
+    "Vol": "string",
+    "Change": "double",
+}
 
 _FAULT = """
     CASE WHEN NOT decoded THEN 'not_json'
@@ -29,38 +32,39 @@ def bar_payload() -> Column:
     return F.to_json(F.struct(*named(Date=message_date("bar_ts"), **numbers)), {"ignoreNullFields": "false"})
 
 
-def message_decoder() -> Callable[[DataFrame], DataFrame]:
-    """`decode_messages` with its expressions built once, for a stream to apply to every micro-batch."""
-    envelope = computed_once(_envelope=parse_envelope("payload", MESSAGE_SCHEMA))
-    body = envelope_body(F.col("_envelope"))
-    tokens = {key: token(F.col("_body"), key) for key in MESSAGE_SCHEMA}
-    numbers = {f"_{key}": token_number(value) for key, value in tokens.items() if key != "Date"}
-    numbers["_vol_text"] = suffixed_volume(token_text(tokens["Vol"]))
-    fields = computed_once(bar_ts=parse_message_date(token_text(tokens["Date"])), **numbers)
-    finite_numbers = finite_columns(numbers)
-
-    def decode(records: DataFrame) -> DataFrame:
-        parsed = records.select("*", envelope).withColumn("_body", body).select("*", fields).withColumns(finite_numbers)
-        bars = parsed.selectExpr(
-            *records.columns,
-            "_body IS NOT NULL AS decoded",
-            "bar_ts",
-            "_Price AS price",
-            "_Open AS open_price",
-            "_High AS high_price",
-            "_Low AS low_price",
-            "if(_body IS NULL, NULL, coalesce(_Volume, _Vol, _vol_text, 0)) AS volume",
-            "coalesce(_Change_Pct, _Change) AS change_pct",
-        )
-        return bars.selectExpr("*", f"{_FAULT} AS fault")
-
-    return decode
-
-
 def decode_messages(records: DataFrame) -> DataFrame:
     """Add `decoded`, `bar_ts`, the six numbers and `fault` to topic records, batch or streaming.
 
     A field that is missing or of the wrong type is null and never affects another; an unknown volume is 0. `fault`
     is the first reason why the message is no usable bar, or null.
     """
-    return message_decoder()(records)
+    numbers = [f"_{key}" for key in MESSAGE_SCHEMA if key != "Date"]
+    fields = _with_fields(records).withColumn("_Vol", suffixed_volume("_Vol")).withColumns(finite_columns(numbers))
+    bars = with_costly(
+        fields,
+        decoded="_is_object",
+        bar_ts=parse_message_date("_Date"),
+        price="_Price",
+        open_price="_Open",
+        high_price="_High",
+        low_price="_Low",
+        volume="if(_is_object, coalesce(_Volume, _Vol, 0), NULL)",
+        change_pct="coalesce(_Change_Pct, _Change)",
+    )
+    return bars.drop("_is_object", "_Date", *numbers).selectExpr("*", f"{_FAULT} AS fault")
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add `_is_object` and a column `_<key>` for each key. Only what fails the typed parse is parsed again."""
+    second_try = F.when(F.isnull("_typed"), parse_tokens("payload", MESSAGE_SCHEMA))
+    parsed = (
+        with_costly(records, _typed=parse_typed("payload", MESSAGE_SCHEMA))
+        .withColumn("_typed", parsed_object("_typed"))
+        .transform(with_costly, _tokens=second_try)
+        .withColumn("_tokens", parsed_object("_tokens"))
+    )
+    fields = {
+        f"_{key}": F.coalesce(f"_typed.{key}", token_value("_tokens", key, data_type))
+        for key, data_type in MESSAGE_SCHEMA.items()
+    }
+    return parsed.select(*records.columns, *named(_is_object="_typed IS NOT NULL OR _tokens IS NOT NULL", **fields))

@@ -15,16 +15,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import ColumnOrName, named
-from barflow.operators.slices import Extent, Reach, Slices
-
-SLICE = "_slice"
+from barflow.operators.slices import SLICE, Extent, Reach, Slices
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over all rows so far that can be continued from one slice to the next."""
+    """An aggregate over all rows so far that can be continued from one slice to the next.
+
+    `in_order` is its window function, `summarise` reduces a whole slice to one value given the rows' sort key, and
+    `continue_from` combines what the earlier slices amount to with a row's result within its own.
+    """
 
     value: ColumnOrName
     in_order: Callable[[ColumnOrName], Column]
@@ -86,9 +88,8 @@ class OrderedRows:
         Cuts only steer the balance here, so they may be taken from `spread_like`: a table that is cheaper to read
         than `rows` and has about the same keys.
         """
-        slices = Slices.plan(rows if spread_like is None else spread_like, keys, order, extent=extent)
-        ordered = cls(rows, order, slices)
-        return ordered.with_columns(**{SLICE: slices.number()}) if SLICE in ordered.partition else ordered
+        slices = Slices.find(rows if spread_like is None else spread_like, keys, order, extent=extent)
+        return cls(slices.assign(rows), order, slices)
 
     @classmethod
     def rolling(
@@ -106,15 +107,13 @@ class OrderedRows:
 
         The cuts may be taken from `same_rows`, if that is cheaper to read and has exactly the same sort keys.
         """
-        slices = Slices.plan(rows if same_rows is None else same_rows, keys, order, reach, extent)
-        ordered = cls(rows, order, slices)
-        if SLICE not in ordered.partition:
-            return ordered.with_columns(**columns(ordered.window))
-        overlapping = rows.withColumn("_home", slices.number()).withColumn(
-            SLICE, F.explode_outer(slices.needing(F.col("_home")))
-        )
-        rolled = overlapping.withColumns(columns(ordered.window))
-        return replace(ordered, rows=rolled.where(f"{SLICE} = _home").drop("_home"))
+        slices = Slices.find(rows if same_rows is None else same_rows, keys, order, reach, extent)
+        if not slices.cuts:
+            whole = cls(slices.assign(rows), order, slices)
+            return whole.with_columns(**columns(whole.window))
+        overlapping = cls(slices.assign_overlapping(rows, "_is_copy"), order, slices)
+        rolled = overlapping.rows.withColumns(columns(overlapping.window))
+        return cls(rolled.where("NOT _is_copy").drop("_is_copy"), order, slices)
 
     @property
     def partition(self) -> list[str]:
@@ -152,7 +151,9 @@ class OrderedRows:
             .agg(*named(**{name: each.summarise(each.value, F.struct(*self.order)) for name, each in carries.items()}))
         )
         earlier_slices = _so_far(Window.partitionBy(*self.slices.keys).orderBy(SLICE), with_current_row=False)
-        carried = summaries.withColumns({name: each.in_order(name).over(earlier_slices) for name, each in carries.items()})
+        carried = summaries.withColumns(
+            {name: each.in_order(name).over(earlier_slices) for name, each in carries.items()}
+        )
         continued = within_slice.with_slice_values(carried).rows.withColumns(
             {name: each.continue_from(f"_before_{name}", name) for name, each in aggregates.items()}
         )
@@ -170,7 +171,7 @@ class OrderedRows:
         if not self.slices.cuts:
             return within_slice
 
-        rows = self.rows if counted_in is None else counted_in.withColumn(SLICE, self.slices.number())
+        rows = self.rows if counted_in is None else self.slices.assign(counted_in)
         group = Window.partitionBy(*self.slices.keys)
         offsets = (
             rows.where(self.slices.in_cut_group())
@@ -199,19 +200,5 @@ class OrderedRows:
         return self.rows.drop(SLICE)
 
 
-def with_rolling(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    reach: Reach,
-    columns: WindowColumns,
-    *,
-    extent: Extent | None = None,
-    same_rows: DataFrame | None = None,
-) -> DataFrame:
-    """Add window columns of bounded reach; see `OrderedRows.rolling`."""
-    return OrderedRows.rolling(rows, keys, order, reach, columns, extent=extent, same_rows=same_rows).to_frame()
-
-
 def _so_far(window: WindowSpec, with_current_row: bool) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if with_current_row else -1)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
-from barflow.operators.ordered import SLICE, OrderedRows
-from barflow.operators.slices import Extent
+from barflow.operators.ordered import OrderedRows
+from barflow.operators.slices import SLICE, Extent
 
 
 def keys_at_ranks(rows: DataFrame, order: Sequence[str], ranks: Sequence[int], n_rows: int) -> list[dict[str, Any]]:

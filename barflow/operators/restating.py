@@ -12,18 +12,22 @@ from barflow.operators.latest import last_n_per_key
 from barflow.schemas import SERIES_KEY
 
 
-def surroundings(unchanged: DataFrame, changed: DataFrame, order: Sequence[str]) -> DataFrame:
+def surroundings(changed: DataFrame, unchanged: DataFrame, order: tuple[str, str], n_series: int) -> DataFrame:
     """The `changed` bars, flagged `is_changed`, and the unchanged ones that `restated_features` needs beside them.
 
     These are a series' bars from its earliest change on, and one window's length before. Older bars and series
-    without a change are left behind.
+    without a change are left behind. `order` names a time and an id; `n_series` bounds the changed series.
     """
-    time = order[0]
-    first_changes = changed.groupBy(*SERIES_KEY).agg(*named(first_change=f"min({time})"))
-    in_changed_series = join_per_key(unchanged, first_changes, SERIES_KEY)
-    run_up = last_n_per_key(in_changed_series.where(f"{time} < first_change"), SERIES_KEY, order, sum(FEATURE_REACH))
-    context = run_up.unionByName(in_changed_series.where(f"{time} >= first_change")).drop("first_change")
-    return context.withColumn("is_changed", F.lit(False)).unionByName(changed.withColumn("is_changed", F.lit(True)))
+    time, row_id = order
+    first_changes = changed.groupBy(*SERIES_KEY).agg(*named(_first_change=f"min({time})"))
+    # The bars before the first change form one group, which is cut short; each later bar is a group of its own.
+    grouped = join_per_key(unchanged, first_changes, SERIES_KEY, n_series).selectExpr(
+        "* EXCEPT (_first_change)", f"if({time} < _first_change, NULL, {row_id}) AS _group"
+    )
+    context = last_n_per_key(grouped, (*SERIES_KEY, "_group"), order, sum(FEATURE_REACH))
+    return changed.selectExpr("*", "true AS is_changed").unionByName(
+        context.selectExpr("* EXCEPT (_group)", "false AS is_changed")
+    )
 
 
 def restated_features(bars: DataFrame, recipe: Recipe, order: Sequence[str]) -> DataFrame:

@@ -2,9 +2,10 @@
 
 The cuts come from a sample that is chosen by hashing the sort key. They are constants of the plan, so a task that
 is rerun on another executor sees the same slices, and they compare the whole sort key, so even a burst of rows with
-one time stamp is cut. Their number is bounded by the session's parallelism, not by the data.
+one time stamp is cut. Their number, and the sample's size, are bounded by `MAX_SLICES` and not by the data.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -12,21 +13,26 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.functions.columns import named, nested_literal
+from barflow.functions.columns import named, nested_literal, with_costly
+
+SLICE = "_slice"
 
 MIN_ROWS_SETTING = "spark.barflow.slices.minRows"
 DEFAULT_MIN_ROWS = 30_000
 MAX_SLICES = 16_384
 
-_SLICES_PER_PARTITION = 4
-_MIN_SAMPLES_PER_SLICE = 64
-_SAMPLES_PER_OVERLAP_SAMPLE = 20
+_SLICES_PER_PARTITION = 16
+_MIN_SAMPLES_PER_SLICE = 32
+# Keeps the rows that are copied across cuts at about a twentieth of a long group.
+_SAMPLES_PER_ROW_OF_REACH = 20
 _HASH_RANGE = 1 << 40
 _AS_NUMBER = {"timestamp": ("unix_micros", "bigint"), "date": ("unix_date", "int")}
 
+KeyValue = dict[str, Any]
+
 
 class Extent(NamedTuple):
-    """How many rows there are in all, and in the largest group. Upper bounds will do."""
+    """How many rows there are in all, and in the largest group. It only steers balance, so estimates will do."""
 
     n_rows: int
     longest: int
@@ -36,8 +42,8 @@ class Extent(NamedTuple):
         if not keys:
             n_rows = rows.count()
             return cls(n_rows, n_rows)
-        (figures,) = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").collect()
-        return cls(figures[0] or 0, figures[1] or 0)
+        ((n_rows, longest),) = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").collect()
+        return cls(n_rows or 0, longest or 0)
 
 
 class Reach(NamedTuple):
@@ -47,41 +53,54 @@ class Reach(NamedTuple):
     after: int = 0
 
 
+class Cut(NamedTuple):
+    """The sort key at which a slice starts, between two that lie at least the windows' reach before and after it."""
+
+    group_hash: int
+    lead_in: KeyValue
+    start: KeyValue
+    lead_out: KeyValue
+
+
 class SortKey:
     """Several columns as one comparable struct, with times as numbers so that they survive a trip through Python."""
 
     def __init__(self, rows: DataFrame, names: Sequence[str]) -> None:
         types = dict(rows.dtypes)
-        forms = {name: _AS_NUMBER.get(types[name], ("", types[name])) for name in names}
-        self.column = F.expr("struct(" + ", ".join(f"{forms[name][0]}(`{name}`) AS `{name}`" for name in names) + ")")
-        self.data_type = "struct<" + ", ".join(f"`{name}`: {forms[name][1]}" for name in names) + ">"
-
-    def at_or_after(self, value: dict[str, Any]) -> Column:
+        values, fields = [], []
+        for name in names:
+            convert, data_type = _AS_NUMBER.get(types[name], ("", types[name]))
+            values.append(f"{convert}(`{name}`) AS `{name}`")
+            fields.append(f"`{name}`: {data_type}")
+        self.column = F.expr(f"struct({', '.join(values)})")
+        self.data_type = f"struct<{', '.join(fields)}>"
+
+    def at_or_after(self, value: KeyValue) -> Column:
         """Whether a row sorts at or after a collected value of this key."""
         return self.column >= nested_literal(value, self.data_type)
 
+    def pick(self, values: Sequence[KeyValue], index: Column | str) -> Column:
+        """One of some collected values, or null beyond their ends."""
+        return F.get(nested_literal(values, f"array<{self.data_type}>"), index)
+
 
 def rows_per_slice(spark: SparkSession, n_rows: int) -> int:
     """The size above which a group is cut: a fraction of what one shuffle partition would get in a fair split."""
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     n_slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
-    return max(int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), -(-n_rows // n_slices))
+    return max(int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), math.ceil(n_rows / n_slices))
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the long groups of a table are cut.
-
-    Each cut has the sort key of the first row after it (`start`), and those of two sampled rows that lie at least
-    the windows' reach before (`lead_in`) and after it (`lead_out`). Rows between these two belong to both sides.
-    """
+    """Where the long groups of a table are cut, in the order of the sort key."""
 
     keys: Sequence[str]
     sort_key: SortKey
-    cuts: Sequence[dict[str, Any]]
+    cuts: Sequence[Cut]
 
     @classmethod
-    def plan(
+    def find(
         cls,
         rows: DataFrame,
         keys: Sequence[str],
@@ -89,55 +108,65 @@ class Slices:
         reach: Reach = Reach(),
         extent: Extent | None = None,
     ) -> "Slices":
-        """Find the cuts, reading only the key and order columns. A known `extent` saves one of two passes."""
+        """Choose the cuts, reading only the key and order columns. A known `extent` saves one of two passes."""
         sort_key = SortKey(rows, [*keys, *order])
         extent = extent or Extent.of(rows, keys)
-        slice_rows = max(rows_per_slice(rows.sparkSession, extent.n_rows), *reach)
+        slice_rows = max(rows_per_slice(rows.sparkSession, extent.n_rows), sum(reach) + 1)
         if extent.longest <= slice_rows:
             return cls(keys, sort_key, [])
 
-        per_slice = min(slice_rows, max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_OVERLAP_SAMPLE * sum(reach)))
-        sample = rows.select(*keys, sort_key.column.alias("start")).where(
-            f"pmod(xxhash64(start), {_HASH_RANGE}) < {_HASH_RANGE * per_slice // slice_rows}"
-        )
-        in_order = Window.partitionBy(*keys).orderBy("start")
+        per_slice = min(slice_rows, max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_ROW_OF_REACH * sum(reach)))
+        draw = F.pmod(F.xxhash64(*keys, *order), F.lit(_HASH_RANGE))
+        sample = rows.where(draw < _HASH_RANGE * per_slice // slice_rows)
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        # Sampled rows are real rows, so n samples before a cut lie at least n rows before it.
         candidates = sample.select(
-            "start",
-            *named(
+            named(
                 group_hash=F.xxhash64(*keys) if keys else "0",
-                lead_in=F.lag("start", reach.before).over(in_order),
-                lead_out=F.lead("start", reach.after).over(in_order),
+                lead_in=F.lag(sort_key.column, reach.before).over(in_order),
+                start=sort_key.column,
+                lead_out=F.lead(sort_key.column, reach.after).over(in_order),
                 place=F.row_number().over(in_order) - 1,
-            ),
+            )
         )
-        chosen = candidates.where(f"place > 0 AND place % {per_slice} = 0 AND lead_out IS NOT NULL")
-        (found,) = chosen.selectExpr("sort_array(collect_list(struct(*))) AS cuts").collect()
-        return cls(keys, sort_key, found.asDict(recursive=True)["cuts"])
+        chosen = candidates.where(f"place > 0 AND place % {per_slice} = 0 AND lead_out IS NOT NULL").drop("place")
+        cuts = chosen.repartition(1).sortWithinPartitions("start").collect()
+        return cls(keys, sort_key, [Cut(**cut.asDict(recursive=True)) for cut in cuts])
 
     def in_cut_group(self) -> Column:
         """Whether a row belongs to a group that has cuts."""
         if not self.keys:
             return F.lit(True)
-        return F.xxhash64(*self.keys).isin(sorted({cut["group_hash"] for cut in self.cuts}))
-
-    def number(self) -> Column:
-        """A row's slice: the number of cuts at or before it, found by binary search. Uncut groups are slice 0."""
-        starts = self._bounds("start")
-        steps = nested_literal([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))], "array<int>")
-
-        def advance(passed: Column, step: Column) -> Column:
-            ahead = passed + step
-            return F.when(F.try_element_at(starts, ahead) <= self.sort_key.column, ahead).otherwise(passed)
-
-        return F.when(self.in_cut_group(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
-
-    def needing(self, number: Column) -> Column:
-        """The slices whose windows may see a row: its own, and a neighbour if it lies close to a cut."""
-        in_previous = self.sort_key.column < F.get(self._bounds("lead_out"), number - 1)
-        in_next = self.sort_key.column >= F.get(self._bounds("lead_in"), number)
-        first = F.when(in_previous, number - 1).otherwise(number)
-        last = F.when(in_next, number + 1).otherwise(number)
-        return F.when(self.in_cut_group(), F.sequence(first, last)).otherwise(F.array(number))
-
-    def _bounds(self, field: str) -> Column:
-        return nested_literal([cut[field] for cut in self.cuts], f"array<{self.sort_key.data_type}>")
+        hashes = ", ".join(f"{value}L" for value in sorted({cut.group_hash for cut in self.cuts}))
+        return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in self.keys)}) IN ({hashes})")
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add `SLICE`: the number of cuts at or before a row, and 0 throughout a group without cuts.
+
+        This is a binary search, unrolled into one projection per level so that it stays in generated code.
+        """
+        starts = [cut.start for cut in self.cuts]
+        rows = rows.withColumn(SLICE, F.lit(0))
+        if not starts:
+            return rows
+        in_cut_group = self.in_cut_group()
+        for level in reversed(range(len(starts).bit_length())):
+            half = 1 << level
+            middle = self.sort_key.pick(starts[half - 1 :: 2 * half], SLICE)
+            goes_right = F.when(in_cut_group & (middle <= self.sort_key.column), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, F.expr(f"2 * {SLICE}") + goes_right)
+        return with_costly(rows.withColumnRenamed(SLICE, "_found"), **{SLICE: "_found"}).drop("_found")
+
+    def assign_overlapping(self, rows: DataFrame, is_copy: str) -> DataFrame:
+        """Like `assign`, but a row that lies close to a cut is also copied into the slice on its other side."""
+        home = F.col("_home")
+        in_previous = self.sort_key.column < self.sort_key.pick([cut.lead_out for cut in self.cuts], home - 1)
+        in_next = self.sort_key.column >= self.sort_key.pick([cut.lead_in for cut in self.cuts], home)
+        first = F.when(in_previous, home - 1).otherwise(home)
+        last = F.when(self.in_cut_group() & in_next, home + 1).otherwise(home)
+        return (
+            self.assign(rows)
+            .withColumnRenamed(SLICE, "_home")
+            .withColumn(SLICE, F.explode_outer(F.sequence(first, last)))
+            .selectExpr("* EXCEPT (_home)", f"{SLICE} <> _home AS {is_copy}")
+        )

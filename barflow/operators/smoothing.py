@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from barflow.functions.columns import named
 from barflow.functions.numbers import finite
 from barflow.operators.features import LONG_WINDOW, SHORT_WINDOW
-from barflow.operators.ordered import SLICE, OrderedRows
+from barflow.operators.ordered import OrderedRows
+from barflow.operators.slices import SLICE
 from barflow.schemas import BAR_ORDER, SERIES_KEY
 
 
 def exponential_averages(bars: DataFrame, spans: Sequence[int] = (SHORT_WINDOW, LONG_WINDOW)) -> DataFrame:
-    """`ema_<span>` of the price for every bar, with weight 2 / (span + 1). A bar without a price repeats the last value.
+    """`ema_<span>` of the price for every bar, with weight 2 / (span + 1). A bar without a price changes nothing.
 
     Tasks stream through their sorted rows one Arrow batch at a time. A slice of a long series starts from the exact
     value that the slices before it end on.
@@ -64,18 +65,13 @@ def _starting_values(ordered: OrderedRows, weights: dict[str, float]) -> DataFra
     so two numbers per slice are enough to run the recursion from slice to slice.
     """
     newest_first = Window.partitionBy(*ordered.partition).orderBy(*map(F.desc, BAR_ORDER))
-    priced = ordered.rows.where(ordered.slices.in_cut_group()).dropna(subset="price")
+    later_prices = F.count("price").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    own_parts = {name: f"sum({weight!r}D * pow({1 - weight!r}D, age) * price)" for name, weight in weights.items()}
     summaries = (
-        priced.withColumn("age", F.row_number().over(newest_first) - 1)
-        .unionByName(ordered.rows.where(ordered.slices.in_cut_group()).where("price IS NULL"), allowMissingColumns=True)
+        ordered.rows.where(ordered.slices.in_cut_group())
+        .withColumn("age", F.when(F.isnotnull("price"), later_prices))
         .groupBy(*ordered.partition)
-        .agg(
-            *named(
-                n_prices="count(price)",
-                first_price="max_by(price, age)",
-                **{name: F.sum(weight * F.pow(F.lit(1 - weight), "age") * F.col("price")) for name, weight in weights.items()},
-            )
-        )
+        .agg(*named(n_prices="count(price)", first_price="max_by(price, age)", **own_parts))
     )
 
     def chain(slices: pd.DataFrame) -> pd.DataFrame:

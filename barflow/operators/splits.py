@@ -18,6 +18,9 @@ SPLIT_DATE = dt.date(2024, 1, 1)
 TEST_SHARE = Fraction(1, 5)
 SEED = 42
 
+IS_TRAIN = "split = 'train'"
+IS_TEST = "split = 'test'"
+
 _HASH_RANGE = 1 << 40
 _QUANTILE_ACCURACY = 10_000
 
@@ -44,16 +47,18 @@ def with_time_blocks(rows: DataFrame, n_blocks: int, order: Sequence[str] = BAR_
     return rows.withColumn("block", _ranks_passed(rows, order, first_ranks, n_rows))
 
 
-def with_series_holdout(bars: DataFrame, test_share: Fraction = TEST_SHARE) -> DataFrame:
+def with_series_holdout(series: OrderedRows, test_share: Fraction = TEST_SHARE) -> DataFrame:
     """Add `series_row`, a bar's position in its series, and `split`: 'test' for each series' last `test_share`."""
-    numbered = OrderedRows.of(bars, SERIES_KEY, BAR_ORDER).numbered("series_row", "_n_rows").to_frame()
+    numbered = series.numbered("series_row", "_n_rows").to_frame()
     return numbered.withColumn("split", _side_by_position("series_row", "_n_rows", test_share)).drop("_n_rows")
 
 
 def with_both_holdouts(bars: DataFrame, test_share: Fraction = TEST_SHARE) -> DataFrame:
     """Number the bars by time and hold out the latest, both within each series and over the whole table."""
-    n_rows = bars.count()
-    by_series = with_series_holdout(bars, test_share).withColumnRenamed("split", "series_split")
+    extent = Extent.of(bars, SERIES_KEY)
+    n_rows = extent.n_rows
+    series = OrderedRows.of(bars, SERIES_KEY, BAR_ORDER, extent=extent)
+    by_series = with_series_holdout(series, test_share).withColumnRenamed("split", "series_split")
     overall = OrderedRows.of(by_series, (), BAR_ORDER, extent=Extent(n_rows, n_rows), spread_like=bars)
     numbered = overall.numbered("overall_row", counted_in=bars).to_frame()
     return numbered.withColumn("overall_split", _side_by_position("overall_row", f"{n_rows}L", test_share))

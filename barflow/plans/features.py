@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.jobs import feature_table
-from barflow.operators.features import FEATURES, SERVING, TRAINING, momentum_sql, with_features
+from barflow.operators.features import FEATURES, SERVING, TRAINING, momentum_sql, roll_features, with_features
 from barflow.reports import features
 from barflow.schemas import TICK_ORDER
 from barflow.sources.scratch import new_folder
@@ -28,8 +28,9 @@ def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row numbers, features and targets of the index ticks, which form a single series."""
-    ticks = with_features(read_table(spark, data_dir, "index_ticks"), TRAINING, keys=(), order=TICK_ORDER, position="row_no")
-    return ticks.selectExpr("tick_id", "row_no", *FEATURES, f"{momentum_sql('ratio')} AS momentum_ratio", "target")
+    ticks = read_table(spark, data_dir, "index_ticks")
+    rolled = roll_features(ticks, TRAINING, keys=(), order=TICK_ORDER).numbered("row_no", counted_in=ticks).to_frame()
+    return rolled.selectExpr("tick_id", "row_no", *FEATURES, f"{momentum_sql('ratio')} AS momentum_ratio", "target")
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from barflow.functions.columns import named
 from barflow.functions.times import utc_date
 from barflow.jobs import archive, chain, prepare
 from barflow.operators.cleaning import TEXT_COLUMNS, parse_vendor_rows, rejected_cells
+from barflow.operators.versions import price_revisions
 from barflow.reports import vendor
 from barflow.schemas import BAR_KEY, BAR_NUMBERS
 from barflow.sources.csv_files import read_bar_csv
@@ -60,7 +61,7 @@ def merge_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each closing price over the deliveries, written as a table."""
-    history = archive.price_revisions(read_table(spark, data_dir, "vendor_bars"))
+    history = price_revisions(read_table(spark, data_dir, "vendor_bars"))
     return replace_table(history, new_folder(spark, "price-revisions"))
 
 

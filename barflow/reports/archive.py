@@ -9,7 +9,7 @@ from barflow.functions.columns import named
 from barflow.functions.numbers import finite, finite_columns
 from barflow.functions.times import utc_date, utc_midnight, utc_text
 from barflow.operators.latest import last_per_key
-from barflow.operators.ordered import with_rolling
+from barflow.operators.ordered import OrderedRows
 from barflow.operators.slices import Reach
 from barflow.operators.splits import SPLIT_DATE
 from barflow.schemas import BAR_NUMBERS, BAR_ORDER, SERIES_KEY
@@ -36,9 +36,11 @@ def bar_faults(bars: DataFrame) -> DataFrame:
     def previous_bar(window: WindowSpec) -> dict[str, Column]:
         return {"previous_ts": F.lag("bar_ts").over(window), "previous_price": F.lag("price").over(window)}
 
-    compared = with_rolling(bars.withColumns(finite_columns(BAR_NUMBERS)), SERIES_KEY, BAR_ORDER, Reach(before=1), previous_bar)
+    cleaned = bars.withColumns(finite_columns(BAR_NUMBERS))
+    compared = OrderedRows.rolling(cleaned, SERIES_KEY, BAR_ORDER, Reach(before=1), previous_bar).to_frame()
     found = ", ".join(f"if({condition}, '{fault}', NULL)" for fault, condition in FAULTS.items())
-    return compared.selectExpr("bar_id", f"explode(array({found})) AS fault", "series_id", "bar_ts").dropna(subset="fault")
+    checks = compared.selectExpr("bar_id", f"explode(array({found})) AS fault", "series_id", "bar_ts")
+    return checks.where("fault IS NOT NULL")
 
 
 def gaps(bars: DataFrame) -> DataFrame:
@@ -49,14 +51,8 @@ def gaps(bars: DataFrame) -> DataFrame:
     """
     present = bars.select("series_id", utc_date("bar_ts").alias("day")).distinct()
     by_day = Window.orderBy("day")
-    calendar = (
-        present.select("day")
-        .distinct()
-        .select(
-            "day",
-            *named(day_no=F.row_number().over(by_day), day_before=F.lag("day").over(by_day), day_after=F.lead("day").over(by_day)),
-        )
-    )
+    neighbours = named(day_before=F.lag("day").over(by_day), day_after=F.lead("day").over(by_day))
+    calendar = present.select("day").distinct().select("day", F.row_number().over(by_day).alias("day_no"), *neighbours)
     in_series = Window.partitionBy(*SERIES_KEY).orderBy("day")
     runs = present.join(F.broadcast(calendar), "day").select(
         "series_id",
@@ -101,8 +97,9 @@ def coverage(bars: DataFrame, instruments: DataFrame, split_date: dt.date = SPLI
 def latest_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """Each series' newest bar, and by how many days it trails the newest of all."""
     newest = bars.orderBy(*map(F.desc, BAR_ORDER)).limit(1).select(F.struct(*BAR_ORDER)).scalar()
-    latest = last_per_key(bars.select("series_id", *BAR_ORDER, "price"), SERIES_KEY, BAR_ORDER).withColumn("newest", newest)
-    return latest.join(instruments, "series_id", "left").select(
+    latest = last_per_key(bars.select("series_id", *BAR_ORDER, "price"), SERIES_KEY, BAR_ORDER)
+    listed = latest.join(instruments, "series_id", "left").withColumn("newest", newest)
+    return listed.select(
         "series_id",
         "symbol",
         "bar_id",

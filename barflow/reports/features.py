@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
-from barflow.functions.numbers import finite_columns
+from barflow.functions.numbers import finite_columns, rounded
 from barflow.functions.times import utc_midnight, utc_month, utc_year
 from barflow.operators.features import FEATURES, SERVING, TRAINING, averages, labelled_rows, momentum_sql, with_features
-from barflow.operators.ordered import with_rolling
+from barflow.operators.ordered import OrderedRows
 from barflow.operators.ranks import keys_at_ranks
 from barflow.operators.slices import Reach
 from barflow.operators.splits import SPLIT_DATE
 from barflow.schemas import BAR_ORDER, SERIES_KEY
 from barflow.sources.scratch import materialize
+from barflow.sources.tables import summary_frame
 
 HORIZONS = (1, 5, 20)
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -36,53 +37,60 @@ def serving_skew(bars: DataFrame) -> DataFrame:
     def served_averages(window: WindowSpec) -> dict[str, Column]:
         return {f"served_{name}": average for name, average in averages(window, SERVING).items()}
 
-    both = with_features(bars, TRAINING, also=served_averages).selectExpr(
-        "*", f"{momentum_sql(SERVING.momentum, filled=True)} AS served_momentum_5"
-    )
-    figures = _per_feature(
-        n_both="count({0}, served_{0})",
-        n_serving_only="count_if({0} IS NULL AND served_{0} IS NOT NULL)",
-        n_different=f"count_if(abs({{0}} - served_{{0}}) > {DIFFERENCE_TOLERANCE})",
-        training_mean="avg({0})",
-        serving_mean="avg(served_{0})",
+    pairs = ", ".join(f"'{name}', {name}, served_{name}" for name in FEATURES)
+    compared = (
+        with_features(bars, TRAINING, also=served_averages)
+        .selectExpr("*", f"{momentum_sql(SERVING.momentum, filled=True)} AS served_momentum_5")
+        .selectExpr(f"stack({len(FEATURES)}, {pairs}) AS (feature, trained, served)")
+        .groupBy("feature")
+        .agg(
+            *named(
+                n_both="count(trained, served)",
+                n_serving_only="count_if(trained IS NULL AND served IS NOT NULL)",
+                n_different=f"count_if(abs(trained - served) > {DIFFERENCE_TOLERANCE})",
+                training_mean="avg(trained)",
+                serving_mean="avg(served)",
+            )
+        )
     )
-    return both.agg(figures).selectExpr("inline(features)")
+    return _for_every_feature(compared)
 
 
 def profile(bars: DataFrame) -> DataFrame:
     """Per feature: its scale on the training rows, its correlation with the target, and the series where it is flat.
 
-    One rollup yields both the per-series ranges and the overall figures, so the features are computed once.
+    One aggregation yields both the per-series ranges and the overall figures, so the features are computed once.
     """
-    figures = _per_feature(
-        n_rows="count(*)",
-        mean_value="avg({0})",
-        std_dev="stddev_pop({0})",
-        min_value="min({0})",
-        max_value="max({0})",
-        target_corr="if(min({0}) < max({0}), try_divide(covar_pop({0}, target), stddev_pop({0}) * stddev_pop(target)), NULL)",
-    )
-    levels = labelled_rows(bars).rollup(*SERIES_KEY).agg(figures)
-    overall = "max(features[{index}].%s) FILTER (WHERE series_id IS NULL)"
-    is_flat = f"features[{{index}}].n_rows > 1 AND features[{{index}}].max_value - features[{{index}}].min_value <= {FLAT_TOLERANCE}"
-    summary = _per_feature(
-        n_rows=f"coalesce({overall % 'n_rows'}, 0)",
-        **{name: overall % name for name in ("mean_value", "std_dev", "min_value", "max_value", "target_corr")},
-        n_flat_series=f"count_if(series_id IS NOT NULL AND {is_flat})",
+    correlation = "try_divide(covar_pop(value, target), stddev_pop(value) * stddev_pop(target))"
+    figures = {
+        "n_rows": "count(*)",
+        "mean_value": "avg(value)",
+        "std_dev": "stddev_pop(value)",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        "target_corr": f"if(min(value) < max(value), {correlation}, NULL)",
+    }
+    levels = (
+        labelled_rows(bars)
+        .unpivot(["series_id", "target"], list(FEATURES), "feature", "value")
+        .groupingSets([["feature"], ["feature", "series_id"]], "feature", "series_id")
+        .agg(*named(**figures))
     )
-    return levels.agg(summary).selectExpr("inline(features)")
+    overall = {name: f"max({name}) FILTER (WHERE series_id IS NULL)" for name in figures}
+    is_flat = f"series_id IS NOT NULL AND n_rows > 1 AND max_value - min_value <= {FLAT_TOLERANCE}"
+    return _for_every_feature(levels.groupBy("feature").agg(*named(**overall, n_flat_series=f"count_if({is_flat})")))
 
 
 def yearly_percentiles(bars: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of each feature per year, from mergeable sketches whose ranks are off by at most 0.025%."""
-    shares = ", ".join(f"{pct / 100}D" for pct in percentiles)
-    sketches = _per_feature(n_values="count({0})", estimates=f"percentile_approx({{0}}, array({shares}), {_QUANTILE_ACCURACY})")
+    estimates = F.percentile_approx("value", [pct / 100 for pct in percentiles], _QUANTILE_ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
         with_features(bars, TRAINING)
-        .groupBy(utc_year("bar_ts").alias("bar_year"))
-        .agg(sketches)
-        .selectExpr("bar_year", "inline(features)")
-        .selectExpr("*", f"explode(map_from_arrays(array({', '.join(map(str, percentiles))}), estimates)) AS (pct, estimate)")
+        .unpivot(utc_year("bar_ts").alias("bar_year"), list(FEATURES), "feature", "value")
+        .groupBy("feature", "bar_year")
+        .agg(*named(n_values="count(value)", estimates=estimates))
+        .select("*", F.explode(by_percentile).alias("pct", "estimate"))
         .select("feature", "bar_year", "pct", "n_values", "estimate")
     )
 
@@ -94,27 +102,27 @@ def drift(bars: DataFrame, split_date: dt.date = SPLIT_DATE) -> DataFrame:
     one keeps the index finite.
     """
     month_start = F.when(F.col("bar_ts") >= utc_midnight(split_date), utc_month("bar_ts"))
-    rounded = {name: f"round({name}, {_DRIFT_DECIMALS})" for name in FEATURES}
-    rows = materialize(with_features(bars, TRAINING).select("bar_id", *named(month_start=month_start, **rounded)))
+    values = {name: rounded(name, _DRIFT_DECIMALS) for name in FEATURES}
+    rows = materialize(with_features(bars, TRAINING).select("bar_id", *named(month_start=month_start, **values)))
     edges = _bin_edges(rows.where("month_start IS NULL"))
 
-    bins = {
-        name: " + ".join(f"int({name} > double('{edge!r}'))" for edge in edges[name]) or "int(NULL)" for name in FEATURES
-    }
-    shares = ", ".join(f"(count_if(bin = {number}) + 0.5D) / (count(*) + {DRIFT_BINS / 2}D)" for number in range(DRIFT_BINS))
+    def bin_of(name: str) -> str:
+        return " + ".join(f"int({name} > double('{edge!r}'))" for edge in edges[name]) or "int(NULL)"
+
+    shares = (f"(count_if(bin = {number}) + 0.5D) / (count(*) + {DRIFT_BINS / 2}D)" for number in range(DRIFT_BINS))
     periods = (
-        rows.select("month_start", *named(**bins))
+        rows.select("month_start", *named(**{name: bin_of(name) for name in FEATURES}))
         .unpivot("month_start", list(FEATURES), "feature", "bin")
         .dropna(subset="bin")
         .groupBy("feature", "month_start")
-        .agg(*named(n_values="count(*)", shares=f"array({shares})"))
+        .agg(*named(n_values="count(*)", shares=f"array({', '.join(shares)})"))
     )
     baseline = F.first("shares").over(Window.partitionBy("feature").orderBy(F.asc_nulls_first("month_start")))
     terms = "zip_with(shares, baseline, (share, expected) -> (share - expected) * ln(share / expected))"
     return (
         periods.withColumn("baseline", baseline)
         .dropna(subset="month_start")
-        .selectExpr("feature", "month_start", "n_values", f"aggregate({terms}, 0D, (total, term) -> total + term) AS psi")
+        .selectExpr("feature", "month_start", "n_values", f"aggregate({terms}, 0D, (sum, term) -> sum + term) AS psi")
     )
 
 
@@ -122,43 +130,34 @@ def label_balance(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFr
     """Per year and look-ahead in bars, how often prices rose, and what guessing the commoner class would score."""
 
     def later_prices(window: WindowSpec) -> dict[str, Column]:
-        return {f"price_{horizon}": F.lead("price", horizon).over(window) for horizon in horizons}
-
-    tallies = ", ".join(
-        f"""struct(
-            {horizon} AS horizon,
-            count_if(price_{horizon} > price) AS n_up,
-            count_if(price_{horizon} < price) AS n_down,
-            count_if(price_{horizon} = price) AS n_flat)"""
-        for horizon in horizons
-    )
+        return {f"later_{horizon}": F.lead("price", horizon).over(window) for horizon in horizons}
+
     priced = bars.withColumns(finite_columns(["price"]))
+    pairs = ", ".join(f"{horizon}, later_{horizon}" for horizon in horizons)
     return (
-        with_rolling(priced, SERIES_KEY, BAR_ORDER, Reach(after=max(horizons)), later_prices)
-        .groupBy(utc_year("bar_ts").alias("bar_year"))
-        .agg(*named(n_bars="count(*)", tallies=f"array({tallies})"))
-        .selectExpr("bar_year", "n_bars", "inline(tallies)")
-        .selectExpr(
-            "horizon",
-            "bar_year",
-            "n_up",
-            "n_down",
-            "n_flat",
-            "n_bars - n_up - n_down - n_flat AS n_unknown",
-            "n_up / n_bars AS up_share",
-            "greatest(n_up, n_bars - n_up) / n_bars AS majority_accuracy",
+        OrderedRows.rolling(priced, SERIES_KEY, BAR_ORDER, Reach(after=max(horizons)), later_prices)
+        .to_frame()
+        .withColumn("bar_year", utc_year("bar_ts"))
+        .selectExpr("bar_year", "price", f"stack({len(horizons)}, {pairs}) AS (horizon, later)")
+        .groupBy("horizon", "bar_year")
+        .agg(
+            *named(
+                n_up="count_if(later > price)",
+                n_down="count_if(later < price)",
+                n_flat="count_if(later = price)",
+                n_unknown="count(*) - count(later, price)",
+                up_share="count_if(later > price) / count(*)",
+            )
         )
+        .selectExpr("*", "greatest(up_share, 1 - up_share) AS majority_accuracy")
     )
 
 
-def _per_feature(**figures: str) -> Column:
-    """An aggregate `features` with one struct per feature. In `figures`, {0} is its name and {index} its position."""
-
-    def struct(index: int, feature: str) -> str:
-        fields = ", ".join(f"{formula.format(feature, index=index)} AS {name}" for name, formula in figures.items())
-        return f"struct('{feature}' AS feature, {fields})"
-
-    return F.expr(f"array({', '.join(itertools.starmap(struct, enumerate(FEATURES)))}) AS features")
+def _for_every_feature(figures: DataFrame) -> DataFrame:
+    """List the features that have no values too, with counts of 0."""
+    names = summary_frame(figures.sparkSession, [(name,) for name in FEATURES], "feature string")
+    counts = [name for name in figures.columns if name.startswith("n_")]
+    return names.join(figures, "feature", "left").fillna(0, counts)
 
 
 def _bin_edges(baseline: DataFrame) -> dict[str, list[float]]:

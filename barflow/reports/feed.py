@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.columns import computed_once, named
+from barflow.functions.columns import named, with_costly
 from barflow.functions.numbers import finite
-from barflow.functions.payloads import envelope_body, key_types, parse_envelope
+from barflow.functions.payloads import key_types, parse_tokens, parsed_object
 from barflow.operators.joins import join_per_key
 from barflow.operators.latest import last_per_key
 from barflow.operators.messages import MESSAGE_SCHEMA, decode_messages
@@ -15,19 +15,27 @@ from barflow.sources.scratch import materialize
 # Prices are quoted to two decimals.
 SAME_PRICE_TOLERANCE = 0.005
 
+_JSON_TYPES = {"string": "string", "double": "number"}
+_STATUS = f"""
+    CASE WHEN bar_id IS NULL THEN 'feed_only'
+         WHEN feed_price IS NULL THEN 'archive_only'
+         WHEN abs(feed_price - archive_price) < {SAME_PRICE_TOLERANCE} THEN 'same'
+         ELSE 'different'
+    END"""
+
 
 def schema_audit(records: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that the messages use, and whether the decoder `expected` it."""
     fields = (
         records.distinct()
-        .select("series_id", "received_at", computed_once(envelope=parse_envelope("payload")))
-        .select("series_id", "received_at", computed_once(fields=key_types(envelope_body(F.col("envelope")))))
+        .transform(with_costly, tokens=parse_tokens("payload"))
+        .transform(with_costly, fields=key_types(parsed_object("tokens")))
     )
     # A series sends few different shapes of message, so shapes are counted before they are taken apart.
     shapes = fields.groupBy("series_id", "fields").agg(
         *named(n_messages="count(*)", first_seen="min(received_at)", last_seen="max(received_at)")
     )
-    expected = ", ".join(f"('{key}', '{json_type}')" for key, json_type in MESSAGE_SCHEMA.items())
+    expected = ", ".join(f"('{key}', '{_JSON_TYPES[data_type]}')" for key, data_type in MESSAGE_SCHEMA.items())
     return (
         shapes.selectExpr("* EXCEPT (fields)", "inline(fields)")
         .groupBy("field_name", "json_type")
@@ -47,23 +55,17 @@ def reconciliation(records: DataFrame, bars: DataFrame) -> DataFrame:
     """The newest feed and archive price of every bar between a series' first message and its last archived bar."""
     usable = decode_messages(records).where("fault IS NULL").selectExpr(*BAR_KEY, *ARRIVAL_ORDER, "price AS feed_price")
     feed = materialize(last_per_key(usable, BAR_KEY, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER))
-    ((feed_start,),) = feed.selectExpr("unix_micros(min(bar_ts))").collect()
+    ((feed_start, n_series),) = feed.selectExpr("unix_micros(min(bar_ts))", "count(DISTINCT series_id)").collect()
     recent = bars.where(F.col("bar_ts") >= F.timestamp_micros(F.lit(feed_start)))
-    archive = last_per_key(recent.select(*BAR_KEY, *LOAD_ORDER, finite("price").alias("archive_price")), BAR_KEY, LOAD_ORDER)
+    prices = recent.select(*BAR_KEY, *LOAD_ORDER, finite("price").alias("archive_price"))
 
     spans = (
         feed.selectExpr("series_id", "bar_ts AS span_start")
         .unionByName(recent.selectExpr("series_id", "bar_ts AS span_end"), allowMissingColumns=True)
         .groupBy(*SERIES_KEY)
         .agg(*named(span_start="min(span_start)", span_end="max(span_end)"))
+        .where("span_start <= span_end")
     )
-    compared = join_per_key(feed.join(archive, list(BAR_KEY), "full"), spans, SERIES_KEY)
-    status = f"""
-        CASE WHEN bar_id IS NULL THEN 'feed_only'
-             WHEN feed_price IS NULL THEN 'archive_only'
-             WHEN abs(feed_price - archive_price) < {SAME_PRICE_TOLERANCE} THEN 'same'
-             ELSE 'different'
-        END"""
-    return compared.where("bar_ts BETWEEN span_start AND span_end").selectExpr(
-        *BAR_KEY, "feed_price", "archive_price", f"{status} AS status"
-    )
+    both_sides = feed.join(last_per_key(prices, BAR_KEY, LOAD_ORDER), list(BAR_KEY), "full")
+    shared = join_per_key(both_sides, spans, SERIES_KEY, n_series).where("bar_ts BETWEEN span_start AND span_end")
+    return shared.selectExpr(*BAR_KEY, "feed_price", "archive_price", f"{_STATUS} AS status")

@@ -10,7 +10,7 @@ from barflow.operators.features import LONG_WINDOW, MOMENTUM_LAG, SHORT_WINDOW,
 from barflow.operators.instruments import with_sector
 from barflow.operators.joins import join_nearest
 from barflow.operators.latest import last_per_key
-from barflow.operators.ordered import OrderedRows, running_last, running_max, with_rolling
+from barflow.operators.ordered import OrderedRows, running_last, running_max
 from barflow.operators.slices import Reach
 from barflow.schemas import BAR_ORDER, SERIES_KEY, TICK_ORDER
 
@@ -29,7 +29,7 @@ def crossovers(bars: DataFrame) -> DataFrame:
             "sma_20": moving_average("price", LONG_WINDOW, window, full=True),
         }
 
-    side = f"CASE WHEN sma_5 - sma_20 > {PRICE_TOLERANCE} THEN 'up' WHEN sma_20 - sma_5 > {PRICE_TOLERANCE} THEN 'down' END"
+    side = f"CASE WHEN abs(sma_5 - sma_20) > {PRICE_TOLERANCE} THEN if(sma_5 > sma_20, 'up', 'down') END"
     prices = bars.select("bar_id", "series_id", "bar_ts", finite("price").alias("price"))
     crossings = (
         OrderedRows.rolling(prices, SERIES_KEY, BAR_ORDER, Reach(before=LONG_WINDOW - 1), price_averages)
@@ -46,14 +46,15 @@ def crossovers(bars: DataFrame) -> DataFrame:
 
 def daily_closes(bars: DataFrame) -> DataFrame:
     """Each series' last valid price of each UTC day. However busy a series is, the calendar bounds its closes."""
-    priced = bars.where(is_valid_price("price")).select("series_id", utc_date("bar_ts").alias("bar_date"), *BAR_ORDER, "price")
-    return last_per_key(priced, ("series_id", "bar_date"), BAR_ORDER).drop(*BAR_ORDER)
+    dated = bars.select("series_id", utc_date("bar_ts").alias("bar_date"), *BAR_ORDER, "price")
+    return last_per_key(dated.where(is_valid_price("price")), ("series_id", "bar_date"), BAR_ORDER).drop(*BAR_ORDER)
 
 
 def momentum_leaders(bars: DataFrame, instruments: DataFrame, places: int = 10) -> DataFrame:
     """Each day's series with the strongest move over five closes; ties go to the lower series id."""
     earlier_close = F.lag("price", MOMENTUM_LAG).over(_by_close())
-    strongest_first = Window.partitionBy("bar_date").orderBy(F.round("momentum_5", _RANKING_DECIMALS).desc(), "series_id")
+    strength = F.round("momentum_5", _RANKING_DECIMALS)
+    strongest_first = Window.partitionBy("bar_date").orderBy(strength.desc(), "series_id")
     return (
         daily_closes(bars)
         .withColumn("momentum_5", percent_of("price", earlier_close))
@@ -99,10 +100,11 @@ def momentum_against_index(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     next_midnight = utc_midnight(F.date_add(utc_date("bar_ts"), 1))
     closes_at = F.when(is_utc_midnight("bar_ts"), next_midnight).otherwise(F.col("bar_ts"))
     closing = bars.select("bar_id", "series_id", "bar_ts", *named(price=finite("price"), closes_at=closes_at))
-    levelled = join_nearest(
-        closing, ("closes_at", "bar_id"), ticks.where(is_valid_price("price")), TICK_ORDER, values=["price"], side="before"
-    ).selectExpr("*", "nearest.price AS index_level")
-    return with_rolling(levelled, SERIES_KEY, BAR_ORDER, Reach(before=MOMENTUM_LAG), momenta, same_rows=bars).select(
+    levels = ticks.where(is_valid_price("price"))
+    matched = join_nearest(closing, ("closes_at", "bar_id"), levels, TICK_ORDER, values=["price"], side="before")
+    levelled = matched.selectExpr("*", "nearest.price AS index_level")
+    rolled = OrderedRows.rolling(levelled, SERIES_KEY, BAR_ORDER, Reach(before=MOMENTUM_LAG), momenta, same_rows=bars)
+    return rolled.to_frame().select(
         "bar_id",
         "series_id",
         "index_level",

@@ -4,12 +4,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from barflow.functions.columns import computed_once, named
+from barflow.functions.columns import named
 from barflow.functions.times import utc_month
 from barflow.functions.vendor_text import batch_volume, has_no_unit, stream_volume
-from barflow.operators.cleaning import TEXT_COLUMNS, parse_vendor_rows
+from barflow.operators.cleaning import TEXT_COLUMNS, parse_cells
 from barflow.operators.splits import SPLIT_DATE
 
+_VERDICT = """
+    CASE WHEN n_bad > 0 THEN 'bad_text'
+         WHEN n_training = 0 OR n_simulation = 0 THEN 'empty_side'
+         ELSE 'ok'
+    END"""
+
 
 def quality_by_month(vendor_rows: DataFrame) -> DataFrame:
     """Missing, unreadable and silently zeroed cells per text column and month of delivery.
@@ -22,13 +28,14 @@ def quality_by_month(vendor_rows: DataFrame) -> DataFrame:
         counts[f"missing_{text}"] = f"count_if(coalesce(trim({text}), '') = '')"
         counts[f"unreadable_{text}"] = f"count_if({text}_unreadable)"
     per_series = (
-        parse_vendor_rows(vendor_rows)
+        parse_cells(vendor_rows)
         .withColumn("is_zeroed", has_no_unit("vol_text"))
         .groupBy(utc_month("delivered_at").alias("delivery_month"), "series_id")
         .agg(*named(**counts))
     )
     columns = ", ".join(
-        f"'{text}', missing_{text}, unreadable_{text}, {'zeroed' if text == 'vol_text' else '0L'}" for text in TEXT_COLUMNS
+        f"'{text}', missing_{text}, unreadable_{text}, {'zeroed' if text == 'vol_text' else '0L'}"
+        for text in TEXT_COLUMNS
     )
     per_column = per_series.selectExpr(
         "delivery_month", "n_rows", f"stack({len(TEXT_COLUMNS)}, {columns}) AS (column_name, missing, unreadable, zeroed)"
@@ -47,7 +54,7 @@ def quality_by_month(vendor_rows: DataFrame) -> DataFrame:
 def delivery_verdicts(vendor_rows: DataFrame, split_date: dt.date = SPLIT_DATE) -> DataFrame:
     """Whether strict preparation would take each download on its own: 'ok', 'bad_text' or 'empty_side'."""
     is_training = f"bar_date < DATE '{split_date.isoformat()}'"
-    counts = parse_vendor_rows(vendor_rows).groupBy("delivery_id").agg(
+    counts = parse_cells(vendor_rows).groupBy("delivery_id").agg(
         *named(
             n_rows="count(*)",
             n_bad="count_if(unreadable)",
@@ -56,13 +63,11 @@ def delivery_verdicts(vendor_rows: DataFrame, split_date: dt.date = SPLIT_DATE)
             n_simulation=f"count_if(NOT rejected AND NOT {is_training})",
         )
     )
-    return counts.selectExpr(
-        "*",
-        "CASE WHEN n_bad > 0 THEN 'bad_text' WHEN n_training = 0 OR n_simulation = 0 THEN 'empty_side' ELSE 'ok' END AS verdict",
-    )
+    return counts.selectExpr("*", f"{_VERDICT} AS verdict")
 
 
 def volume_rule_comparison(vendor_rows: DataFrame) -> DataFrame:
     """Each volume cell as preparation reads it and as the live rule does, and whether the two agree."""
-    volumes = computed_once(batch_volume=batch_volume("vol_text"), stream_volume=stream_volume("vol_text"))
-    return vendor_rows.select("row_id", "vol_text", volumes).selectExpr("*", "batch_volume <=> stream_volume AS agree")
+    volumes = named(batch_volume=batch_volume("vol_text"), stream_volume=stream_volume("vol_text"))
+    both = vendor_rows.select("row_id", "vol_text", *volumes)
+    return both.selectExpr("*", "batch_volume <=> stream_volume AS agree")

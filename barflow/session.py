@@ -1,19 +1,24 @@
 """Session settings. Library functions work on any session and leave its settings as they found them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-WRITE_SETTINGS = {
+JOB_SETTINGS = {
     # Unlike the default INT96, these timestamps carry Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a small cached micro-batch shrink to a few partitions, and so be written as a few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # What is cached here is read two or three times and dropped, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 RECOMMENDED_SETTINGS = {
-    **WRITE_SETTINGS,
+    **JOB_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression costs more than running a small micro-batch.
@@ -42,3 +47,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that each fills the cores that the others leave idle.
+
+    All of them have ended when this returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

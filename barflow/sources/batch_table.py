@@ -90,6 +90,10 @@ class BatchTable:
             base = base.join(self._scan([folder.name for folder in folders]), self.keys, "left_anti")
         return changes.unionByName(base)
 
+    def read_matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, for only those keys that occur in `rows`."""
+        return self.read(before).join(rows.selectExpr(*self.keys).distinct(), self.keys, "left_semi")
+
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
         return self._scan([_Folder(batch, batch, 0).name]).drop(_BATCH)

@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
     """Typed bars from Parquet, from prepared CSV files, or from an archive that upserts keep current."""
     if BatchTable.exists(spark, path):
-        return BatchTable.open(spark, path).read()
+        return BatchTable.open(spark, path).read().select(StructType.fromDDL(TABLES["price_bars"]).names)
     return read_bar_csv(spark, path) if holds_csv(spark, path) else read_parquet(spark, path, "price_bars")
 
 

@@ -1,75 +1,63 @@
 """Feature tables that grow from the live feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from barflow.functions.numbers import finite_columns
-from barflow.operators.features import FEATURES, SERVING, TRAINING
+from barflow.operators.features import FEATURES_DDL, SERVING, TRAINING
 from barflow.operators.latest import last_per_key
 from barflow.operators.restating import restated_features, surroundings
 from barflow.schemas import ARRIVAL_ORDER, BAR_KEY
-from barflow.sources.scratch import cached
 from barflow.sources.tables import read_bars
-from barflow.streaming.history import LIVE_ORDER, ForwardJob
-from barflow.streaming.job import Batch, MicroBatchJob
+from barflow.streaming.history import LIVE_ORDER, ForwardJob, live_features, settling_day
+from barflow.streaming.job import Batch, Changes, MicroBatchJob
 
-_FEATURE_ROW = "message_id bigint, series_id bigint, bar_ts timestamp, price double, " + ", ".join(
-    f"{name} double" for name in FEATURES
-)
+_FEATURE_ROW = f"message_id bigint, series_id bigint, bar_ts timestamp, price double, {FEATURES_DDL}"
 
 
 class TrainingRows(ForwardJob):
     """Appends a bar with full windows to `training_rows` as soon as its series' next bar reveals its target."""
 
-    keeps_rejects = False
-
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.output = self.table("training_rows", f"{_FEATURE_ROW}, target int")
 
-    def emit(self, bars: DataFrame, batch: Batch) -> DataFrame:
-        def just_labelled(window: WindowSpec) -> dict[str, Column]:
-            return {"just_labelled": F.lead("is_new").over(window)}
-
-        features = self.features(bars, batch, TRAINING, also=just_labelled)
-        self.output.write(features.where("just_labelled AND sma_20 IS NOT NULL"), batch.number)
-        return bars
+    def on_accepted(self, bars: DataFrame, batch: Batch) -> Changes:
+        features = live_features(bars, batch, TRAINING, also=settling_day)
+        return {self.output: features.where("settled_on IS NOT NULL AND sma_20 IS NOT NULL")}
 
 
 class WarmFeatures(ForwardJob):
     """Appends scoring features to `features`, continuing from the archive so that windows are full from the start."""
 
+    keeps_rejects = True
+
     def __init__(self, spark: SparkSession, output_dir: str, bars_path: str) -> None:
         super().__init__(spark, output_dir)
         self.output = self.table("features", _FEATURE_ROW)
         self.start_from(
             lambda: read_bars(spark, bars_path)
             .withColumns(finite_columns(("price", "volume")))
-            .dropna(subset="price")
-            .withColumnRenamed("bar_id", "message_id")
+            .where("price IS NOT NULL")
+            .selectExpr("bar_id AS message_id", "series_id", "bar_ts", "price", "volume")
         )
 
-    def emit(self, bars: DataFrame, batch: Batch) -> DataFrame:
-        self.output.write(self.features(bars, batch, SERVING).where("is_new"), batch.number)
-        return bars
+    def on_accepted(self, bars: DataFrame, batch: Batch) -> Changes:
+        return {self.output: live_features(bars, batch, SERVING).where("is_new")}
 
 
 class RestatedFeatures(MicroBatchJob):
     """Keeps `features` equal to the scoring features of the newest version of every bar, however late it came.
 
-    A batch rewrites its own bars and the nineteen after each, whose windows they enter.
+    A batch rewrites its own bars and their neighbours, whose windows they enter.
     """
 
-    _INPUTS = (*BAR_KEY, "message_id", "price", "volume")
-
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.output = self.table("features", f"{_FEATURE_ROW}, volume double", BAR_KEY)
 
-    def process(self, batch: Batch) -> None:
-        arrivals = batch.usable.selectExpr(*self._INPUTS, "received_at")
-        changed = last_per_key(arrivals, BAR_KEY, ARRIVAL_ORDER).drop("received_at")
-        stored = self.output.read(before=batch.number).selectExpr(*self._INPUTS)
+    def changes(self, batch: Batch) -> Changes:
+        changed = batch.keep(last_per_key(batch.usable, BAR_KEY, ARRIVAL_ORDER).drop("received_at"))
+        stored = self.output.read(before=batch.number).selectExpr(*changed.columns)
         unchanged = stored.join(changed, list(BAR_KEY), "left_anti")
-        with cached(surroundings(unchanged, changed, LIVE_ORDER)) as nearby:
-            self.output.write(restated_features(nearby, SERVING, LIVE_ORDER), batch.number)
+        nearby = batch.keep(surroundings(changed, unchanged, LIVE_ORDER, batch.n_series))
+        return {self.output: restated_features(nearby, SERVING, LIVE_ORDER)}

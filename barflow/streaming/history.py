@@ -1,19 +1,21 @@
 """Series that only move forward: accepting each new bar once, and carrying enough history for its windows."""
 
+from abc import abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barflow.functions.times import utc_date
 from barflow.operators.features import LONG_WINDOW, Recipe, with_features
 from barflow.operators.latest import last_n_per_key
 from barflow.operators.ordered import OrderedRows, WindowColumns, running_max
 from barflow.schemas import ARRIVAL_ORDER, SERIES_KEY
-from barflow.sources.scratch import cached
-from barflow.streaming.job import REJECTS_SCHEMA, Batch, MicroBatchJob
+from barflow.streaming.job import REJECTS_SCHEMA, Batch, Changes, MicroBatchJob
 
 LIVE_ORDER = ("bar_ts", "message_id")
+LIVE_BAR_SCHEMA = "message_id bigint, bar_ts timestamp, price double, volume double"
 
 _REASON = """
     CASE WHEN NOT is_new THEN NULL
@@ -29,49 +31,46 @@ class ForwardJob(MicroBatchJob):
     to the table `rejects` with its reason and untouched payload.
     """
 
-    keeps_rejects = True
-    history_schema = "message_id bigint, bar_ts timestamp, price double, volume double"
+    keeps_rejects = False
+    history_schema = LIVE_BAR_SCHEMA
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.history = self.table("history", f"series_id bigint, bars array<struct<{self.history_schema}>>", SERIES_KEY)
-        self.rejects = self.table("rejects", REJECTS_SCHEMA)
         self._remembered = StructType.fromDDL(self.history_schema).names
-
-    def emit(self, bars: DataFrame, batch: Batch) -> DataFrame:
-        """Write the job's output, and return the bars with any columns that `history_schema` adds.
-
-        `bars` holds the batch's accepted bars, flagged `is_new`, and the history of their series.
-        """
-        return bars
-
-    def process(self, batch: Batch) -> None:
-        with cached(self._judge(batch)) as judged:
-            bars = self.emit(judged.where("reason IS NULL").drop("reason", "newest_ts", "payload"), batch)
-            self.history.write(self._tails(bars), batch.number)
-            if self.keeps_rejects:
-                refused = judged.where("reason IS NOT NULL").selectExpr(*self.rejects.columns)
-                self.rejects.write(batch.unusable.union(refused).hint("rebalance"), batch.number)
+        if self.keeps_rejects:
+            self.needs = (*self.needs, "payload")
+            self.rejects = self.table("rejects", REJECTS_SCHEMA)
+
+    @abstractmethod
+    def on_accepted(self, bars: DataFrame, batch: Batch) -> Changes:
+        """The job's own changes, given the batch's accepted bars, flagged `is_new`, and the history of their series."""
+
+    def changes(self, batch: Batch) -> Changes:
+        judged = batch.keep(self._judge(batch))
+        bars = judged.where("reason IS NULL").drop("reason", "newest_ts", "payload")
+        changes = {self.history: self.tails(bars)}
+        if self.keeps_rejects:
+            refused = judged.where("reason IS NOT NULL").selectExpr(*self.rejects.columns)
+            changes[self.rejects] = batch.unusable.union(refused).hint("rebalance")
+        return changes | self.on_accepted(bars, batch)
 
     def start_from(self, make_bars: Callable[[], DataFrame]) -> None:
         """Count some bars as already accepted. Only the very first start reads them."""
-        self.history.load_once(lambda: self._tails(make_bars()))
+        self.history.load_once(lambda: self.tails(make_bars()))
 
-    @staticmethod
-    def features(bars: DataFrame, batch: Batch, recipe: Recipe, also: WindowColumns | None = None) -> DataFrame:
-        """The features of what `emit` receives."""
-        return with_features(bars, recipe, order=LIVE_ORDER, also=also, extent=batch.extent)
+    def tails(self, bars: DataFrame) -> DataFrame:
+        """Bars as rows of the `history` table."""
+        recent = last_n_per_key(bars, SERIES_KEY, LIVE_ORDER, LONG_WINDOW)
+        return recent.groupBy(*SERIES_KEY).agg(F.expr(f"collect_list(struct({', '.join(self._remembered)})) AS bars"))
 
     def _judge(self, batch: Batch) -> DataFrame:
         """A refused bar never raises its series' newest time, so that time is simply a running maximum."""
-        payload = ["payload"] if self.keeps_rejects else []
-        arrivals = batch.usable.selectExpr("series_id", *ARRIVAL_ORDER, "bar_ts", "price", "volume", "true AS is_new", *payload)
-        carried = (
-            self.history.read(before=batch.number)
-            .join(arrivals.select(*SERIES_KEY).distinct(), list(SERIES_KEY), "left_semi")
-            .selectExpr("series_id", "inline(bars)", "false AS is_new")
+        arrivals = batch.usable.selectExpr("*", "true AS is_new")
+        carried = self.history.read_matching(arrivals, before=batch.number).selectExpr(
+            "series_id", "inline(bars)", "false AS is_new"
         )
-        # Carried bars have no arrival time, and nulls sort first.
+        # Carried bars have no time of arrival, and nulls sort first.
         in_order = OrderedRows.of(
             arrivals.unionByName(carried, allowMissingColumns=True),
             SERIES_KEY,
@@ -82,14 +81,25 @@ class ForwardJob(MicroBatchJob):
         judged = in_order.running(newest_ts=running_max("bar_ts", with_current_row=False))
         return judged.to_frame().selectExpr("*", f"{_REASON} AS reason")
 
-    def _tails(self, bars: DataFrame) -> DataFrame:
-        recent = last_n_per_key(bars, SERIES_KEY, LIVE_ORDER, LONG_WINDOW)
-        return recent.groupBy(*SERIES_KEY).agg(F.expr(f"collect_list(struct({', '.join(self._remembered)})) AS bars"))
-
 
 class RejectLog(ForwardJob):
-    """Keeps nothing but the table of messages that live scoring cannot use."""
+    """Keeps nothing but `rejects`, the table of messages that live scoring cannot use."""
+
+    keeps_rejects = True
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.output = self.rejects
+
+    def on_accepted(self, bars: DataFrame, batch: Batch) -> Changes:
+        return {}
+
+
+def live_features(bars: DataFrame, batch: Batch, recipe: Recipe, also: WindowColumns | None = None) -> DataFrame:
+    """The features of the bars that `ForwardJob.on_accepted` receives."""
+    return with_features(bars, recipe, order=LIVE_ORDER, also=also, extent=batch.extent)
+
+
+def settling_day(window: WindowSpec) -> dict[str, Column]:
+    """`settled_on`: the day on which a bar's successor arrived and revealed its target, if that was in this batch."""
+    return {"settled_on": F.lead(F.when(F.col("is_new"), utc_date("received_at"))).over(window)}

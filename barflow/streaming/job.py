@@ -1,23 +1,33 @@
 """What all jobs on the live feed share: starting, resuming, and seeing each message once."""
 
 import datetime as dt
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barflow.functions.columns import named
-from barflow.operators.messages import message_decoder
+from barflow.operators.messages import decode_messages
 from barflow.operators.slices import Extent
-from barflow.session import WRITE_SETTINGS, temporary_settings
+from barflow.schemas import ARRIVAL_ORDER
+from barflow.session import JOB_SETTINGS, run_together, temporary_settings
 from barflow.sources.batch_table import BatchTable
 from barflow.sources.files import Location
 from barflow.sources.scratch import cached
 from barflow.sources.topics import Topic
 
-REJECTS_SCHEMA = "message_id bigint, series_id bigint, received_at timestamp, reason string, newest_ts timestamp, payload binary"
+log = logging.getLogger(__name__)
+
+REJECTS_SCHEMA = (
+    "message_id bigint, series_id bigint, received_at timestamp, reason string, newest_ts timestamp, payload binary"
+)
+
+Changes = dict[BatchTable, DataFrame]
 
 _EPOCH = dt.date(1970, 1, 1)
 
@@ -26,7 +36,7 @@ class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables together in one folder, and resumes from there."""
 
     output: BatchTable
-    settings: Mapping[str, str] = WRITE_SETTINGS
+    settings: Mapping[str, str] = JOB_SETTINGS
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
@@ -46,6 +56,7 @@ class StreamJob(ABC):
         return self.output.read()
 
     def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
+        """One of the job's tables: it takes upserts if it has `keys`, else appends."""
         return BatchTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
 
     def _resume(self, topic: Topic, **trigger: str | bool) -> StreamingQuery:
@@ -56,13 +67,31 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class Batch:
-    """The new messages of one micro-batch, each once. Arrival times are in microseconds since 1970."""
+    """The new messages of one micro-batch, each once.
+
+    Arrival times are in microseconds since 1970. `keep` caches rows that several tables need until the batch ends.
+    """
 
     number: int
     messages: DataFrame
     extent: Extent
+    n_series: int
     first_arrival: int
     last_arrival: int
+    last_message_id: int
+    keep: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of(cls, number: int, messages: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> "Batch | None":
+        """Drop the copies among messages and size up the rest in one pass; None if there are none."""
+        messages = keep(messages.distinct())
+        per_series = messages.groupBy("series_id").agg(
+            *named(n="count(*)", first="min(received_at)", last="max(array(unix_micros(received_at), message_id))")
+        )
+        ((n_rows, longest, n_series, first, last),) = per_series.selectExpr(
+            "sum(n)", "max(n)", "count(*)", "unix_micros(min(first))", "max(last)"
+        ).collect()
+        return cls(number, messages, Extent(n_rows, longest), n_series, first, *last, keep) if n_rows else None
 
     @property
     def first_day(self) -> dt.date:
@@ -77,7 +106,7 @@ class Batch:
     @property
     def usable(self) -> DataFrame:
         """The messages that hold a bar: a series, a time and a price."""
-        return self.messages.where("fault IS NULL")
+        return self.messages.where("fault IS NULL").drop("fault")
 
     @property
     def unusable(self) -> DataFrame:
@@ -92,35 +121,31 @@ class MicroBatchJob(StreamJob):
 
     Spark's state store would give each series to one task. With batch operators, a busy series is sliced like any
     long one, and live features come from the very code that training uses. A job reads its tables as they were
-    before the batch and writes them under the batch's number, so a retried batch changes nothing.
+    before the batch, and its changes are written under the batch's number, so a retried batch changes nothing.
     """
 
-    @abstractmethod
-    def process(self, batch: Batch) -> None:
-        """Handle a micro-batch that is not empty."""
+    # The columns of a decoded message that the job reads, beside its ids and time of arrival.
+    needs: Sequence[str] = ("fault", "bar_ts", "price", "volume")
 
-    def decoder(self) -> Callable[[DataFrame], DataFrame]:
-        """How records, copies included, become the batch's messages."""
-        decode = message_decoder()
-        return lambda records: decode(records.distinct())
+    @abstractmethod
+    def changes(self, batch: Batch) -> Changes:
+        """The rows that a micro-batch, which is never empty, adds to each of the job's tables."""
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        decode = self.decoder()
-        return records.writeStream.foreachBatch(lambda rows, number: self._handle(decode(rows), number))
+        messages = decode_messages(records) if self.needs else records
+        return messages.selectExpr("series_id", *ARRIVAL_ORDER, *self.needs).writeStream.foreachBatch(self._handle)
 
     def _handle(self, messages: DataFrame, number: int) -> None:
-        """Copies of a record arrive together, so only the last message of the batch before can show up again."""
+        # Copies of a record arrive together, so only the last message of the batch before can show up again.
         last_id = self._last_message(number - 1).read_json() if number else None
         if last_id is not None:
             messages = messages.where(f"message_id <> {last_id}")
-        with cached(messages):
-            per_series = messages.groupBy("series_id").agg(
-                *named(n="count(*)", start="min(unix_micros(received_at))", end="max(array(unix_micros(received_at), message_id))")
-            )
-            ((n_rows, longest, start, end),) = per_series.selectExpr("sum(n)", "max(n)", "min(start)", "max(end)").collect()
-            if n_rows:
-                last_arrival, last_id = end
-                self.process(Batch(number, messages, Extent(n_rows, longest), start, last_arrival))
+        with ExitStack() as caches:
+            if batch := Batch.of(number, messages, lambda rows: caches.enter_context(cached(rows))):
+                writes = [partial(table.write, rows, number) for table, rows in self.changes(batch).items()]
+                run_together(self.spark, *writes)
+                last_id = batch.last_message_id
+                log.info("batch %d: %d messages of %d series", number, batch.extent.n_rows, batch.n_series)
         self._last_message(number).write_json(last_id)
 
     def _last_message(self, number: int) -> Location:

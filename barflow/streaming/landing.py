@@ -5,95 +5,87 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
 from barflow.functions.times import utc_date, utc_week
-from barflow.jobs.archive import newest_bars
 from barflow.operators.latest import first_per_key, last_per_key
+from barflow.operators.versions import newest_bars
 from barflow.schemas import ARRIVAL_ORDER, BAR_KEY, BAR_NUMBERS, BAR_NUMBERS_DDL, TABLES
+from barflow.sources.batch_table import BatchTable
 from barflow.sources.tables import read_bars
-from barflow.streaming.job import REJECTS_SCHEMA, Batch, MicroBatchJob
+from barflow.streaming.job import REJECTS_SCHEMA, Batch, Changes, MicroBatchJob
 
 WEEK_CLOSES_AFTER_DAYS = 9
 
+_ARRIVAL = "series_id bigint, bar_ts timestamp, message_id bigint, received_at timestamp, price double, volume double"
+
 
 class DecodedFeed(MicroBatchJob):
     """Appends every message once to `messages`, typed as far as it can be read."""
 
+    needs = ("decoded", "bar_ts", *BAR_NUMBERS)
+
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.output = self.table(
             "messages", f"message_id bigint, series_id bigint, decoded boolean, bar_ts timestamp, {BAR_NUMBERS_DDL}"
         )
 
-    def process(self, batch: Batch) -> None:
-        self.output.write(batch.messages, batch.number)
+    def changes(self, batch: Batch) -> Changes:
+        return {self.output: batch.messages}
 
 
 class FirstArrivals(MicroBatchJob):
     """Appends to `bars` the first usable message for each series and time, and drops all replays of it.
 
-    A watermark would lose bars that are merely late, so the written table itself is the memory; only the stretch of
-    time that a batch covers is looked up in it.
+    A watermark would lose bars that are merely late, so the written table itself is the memory.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.bars = self.output = self.table(
-            "bars", "series_id bigint, bar_ts timestamp, message_id bigint, received_at timestamp, price double, volume double"
-        )
-
-    def process(self, batch: Batch) -> None:
-        self.append_unseen(batch.usable, batch)
-
-    def append_unseen(self, messages: DataFrame, batch: Batch) -> None:
-        unseen = first_per_key(messages.selectExpr(*self.bars.columns), BAR_KEY, ARRIVAL_ORDER)
-        if batch.number:
-            (span,) = messages.selectExpr("unix_micros(min(bar_ts))", "unix_micros(max(bar_ts))").collect()
-            in_span = F.col("bar_ts").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-            unseen = unseen.join(self.bars.read(before=batch.number).where(in_span), list(BAR_KEY), "left_anti")
-        self.bars.write(unseen, batch.number)
+        self.output = self.table("bars", _ARRIVAL)
 
+    def changes(self, batch: Batch) -> Changes:
+        return {self.output: _unseen(batch.usable, self.output, batch)}
 
-class WeeklyBars(FirstArrivals):
-    """Keeps `weekly_bars` from the first arrivals. A week takes messages until nine days after its Monday."""
 
-    _WEEK = ("series_id", "week_start")
+class WeeklyBars(MicroBatchJob):
+    """Keeps `weekly_bars` from each bar's first arrival. A week takes messages until nine days after its Monday."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
+        self.bars = self.table("bars", _ARRIVAL)
         self.output = self.table(
             "weekly_bars",
             "series_id bigint, week_start date, open_price double, high_price double, low_price double, price double, "
             "volume double, n_bars bigint, first_ts timestamp, last_ts timestamp",
-            self._WEEK,
+            ("series_id", "week_start"),
         )
 
-    def process(self, batch: Batch) -> None:
+    def changes(self, batch: Batch) -> Changes:
         week_start = utc_week("bar_ts")
-        self.append_unseen(batch.usable.where(F.datediff(utc_date("received_at"), week_start) < WEEK_CLOSES_AFTER_DAYS), batch)
-        added = self.bars.read_batch(batch.number).select(
+        in_time = batch.usable.where(F.datediff(utc_date("received_at"), week_start) < WEEK_CLOSES_AFTER_DAYS)
+        new_bars = batch.keep(_unseen(in_time, self.bars, batch))
+
+        # A single bar is a week's summary too, so new bars and stored weeks combine in one aggregation.
+        added = new_bars.select(
             "series_id",
             "price",
             "volume",
             *named(week_start=week_start, open_price="price", high_price="price", low_price="price"),
             *named(n_bars="1L", first_ts="bar_ts", last_ts="bar_ts"),
         )
-        so_far = (
-            self.output.read(before=batch.number)
-            .where(F.col("week_start") > F.date_sub(F.lit(batch.first_day), WEEK_CLOSES_AFTER_DAYS))
-            .join(added.select(*self._WEEK).distinct(), list(self._WEEK), "left_semi")
-        )
-        weeks = added.unionByName(so_far).groupBy(*self._WEEK).agg(
-            *named(
-                open_price="min_by(open_price, first_ts)",
-                high_price="max(high_price)",
-                low_price="min(low_price)",
-                price="max_by(price, last_ts)",
-                volume="sum(volume)",
-                n_bars="sum(n_bars)",
-                first_ts="min(first_ts)",
-                last_ts="max(last_ts)",
-            )
+        is_open = F.col("week_start") > F.date_sub(F.lit(batch.first_day), WEEK_CLOSES_AFTER_DAYS)
+        so_far = self.output.read_matching(added, before=batch.number).where(is_open)
+        combined = named(
+            open_price="min_by(open_price, first_ts)",
+            high_price="max(high_price)",
+            low_price="min(low_price)",
+            price="max_by(price, last_ts)",
+            volume="sum(volume)",
+            n_bars="sum(n_bars)",
+            first_ts="min(first_ts)",
+            last_ts="max(last_ts)",
         )
-        self.output.write(weeks, batch.number)
+        weeks = added.unionByName(so_far).groupBy(*self.output.keys).agg(*combined)
+        return {self.bars: new_bars, self.output: weeks}
 
 
 class LiveArchive(MicroBatchJob):
@@ -102,15 +94,26 @@ class LiveArchive(MicroBatchJob):
     The last message to arrive for a series and time wins. Unusable messages go to `rejects`.
     """
 
+    needs = ("fault", "bar_ts", *BAR_NUMBERS, "payload")
+
     def __init__(self, spark: SparkSession, output_dir: str, bars_path: str) -> None:
         super().__init__(spark, output_dir)
         self.rejects = self.table("rejects", REJECTS_SCHEMA)
         self.output = self.table("archive", f"{TABLES['price_bars']}, origin string, message_id bigint", BAR_KEY)
-        self.output.load_once(
-            lambda: newest_bars(read_bars(spark, bars_path)).selectExpr("*", "'archive' AS origin", "bigint(NULL) AS message_id")
-        )
-
-    def process(self, batch: Batch) -> None:
-        newest = last_per_key(batch.usable.selectExpr(*BAR_KEY, *ARRIVAL_ORDER, *BAR_NUMBERS), BAR_KEY, ARRIVAL_ORDER)
-        self.output.write(newest.selectExpr("*", "message_id AS bar_id", "received_at AS loaded_at", "'feed' AS origin"), batch.number)
-        self.rejects.write(batch.unusable.hint("rebalance"), batch.number)
+        archived = ("'archive' AS origin", "bigint(NULL) AS message_id")
+        self.output.load_once(lambda: newest_bars(read_bars(spark, bars_path)).selectExpr("*", *archived))
+
+    def changes(self, batch: Batch) -> Changes:
+        newest = last_per_key(batch.usable.drop("payload"), BAR_KEY, ARRIVAL_ORDER)
+        bars = newest.selectExpr("*", "message_id AS bar_id", "received_at AS loaded_at", "'feed' AS origin")
+        return {self.output: bars, self.rejects: batch.unusable.hint("rebalance")}
+
+
+def _unseen(messages: DataFrame, seen: BatchTable, batch: Batch) -> DataFrame:
+    """The first message for each bar that a table lacks. Only the stretch of time that they cover is read from it."""
+    firsts = first_per_key(messages, BAR_KEY, ARRIVAL_ORDER)
+    if batch.number == 0:
+        return firsts
+    (span,) = messages.selectExpr("unix_micros(min(bar_ts))", "unix_micros(max(bar_ts))").collect()
+    in_span = F.col("bar_ts").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+    return firsts.join(seen.read(before=batch.number).where(in_span), list(BAR_KEY), "left_anti")

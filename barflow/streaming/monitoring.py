@@ -1,7 +1,6 @@
 """Watching the feed itself: senders that went quiet, and how much of the traffic is replay."""
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from barflow.functions.times import utc_date
 from barflow.operators.latest import last_n_per_key
 from barflow.operators.messages import decode_messages
 from barflow.schemas import SERIES_KEY
-from barflow.streaming.job import Batch, MicroBatchJob, StreamJob
+from barflow.streaming.job import Batch, Changes, MicroBatchJob, StreamJob
 
 LONGER_THAN_A_WEEKEND = dt.timedelta(hours=80)
 
@@ -21,7 +20,9 @@ _SKETCH_BITS = 14
 
 
 class FeedSessions(MicroBatchJob):
-    """Keeps `sessions`: each series' runs of arrivals, ended by a silence of more than `max_gap`. Open ones included."""
+    """Keeps `sessions`: each series' runs of arrivals, open or ended by a silence of more than `max_gap`."""
+
+    needs = ()
 
     def __init__(self, spark: SparkSession, output_dir: str, max_gap: dt.timedelta = LONGER_THAN_A_WEEKEND) -> None:
         super().__init__(spark, output_dir)
@@ -32,14 +33,12 @@ class FeedSessions(MicroBatchJob):
             ("series_id", "session_start"),
         )
 
-    def decoder(self) -> Callable[[DataFrame], DataFrame]:
-        return lambda records: records.drop("payload").distinct()
-
-    def process(self, batch: Batch) -> None:
+    def changes(self, batch: Batch) -> Changes:
         """No silence fits into a stretch of `max_gap`, so each is reduced to one row before any series is sorted."""
+        stretch = f"unix_micros(received_at) - pmod(unix_micros(received_at), {self.gap_micros})"
         stretches = (
             batch.messages.dropna(subset="series_id")
-            .groupBy("series_id", *named(stretch=f"unix_micros(received_at) - pmod(unix_micros(received_at), {self.gap_micros})"))
+            .groupBy("series_id", *named(stretch=stretch))
             .agg(*named(session_start="min(received_at)", session_end="max(received_at)", n_messages="count(*)"))
         )
         stored = self.output.read(before=batch.number).join(stretches, "series_id", "left_semi")
@@ -60,7 +59,7 @@ class FeedSessions(MicroBatchJob):
                 )
             )
         )
-        self.output.write(sessions, batch.number)
+        return {self.output: sessions}
 
 
 class FeedCounts(StreamJob):

@@ -22,9 +22,8 @@ from barflow.models.newton import solve_scaled
 from barflow.models.store import ModelStore
 from barflow.operators.features import FEATURES, MODEL_NAMES, SERVING
 from barflow.sources.tables import summary_frame
-from barflow.streaming.history import ForwardJob
-from barflow.streaming.job import Batch
-from barflow.streaming.scoring import settling_day
+from barflow.streaming.history import ForwardJob, live_features, settling_day
+from barflow.streaming.job import Batch, Changes
 
 PRIOR_ROWS = 1_000
 
@@ -61,8 +60,6 @@ class OnlineTraining(ForwardJob):
     would have said, `lessons` the daily sums, and the store `models` the learnt versions, ready for other jobs.
     """
 
-    keeps_rejects = False
-
     def __init__(self, spark: SparkSession, output_dir: str, model_dir: str, prior_rows: int = PRIOR_ROWS) -> None:
         super().__init__(spark, output_dir)
         pinned = ModelStore(spark, f"{output_dir}/start_model")
@@ -78,40 +75,42 @@ class OnlineTraining(ForwardJob):
             "probability_1 double, frozen_probability_1 double",
         )
 
-    def emit(self, bars: DataFrame, batch: Batch) -> DataFrame:
-        features = self.features(bars, batch, replace(SERVING, momentum=self.start_model.momentum), also=settling_day)
-        lessons = self._learn(features, batch)
-
-        n_days = (batch.last_day - batch.first_day).days + 1
-        known = sum((learnt for day, learnt in lessons.items() if day < batch.first_day), Lessons())
-        daily = []
-        for day in (batch.first_day + dt.timedelta(offset) for offset in range(n_days)):
-            model = known.applied_to(self.start_model, self.prior_rows)
-            daily.append({"n_learned": known.n_rows, "coefficients": model.coefficients})
-            known += lessons.get(day, Lessons())
-
-        self._write_predictions(features.where("is_new"), daily, batch)
-        self.models.publish(model)
-        return bars
-
-    def _learn(self, features: DataFrame, batch: Batch) -> dict[dt.date, Lessons]:
-        """Add the labels that this batch reveals to the stored sums, and return the sums of every day so far."""
-        is_sane = " AND ".join(f"abs({name}) < {_MAX_FEATURE}" for name in FEATURES)
-        revealed = (
-            features.where(f"settled_on IS NOT NULL AND {is_sane}")
-            .groupBy("settled_on")
-            .agg(F.count("*"), *derivative_sums(FEATURES, "0.5D"))
-        )
+    def on_accepted(self, bars: DataFrame, batch: Batch) -> Changes:
+        recipe = replace(SERVING, momentum=self.start_model.momentum)
+        features = batch.keep(live_features(bars, batch, recipe, also=settling_day))
+        # One row per calendar day, on both sides.
         lessons = {day: Lessons(*sums) for day, *sums in self.lessons.read(before=batch.number).collect()}
-        updated = {day: lessons.get(day, Lessons()) + Lessons(*sums) for day, *sums in revealed.collect()}
-        rows = [(day, learnt.n_rows, learnt.gradient, learnt.hessian) for day, learnt in updated.items()]
-        self.lessons.write(summary_frame(self.spark, rows, self.lessons.schema).coalesce(1), batch.number)
-        return lessons | updated
+        updated = {day: lessons.get(day, Lessons()) + Lessons(*sums) for day, *sums in _daily_sums(features).collect()}
+        lessons |= updated
+
+        known = sum((learnt for day, learnt in sorted(lessons.items()) if day < batch.first_day), Lessons())
+        mornings = []
+        for offset in range((batch.last_day - batch.first_day).days + 1):
+            mornings.append((known.n_rows, known.applied_to(self.start_model, self.prior_rows)))
+            known += lessons.get(batch.first_day + dt.timedelta(offset), Lessons())
+        self.models.publish(mornings[-1][1])
 
-    def _write_predictions(self, features: DataFrame, daily: list[dict], batch: Batch) -> None:
-        models = nested_literal(daily, "array<struct<n_learned: bigint, coefficients: array<double>>>")
-        todays = features.withColumn("model", F.get(models, F.datediff(utc_date("received_at"), F.lit(batch.first_day))))
+        rows = [(day, learnt.n_rows, learnt.gradient, learnt.hessian) for day, learnt in updated.items()]
+        return {
+            self.lessons: summary_frame(self.spark, rows, self.lessons.schema).coalesce(1),
+            self.output: self._score(features.where("is_new"), mornings, batch.first_day),
+        }
+
+    def _score(self, features: DataFrame, mornings: list[tuple[int, DirectionModel]], first_day: dt.date) -> DataFrame:
+        """Score each bar with the model of the morning on which it arrived."""
+        models = nested_literal(
+            [{"n_learned": n_learned, "coefficients": model.coefficients} for n_learned, model in mornings],
+            "array<struct<n_learned: bigint, coefficients: array<double>>>",
+        )
+        todays = features.withColumn("model", F.get(models, F.datediff(utc_date("received_at"), F.lit(first_day))))
         terms = "".join(f" + model.coefficients[{index + 1}] * {name}" for index, name in enumerate(FEATURES))
         scored = with_scores(todays, F.expr(f"model.coefficients[0]{terms}"))
         frozen = probability(self.start_model.log_odds())
-        self.output.write(scored.select("*", *named(n_learned="model.n_learned", frozen_probability_1=frozen)), batch.number)
+        return scored.select("*", *named(n_learned="model.n_learned", frozen_probability_1=frozen))
+
+
+def _daily_sums(features: DataFrame) -> DataFrame:
+    """The `Lessons` of the labels that a batch reveals, by day. A bar whose squares would overflow teaches nothing."""
+    is_sane = " AND ".join(f"abs({name}) < {_MAX_FEATURE}" for name in FEATURES)
+    revealed = features.where(f"settled_on IS NOT NULL AND {is_sane}")
+    return revealed.groupBy("settled_on").agg(F.count("*"), *derivative_sums(FEATURES, "0.5D"))

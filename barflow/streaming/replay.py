@@ -4,20 +4,17 @@ import math
 
 from pyspark.sql import DataFrame
 
-from barflow.operators.slices import rows_per_slice
 from barflow.sources.topics import FolderTopic
 
+MIN_ROWS_PER_FILE = 5_000
 MAX_ROWS_PER_FILE = 1_000_000
 
-_FILES_PER_CORE = 2
-
 
 def recorded_topic(records: DataFrame, path: str, min_batches: int = 2) -> FolderTopic:
-    """Lay records out in order of arrival, as a topic whose micro-batches are sized to the cluster."""
-    spark = records.sparkSession
-    n_rows = records.count()
-    n_files = max(min_batches, math.ceil(n_rows / min(rows_per_slice(spark, n_rows), MAX_ROWS_PER_FILE)))
-    files_per_batch = min(math.ceil(n_files / min_batches), _FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    """Lay records out in order of arrival, as a topic whose micro-batches hold at most one file for each core."""
+    n_rows, n_cores = records.count(), records.sparkSession.sparkContext.defaultParallelism
+    n_batches = max(min_batches, math.ceil(n_rows / (n_cores * MAX_ROWS_PER_FILE)))
+    files_per_batch = max(1, min(n_cores, n_rows // (n_batches * MIN_ROWS_PER_FILE)))
     topic = FolderTopic(path, files_per_batch)
-    topic.send(records, n_files=n_files)
+    topic.send(records, n_files=n_batches * files_per_batch)
     return topic

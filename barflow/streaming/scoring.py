@@ -10,9 +10,8 @@ from barflow.models.direction import with_scores
 from barflow.models.store import ModelStore
 from barflow.operators.features import LONG_WINDOW, SERVING, with_features
 from barflow.operators.latest import last_n_per_key
-from barflow.operators.slices import Extent
-from barflow.streaming.history import LIVE_ORDER, ForwardJob
-from barflow.streaming.job import Batch, MicroBatchJob
+from barflow.streaming.history import LIVE_BAR_SCHEMA, LIVE_ORDER, ForwardJob, live_features, settling_day
+from barflow.streaming.job import Batch, Changes, MicroBatchJob
 
 _SCORES = "bar_time string, price double, prediction int, probability_0 double, probability_1 double"
 
@@ -20,41 +19,41 @@ _SCORES = "bar_time string, price double, prediction int, probability_0 double,
 class LiveScoring(ForwardJob):
     """Scores every accepted bar with the current saved model, into the table `predictions`.
 
-    If no model is saved and `fallback_bars_path` is given, the fallback is trained on those bars. With
-    `newest_only`, a batch yields only the newest bar of each series. `echo` also prints that many of each batch's
-    predictions.
+    If no model is saved and `bars_path` is given, the fallback is trained on those bars. With `newest_only`, a batch
+    yields only the newest bar of each series. `echo` also prints that many of each batch's latest predictions.
     """
 
+    keeps_rejects = True
+
     def __init__(
         self,
         spark: SparkSession,
         output_dir: str,
         model_dir: str,
-        fallback_bars_path: str | None = None,
+        bars_path: str | None = None,
         *,
         newest_only: bool = False,
         echo: int = 0,
     ) -> None:
         super().__init__(spark, output_dir)
-        self.model = load_or_train(spark, model_dir, fallback_bars_path)
+        self.model = load_or_train(spark, model_dir, bars_path)
         self.newest_only = newest_only
         self.echo = echo
         self.output = self.table("predictions", f"message_id bigint, series_id bigint, bar_ts timestamp, {_SCORES}")
 
-    def emit(self, bars: DataFrame, batch: Batch) -> DataFrame:
+    def on_accepted(self, bars: DataFrame, batch: Batch) -> Changes:
         wanted = "is_new AND next_price IS NULL" if self.newest_only else "is_new"
-        scored = self.model.score(self.features(bars, batch, SERVING).where(wanted))
-        self.output.write(scored.withColumn("bar_time", utc_text("bar_ts")), batch.number)
+        scored = self.model.score(live_features(bars, batch, SERVING).where(wanted))
+        predictions = scored.withColumn("bar_time", utc_text("bar_ts"))
         if self.echo:
-            self.output.read_batch(batch.number).orderBy(F.desc("bar_ts")).drop("bar_ts").show(self.echo, truncate=False)
-        return bars
+            latest_first = predictions.select(self.output.columns).orderBy(F.desc("bar_ts"), "series_id")
+            latest_first.drop("message_id", "bar_ts").show(self.echo, truncate=False)
+        return {self.output: predictions}
 
 
 class RolloverScoring(ForwardJob):
     """Scores each accepted bar with the version that was in force when it arrived. Every batch rereads the store."""
 
-    keeps_rejects = False
-
     def __init__(self, spark: SparkSession, output_dir: str, model_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.store = ModelStore(spark, model_dir)
@@ -62,14 +61,13 @@ class RolloverScoring(ForwardJob):
             "predictions", "message_id bigint, series_id bigint, model_id bigint, probability_1 double, prediction int"
         )
 
-    def emit(self, bars: DataFrame, batch: Batch) -> DataFrame:
+    def on_accepted(self, bars: DataFrame, batch: Batch) -> Changes:
         model_id = log_odds = F.when(F.lit(False), None)
         for saved_at, model in self.store.in_force(batch.first_arrival, batch.last_arrival):
             was_saved = F.expr(f"unix_micros(received_at) >= {saved_at}")
             model_id, log_odds = model_id.when(was_saved, model.model_id), log_odds.when(was_saved, model.log_odds())
-        scored = with_scores(self.features(bars, batch, SERVING).where("is_new"), log_odds.cast("double"))
-        self.output.write(scored.withColumn("model_id", model_id.cast("bigint")), batch.number)
-        return bars
+        scored = with_scores(live_features(bars, batch, SERVING).where("is_new"), log_odds.cast("double"))
+        return {self.output: scored.withColumn("model_id", model_id.cast("bigint"))}
 
 
 class LiveAccuracy(ForwardJob):
@@ -78,8 +76,7 @@ class LiveAccuracy(ForwardJob):
     A pending prediction waits in the history, so it is settled as it was made even if the model changes meanwhile.
     """
 
-    keeps_rejects = False
-    history_schema = f"{ForwardJob.history_schema}, called int"
+    history_schema = f"{LIVE_BAR_SCHEMA}, called int"
 
     def __init__(self, spark: SparkSession, output_dir: str, model_dir: str) -> None:
         super().__init__(spark, output_dir)
@@ -88,21 +85,21 @@ class LiveAccuracy(ForwardJob):
             "daily_accuracy", "arrival_day date, n_settled bigint, n_correct bigint, accuracy double", ["arrival_day"]
         )
 
-    def emit(self, bars: DataFrame, batch: Batch) -> DataFrame:
-        scored = self.model.score(self.features(bars, batch, SERVING, also=settling_day))
-        called = scored.withColumn("called", F.coalesce("called", "prediction"))
-        added = (
-            called.where("settled_on IS NOT NULL")
-            .groupBy(*named(arrival_day="settled_on"))
-            .agg(*named(n_settled="count(*)", n_correct="count_if(called = target)"))
+    def on_accepted(self, bars: DataFrame, batch: Batch) -> Changes:
+        scored = self.model.score(live_features(bars, batch, SERVING, also=settling_day))
+        remembered = ("series_id", *LIVE_ORDER, "price", "volume", "coalesce(called, prediction) AS called")
+        called = batch.keep(scored.selectExpr(*remembered, "target", "settled_on"))
+        added = called.where("settled_on IS NOT NULL").selectExpr(
+            "settled_on AS arrival_day", "1L AS n_settled", "bigint(called = target) AS n_correct"
         )
         open_days = self.output.read(before=batch.number).where(F.col("arrival_day") >= batch.first_day)
-        totals = added.unionByName(open_days.drop("accuracy")).groupBy("arrival_day")
-        self.output.write(
-            totals.agg(*named(n_settled="sum(n_settled)", n_correct="sum(n_correct)", accuracy="sum(n_correct) / sum(n_settled)")),
-            batch.number,
+        totals = (
+            added.unionByName(open_days.drop("accuracy"))
+            .groupBy("arrival_day")
+            .agg(*named(n_settled="sum(n_settled)", n_correct="sum(n_correct)"))
+            .selectExpr("*", "n_correct / n_settled AS accuracy")
         )
-        return called
+        return {self.output: totals, self.history: self.tails(called)}
 
 
 class DailySnapshotScoring(MicroBatchJob):
@@ -112,39 +109,30 @@ class DailySnapshotScoring(MicroBatchJob):
     spread over several micro-batches ends with the same row as if it had come in one.
     """
 
-    _DAY = ("series_id", "arrival_day")
-    _BAR = ("message_id", "bar_ts", "price", "volume")
-
     def __init__(self, spark: SparkSession, output_dir: str, model_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.model = ModelStore(spark, model_dir).current()
         self.output = self.table(
             "predictions",
-            f"series_id bigint, arrival_day date, message_id bigint, {_SCORES}, bars array<struct<{ForwardJob.history_schema}>>",
-            self._DAY,
+            f"series_id bigint, arrival_day date, message_id bigint, {_SCORES}, bars array<struct<{LIVE_BAR_SCHEMA}>>",
+            ("series_id", "arrival_day"),
         )
 
-    def process(self, batch: Batch) -> None:
-        arrivals = batch.usable.select("series_id", utc_date("received_at").alias("arrival_day"), *self._BAR)
+    def changes(self, batch: Batch) -> Changes:
+        day, bar = self.output.keys, ("message_id", "bar_ts", "price", "volume")
+        arrivals = batch.usable.select("series_id", utc_date("received_at").alias("arrival_day"), *bar)
         earlier = (
-            self.output.read(before=batch.number)
+            self.output.read_matching(arrivals, before=batch.number)
             .where(F.col("arrival_day") >= batch.first_day)
-            .join(arrivals.select(*self._DAY).distinct(), list(self._DAY), "left_semi")
-            .selectExpr(*self._DAY, "inline(bars)")
+            .selectExpr(*day, "inline(bars)")
         )
-        recent = last_n_per_key(arrivals.unionByName(earlier), self._DAY, LIVE_ORDER, LONG_WINDOW)
+        recent = last_n_per_key(arrivals.unionByName(earlier), day, LIVE_ORDER, LONG_WINDOW)
 
         def whole_day(window: WindowSpec) -> dict[str, Column]:
             everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            return {"bars": F.collect_list(F.struct(*self._BAR)).over(everything)}
+            return {"bars": F.collect_list(F.struct(*bar)).over(everything)}
 
-        features = with_features(
-            recent, SERVING, keys=self._DAY, order=LIVE_ORDER, also=whole_day, extent=Extent(batch.extent.n_rows, 0)
-        )
+        extent = batch.extent._replace(longest=LONG_WINDOW)
+        features = with_features(recent, SERVING, keys=day, order=LIVE_ORDER, also=whole_day, extent=extent)
         newest = self.model.score(features.where("next_price IS NULL"))
-        self.output.write(newest.withColumn("bar_time", utc_text("bar_ts")), batch.number)
-
-
-def settling_day(window: WindowSpec) -> dict[str, Column]:
-    """`settled_on`: the day on which a bar's successor arrived, if that was in this batch."""
-    return {"settled_on": F.lead(F.when(F.col("is_new"), utc_date("received_at"))).over(window)}
+        return {self.output: newest.withColumn("bar_time", utc_text("bar_ts"))}
