@@ -11,7 +11,7 @@ _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 def split_lines(text: ColumnOrName) -> Column:
     """The lines of a file, without a leading byte-order mark. A null file counts as one empty line."""
-    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"\A﻿", ""), r"\r?\n")
+    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"\A\uFEFF", ""), r"\r?\n")
 
 
 def split_cells(line: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from barflow.functions.columns import ColumnOrName
 
 SECONDS_PER_DAY = 86_400
 
-_DATE_OR_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_DATE_OR_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def utc_date(instant: ColumnOrName) -> Column:
@@ -55,7 +55,10 @@ def message_date(instant: ColumnOrName) -> Column:
     return F.when(is_utc_midnight(instant), utc_date(instant).cast("string")).otherwise(utc_text(instant))
 
 
-def parse_message_date(text: ColumnOrName) -> Column:
+def parse_message_date(text: str) -> Column:
     """The inverse of `message_date`; null for any other spelling and for days or times that do not exist."""
-    with_time_and_zone = F.concat(F.rpad(text, len("yyyy-MM-dd HH:mm:ss"), " 00:00:00"), F.lit("Z"))
-    return F.when(F.rlike(text, F.lit(_DATE_OR_TIME)), with_time_and_zone.try_cast("timestamp"))
+    days = f"bigint(unix_date(try_cast(substr({text}, 1, 10) AS date)))"
+    hours, minutes, seconds = (f"int(substr({text}, {start}, 2))" for start in (12, 15, 18))
+    time_of_day = f"if(contains({text}, ' '), {hours} * 3600 + {minutes} * 60 + {seconds}, 0)"
+    instant = F.expr(f"timestamp_seconds({days} * {SECONDS_PER_DAY} + {time_of_day})")
+    return F.when(F.rlike(text, F.lit(_DATE_OR_TIME)), instant)

@@ -9,7 +9,7 @@ from barflow.functions.numbers import plain_decimal
 # Volume suffixes and what they multiply by, in the order in which they are looked for.
 VOLUME_UNITS = {"M": 1_000_000, "K": 1_000}
 
-_MONTH_DAY_YEAR = r"\A *([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) *\z"
+_MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _UNIT_LETTERS = "".join(VOLUME_UNITS)
 
 
@@ -20,8 +20,10 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def parse_date(text: ColumnOrName) -> Column:
     """`03/07/2023` or `3/7/2023` as a date."""
-    year_first = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
-    return F.when(F.rlike(text, F.lit(_MONTH_DAY_YEAR)), year_first.try_cast("date"))
+    cell = F.trim(text)
+    year, month_and_day = F.substring_index(cell, "/", -1), F.substring_index(cell, "/", 2)
+    year_first = F.concat(year, F.lit("-"), F.replace(month_and_day, F.lit("/"), F.lit("-")))
+    return F.when(cell.rlike(_MONTH_DAY_YEAR), year_first.try_cast("date"))
 
 
 def parse_price(text: ColumnOrName) -> Column:
@@ -56,8 +58,8 @@ def has_no_unit(text: ColumnOrName) -> Column:
 
 def _scaled_volume(text: ColumnOrName) -> Column:
     """An open CASE expression with a branch for each unit."""
-    cell = F.translate(F.trim(text), _UNIT_LETTERS.lower(), _UNIT_LETTERS)
     cases = F
     for unit, factor in VOLUME_UNITS.items():
+        cell = F.replace(F.trim(text), F.lit(unit.lower()), F.lit(unit))
         cases = cases.when(F.contains(cell, F.lit(unit)), plain_decimal(F.replace(cell, F.lit(unit))) * factor)
     return cases

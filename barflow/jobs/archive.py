@@ -7,8 +7,10 @@ from barflow.functions.columns import named
 from barflow.functions.numbers import finite_columns
 from barflow.functions.times import utc_date, utc_midnight
 from barflow.operators.cleaning import clean_rows, parse_vendor_rows, rejected_rows
-from barflow.operators.versions import newest_bars, newest_deliveries
-from barflow.schemas import BAR_KEY, BAR_NUMBERS, TABLES
+from barflow.operators.latest import last_per_key
+from barflow.operators.slices import Slices
+from barflow.operators.versions import newest_bars
+from barflow.schemas import BAR_KEY, BAR_NUMBERS, LOAD_ORDER, TABLES
 from barflow.session import run_together
 from barflow.sources.batch_table import BatchTable
 from barflow.sources.scratch import cached
@@ -16,8 +18,14 @@ from barflow.sources.tables import replace_table
 
 
 def compact(bars: DataFrame, output_dir: str) -> DataFrame:
-    """Write `newest_bars` sorted by series and time, so that reloads and corrections stop distorting row windows."""
-    return replace_table(newest_bars(bars).orderBy(*BAR_KEY), output_dir)
+    """Write `newest_bars` sorted by series and time, so that reloads and corrections stop distorting row windows.
+
+    One range shuffle serves both the grouping and the sort. Only if some bar has more versions than a task should
+    get are the versions reduced first, at the price of a second shuffle.
+    """
+    has_hot_bar = bool(Slices.find(bars, BAR_KEY, LOAD_ORDER).cuts)
+    versions = bars if has_hot_bar else bars.repartitionByRange(*BAR_KEY)
+    return replace_table(newest_bars(versions).orderBy(*BAR_KEY), output_dir)
 
 
 def merge_downloads(vendor_rows: DataFrame, bars: DataFrame, output_dir: str) -> DataFrame:
@@ -37,8 +45,8 @@ def merge_downloads(vendor_rows: DataFrame, bars: DataFrame, output_dir: str) ->
             lambda: quarantine.write(rejected),
             lambda: archive.load_once(lambda: newest_bars(bars).selectExpr("*", "'kept' AS outcome")),
         )
-        as_archived = named(bar_id="row_id", bar_ts=utc_midnight("bar_date"), loaded_at="delivered_at")
-        delivered = newest_deliveries(clean_rows(parsed)).select("series_id", *BAR_NUMBERS, *as_archived)
+        ids = named(bar_id="row_id", bar_ts=utc_midnight("bar_date"), loaded_at="delivered_at")
+        delivered = last_per_key(clean_rows(parsed).select("series_id", *BAR_NUMBERS, *ids), BAR_KEY, LOAD_ORDER)
         known = archive.read().selectExpr(*BAR_KEY, "'replaced' AS outcome")
         archive.write(delivered.join(known, list(BAR_KEY), "left").fillna({"outcome": "inserted"}))
     return archive.read()

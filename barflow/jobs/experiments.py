@@ -6,19 +6,20 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
 from barflow.functions.numbers import log_loss, log_odds_of
 from barflow.models.direction import DirectionModel
 from barflow.models.logistic import Problem, fit_all, try_fit_all
-from barflow.models.metrics import compare_contenders
+from barflow.models.metrics import compare_contenders, score_figures
 from barflow.models.newton import Fit
 from barflow.models.store import ModelStore
 from barflow.operators.features import FEATURES, TRAINING, labelled_rows, momentum_sql
 from barflow.operators.splits import IS_TEST, IS_TRAIN, SEED, with_holdout, with_time_blocks
 from barflow.schemas import BAR_ORDER
+from barflow.sources.runs import next_run
 from barflow.sources.scratch import materialize
 from barflow.sources.tables import summary_frame
 
@@ -44,29 +45,21 @@ def walk_forward(bars: DataFrame, n_folds: int = 4) -> DataFrame:
     """
     rows = with_time_blocks(materialize(labelled_rows(bars).select(*_EXAMPLE)), n_folds + 1)
     problems = {fold: Problem(rows=f"block < {fold}") for fold in range(1, n_folds + 1)}
-    log_odds = {
-        fold: problem.log_odds(fit) if fit else F.lit(None).cast("double")
-        for (fold, problem), fit in zip(problems.items(), try_fit_all(rows, list(problems.values())))
-    }
-    results = (
-        compare_contenders(rows, log_odds, ["block"])
-        .groupBy(*named(fold="contender"))
-        .agg(
-            *named(
-                n_train="sum(n_rows) FILTER (WHERE block < contender)",
-                n_test="sum(n_rows) FILTER (WHERE block = contender)",
-                train_loss="sum(n_rows * log_loss) FILTER (WHERE block < contender)",
-                test_log_loss="max(log_loss) FILTER (WHERE block = contender)",
-                test_accuracy="max(accuracy) FILTER (WHERE block = contender)",
-            )
-        )
-    )
-    folds = summary_frame(bars.sparkSession, [(fold,) for fold in problems], "fold int")
-    return folds.join(results, "fold", "left").select(
-        "fold",
-        *named(n_train="zeroifnull(n_train)", n_test="zeroifnull(n_test)", train_log_loss="train_loss / n_train"),
-        "test_log_loss",
-        "test_accuracy",
+    fits = dict(zip(problems, try_fit_all(rows, list(problems.values()))))
+
+    by_fold = [F.when(F.col("block") == fold, problems[fold].log_odds(fit)) for fold, fit in fits.items() if fit]
+    scored = rows.withColumn("z", F.coalesce(*by_fold, F.lit(None).cast("double")))
+    blocks = {row.block: row for row in scored.groupBy("block").agg(*score_figures("z")).collect()}
+
+    def result(fold: int) -> tuple:
+        n_train = sum(row.n_rows for block, row in blocks.items() if block < fold)
+        test = blocks.get(fold, Row(n_rows=0, log_loss=None, accuracy=None))
+        return fold, n_train, test.n_rows, fits[fold] and fits[fold].log_loss, test.log_loss, test.accuracy
+
+    return summary_frame(
+        bars.sparkSession,
+        map(result, problems),
+        "fold int, n_train bigint, n_test bigint, train_log_loss double, test_log_loss double, test_accuracy double",
     )
 
 
@@ -119,7 +112,7 @@ def challenge_with_forest(bars: DataFrame, forest_dir: str, n_trees: int = 20, m
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = Pipeline(stages=[assembler, trees]).fit(rows.where(IS_TRAIN))
-    forest.write().overwrite().save(forest_dir)
+    forest.save(next_run(bars.sparkSession, forest_dir))
 
     log_odds = {name: problem.log_odds(fit) for (name, problem), fit in zip(problems.items(), fits)}
     log_odds["random_forest"] = log_odds_of(vector_to_array("probability")[1])

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from barflow.functions.times import utc_midnight
 from barflow.operators.features import FEATURES, FEATURES_DDL, TRAINING, labelled_rows, with_features
-from barflow.operators.restating import restated_features, surroundings
+from barflow.operators.restating import near_changes, restated_features, with_changes
 from barflow.schemas import BAR_ORDER
 from barflow.sources.batch_table import BatchTable
 from barflow.sources.files import Location
-from barflow.sources.scratch import cached
+from barflow.sources.runs import current_run
+from barflow.sources.scratch import materialize
 from barflow.sources.tables import replace_table
 
 FEATURE_LIST_FILE = "_features.json"
@@ -19,8 +20,9 @@ FEATURE_LIST_FILE = "_features.json"
 
 def write_training_table(bars: DataFrame, output_dir: str) -> DataFrame:
     """Write the complete, labelled rows that training uses, with the ordered feature list beside them."""
+    spark = bars.sparkSession
     table = replace_table(labelled_rows(bars).drop("earlier_price"), output_dir)
-    Location(bars.sparkSession, f"{output_dir}/{FEATURE_LIST_FILE}").write_json(FEATURES)
+    Location(spark, f"{current_run(spark, output_dir)}/{FEATURE_LIST_FILE}").write_json(FEATURES)
     return table
 
 
@@ -42,8 +44,7 @@ def refresh(bars: DataFrame, table_dir: str, loaded_since: dt.date) -> DataFrame
 
     table = feature_table(bars.sparkSession, table_dir)
     table.load_once(lambda: with_features(old, TRAINING).withColumn("outcome", F.lit("loaded")))
-    n_series = new.select("series_id").distinct().count()
-    with cached(surroundings(new, old, BAR_ORDER, n_series)) as nearby:
-        touched = restated_features(nearby, TRAINING, BAR_ORDER)
-        batch = table.write(touched.selectExpr("*", "if(is_changed, 'inserted', 'updated') AS outcome"))
+    nearby = materialize(with_changes(near_changes(old, new, "bar_id"), new))
+    touched = restated_features(nearby, TRAINING, BAR_ORDER)
+    batch = table.write(touched.selectExpr("*", "if(is_changed, 'inserted', 'updated') AS outcome"))
     return table.read_batch(batch)

@@ -18,6 +18,9 @@ from barflow.sources.tables import read_downloads, read_vendor_rows, replace_tab
 
 log = logging.getLogger(__name__)
 
+# Unique, and rising with the lines of a file as long as one task reads them in order.
+_ROW_ID = "monotonically_increasing_id()"
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -35,14 +38,12 @@ class Prepared:
 def load_downloads(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Open downloads, given as a table or a folder of CSV files, and return their lines as written.
 
-    The output is partitioned by status. `status=ok` is a table of vendor rows that `prepare` reads;
-    `status=malformed` and `status=bad_header` are the quarantine and keep the text of each broken line or file.
+    The output is partitioned by status. `prepare` reads its `status=ok` lines as vendor rows; `status=malformed` and
+    `status=bad_header` are the quarantine and keep the text of each broken line or file.
     """
-    lines = split_downloads(read_downloads(spark, input_path)).selectExpr(
-        "monotonically_increasing_id() AS row_id", "file_id AS delivery_id", "*"
-    )
-    lines.write.option("partitionOverwriteMode", "static").parquet(output_dir, mode="overwrite", partitionBy="status")
-    return spark.read.schema(lines.schema).parquet(output_dir)
+    lines = split_downloads(read_downloads(spark, input_path))
+    rows = lines.selectExpr(f"{_ROW_ID} AS row_id", "file_id AS delivery_id", "*")
+    return replace_table(rows, output_dir, partition_by="status")
 
 
 def prepare(

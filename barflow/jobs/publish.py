@@ -22,13 +22,9 @@ def publish(spark: SparkSession, input_path: str, topic: Topic) -> int:
     A record takes the bar's id and time. In a folder it also keeps its `seq_no` in the series and its `date_text`.
     """
     bars = read_bars(spark, input_path)
-    extent = Extent.of(bars, SERIES_KEY)
-    numbered = OrderedRows.of(bars, SERIES_KEY, BAR_ORDER, extent=extent).numbered("seq_no").to_frame()
-    topic.send(numbered.selectExpr("*", "bar_id AS message_id", "bar_ts AS received_at"), _encode)
+    extent = Extent.of(bars)
+    in_order = OrderedRows.of(bars, SERIES_KEY, BAR_ORDER, extent=extent).in_ranges().numbered("seq_no").to_frame()
+    record = named(message_id="bar_id", received_at="bar_ts", payload=bar_payload().cast("binary"))
+    topic.send(in_order.select("series_id", *record, "seq_no", message_date("bar_ts").alias("date_text")))
     log.info("published %d messages", extent.n_rows)
     return extent.n_rows
-
-
-def _encode(bars: DataFrame) -> DataFrame:
-    texts = named(payload=bar_payload().cast("binary"), date_text=message_date("bar_ts"))
-    return bars.select("message_id", "series_id", "received_at", *texts, "seq_no")

@@ -15,7 +15,8 @@ from barflow.operators.features import SERVING, labelled_rows
 from barflow.sources.scratch import materialize
 from barflow.sources.tables import replace_table, summary_frame
 
-MODELS_PER_PASS = 24
+# More models would need more running sums than Spark puts into one piece of generated code.
+MODELS_PER_PASS = 16
 
 _COMPARISON = (
     "model_id bigint, n_bars bigint, n_predicted_up bigint, n_correct bigint, accuracy double, log_loss double"
@@ -45,8 +46,6 @@ def compare_versions(bars: DataFrame, store: ModelStore) -> DataFrame:
     if len(passes) > 1:
         rows = materialize(rows)
     results = (compare_contenders(rows, {model.model_id: model.log_odds() for model in models}) for models in passes)
-    compared = functools.reduce(DataFrame.union, results).selectExpr(
+    return functools.reduce(DataFrame.union, results).selectExpr(
         "bigint(contender) AS model_id", "n_rows AS n_bars", "* EXCEPT (contender, n_rows)"
     )
-    listed = store.table().select("model_id").join(compared, "model_id", "left")
-    return listed.fillna(0, ["n_bars", "n_predicted_up", "n_correct"])

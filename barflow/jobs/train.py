@@ -72,22 +72,18 @@ def train_per_series(bars: DataFrame, output_dir: str) -> DataFrame:
     A series whose training rows lack a class is listed as not `fitted`.
     """
     series = roll_features(bars, TRAINING).where(TRAINING.is_usable)
-    rows = materialize(with_series_holdout(series).select(*SERIES_KEY, *FEATURES, "target", "split"))
+    rows = materialize(with_series_holdout(series).select(*SERIES_KEY, *FEATURES, "target", "series_row", "split"))
     fits = materialize(fit_per_group(rows.where(IS_TRAIN), "series_id", FEATURES))
 
+    # Every series has a test row, and its first one tells how many training rows lie before it.
     log_odds = "intercept" + "".join(f" + weights[{index}] * {name}" for index, name in enumerate(FEATURES))
-    tests = (
-        join_per_key(rows.where(IS_TEST), fits, SERIES_KEY, fits.count())
-        .groupBy(*SERIES_KEY)
-        .agg(*named(test_accuracy=f"avg(int(int({log_odds} > 0) = target))"))
+    figures = named(
+        n_train="min(series_row) - 1", n_test="count(*)", test_accuracy=f"avg(int(int({log_odds} > 0) = target))"
     )
-    sizes = rows.groupBy(*SERIES_KEY).agg(*named(n_train=f"count_if({IS_TRAIN})", n_test=f"count_if({IS_TEST})"))
-    models = (
-        sizes.join(fits.drop("n_rows"), "series_id", "left")
-        .join(tests, "series_id", "left")
-        .select("*", *named(fitted="weights IS NOT NULL", features=F.lit(list(FEATURES))))
-    )
-    return replace_table(models, output_dir)
+    tests = join_per_key(rows.where(IS_TEST), fits, SERIES_KEY, "left").groupBy(*SERIES_KEY).agg(*figures)
+    models = tests.join(fits.drop("n_rows"), "series_id", "left")
+    described = models.select("*", *named(fitted="weights IS NOT NULL", features=F.lit(list(FEATURES))))
+    return replace_table(described, output_dir)
 
 
 def retrain_and_promote(bars: DataFrame, store: ModelStore) -> DataFrame:
@@ -113,16 +109,19 @@ def retrain_and_promote(bars: DataFrame, store: ModelStore) -> DataFrame:
     )
 
 
-def load_or_train(spark: SparkSession, model_dir: str, fallback_bars_path: str | None) -> DirectionModel:
-    """The current saved model. Only if none is saved, and bars are given, is the fallback trained on them."""
-    store = ModelStore(spark, model_dir)
-    if fallback_bars_path is None:
+def load_or_train(spark: SparkSession, model_dir: str, bars_path: str | None, fallback_dir: str) -> DirectionModel:
+    """The current saved model. Only if none is saved, and bars are given, is the fallback trained on them.
+
+    The fallback never enters the store. It is kept in `fallback_dir`, so that a restart need not train it again.
+    """
+    store, kept = ModelStore(spark, model_dir), ModelStore(spark, fallback_dir)
+    if bars_path is None:
         return store.current()
-    if model := store.find_current():
+    if model := store.find_current() or kept.find_current():
         return model
-    fallback = train_fallback(read_bars(spark, fallback_bars_path))
+    fallback = train_fallback(read_bars(spark, bars_path))
     log.warning("no model at %s: using a fallback with test accuracy %.3f", model_dir, fallback.test_accuracy)
-    return fallback.model
+    return kept.publish(fallback.model)
 
 
 def _evaluate(model: DirectionModel, fit: Fit, rows: DataFrame) -> Trained:

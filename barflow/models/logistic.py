@@ -1,7 +1,7 @@
 """Logistic regression as a handful of Spark aggregations.
 
 With four features, one aggregation yields the whole gradient and Hessian, and Newton's method is at the exact
-minimum after three or four of them. MLlib's quasi-Newton solver finds the same point, but the two nearly equal
+minimum after four or five of them. MLlib's quasi-Newton solver finds the same point, but the two nearly equal
 price averages make it take dozens of passes, for one model at a time. Here any number of models share each pass.
 """
 
@@ -21,7 +21,7 @@ from barflow.functions.columns import named, nested_literal
 from barflow.functions.numbers import log_loss, probability
 from barflow.models.newton import Fit, NewtonSearch, fit_arrays
 from barflow.operators.features import FEATURES
-from barflow.operators.slices import Extent, rows_per_slice
+from barflow.operators.slices import rows_per_slice
 from barflow.sources.tables import summary_frame
 
 MAX_ROWS_IN_TASK = 500_000
@@ -88,10 +88,10 @@ def fit_per_group(rows: DataFrame, key: str, features: Sequence[str], penalty: f
         found = [{key: group[key][0].as_py(), **asdict(fit)}] if fit else []
         return pa.Table.from_pylist(found, arrow_schema)
 
-    extent = Extent.of(inputs, [key])
-    limit = min(MAX_ROWS_IN_TASK, rows_per_slice(spark, extent.n_rows))
+    n_rows = inputs.count()
+    limit = min(MAX_ROWS_IN_TASK, rows_per_slice(spark, n_rows))
     small_groups, large_fits = inputs, []
-    if extent.longest > limit:
+    if n_rows > limit:
         large = inputs.groupBy(key).count().where(f"count > {limit}")
         for wave in itertools.batched((row[key] for row in large.toLocalIterator()), _MODELS_PER_PASS):
             in_wave = F.col(key).isin(*wave)
@@ -122,23 +122,19 @@ def symmetric(upper_half: Sequence[float], size: int) -> np.ndarray:
 def _fit_stacked(stacked: DataFrame, width: int, penalties: Sequence[float]) -> list[Fit | None]:
     """Fit rows of (model, x0, x1, ..., target). Each pass returns one row of sums per unfinished model."""
     inputs = [f"x{index}" for index in range(width)]
-    means = ", ".join(f"avg({x})" for x in inputs)
-    classes = stacked.groupBy("model").agg(*named(n_rows="count(*)", n_up="sum(target)", means=f"array({means})"))
-    searches = {
-        model: NewtonSearch(n_rows, n_up, means, penalties[model])
-        for model, n_rows, n_up, means in classes.collect()
-        if 0 < n_up < n_rows
-    }
-
     centred = [f"{x} - state.means[{index}] AS {x}" for index, x in enumerate(inputs)]
     log_odds = "point[0]" + "".join(f" + point[{index + 1}] * {x}" for index, x in enumerate(inputs))
     chance = probability("z").alias("chance")
     sums = [F.sum(log_loss("z")), *derivative_sums(inputs, "chance")]
-    while active := {model: search for model, search in searches.items() if not search.done}:
+
+    searches = [NewtonSearch(width, penalty) for penalty in penalties]
+    unfinished = set(range(len(searches)))
+    while unfinished:
         states = [
-            {"means": active[model].means.tolist(), "point": active[model].point.tolist()} if model in active else None
-            for model in range(len(penalties))
+            {"means": search.means.tolist(), "point": search.point.tolist()} if model in unfinished else None
+            for model, search in enumerate(searches)
         ]
+        # As one nested constant, the points stay out of the generated code, which is then compiled only once.
         state = F.get(nested_literal(states, "array<struct<means: array<double>, point: array<double>>>"), "model")
         evaluated = (
             stacked.withColumn("state", state)
@@ -147,6 +143,8 @@ def _fit_stacked(stacked: DataFrame, width: int, penalties: Sequence[float]) ->
             .selectExpr("*", f"{log_odds} AS z")
             .select("*", chance)
         )
-        for model, loss, gradient, hessian in evaluated.groupBy("model").agg(*sums).collect():
-            active[model].update(loss, np.array(gradient), symmetric(hessian, width + 1))
-    return [searches[model].fit if model in searches else None for model in range(len(penalties))]
+        results = evaluated.groupBy("model").agg(*sums).collect()
+        for model, loss, gradient, hessian in results:
+            searches[model].update(loss, np.array(gradient), symmetric(hessian, width + 1))
+        unfinished = {result.model for result in results if not searches[result.model].done}
+    return [search.fit for search in searches]

@@ -10,14 +10,12 @@ from barflow.functions.numbers import log_loss
 from barflow.operators.ordered import OrderedRows, running_sum
 from barflow.sources.scratch import materialize
 
-# Every entry of the report is a weighted mean over classes. Accuracy is recall weighted by support.
-_REPORT_ENTRIES = """
-    stack(4, string(label),  1L,      precision, recall, f1,
-             'accuracy',     support, recall,    recall, recall,
-             'macro avg',    1L,      precision, recall, f1,
-             'weighted avg', support, precision, recall, f1
-    ) AS (entry, weight, precision_score, recall_score, f1_score)"""
-_REPORT_SCORES = ("precision_score", "recall_score", "f1_score")
+_CLASSES = (0, 1)
+_SCORES = {
+    "precision_score": "zeroifnull(try_divide(correct_{0}, predicted_{0}))",
+    "recall_score": "zeroifnull(try_divide(correct_{0}, support_{0}))",
+    "f1_score": "zeroifnull(try_divide(2 * correct_{0}, predicted_{0} + support_{0}))",
+}
 
 
 def classification_report(outcomes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -25,49 +23,48 @@ def classification_report(outcomes: DataFrame, keys: Sequence[str] = ()) -> Data
 
     A score of 0/0 counts as 0.
     """
-    confusion = outcomes.groupBy(*keys, "target", "prediction").count()
-    classes = (
-        confusion.selectExpr("*", "explode(array_distinct(array(target, prediction))) AS label")
-        .groupBy(*keys, "label")
-        .agg(
-            *named(
-                support="sum(if(target = label, count, 0))",
-                predicted="sum(if(prediction = label, count, 0))",
-                correct="sum(if(target = prediction, count, 0))",
-            )
-        )
-        .select(
-            "*",
-            *named(
-                precision="zeroifnull(try_divide(correct, predicted))",
-                recall="zeroifnull(try_divide(correct, support))",
-                f1="2 * correct / (predicted + support)",
-            ),
-        )
+    counts = {}
+    for label in _CLASSES:
+        counts[f"support_{label}"] = f"count_if(target = {label})"
+        counts[f"predicted_{label}"] = f"count_if(prediction = {label})"
+        counts[f"correct_{label}"] = f"count_if(target = {label} AND prediction = {label})"
+    occurs_0, occurs_1 = (f"least(support_{label} + predicted_{label}, 1L)" for label in _CLASSES)
+    # Every entry is a weighted mean of the two classes' scores. Accuracy is their recall, weighted by support.
+    entries = f"""
+        stack(5, '0',            {occurs_0}, 0L,
+                 '1',            0L,         {occurs_1},
+                 'accuracy',     support_0,  support_1,
+                 'macro avg',    {occurs_0}, {occurs_1},
+                 'weighted avg', support_0,  support_1
+        ) AS (entry, weight_0, weight_1)"""
+    means = {
+        name: f"(weight_0 * {score.format(0)} + weight_1 * {score.format(1)}) / (weight_0 + weight_1)"
+        for name, score in _SCORES.items()
+    }
+    scores = {name: f"if(entry = 'accuracy', {means['recall_score']}, {mean})" for name, mean in means.items()}
+    support = "if(weight_0 > 0, support_0, 0) + if(weight_1 > 0, support_1, 0)"
+    weighted = outcomes.groupBy(*keys).agg(*named(**counts)).selectExpr("*", entries).where("weight_0 + weight_1 > 0")
+    return weighted.select(*keys, "entry", *named(**scores, support=support))
+
+
+def score_figures(log_odds: str) -> list[Column]:
+    """Aggregates that judge a column of log-odds: counts, `accuracy` and the mean `log_loss`."""
+    is_correct = f"int({log_odds} > 0) = target"
+    return named(
+        n_rows="count(*)",
+        n_predicted_up=f"count_if({log_odds} > 0)",
+        n_correct=f"count_if({is_correct})",
+        accuracy=f"try_divide(count_if({is_correct}), count({log_odds}))",
+        log_loss=F.avg(log_loss(log_odds)),
     )
-    means = {score: f"sum(weight * {score}) / sum(weight)" for score in _REPORT_SCORES}
-    entries = classes.selectExpr(*keys, "support", _REPORT_ENTRIES)
-    return entries.groupBy(*keys, "entry").agg(*named(**means, support="sum(support)"))
 
 
-def compare_contenders(rows: DataFrame, log_odds: Mapping[int | str, Column], keys: Sequence[str] = ()) -> DataFrame:
-    """Counts, accuracy and mean log loss for each `contender`, given the log-odds that it states, in one pass."""
+def compare_contenders(rows: DataFrame, log_odds: Mapping[int | str, Column]) -> DataFrame:
+    """One row of `score_figures` for each `contender`, given the log-odds that it states. All share one pass."""
     names = {contender: f"_log_odds_{index}" for index, contender in enumerate(log_odds)}
-    pairs = [F.struct(*named(contender=F.lit(contender), z=name)) for contender, name in names.items()]
-    return (
-        rows.withColumns({names[contender]: column for contender, column in log_odds.items()})
-        .select(*keys, "target", F.inline(F.array(*pairs)))
-        .groupBy(*keys, "contender")
-        .agg(
-            *named(
-                n_rows="count(*)",
-                n_predicted_up="count_if(z > 0)",
-                n_correct="count_if(int(z > 0) = target)",
-                accuracy="avg(int(int(z > 0) = target))",
-                log_loss=F.avg(log_loss("z")),
-            )
-        )
-    )
+    figures = [F.struct(F.lit(contender).alias("contender"), *score_figures(name)) for contender, name in names.items()]
+    stated = rows.withColumns({names[contender]: column for contender, column in log_odds.items()})
+    return stated.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
 def calibration_bins(outcomes: DataFrame, keys: Sequence[str] = (), n_bins: int = 10) -> DataFrame:

@@ -7,6 +7,8 @@ import numpy as np
 MAX_STEPS = 200
 
 _RELATIVE_TOLERANCE = 1e-11
+# More than the relative error of centring sums after the fact, which could make a flat feature's variance negative.
+_CENTRING_ERROR = 1e-10
 
 
 @dataclass(frozen=True)
@@ -30,40 +32,60 @@ class NewtonSearch:
     penalised, so centring changes no result, but it keeps volumes of 1e8 from drowning the intercept's column.
     """
 
-    def __init__(self, n_rows: int, n_up: int, means: np.ndarray, penalty: float) -> None:
-        self.means = np.asarray(means, dtype=float)
-        self.point = np.r_[np.log(n_up / (n_rows - n_up)), np.zeros(len(self.means))]
+    def __init__(self, n_features: int, penalty: float) -> None:
+        self.means = np.zeros(n_features)
+        self.point = np.zeros(n_features + 1)
         self.done = False
         self.fit: Fit | None = None
-        self._n_rows = n_rows
-        self._penalties = np.r_[0.0, np.full(len(self.means), penalty)]
+        self._penalties = np.r_[0.0, np.full(n_features, penalty)]
         self._best_point, self._best_objective = self.point, np.inf
+        self._n_rows = 0
         self._steps = 0
 
     def update(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """Take the summed loss and its derivatives at `point`. If the search cannot converge, `fit` stays None."""
+        """Take the summed loss and its derivatives at `point`.
+
+        If the rows lack a class or the search cannot converge, it ends with `fit` still None.
+        """
         self._steps += 1
-        if self._steps > MAX_STEPS or not np.isfinite(hessian).all():
-            self.done = True
-            return
         objective = loss + self._penalties @ self.point**2 / 2
         tolerance = _RELATIVE_TOLERANCE * max(1.0, objective)
-        if objective > self._best_objective + tolerance:
+        if self._steps > MAX_STEPS or not np.isfinite(hessian).all():
+            self.done = True
+        elif self._steps == 1:
+            self._start(objective, gradient, hessian)
+        elif objective > self._best_objective + tolerance:
             self.point = (self.point + self._best_point) / 2
+        elif (expected_gain := self._step(objective, gradient, hessian)) <= tolerance:
+            self._finish(objective - expected_gain)
+
+    def _start(self, objective: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        """At the origin every chance is one half, so the first sums also reveal the class counts and the means."""
+        self._n_rows = round(4 * hessian[0, 0])
+        n_up = round(self._n_rows / 2 - gradient[0])
+        if n_up in (0, self._n_rows):
+            self.done = True
             return
-
+        self.means = hessian[0, 1:] / hessian[0, 0]
+        centre = np.eye(len(gradient))
+        centre[1:, 0] = -self.means
+        rounding_guard = np.diag(np.diag(hessian) * _CENTRING_ERROR)
+        self._step(objective, centre @ gradient, centre @ hessian @ centre.T + rounding_guard)
+
+    def _step(self, objective: float, gradient: np.ndarray, hessian: np.ndarray) -> float:
+        """Move to the minimum of the local quadratic, and return by how much that should lower the objective."""
         slope = gradient + self._penalties * self.point
         step = solve_scaled(hessian + np.diag(self._penalties), slope)
-        expected_gain = slope @ step / 2
         self._best_point, self._best_objective = self.point, objective
         self.point = self.point - step
-        if expected_gain <= tolerance:
-            weights = self.point[1:]
-            intercept = float(self.point[0] - weights @ self.means)
-            minimum = float(objective - expected_gain)
-            mean_loss = float(minimum - self._penalties @ self.point**2 / 2) / self._n_rows
-            self.fit = Fit(intercept, tuple(weights.tolist()), self._n_rows, minimum, mean_loss)
-            self.done = True
+        return slope @ step / 2
+
+    def _finish(self, minimum: float) -> None:
+        weights = self.point[1:]
+        intercept = float(self.point[0] - weights @ self.means)
+        mean_loss = float(minimum - self._penalties @ self.point**2 / 2) / self._n_rows
+        self.fit = Fit(intercept, tuple(weights.tolist()), self._n_rows, float(minimum), mean_loss)
+        self.done = True
 
 
 def solve_scaled(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
@@ -75,13 +97,10 @@ def solve_scaled(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
 
 def fit_arrays(features: np.ndarray, target: np.ndarray, penalty: float) -> Fit | None:
     """Fit rows that one task holds in memory; None if they lack a class."""
-    n_rows, n_up = len(target), int(target.sum())
-    if n_up in (0, n_rows):
-        return None
+    search = NewtonSearch(features.shape[1], penalty)
     with np.errstate(over="ignore", invalid="ignore"):
-        search = NewtonSearch(n_rows, n_up, features.mean(axis=0), penalty)
-        design = np.column_stack([np.ones(n_rows), features - search.means])
         while not search.done:
+            design = np.column_stack([np.ones(len(target)), features - search.means])
             log_odds = design @ search.point
             softplus = np.logaddexp(0, log_odds)
             chance = np.exp(log_odds - softplus)

@@ -30,6 +30,8 @@ class ModelStore:
         return summary_frame(self.spark, [], TABLES["stored_models"])
 
     def find_current(self) -> DirectionModel | None:
+        if not Location(self.spark, self.path).exists():
+            return None
         newest = self.table().drop("saved_at").orderBy(F.desc("model_id")).first()
         return newest and _as_model(newest)
 

@@ -7,27 +7,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.ordered import OrderedRows, running_last
-from barflow.operators.slices import Extent, rows_per_slice
+from barflow.operators.slices import rows_per_slice
 
 BROADCAST_ROWS_SETTING = "spark.barflow.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], n_keys: int) -> DataFrame:
-    """Inner-join rows to a narrow table that has one row for each of at most `n_keys` keys.
+def fits_broadcast(narrow: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether a table of narrow rows is small enough to broadcast. It is counted unless `max_rows` bounds it."""
+    limit = int(narrow.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return (narrow.count() if max_rows is None else max_rows) <= limit
 
-    A table that is small by that count is broadcast. Otherwise each hot key is salted into pieces of one slice's
-    size, and only its own row of `per_key` is repeated for them.
+
+def with_keys_in(rows: DataFrame, wanted: DataFrame, max_keys: int) -> DataFrame:
+    """The rows that equal one of at most `max_keys` distinct `wanted` rows in all of its columns.
+
+    If these are few, they are broadcast and `rows` stay where they are. No key of `rows` should be hot.
+    """
+    keys = wanted.distinct()
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys, max_keys) else keys, wanted.columns, "left_semi")
+
+
+def join_per_key(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    max_keys: int | None = None,
+) -> DataFrame:
+    """Join rows to a narrow table that has one row per key.
+
+    A table that `fits_broadcast` is broadcast. Otherwise each hot key is salted into pieces of one slice's size, and
+    only its own row of `per_key` is repeated for them.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    if n_keys <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
-        return rows.join(F.broadcast(per_key), keys)
-
-    extent = Extent.of(rows, keys)
-    piece = rows_per_slice(spark, extent.n_rows)
-    if extent.longest <= piece:
-        return rows.join(per_key, keys)
+    keys = list(keys)
+    if fits_broadcast(per_key, max_keys):
+        return rows.join(F.broadcast(per_key), keys, how)
+
     # No more keys can outgrow a slice than there are slices, which bounds this broadcast.
+    piece = rows_per_slice(rows.sparkSession, rows.count())
     hot_keys = rows.groupBy(*keys).count().where(f"count > {piece}")
     pieces = F.broadcast(hot_keys.selectExpr(*keys, f"ceil(count / {piece}) AS _pieces"))
     salt = F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(_pieces, 1)"))
@@ -35,7 +53,7 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], n_key
     repeated = per_key.join(pieces, keys, "left").selectExpr(
         "* EXCEPT (_pieces)", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt"
     )
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_nearest(

@@ -8,6 +8,8 @@ A plain window sends each group to one task. Here, long groups are cut into slic
 Either way the rows are shuffled once, however many steps are chained, and the results equal the plain window's.
 """
 
+import functools
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import ColumnOrName, named
 from barflow.operators.slices import SLICE, Extent, Reach, Slices
+from barflow.sources.scratch import materialize
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -40,11 +43,6 @@ def running_sum(value: ColumnOrName) -> Running:
     return Running(value, F.sum, lambda value, _: F.sum(value), _add_carry, with_current_row=True)
 
 
-def running_count() -> Running:
-    """Each row's position in its group, from 1."""
-    return running_sum(F.lit(1))
-
-
 def running_max(value: ColumnOrName, *, with_current_row: bool = True) -> Running:
     """The greatest value so far."""
     return Running(value, F.max, lambda value, _: F.max(value), F.greatest, with_current_row)
@@ -132,6 +130,14 @@ class OrderedRows:
     def where(self, condition: Column | str) -> "OrderedRows":
         return replace(self, rows=self.rows.where(condition))
 
+    def in_ranges(self) -> "OrderedRows":
+        """Make the one shuffle a range shuffle, so that groups and their slices ascend from partition to partition."""
+        return replace(self, rows=self.rows.repartitionByRange(*self.partition))
+
+    def stored(self) -> "OrderedRows":
+        """Keep the work so far from being repeated by `running`, which reads the rows of cut groups twice."""
+        return replace(self, rows=materialize(self.rows)) if self.slices.cuts else self
+
     def running(self, **aggregates: Running) -> "OrderedRows":
         """Add running aggregates under their keyword's name."""
         window = self.window
@@ -145,8 +151,9 @@ class OrderedRows:
             return within_slice
 
         carries = {f"_before_{name}": each for name, each in aggregates.items()}
+        has_value = functools.reduce(operator.or_, (F.isnotnull(each.value) for each in aggregates.values()))
         summaries = (
-            self.rows.where(self.slices.in_cut_group())
+            self.rows.where(self.slices.in_cut_group() & has_value)
             .groupBy(*self.partition)
             .agg(*named(**{name: each.summarise(each.value, F.struct(*self.order)) for name, each in carries.items()}))
         )

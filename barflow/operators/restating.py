@@ -2,36 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
 from barflow.operators.features import FEATURE_REACH, Recipe, with_features
 from barflow.operators.joins import join_per_key
-from barflow.operators.latest import last_n_per_key
 from barflow.schemas import SERIES_KEY
 
 
-def surroundings(changed: DataFrame, unchanged: DataFrame, order: tuple[str, str], n_series: int) -> DataFrame:
-    """The `changed` bars, flagged `is_changed`, and the unchanged ones that `restated_features` needs beside them.
+def near_changes(
+    stored: DataFrame, changed: DataFrame, tie_breaker: str = "0L", max_series: int | None = None
+) -> DataFrame:
+    """The stored bars from one window's length before their series' first change to as far after its last.
 
-    These are a series' bars from its earliest change on, and one window's length before. Older bars and series
-    without a change are left behind. `order` names a time and an id; `n_series` bounds the changed series.
+    All other bars are left behind before the shuffle. `tie_breaker` is the id that orders bars of one time, if there
+    can be several; rows that it does not tell apart count as one bar. `max_series` bounds the changed series.
     """
-    time, row_id = order
-    first_changes = changed.groupBy(*SERIES_KEY).agg(*named(_first_change=f"min({time})"))
-    # The bars before the first change form one group, which is cut short; each later bar is a group of its own.
-    grouped = join_per_key(unchanged, first_changes, SERIES_KEY, n_series).selectExpr(
-        "* EXCEPT (_first_change)", f"if({time} < _first_change, NULL, {row_id}) AS _group"
-    )
-    context = last_n_per_key(grouped, (*SERIES_KEY, "_group"), order, sum(FEATURE_REACH))
-    return changed.selectExpr("*", "true AS is_changed").unionByName(
-        context.selectExpr("* EXCEPT (_group)", "false AS is_changed")
+    spans = changed.groupBy(*SERIES_KEY).agg(*named(_first="min(bar_ts)", _last="max(bar_ts)"))
+    place = f"struct(unix_micros(bar_ts) AS time, {tie_breaker} AS id)"
+    reversed_place = f"struct(~unix_micros(bar_ts) AS time, ~{tie_breaker} AS id)"
+    # The bars on either side of the span form a group, which is cut short; each bar within it is a group of its own.
+    grouped = join_per_key(stored, spans, SERIES_KEY, max_keys=max_series).select(
+        *stored.columns,
+        *named(
+            _is_before="bar_ts < _first",
+            _within=f"if(bar_ts BETWEEN _first AND _last, {place}, NULL)",
+            _distance=f"if(bar_ts < _first, {reversed_place}, {place})",
+        ),
     )
+    nearest_first = Window.partitionBy(*SERIES_KEY, "_is_before", "_within").orderBy("_distance")
+    ranked = grouped.withColumn("_rank", F.dense_rank().over(nearest_first))
+    return ranked.where(f"_rank <= {sum(FEATURE_REACH)}").select(stored.columns)
+
+
+def with_changes(unchanged: DataFrame, changed: DataFrame) -> DataFrame:
+    """Both kinds of bars in one table, told apart by `is_changed`."""
+    flagged = unchanged.selectExpr(*changed.columns, "false AS is_changed")
+    return changed.selectExpr("*", "true AS is_changed").union(flagged)
 
 
 def restated_features(bars: DataFrame, recipe: Recipe, order: Sequence[str]) -> DataFrame:
-    """Features for those of the `surroundings` that changed, or whose window or target takes in a changed bar."""
+    """Features for those bars from `with_changes` that changed, or whose window or target takes in a changed bar."""
 
     def sees_change(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(-FEATURE_REACH.before, FEATURE_REACH.after)

@@ -13,7 +13,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.functions.columns import named, nested_literal, with_costly
+from barflow.functions.columns import named, nested_literal
 
 SLICE = "_slice"
 
@@ -32,18 +32,16 @@ KeyValue = dict[str, Any]
 
 
 class Extent(NamedTuple):
-    """How many rows there are in all, and in the largest group. It only steers balance, so estimates will do."""
+    """At most how many rows there are in all, and in the largest group. It only steers balance, never a result."""
 
     n_rows: int
     longest: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Extent":
-        if not keys:
-            n_rows = rows.count()
-            return cls(n_rows, n_rows)
-        ((n_rows, longest),) = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").collect()
-        return cls(n_rows or 0, longest or 0)
+    def of(cls, rows: DataFrame) -> "Extent":
+        """What a plain count tells, which for Parquet files reads no column at all."""
+        n_rows = rows.count()
+        return cls(n_rows, n_rows)
 
 
 class Reach(NamedTuple):
@@ -108,9 +106,9 @@ class Slices:
         reach: Reach = Reach(),
         extent: Extent | None = None,
     ) -> "Slices":
-        """Choose the cuts, reading only the key and order columns. A known `extent` saves one of two passes."""
+        """Choose the cuts, reading only the key and order columns. A known `extent` saves counting the rows."""
         sort_key = SortKey(rows, [*keys, *order])
-        extent = extent or Extent.of(rows, keys)
+        extent = extent or Extent.of(rows)
         slice_rows = max(rows_per_slice(rows.sparkSession, extent.n_rows), sum(reach) + 1)
         if extent.longest <= slice_rows:
             return cls(keys, sort_key, [])
@@ -130,7 +128,8 @@ class Slices:
             )
         )
         chosen = candidates.where(f"place > 0 AND place % {per_slice} = 0 AND lead_out IS NOT NULL").drop("place")
-        cuts = chosen.repartition(1).sortWithinPartitions("start").collect()
+        # About `MAX_SLICES` cuts come up at most, and rows are sliced correctly by any subset of them.
+        cuts = chosen.orderBy("start").take(2 * MAX_SLICES)
         return cls(keys, sort_key, [Cut(**cut.asDict(recursive=True)) for cut in cuts])
 
     def in_cut_group(self) -> Column:
@@ -141,32 +140,31 @@ class Slices:
         return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in self.keys)}) IN ({hashes})")
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `SLICE`: the number of cuts at or before a row, and 0 throughout a group without cuts.
+        """Add `SLICE`: the number of cuts at or before a row, and 0 throughout a group without cuts."""
+        if not self.cuts:
+            return rows.withColumn(SLICE, F.lit(0))
+        # The generator keeps later filters on the slice from being pushed into every level of the search.
+        return self._search(rows).selectExpr("* EXCEPT (_key, _home)", f"explode_outer(array(_home)) AS {SLICE}")
+
+    def assign_overlapping(self, rows: DataFrame, is_copy: str) -> DataFrame:
+        """Like `assign`, but a row that lies close to a cut is also copied into the slice on its other side."""
+        key, home = F.col("_key"), F.col("_home")
+        in_previous = key < self.sort_key.pick([cut.lead_out for cut in self.cuts], home - 1)
+        in_next = key >= self.sort_key.pick([cut.lead_in for cut in self.cuts], home)
+        slices = F.sequence(F.when(in_previous, home - 1).otherwise(home), F.when(in_next, home + 1).otherwise(home))
+        copied = self._search(rows).withColumn(SLICE, F.explode_outer(slices))
+        return copied.selectExpr("* EXCEPT (_key, _home)", f"{SLICE} <> _home AS {is_copy}")
+
+    def _search(self, rows: DataFrame) -> DataFrame:
+        """Add a row's `_home` slice, and its sort `_key` if its group has cuts.
 
         This is a binary search, unrolled into one projection per level so that it stays in generated code.
         """
         starts = [cut.start for cut in self.cuts]
-        rows = rows.withColumn(SLICE, F.lit(0))
-        if not starts:
-            return rows
-        in_cut_group = self.in_cut_group()
+        rows = rows.withColumns({"_key": F.when(self.in_cut_group(), self.sort_key.column), "_home": F.lit(0)})
+        key, left, right = F.col("_key"), F.expr("2 * _home"), F.expr("2 * _home + 1")
         for level in reversed(range(len(starts).bit_length())):
             half = 1 << level
-            middle = self.sort_key.pick(starts[half - 1 :: 2 * half], SLICE)
-            goes_right = F.when(in_cut_group & (middle <= self.sort_key.column), 1).otherwise(0)
-            rows = rows.withColumn(SLICE, F.expr(f"2 * {SLICE}") + goes_right)
-        return with_costly(rows.withColumnRenamed(SLICE, "_found"), **{SLICE: "_found"}).drop("_found")
-
-    def assign_overlapping(self, rows: DataFrame, is_copy: str) -> DataFrame:
-        """Like `assign`, but a row that lies close to a cut is also copied into the slice on its other side."""
-        home = F.col("_home")
-        in_previous = self.sort_key.column < self.sort_key.pick([cut.lead_out for cut in self.cuts], home - 1)
-        in_next = self.sort_key.column >= self.sort_key.pick([cut.lead_in for cut in self.cuts], home)
-        first = F.when(in_previous, home - 1).otherwise(home)
-        last = F.when(self.in_cut_group() & in_next, home + 1).otherwise(home)
-        return (
-            self.assign(rows)
-            .withColumnRenamed(SLICE, "_home")
-            .withColumn(SLICE, F.explode_outer(F.sequence(first, last)))
-            .selectExpr("* EXCEPT (_home)", f"{SLICE} <> _home AS {is_copy}")
-        )
+            middle = self.sort_key.pick(starts[half - 1 :: 2 * half], "_home")
+            rows = rows.withColumn("_home", F.when(key >= middle, right).otherwise(left))
+        return rows

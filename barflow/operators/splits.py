@@ -55,13 +55,12 @@ def with_series_holdout(series: OrderedRows, test_share: Fraction = TEST_SHARE)
 
 def with_both_holdouts(bars: DataFrame, test_share: Fraction = TEST_SHARE) -> DataFrame:
     """Number the bars by time and hold out the latest, both within each series and over the whole table."""
-    extent = Extent.of(bars, SERIES_KEY)
-    n_rows = extent.n_rows
+    extent = Extent.of(bars)
     series = OrderedRows.of(bars, SERIES_KEY, BAR_ORDER, extent=extent)
     by_series = with_series_holdout(series, test_share).withColumnRenamed("split", "series_split")
-    overall = OrderedRows.of(by_series, (), BAR_ORDER, extent=Extent(n_rows, n_rows), spread_like=bars)
+    overall = OrderedRows.of(by_series, (), BAR_ORDER, extent=extent, spread_like=bars)
     numbered = overall.numbered("overall_row", counted_in=bars).to_frame()
-    return numbered.withColumn("overall_split", _side_by_position("overall_row", f"{n_rows}L", test_share))
+    return numbered.withColumn("overall_split", _side_by_position("overall_row", f"{extent.n_rows}L", test_share))
 
 
 def approximate_cut(rows: DataFrame, time: str, test_share: Fraction = TEST_SHARE) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,7 +19,6 @@ from barflow.operators.slices import Reach
 from barflow.operators.splits import SPLIT_DATE
 from barflow.schemas import BAR_ORDER, SERIES_KEY
 from barflow.sources.scratch import materialize
-from barflow.sources.tables import summary_frame
 
 HORIZONS = (1, 5, 20)
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -37,62 +36,61 @@ def serving_skew(bars: DataFrame) -> DataFrame:
     def served_averages(window: WindowSpec) -> dict[str, Column]:
         return {f"served_{name}": average for name, average in averages(window, SERVING).items()}
 
-    pairs = ", ".join(f"'{name}', {name}, served_{name}" for name in FEATURES)
-    compared = (
-        with_features(bars, TRAINING, also=served_averages)
-        .selectExpr("*", f"{momentum_sql(SERVING.momentum, filled=True)} AS served_momentum_5")
-        .selectExpr(f"stack({len(FEATURES)}, {pairs}) AS (feature, trained, served)")
-        .groupBy("feature")
-        .agg(
-            *named(
-                n_both="count(trained, served)",
-                n_serving_only="count_if(trained IS NULL AND served IS NOT NULL)",
-                n_different=f"count_if(abs(trained - served) > {DIFFERENCE_TOLERANCE})",
-                training_mean="avg(trained)",
-                serving_mean="avg(served)",
-            )
+    def figures(name: str) -> list[Column]:
+        return named(
+            n_both=f"count({name}, served_{name})",
+            n_serving_only=f"count_if({name} IS NULL AND served_{name} IS NOT NULL)",
+            n_different=f"count_if(abs({name} - served_{name}) > {DIFFERENCE_TOLERANCE})",
+            training_mean=f"avg({name})",
+            serving_mean=f"avg(served_{name})",
         )
-    )
-    return _for_every_feature(compared)
+
+    both = with_features(bars, TRAINING, also=served_averages)
+    served_momentum = f"{momentum_sql(SERVING.momentum, filled=True)} AS served_momentum_5"
+    return _per_feature(both.selectExpr("*", served_momentum), figures)
 
 
 def profile(bars: DataFrame) -> DataFrame:
     """Per feature: its scale on the training rows, its correlation with the target, and the series where it is flat.
 
-    One aggregation yields both the per-series ranges and the overall figures, so the features are computed once.
+    One rollup yields both the per-series ranges and the overall figures, so the features are computed once.
     """
-    correlation = "try_divide(covar_pop(value, target), stddev_pop(value) * stddev_pop(target))"
-    figures = {
-        "n_rows": "count(*)",
-        "mean_value": "avg(value)",
-        "std_dev": "stddev_pop(value)",
-        "min_value": "min(value)",
-        "max_value": "max(value)",
-        "target_corr": f"if(min(value) < max(value), {correlation}, NULL)",
-    }
-    levels = (
-        labelled_rows(bars)
-        .unpivot(["series_id", "target"], list(FEATURES), "feature", "value")
-        .groupingSets([["feature"], ["feature", "series_id"]], "feature", "series_id")
-        .agg(*named(**figures))
-    )
-    overall = {name: f"max({name}) FILTER (WHERE series_id IS NULL)" for name in figures}
-    is_flat = f"series_id IS NOT NULL AND n_rows > 1 AND max_value - min_value <= {FLAT_TOLERANCE}"
-    return _for_every_feature(levels.groupBy("feature").agg(*named(**overall, n_flat_series=f"count_if({is_flat})")))
+
+    def figures(name: str) -> Column:
+        correlation = f"try_divide(covar_pop({name}, target), stddev_pop({name}) * stddev_pop(target))"
+        columns = named(
+            mean_value=f"avg({name})",
+            std_dev=f"stddev_pop({name})",
+            min_value=f"min({name})",
+            max_value=f"max({name})",
+            target_corr=f"if(min({name}) < max({name}), {correlation}, NULL)",
+        )
+        return F.struct(*columns).alias(name)
+
+    def overall(name: str) -> list[Column]:
+        fields = ("mean_value", "std_dev", "min_value", "max_value", "target_corr")
+        is_flat = f"n_rows > 1 AND {name}.max_value - {name}.min_value <= {FLAT_TOLERANCE}"
+        return named(
+            n_rows="zeroifnull(max(n_rows))",
+            **{field: f"max({name}.{field}) FILTER (WHERE series_id IS NULL)" for field in fields},
+            n_flat_series=f"count_if(series_id IS NOT NULL AND {is_flat})",
+        )
+
+    levels = labelled_rows(bars).rollup("series_id").agg(*named(n_rows="count(*)"), *map(figures, FEATURES))
+    return _per_feature(levels, overall)
 
 
 def yearly_percentiles(bars: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of each feature per year, from mergeable sketches whose ranks are off by at most 0.025%."""
-    estimates = F.percentile_approx("value", [pct / 100 for pct in percentiles], _QUANTILE_ACCURACY)
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
-    return (
-        with_features(bars, TRAINING)
-        .unpivot(utc_year("bar_ts").alias("bar_year"), list(FEATURES), "feature", "value")
-        .groupBy("feature", "bar_year")
-        .agg(*named(n_values="count(value)", estimates=estimates))
-        .select("*", F.explode(by_percentile).alias("pct", "estimate"))
-        .select("feature", "bar_year", "pct", "n_values", "estimate")
-    )
+
+    def figures(name: str) -> list[Column]:
+        estimates = F.percentile_approx(name, [pct / 100 for pct in percentiles], _QUANTILE_ACCURACY)
+        return named(n_values=f"count({name})", estimates=estimates)
+
+    dated = with_features(bars, TRAINING).withColumn("bar_year", utc_year("bar_ts"))
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates")).alias("pct", "estimate")
+    listed = _per_feature(dated, figures, ["bar_year"]).select("*", by_percentile)
+    return listed.select("feature", "bar_year", "pct", "n_values", "estimate")
 
 
 def drift(bars: DataFrame, split_date: dt.date = SPLIT_DATE) -> DataFrame:
@@ -153,11 +151,10 @@ def label_balance(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFr
     )
 
 
-def _for_every_feature(figures: DataFrame) -> DataFrame:
-    """List the features that have no values too, with counts of 0."""
-    names = summary_frame(figures.sparkSession, [(name,) for name in FEATURES], "feature string")
-    counts = [name for name in figures.columns if name.startswith("n_")]
-    return names.join(figures, "feature", "left").fillna(0, counts)
+def _per_feature(rows: DataFrame, figures: Callable[[str], list[Column]], keys: Sequence[str] = ()) -> DataFrame:
+    """One row of `figures(name)` for each `feature` and group. Only the aggregated row is unpivoted, not the input."""
+    per_feature = F.array(*(F.struct(F.lit(name).alias("feature"), *figures(name)) for name in FEATURES))
+    return rows.groupBy(*keys).agg(per_feature.alias("figures")).select(*keys, F.inline("figures"))
 
 
 def _bin_edges(baseline: DataFrame) -> dict[str, list[float]]:

@@ -67,5 +67,6 @@ def reconciliation(records: DataFrame, bars: DataFrame) -> DataFrame:
         .where("span_start <= span_end")
     )
     both_sides = feed.join(last_per_key(prices, BAR_KEY, LOAD_ORDER), list(BAR_KEY), "full")
-    shared = join_per_key(both_sides, spans, SERIES_KEY, n_series).where("bar_ts BETWEEN span_start AND span_end")
+    spanned = join_per_key(both_sides, spans, SERIES_KEY, max_keys=n_series)
+    shared = spanned.where("bar_ts BETWEEN span_start AND span_end")
     return shared.selectExpr(*BAR_KEY, "feed_price", "archive_price", f"{_STATUS} AS status")

@@ -31,10 +31,17 @@ def crossovers(bars: DataFrame) -> DataFrame:
 
     side = f"CASE WHEN abs(sma_5 - sma_20) > {PRICE_TOLERANCE} THEN if(sma_5 > sma_20, 'up', 'down') END"
     prices = bars.select("bar_id", "series_id", "bar_ts", finite("price").alias("price"))
-    crossings = (
+    sided = (
         OrderedRows.rolling(prices, SERIES_KEY, BAR_ORDER, Reach(before=LONG_WINDOW - 1), price_averages)
         .numbered("position", counted_in=prices)
         .with_columns(direction=F.expr(side))
+        .where("direction IS NOT NULL")
+    )
+    # Within its slice, a bar can tell whether it changes sides; only each slice's first one has to wait for the rest.
+    crossings = (
+        sided.with_columns(previous_direction=F.lag("direction").over(sided.window))
+        .where("direction IS DISTINCT FROM previous_direction")
+        .stored()
         .running(previous_direction=running_last("direction", with_current_row=False))
         .where("direction <> previous_direction")
         .running(previous_position=running_max("position", with_current_row=False))

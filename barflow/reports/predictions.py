@@ -9,7 +9,7 @@ from barflow.functions.times import utc_month
 from barflow.operators.features import moving_average
 from barflow.operators.instruments import with_sector
 from barflow.operators.latest import last_per_key
-from barflow.operators.ordered import OrderedRows, running_count, running_max, running_sum
+from barflow.operators.ordered import OrderedRows, running_max, running_sum
 from barflow.operators.outcomes import settled_classes, with_outcomes
 from barflow.operators.slices import Reach
 from barflow.sources.scratch import materialize
@@ -51,12 +51,11 @@ def hit_rates(log: DataFrame, bars: DataFrame) -> DataFrame:
     hits = materialize(settled_classes(log, bars).selectExpr(*_TRACK, *_TRACK_ORDER, "int(prediction = target) AS hit"))
     tracked = (
         OrderedRows.rolling(hits, _TRACK, _TRACK_ORDER, Reach(before=RECENT_PREDICTIONS - 1), recent_rate)
-        .running(n_so_far=running_count(), hits_so_far=running_sum("hit"))
-        .running(last_hit=running_max(F.expr("hit * n_so_far")))
-    )
-    return tracked.to_frame().selectExpr(
-        "prediction_id", *_TRACK, "hit_rate_20", "hits_so_far / n_so_far AS hit_rate_all", "n_so_far - last_hit AS miss_streak"
+        .numbered("n_so_far", counted_in=hits)
+        .running(hits_so_far=running_sum("hit"), last_hit=running_max(F.expr("hit * n_so_far")))
     )
+    so_far = named(hit_rate_all="hits_so_far / n_so_far", miss_streak="n_so_far - last_hit")
+    return tracked.to_frame().select("prediction_id", *_TRACK, "hit_rate_20", *so_far)
 
 
 def signal_returns(log: DataFrame, bars: DataFrame) -> DataFrame:
@@ -65,7 +64,8 @@ def signal_returns(log: DataFrame, bars: DataFrame) -> DataFrame:
     Only a deployment's last word on each bar counts. `worst_ratio` is the deepest fall of wealth below its peak.
     Products are taken as sums of logarithms, which can be continued from one slice of a long series to the next.
     """
-    last_words = last_per_key(log.select(*_TRACK, *_TRACK_ORDER, "price", "prediction"), (*_TRACK, "bar_ts"), ["prediction_id"])
+    words = log.select(*_TRACK, *_TRACK_ORDER, "price", "prediction")
+    last_words = last_per_key(words, (*_TRACK, "bar_ts"), ["prediction_id"])
     stated = last_words.where(is_valid_price("price")).where("prediction IN (0, 1)")
     returns = materialize(
         with_outcomes(stated, bars.where(is_valid_price("price")), logged=log)

@@ -5,23 +5,28 @@ An upsert therefore costs as much as its own rows, however large the table is; a
 table; and a batch that is retried after a failure reads the table as it was and is not added twice. For each key,
 readers see the row of the latest batch.
 
-    _table.json        schema and key columns
-    base/              the first load, if there was one
-    batches/7-7-0/     batch 7
-    batches/0-15-1/    batches 0 to 15 folded together, so that readers open few folders
+    _table.json              schema and key columns
+    base-<attempt>/          the first load, if there was one
+    batch-7-7-0-<attempt>/   batch 7
+    batch-0-15-1-<attempt>/  batches 0 to 15 folded together, so that readers open few folders
 """
 
 import itertools
+import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barflow.sources.files import Location
+from barflow.operators.latest import last_n_per_key
+from barflow.sources.files import Location, OwnFolder
 
 FOLD_AFTER = 16
+# How long a folder that was folded stays in place for readers that are still scanning it.
+KEEP_FOLDED_SECONDS = 3_600
+
+KeyFilter = Callable[[DataFrame], DataFrame]
 
 _BATCH = "_batch"
 
@@ -30,10 +35,12 @@ class _Folder(NamedTuple):
     first: int
     last: int
     times_folded: int
+    name: str
 
-    @property
-    def name(self) -> str:
-        return f"batches/{self.first}-{self.last}-{self.times_folded}"
+    @classmethod
+    def at(cls, path: str) -> "_Folder":
+        name = path.rsplit("/", 1)[1]
+        return cls(*map(int, name.split("-")[1:4]), name)
 
 
 class BatchTable:
@@ -44,11 +51,15 @@ class BatchTable:
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self.columns = StructType.fromDDL(schema).names
+        self._stored_schema = StructType.fromDDL(f"{schema}, {_BATCH} bigint")
+        self.columns = self._stored_schema.names[:-1]
+        self._location = Location(spark, path)
+        self._written: dict[_Folder, OwnFolder] = {}
+        self._folded_at: dict[_Folder, float] = {}
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        return Location(spark, f"{path}/_table.json").exists()
+        return Location(spark, path).has_match("_table.json")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "BatchTable":
@@ -59,9 +70,9 @@ class BatchTable:
 
     def load_once(self, make_rows: Callable[[], DataFrame]) -> None:
         """Fill the table with its first rows, one per key. Once that has succeeded, `make_rows` is not called again."""
-        if not self._has_base():
+        if not self._base():
             self._describe()
-            self._write(make_rows().select(self.columns), "base")
+            make_rows().selectExpr(*self.columns).write.parquet(OwnFolder(self.spark, f"{self.path}/base").path)
 
     def write(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add rows, one per key, as the given batch or the next one, and return its number.
@@ -73,67 +84,70 @@ class BatchTable:
         batch = next_batch if batch is None else batch
         if batch < next_batch:
             return batch
-        if not folders and not self._has_base():
+        if not folders and not self._base():
             self._describe()
         self._fold(folders)
-        self._write(rows.selectExpr(*self.columns, f"{batch}L AS {_BATCH}"), _Folder(batch, batch, 0).name)
+        self._add(rows.selectExpr(*self.columns, f"{batch}L AS {_BATCH}"), batch, batch, 0)
         return batch
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the batch that is being written."""
+    def read(self, before: int | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:
+        """The table as it is now, or as it was before the batch that is being written.
+
+        `only` picks rows by their key columns. It is applied before the versions of a key are brought together, so
+        the rest of the table is not shuffled.
+        """
         folders = self._folders(before)
-        changes = self._merged(folders).drop(_BATCH)
-        if not self._has_base():
-            return changes
-        base = self._scan(["base"]).drop(_BATCH)
-        if self.keys and folders:
-            base = base.join(self._scan([folder.name for folder in folders]), self.keys, "left_anti")
-        return changes.unionByName(base)
-
-    def read_matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """Like `read`, for only those keys that occur in `rows`."""
-        return self.read(before).join(rows.selectExpr(*self.keys).distinct(), self.keys, "left_semi")
+        rows = self._newest(only(self._scan(folders)), len(folders))
+        if base_paths := self._base():
+            base = only(self.spark.read.schema(self._stored_schema).parquet(base_paths[0]))
+            if self.keys and folders:
+                base = base.join(only(self._scan(folders)), self.keys, "left_anti")
+            rows = rows.unionByName(base)
+        return rows.selectExpr(*self.columns)
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._scan([_Folder(batch, batch, 0).name]).drop(_BATCH)
+        """The rows that the latest write, or another that was not folded yet, added."""
+        return self._scan([folder for folder in self._folders() if folder.first == batch == folder.last]).drop(_BATCH)
+
+    def _base(self) -> list[str]:
+        return [mark.removesuffix("/_SUCCESS") for mark in self._location.glob("base-*/_SUCCESS")]
 
     def _folders(self, before: int | None = None) -> list[_Folder]:
         """The fewest complete folders that hold every batch once, oldest first."""
-        marks = Location(self.spark, self.path).glob("batches/*/_SUCCESS")
-        complete = [_Folder(*map(int, mark.split("/")[-2].split("-"))) for mark in marks]
         chosen: list[_Folder] = []
-        for folder in sorted(complete, key=lambda folder: (folder.first, -folder.last)):
-            if (before is None or folder.last < before) and (not chosen or folder.first > chosen[-1].last):
+        for folder in sorted(map(_Folder.at, self._location.glob("batch-*")), key=lambda it: (it.first, -it.last)):
+            is_wanted = (before is None or folder.last < before) and (not chosen or folder.first > chosen[-1].last)
+            if is_wanted and self._location.has_match(f"{folder.name}/_SUCCESS"):
                 chosen.append(folder)
         return chosen
 
     def _fold(self, folders: list[_Folder]) -> None:
-        """Merge folders of like size, so that a row is rewritten once for every sixteenfold growth of the table."""
+        """Merge folders of like size, so that a row is rewritten once for every sixteenfold growth of the table.
+
+        Of the merged folders, those that this very writer made are deleted after a while.
+        """
         for times_folded, group in itertools.groupby(folders, key=lambda folder: folder.times_folded):
             alike = list(group)
             if len(alike) >= FOLD_AFTER:
-                folded = _Folder(alike[0].first, alike[-1].last, times_folded + 1)
-                self._write(self._merged(alike), folded.name)
-
-    def _merged(self, folders: list[_Folder]) -> DataFrame:
-        rows = self._scan([folder.name for folder in folders])
-        if not self.keys or len(folders) < 2:
-            return rows
-        newest_first = Window.partitionBy(self.keys).orderBy(F.desc(_BATCH))
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-
-    def _scan(self, names: list[str]) -> DataFrame:
-        schema = f"{self.schema}, {_BATCH} bigint"
-        if not names:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
-
-    def _write(self, rows: DataFrame, name: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
-
-    def _has_base(self) -> bool:
-        return Location(self.spark, f"{self.path}/base/_SUCCESS").exists()
+                self._add(self._newest(self._scan(alike), len(alike)), alike[0].first, alike[-1].last, times_folded + 1)
+                self._folded_at |= {folder: time.monotonic() for folder in alike if folder in self._written}
+        for folder, folded_at in list(self._folded_at.items()):
+            if time.monotonic() - folded_at >= KEEP_FOLDED_SECONDS:
+                self._written.pop(folder).delete()
+                del self._folded_at[folder]
+
+    def _add(self, rows: DataFrame, first: int, last: int, times_folded: int) -> None:
+        folder = OwnFolder(self.spark, f"{self.path}/batch-{first}-{last}-{times_folded}")
+        rows.write.parquet(folder.path)
+        self._written[_Folder.at(folder.path)] = folder
+
+    def _newest(self, versions: DataFrame, n_folders: int) -> DataFrame:
+        return last_n_per_key(versions, self.keys, [_BATCH], 1) if self.keys and n_folders > 1 else versions
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self._stored_schema).limit(0)
+        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{each.name}" for each in folders))
 
     def _describe(self) -> None:
         Location(self.spark, f"{self.path}/_table.json").write_json({"schema": self.schema, "keys": self.keys})

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barflow.functions.columns import named
 from barflow.schemas import PUBLIC_NAMES, VENDOR_HEADERS
 from barflow.sources.files import Location
+from barflow.sources.runs import current_run, next_run
 
 _CSV_FILES = "*.{csv,CSV,csv.gz}"
 _CHECKED_HEADER = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "timeZone": "UTC"}
@@ -49,13 +50,13 @@ def write_bar_csv(bars: DataFrame, path: str) -> None:
     """Write cleaned vendor rows in place of the previous run's, ascending by date within and across files."""
     numbers = {public: column for column, public in PUBLIC_NAMES.items()}
     lines = bars.select(*named(Date="bar_date", **numbers, Series_Id="series_id", Row_Id="row_id"))
-    lines.orderBy("Date", "Row_Id").write.csv(path, mode="overwrite", header=True)
+    lines.orderBy("Date", "Row_Id").write.csv(next_run(bars.sparkSession, path), header=True)
 
 
 def read_bar_csv(spark: SparkSession, path: str) -> DataFrame:
     """Prepared CSV files as typed bars. Files that end at `Change_Pct`, without ids, hold one series each."""
     schema = f"{_BAR_COLUMNS}, Series_Id bigint, Row_Id bigint"
-    lines = spark.read.options(header=True, timeZone="UTC").csv(Location(spark, path).require("bar files"), schema)
+    lines = spark.read.options(header=True, timeZone="UTC").csv(current_run(spark, path, "bar files"), schema)
     return lines.select(
         *named(
             bar_id="coalesce(Row_Id, monotonically_increasing_id())",
@@ -69,4 +70,5 @@ def read_bar_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _series_of_file() -> Column:
     """The number that a file's name starts with, or else a hash of the name."""
-    return F.expr("coalesce(try_cast(regexp_substr(_metadata.file_name, '^[0-9]+') AS bigint), xxhash64(_metadata.file_name))")
+    leading_number = "try_cast(regexp_substr(_metadata.file_name, '^[0-9]+') AS bigint)"
+    return F.expr(f"coalesce({leading_number}, xxhash64(_metadata.file_name))")

@@ -1,6 +1,7 @@
-"""Small file operations through Hadoop, so that any path Spark can read works here too. Nothing here deletes."""
+"""Small file operations through Hadoop, so that any path Spark can read works here too."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,8 +13,8 @@ class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
         self.path = path
+        self._as_hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop_path = self._as_hadoop_path(path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -59,5 +60,16 @@ class Location:
     def _matches(self, pattern: str) -> Any:
         return self._file_system.globStatus(self._as_hadoop_path(f"{self.path}/{pattern}")) or []
 
-    def _as_hadoop_path(self, path: str) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+class OwnFolder(Location):
+    """A new folder whose name ends in a random suffix. No other kind of path is ever deleted."""
+
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
+
+    def delete(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+    def delete_on_exit(self) -> None:
+        """Have the folder, which must exist by now, deleted when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)

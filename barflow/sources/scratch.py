@@ -1,13 +1,13 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.errors import StorageError
+from barflow.sources.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,18 +24,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/barflow/{purpose}-{uuid.uuid4().hex}"
+    return _own_folder(spark, purpose).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, max_rows_per_file: int = 0) -> DataFrame:
     """Compute rows once for several passes.
 
-    They are written as Parquet to the shared folder. Unlike a cache, the copy outlives any executor; unlike a
-    checkpoint, each later pass reads only the columns that it needs.
+    They are written as Parquet to the shared folder and deleted when the application ends. Unlike a cache, the copy
+    outlives any executor; unlike a checkpoint, each later pass reads only the columns that it needs.
     """
-    path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _own_folder(rows.sparkSession, "scratch")
+    # Computed numbers hardly ever repeat, so looking for a dictionary would be wasted work.
+    options = {"parquet.enable.dictionary": False, "maxRecordsPerFile": max_rows_per_file}
+    rows.write.options(**options).parquet(folder.path)
+    folder.delete_on_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
@@ -45,3 +48,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/barflow/{purpose}")

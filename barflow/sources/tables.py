@@ -11,11 +11,14 @@ from barflow.schemas import TABLES
 from barflow.sources.batch_table import BatchTable
 from barflow.sources.csv_files import holds_csv, read_bar_csv, read_download_folder, read_vendor_csv
 from barflow.sources.files import Location
+from barflow.sources.runs import current_run, next_run
+
+_OK_LINES = "status=ok"
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Parquet files with the schema declared for `table`."""
-    return spark.read.schema(TABLES[table]).parquet(Location(spark, path).require(table.replace("_", " ")))
+    return spark.read.schema(TABLES[table]).parquet(current_run(spark, path, table.replace("_", " ")))
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -32,12 +35,17 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
     """Typed bars from Parquet, from prepared CSV files, or from an archive that upserts keep current."""
     if BatchTable.exists(spark, path):
         return BatchTable.open(spark, path).read().select(StructType.fromDDL(TABLES["price_bars"]).names)
+    path = current_run(spark, path, "price bars")
     return read_bar_csv(spark, path) if holds_csv(spark, path) else read_parquet(spark, path, "price_bars")
 
 
 def read_vendor_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Vendor rows, still as text, from Parquet or straight from CSV downloads."""
-    return read_vendor_csv(spark, path) if holds_csv(spark, path) else read_parquet(spark, path, "vendor_bars")
+    """Vendor rows, still as text: from Parquet, from the sound lines of loaded downloads, or straight from CSV."""
+    path = current_run(spark, path, "vendor rows")
+    if holds_csv(spark, path):
+        return read_vendor_csv(spark, path)
+    was_loaded = Location(spark, path).has_match("status=*")
+    return read_parquet(spark, f"{path}/{_OK_LINES}" if was_loaded else path, "vendor_bars")
 
 
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
@@ -45,10 +53,18 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
     return read_download_folder(spark, path) if holds_csv(spark, path) else read_parquet(spark, path, "vendor_files")
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any Parquet table that a job has written, be it by replacing, appending or upserting."""
+    if BatchTable.exists(spark, path):
+        return BatchTable.open(spark, path).read()
+    return spark.read.parquet(current_run(spark, path, "table"))
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows as Parquet in place of the previous run's, and return the written table."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = next_run(rows.sparkSession, path)
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

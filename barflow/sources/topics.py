@@ -1,11 +1,12 @@
 """The live topic: Kafka, or a folder that stands in for it.
 
-Both carry records of `message_id`, `series_id` (the key), `received_at` and a binary `payload`, which arrive in
-the order of (received_at, message_id).
+Both carry records of `message_id`, `series_id` (the key), `received_at` and a binary `payload`. Each series' records
+arrive in the order of (received_at, message_id).
 """
 
+import itertools
 import time
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,15 @@ from barflow.errors import StorageError
 from barflow.functions.columns import named
 from barflow.schemas import ARRIVAL_ORDER, TABLES
 from barflow.sources.files import Location
+from barflow.sources.scratch import materialize
+
+MAX_RECORDS_PER_FILE = 1_000_000
 
 _SCHEMA = TABLES["feed_messages"]
 _DATA_FILES = "part-*.parquet"
 _KAFKA_PREFIX = "kafka://"
 _OFFSET_BITS = 48
 
-Encoder = Callable[[DataFrame], DataFrame]
-
-
-def _as_they_are(records: DataFrame) -> DataFrame:
-    return records
-
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -42,25 +40,24 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(Location(spark, self.path).require("topic"))
 
-    def send(self, records: DataFrame, encode: Encoder = _as_they_are, n_files: int | None = None) -> None:
-        """Append those records whose id the topic does not hold yet, so that sending again doubles nothing.
+    def send(self, records: DataFrame) -> None:
+        """Append records that list each series in order, from their first partition to their last.
 
-        Each file gets one stretch of the arrival order. Records that have no payload yet get it from `encode`
-        after the shuffle, which then moves compact numbers instead of text.
+        Records whose id the topic already holds are left out, so sending again doubles nothing.
         """
         spark = records.sparkSession
         folder = Location(spark, self.path)
         earlier_files = folder.modified_millis(_DATA_FILES)
         if earlier_files:
-            records = records.join(spark.read.schema(_SCHEMA).parquet(self.path), "message_id", "left_anti")
-        stretches = records.repartitionByRange(*([n_files] if n_files else []), *ARRIVAL_ORDER)
-        encode(stretches.sortWithinPartitions(*ARRIVAL_ORDER)).write.parquet(self.path, mode="append")
+            sent = spark.read.schema(_SCHEMA).parquet(self.path)
+            records = records.join(sent, "message_id", "left_anti").orderBy(*ARRIVAL_ORDER)
+        records.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(self.path, mode="append")
         self._date_in_order(folder, earlier_files)
 
     def _date_in_order(self, folder: Location, earlier_files: dict[str, int]) -> None:
         """Spark reads files by modification time, but tasks finish in any order; so date the new files in sequence."""
         start = max([time.time_ns() // 1_000_000, *earlier_files.values()]) + 1
-        new_files = sorted(set(folder.glob(_DATA_FILES)) - set(earlier_files), key=_part_number)
+        new_files = sorted(set(folder.glob(_DATA_FILES)) - set(earlier_files), key=_written_order)
         stamps = {path: start + index for index, path in enumerate(new_files)}
         folder.set_modified_millis(stamps)
         if self.files_per_batch and not stamps.items() <= folder.modified_millis(_DATA_FILES).items():
@@ -71,7 +68,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic keyed by series id. Needs Spark's Kafka connector on the class path.
 
-    `unkeyed_series_id` is the series of records without a key, for senders that know only one series.
+    `unkeyed_series_id` is the series of records without a key, for senders that know only one series. `options` go to
+    the connector as they are.
     """
 
     servers: str
@@ -79,34 +77,58 @@ class KafkaTopic:
     unkeyed_series_id: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
-    def read_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest", **self.options}
+    def read_options(self, n_cores: int) -> dict[str, str]:
+        """A backlog is worked off in bounded batches, and a busy series' partition is read by several tasks."""
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "minPartitions": str(n_cores),
+            "maxOffsetsPerTrigger": str(n_cores * MAX_RECORDS_PER_FILE),
+            **self.options,
+        }
 
     def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.enable.idempotence": "true", **self.options}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "topic": self.name,
+            "kafka.enable.idempotence": "true",
+            **self.options,
+        }
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All records, from the earliest on."""
-        return self.from_kafka(spark.readStream.format("kafka").options(**self.read_options()).load())
+        options = self.read_options(spark.sparkContext.defaultParallelism)
+        return self.from_kafka(spark.readStream.format("kafka").options(**options).load())
 
-    def send(self, records: DataFrame, encode: Encoder = _as_they_are) -> None:
-        self.to_kafka(records, encode).write.format("kafka").options(**self.write_options()).save()
+    def send(self, records: DataFrame) -> None:
+        """Send records that are ordered as for `FolderTopic.send`, each at least once."""
+        for wave in self.to_kafka(records):
+            wave.write.format("kafka").options(**self.write_options()).save()
 
     def from_kafka(self, rows: DataFrame) -> DataFrame:
         """The connector's rows as records. Partition and offset make an id that rises within each series."""
+        key = F.expr("try_cast(string(key) AS bigint)")
         return rows.select(
             named(
                 message_id=f"shiftleft(bigint(`partition`), {_OFFSET_BITS}) + `offset`",
-                series_id=F.when(F.isnull("key"), self.unkeyed_series_id).otherwise(F.expr("try_cast(string(key) AS bigint)")),
+                series_id=F.when(F.isnull("key"), self.unkeyed_series_id).otherwise(key),
                 received_at="`timestamp`",
                 payload="value",
             )
         )
 
-    def to_kafka(self, records: DataFrame, encode: Encoder = _as_they_are) -> DataFrame:
-        """Records as the connector's rows. Kafka keeps order only per sender, so one task streams out each series."""
-        in_order = records.repartition("series_id").sortWithinPartitions(*ARRIVAL_ORDER)
-        return encode(in_order).selectExpr("string(series_id) AS key", "payload AS value")
+    def to_kafka(self, records: DataFrame, files_per_wave: int = 64) -> Iterator[DataFrame]:
+        """Records as the connector's rows, in waves that must be sent one after the other.
+
+        Kafka keeps order only per sender, so within a wave one task sends each series. The size of a wave bounds
+        what that task has to sort.
+        """
+        staged = materialize(records, max_rows_per_file=MAX_RECORDS_PER_FILE)
+        for files in itertools.batched(sorted(staged.inputFiles(), key=_written_order), files_per_wave):
+            wave = records.sparkSession.read.schema(_SCHEMA).parquet(*files)
+            in_order = wave.repartition("series_id").sortWithinPartitions(*ARRIVAL_ORDER)
+            yield in_order.selectExpr("string(series_id) AS key", "payload AS value")
 
 
 Topic = FolderTopic | KafkaTopic
@@ -122,5 +144,7 @@ def topic_at(address: str, unkeyed_series_id: int | None = None) -> Topic:
     return KafkaTopic(servers, name, unkeyed_series_id)
 
 
-def _part_number(path: str) -> tuple[int, str]:
-    return int(path.rsplit("/", 1)[1].split("-")[1]), path
+def _written_order(path: str) -> tuple[int, int]:
+    """The number of the task that wrote a file, and of the file within the task: `part-00007-<job>-c002.parquet`."""
+    _, task, *_, file = path.rsplit("/", 1)[1].split(".")[0].split("-")
+    return int(task), int(file.removeprefix("c"))

@@ -1,11 +1,13 @@
 """Feature tables that grow from the live feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.functions.numbers import finite_columns
 from barflow.operators.features import FEATURES_DDL, SERVING, TRAINING
 from barflow.operators.latest import last_per_key
-from barflow.operators.restating import restated_features, surroundings
+from barflow.operators.restating import near_changes, restated_features, with_changes
 from barflow.schemas import ARRIVAL_ORDER, BAR_KEY
 from barflow.sources.tables import read_bars
 from barflow.streaming.history import LIVE_ORDER, ForwardJob, live_features, settling_day
@@ -57,7 +59,6 @@ class RestatedFeatures(MicroBatchJob):
 
     def changes(self, batch: Batch) -> Changes:
         changed = batch.keep(last_per_key(batch.usable, BAR_KEY, ARRIVAL_ORDER).drop("received_at"))
-        stored = self.output.read(before=batch.number).selectExpr(*changed.columns)
-        unchanged = stored.join(changed, list(BAR_KEY), "left_anti")
-        nearby = batch.keep(surroundings(changed, unchanged, LIVE_ORDER, batch.n_series))
-        return {self.output: restated_features(nearby, SERVING, LIVE_ORDER)}
+        is_near = partial(near_changes, changed=changed, max_series=batch.n_series)
+        unchanged = self.output.read(before=batch.number, only=is_near).join(changed, list(BAR_KEY), "left_anti")
+        return {self.output: restated_features(batch.keep(with_changes(unchanged, changed)), SERVING, LIVE_ORDER)}

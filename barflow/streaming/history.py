@@ -67,9 +67,8 @@ class ForwardJob(MicroBatchJob):
     def _judge(self, batch: Batch) -> DataFrame:
         """A refused bar never raises its series' newest time, so that time is simply a running maximum."""
         arrivals = batch.usable.selectExpr("*", "true AS is_new")
-        carried = self.history.read_matching(arrivals, before=batch.number).selectExpr(
-            "series_id", "inline(bars)", "false AS is_new"
-        )
+        tails = self.history.read(before=batch.number, only=batch.of_its_series)
+        carried = tails.selectExpr("series_id", "inline(bars)", "false AS is_new")
         # Carried bars have no time of arrival, and nulls sort first.
         in_order = OrderedRows.of(
             arrivals.unionByName(carried, allowMissingColumns=True),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barflow.functions.columns import named
+from barflow.operators.joins import with_keys_in
 from barflow.operators.messages import decode_messages
 from barflow.operators.slices import Extent
 from barflow.schemas import ARRIVAL_ORDER
@@ -93,6 +94,10 @@ class Batch:
         ).collect()
         return cls(number, messages, Extent(n_rows, longest), n_series, first, *last, keep) if n_rows else None
 
+    def of_its_series(self, rows: DataFrame) -> DataFrame:
+        """The rows of those series that have a message in the batch."""
+        return with_keys_in(rows, self.messages.select("series_id"), self.n_series)
+
     @property
     def first_day(self) -> dt.date:
         """The UTC day on which the first message arrived."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
 from barflow.functions.times import utc_date, utc_week
+from barflow.operators.joins import with_keys_in
 from barflow.operators.latest import first_per_key, last_per_key
 from barflow.operators.versions import newest_bars
 from barflow.schemas import ARRIVAL_ORDER, BAR_KEY, BAR_NUMBERS, BAR_NUMBERS_DDL, TABLES
@@ -70,10 +71,10 @@ class WeeklyBars(MicroBatchJob):
             "price",
             "volume",
             *named(week_start=week_start, open_price="price", high_price="price", low_price="price"),
-            *named(n_bars="1L", first_ts="bar_ts", last_ts="bar_ts"),
+            *named(n_bars="1L", first_ts="bar_ts", last_ts="bar_ts", is_new="true"),
         )
         is_open = F.col("week_start") > F.date_sub(F.lit(batch.first_day), WEEK_CLOSES_AFTER_DAYS)
-        so_far = self.output.read_matching(added, before=batch.number).where(is_open)
+        so_far = self.output.read(before=batch.number).where(is_open)
         combined = named(
             open_price="min_by(open_price, first_ts)",
             high_price="max(high_price)",
@@ -83,9 +84,10 @@ class WeeklyBars(MicroBatchJob):
             n_bars="sum(n_bars)",
             first_ts="min(first_ts)",
             last_ts="max(last_ts)",
+            has_news="max(is_new)",
         )
-        weeks = added.unionByName(so_far).groupBy(*self.output.keys).agg(*combined)
-        return {self.bars: new_bars, self.output: weeks}
+        weeks = added.unionByName(so_far, allowMissingColumns=True).groupBy(*self.output.keys).agg(*combined)
+        return {self.bars: new_bars, self.output: weeks.where("has_news")}
 
 
 class LiveArchive(MicroBatchJob):
@@ -110,10 +112,16 @@ class LiveArchive(MicroBatchJob):
 
 
 def _unseen(messages: DataFrame, seen: BatchTable, batch: Batch) -> DataFrame:
-    """The first message for each bar that a table lacks. Only the stretch of time that they cover is read from it."""
+    """The first message for each bar that a table lacks.
+
+    Only the stretch of time that the messages cover is read from the table, and a small batch is looked up there
+    without shuffling it.
+    """
     firsts = first_per_key(messages, BAR_KEY, ARRIVAL_ORDER)
     if batch.number == 0:
         return firsts
     (span,) = messages.selectExpr("unix_micros(min(bar_ts))", "unix_micros(max(bar_ts))").collect()
     in_span = F.col("bar_ts").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-    return firsts.join(seen.read(before=batch.number).where(in_span), list(BAR_KEY), "left_anti")
+    stored = seen.read(before=batch.number).where(in_span)
+    repeated = with_keys_in(stored, messages.select(*BAR_KEY), batch.extent.n_rows)
+    return firsts.join(repeated, list(BAR_KEY), "left_anti")

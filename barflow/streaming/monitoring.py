@@ -41,8 +41,9 @@ class FeedSessions(MicroBatchJob):
             .groupBy("series_id", *named(stretch=stretch))
             .agg(*named(session_start="min(received_at)", session_end="max(received_at)", n_messages="count(*)"))
         )
-        stored = self.output.read(before=batch.number).join(stretches, "series_id", "left_semi")
-        pieces = stretches.unionByName(last_n_per_key(stored, SERIES_KEY, ["session_start"], 1), allowMissingColumns=True)
+        stored = self.output.read(before=batch.number, only=batch.of_its_series)
+        open_sessions = last_n_per_key(stored, SERIES_KEY, ["session_start"], 1)
+        pieces = stretches.unionByName(open_sessions, allowMissingColumns=True)
 
         in_order = Window.partitionBy(*SERIES_KEY).orderBy("session_start", "stretch")
         silence = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_order))
@@ -82,7 +83,7 @@ class FeedCounts(StreamJob):
     def writer(self, records: DataFrame) -> DataStreamWriter:
         days = (
             decode_messages(records)
-            .dropna(subset=["series_id", "bar_ts"])
+            .where("fault IS NULL OR fault = 'bad_price'")
             .groupBy(utc_date("received_at").alias("arrival_day"))
             .agg(
                 *named(

@@ -4,17 +4,18 @@ import math
 
 from pyspark.sql import DataFrame
 
-from barflow.sources.topics import FolderTopic
+from barflow.schemas import ARRIVAL_ORDER
+from barflow.sources.topics import MAX_RECORDS_PER_FILE, FolderTopic
 
-MIN_ROWS_PER_FILE = 5_000
-MAX_ROWS_PER_FILE = 1_000_000
+MIN_RECORDS_PER_FILE = 5_000
 
 
 def recorded_topic(records: DataFrame, path: str, min_batches: int = 2) -> FolderTopic:
     """Lay records out in order of arrival, as a topic whose micro-batches hold at most one file for each core."""
     n_rows, n_cores = records.count(), records.sparkSession.sparkContext.defaultParallelism
-    n_batches = max(min_batches, math.ceil(n_rows / (n_cores * MAX_ROWS_PER_FILE)))
-    files_per_batch = max(1, min(n_cores, n_rows // (n_batches * MIN_ROWS_PER_FILE)))
+    n_batches = max(min_batches, math.ceil(n_rows / (n_cores * MAX_RECORDS_PER_FILE)))
+    files_per_batch = max(1, min(n_cores, n_rows // (n_batches * MIN_RECORDS_PER_FILE)))
+    stretches = records.repartitionByRange(n_batches * files_per_batch, *ARRIVAL_ORDER)
     topic = FolderTopic(path, files_per_batch)
-    topic.send(records, n_files=n_batches * files_per_batch)
+    topic.send(stretches.sortWithinPartitions(*ARRIVAL_ORDER))
     return topic

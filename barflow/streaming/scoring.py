@@ -19,8 +19,9 @@ _SCORES = "bar_time string, price double, prediction int, probability_0 double,
 class LiveScoring(ForwardJob):
     """Scores every accepted bar with the current saved model, into the table `predictions`.
 
-    If no model is saved and `bars_path` is given, the fallback is trained on those bars. With `newest_only`, a batch
-    yields only the newest bar of each series. `echo` also prints that many of each batch's latest predictions.
+    If no model is saved and `bars_path` is given, the fallback is trained on those bars, once for all restarts. With
+    `newest_only`, a batch yields only the newest bar of each series. `echo` also prints that many of each batch's
+    latest predictions.
     """
 
     keeps_rejects = True
@@ -36,7 +37,7 @@ class LiveScoring(ForwardJob):
         echo: int = 0,
     ) -> None:
         super().__init__(spark, output_dir)
-        self.model = load_or_train(spark, model_dir, bars_path)
+        self.model = load_or_train(spark, model_dir, bars_path, f"{output_dir}/fallback_model")
         self.newest_only = newest_only
         self.echo = echo
         self.output = self.table("predictions", f"message_id bigint, series_id bigint, bar_ts timestamp, {_SCORES}")
@@ -121,11 +122,8 @@ class DailySnapshotScoring(MicroBatchJob):
     def changes(self, batch: Batch) -> Changes:
         day, bar = self.output.keys, ("message_id", "bar_ts", "price", "volume")
         arrivals = batch.usable.select("series_id", utc_date("received_at").alias("arrival_day"), *bar)
-        earlier = (
-            self.output.read_matching(arrivals, before=batch.number)
-            .where(F.col("arrival_day") >= batch.first_day)
-            .selectExpr(*day, "inline(bars)")
-        )
+        stored = self.output.read(before=batch.number, only=batch.of_its_series)
+        earlier = stored.where(F.col("arrival_day") >= batch.first_day).selectExpr(*day, "inline(bars)")
         recent = last_n_per_key(arrivals.unionByName(earlier), day, LIVE_ORDER, LONG_WINDOW)
 
         def whole_day(window: WindowSpec) -> dict[str, Column]:
