@@ -110,7 +110,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barflow", description="Price bars on Spark, from vendor text to predictions.")
+    parser = argparse.ArgumentParser(prog="barflow", description="Price bars on Spark: vendor text to predictions.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, *arguments: str) -> None:

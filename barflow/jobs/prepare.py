@@ -41,7 +41,11 @@ def load_downloads(spark: SparkSession, input_path: str, output_dir: str) -> Dat
     The output is partitioned by status. `prepare` reads its `status=ok` lines as vendor rows; `status=malformed` and
     `status=bad_header` are the quarantine and keep the text of each broken line or file.
     """
-    lines = split_downloads(read_downloads(spark, input_path))
+    downloads, n_cores = read_downloads(spark, input_path), spark.sparkContext.defaultParallelism
+    if downloads.rdd.getNumPartitions() <= n_cores:
+        # A row is a whole file, so a small table may be a single row group, which only one task would open.
+        downloads = downloads.repartition(n_cores, "file_id")
+    lines = split_downloads(downloads)
     rows = lines.selectExpr(f"{_ROW_ID} AS row_id", "file_id AS delivery_id", "*")
     return replace_table(rows, output_dir, partition_by="status")
 
@@ -74,9 +78,8 @@ def prepare(
         if strict and counts.n_rejected:
             _refuse_unreadable_text(parsed)
         if not counts.n_training or not counts.n_simulation:
-            raise EmptySplitError(
-                f"splitting at {split_date} leaves {counts.n_training} training and {counts.n_simulation} simulation rows"
-            )
+            sides = f"{counts.n_training} training and {counts.n_simulation} simulation rows"
+            raise EmptySplitError(f"splitting at {split_date} leaves {sides}")
 
         prepared = Prepared(f"{output_dir}/training", f"{output_dir}/simulation", f"{output_dir}/rejected", *counts)
         bars = newest_deliveries(clean_rows(parsed)) if newest_only else clean_rows(parsed)

@@ -3,7 +3,7 @@
 import functools
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
@@ -11,7 +11,10 @@ from barflow.functions.times import utc_text
 from barflow.models.direction import DirectionModel
 from barflow.models.metrics import compare_contenders
 from barflow.models.store import ModelStore
-from barflow.operators.features import SERVING, labelled_rows
+from barflow.operators.features import LONG_WINDOW, SERVING, labelled_rows, with_features
+from barflow.operators.latest import last_n_per_key
+from barflow.operators.slices import Extent
+from barflow.schemas import BAR_ORDER, SERIES_KEY
 from barflow.sources.scratch import materialize
 from barflow.sources.tables import replace_table, summary_frame
 
@@ -25,16 +28,17 @@ _COMPARISON = (
 
 def score_archive(bars: DataFrame, model: DirectionModel, output_dir: str) -> DataFrame:
     """Write a prediction for every bar that has a price, in place of the previous run's."""
-    predictions = model.score(labelled_rows(bars, SERVING)).select(
-        "bar_id",
-        "series_id",
-        *named(model_id=F.lit(model.model_id).cast("bigint"), bar_time=utc_text("bar_ts")),
-        "price",
-        "prediction",
-        "probability_0",
-        "probability_1",
-    )
-    return replace_table(predictions, output_dir)
+    return replace_table(_predictions(labelled_rows(bars, SERVING), model), output_dir)
+
+
+def score_newest(bars: DataFrame, model: DirectionModel) -> DataFrame:
+    """The open call for each series: the prediction for its newest bar, if that has a price.
+
+    Only the bars in that one's windows are shuffled.
+    """
+    recent = last_n_per_key(bars, SERIES_KEY, BAR_ORDER, LONG_WINDOW)
+    features = with_features(recent, SERVING, also=_is_newest, extent=Extent.of_groups_up_to(LONG_WINDOW))
+    return _predictions(features.where(f"is_newest AND {SERVING.is_usable}"), model)
 
 
 def compare_versions(bars: DataFrame, store: ModelStore) -> DataFrame:
@@ -49,3 +53,13 @@ def compare_versions(bars: DataFrame, store: ModelStore) -> DataFrame:
     return functools.reduce(DataFrame.union, results).selectExpr(
         "bigint(contender) AS model_id", "n_rows AS n_bars", "* EXCEPT (contender, n_rows)"
     )
+
+
+def _is_newest(window: WindowSpec) -> dict[str, Column]:
+    return {"is_newest": F.isnull(F.lead("bar_id").over(window))}
+
+
+def _predictions(features: DataFrame, model: DirectionModel) -> DataFrame:
+    labels = named(model_id=F.lit(model.model_id).cast("bigint"), bar_time=utc_text("bar_ts"))
+    scores = ("prediction", "probability_0", "probability_1")
+    return model.score(features).select("bar_id", "series_id", *labels, "price", *scores)

@@ -21,9 +21,10 @@ def accuracy_interval(outcomes: DataFrame, key: str, n_resamples: int = N_RESAMP
     how many of a resample's draws fall to it, and then deals those among its kinds; together that is exactly a draw
     of `n_series` series with replacement.
     """
-    per_series = outcomes.groupBy(key, "series_id").agg(*named(total="count(*)", correct="count_if(prediction = target)"))
     kinds = (
-        per_series.groupBy(key, "total", "correct")
+        outcomes.groupBy(key, "series_id")
+        .agg(*named(total="count(*)", correct="count_if(prediction = target)"))
+        .groupBy(key, "total", "correct")
         .agg(*named(n_series="count(*)"))
         .selectExpr("*", f"pmod(hash(total, correct), {_SHARDS}) AS shard")
     )

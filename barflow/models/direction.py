@@ -55,13 +55,13 @@ class DirectionModel:
         return with_scores(features, self.log_odds())
 
     def _usable_terms(self) -> list[tuple[str, float]]:
-        known = set(MODEL_NAMES.values())
-        return sorted(
-            (name, weight) for name, weight in self.terms if name in known and weight is not None and math.isfinite(weight)
-        )
+        known = ((name, weight) for name, weight in self.terms if name in MODEL_NAMES.values())
+        return sorted((name, weight) for name, weight in known if weight is not None and math.isfinite(weight))
 
 
 def with_scores(rows: DataFrame, log_odds: Column) -> DataFrame:
     """Add the class and both probabilities for the given log-odds. An even chance predicts no rise."""
     scored = rows.withColumn("_log_odds", log_odds).withColumn("probability_1", probability("_log_odds"))
-    return scored.selectExpr("* EXCEPT (_log_odds)", "1 - probability_1 AS probability_0", "int(_log_odds > 0) AS prediction")
+    return scored.selectExpr(
+        "* EXCEPT (_log_odds)", "1 - probability_1 AS probability_0", "int(_log_odds > 0) AS prediction"
+    )

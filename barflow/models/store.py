@@ -47,7 +47,8 @@ class ModelStore:
     def in_force(self, start_micros: int, end_micros: int) -> list[tuple[int, DirectionModel]]:
         """The versions in force at any moment of a period, newest first, each with the moment it was saved."""
         versions = self.table().withColumn("saved_at", F.unix_micros("saved_at"))
-        at_start = versions.where(f"saved_at <= {start_micros}").orderBy(F.desc("saved_at"), F.desc("model_id")).limit(1)
+        earlier = versions.where(f"saved_at <= {start_micros}")
+        at_start = earlier.orderBy(F.desc("saved_at"), F.desc("model_id")).limit(1)
         later = versions.where(f"saved_at > {start_micros} AND saved_at <= {end_micros}")
         rows = sorted(later.union(at_start).collect(), key=lambda row: (row.saved_at, row.model_id), reverse=True)
         return [(row.saved_at, _as_model(row)) for row in rows]

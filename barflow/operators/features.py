@@ -117,10 +117,13 @@ def with_features(bars: DataFrame, recipe: Recipe, **options: Any) -> DataFrame:
     return roll_features(bars, recipe, **options).to_frame()
 
 
-def labelled_rows(bars: DataFrame, recipe: Recipe = TRAINING) -> DataFrame:
+def labelled_rows(bars: DataFrame, recipe: Recipe = TRAINING, *, known_targets_only: bool = False) -> DataFrame:
     """The bars that a model can learn from or score, with their features and target.
 
-    Bars that are left out still count in their neighbours' windows and targets.
+    Bars that are left out still count in their neighbours' windows and targets. `known_targets_only` also leaves out
+    those whose target is 0 merely because there is no next price, such as a series' last bar.
     """
     usable = with_features(bars, recipe).where(recipe.is_usable)
+    if known_targets_only:
+        usable = usable.where("next_price IS NOT NULL")
     return usable.selectExpr("bar_id", "series_id", "bar_ts", "price", "earlier_price", *FEATURES, "target")

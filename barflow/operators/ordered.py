@@ -151,17 +151,7 @@ class OrderedRows:
             return within_slice
 
         carries = {f"_before_{name}": each for name, each in aggregates.items()}
-        has_value = functools.reduce(operator.or_, (F.isnotnull(each.value) for each in aggregates.values()))
-        summaries = (
-            self.rows.where(self.slices.in_cut_group() & has_value)
-            .groupBy(*self.partition)
-            .agg(*named(**{name: each.summarise(each.value, F.struct(*self.order)) for name, each in carries.items()}))
-        )
-        earlier_slices = _so_far(Window.partitionBy(*self.slices.keys).orderBy(SLICE), with_current_row=False)
-        carried = summaries.withColumns(
-            {name: each.in_order(name).over(earlier_slices) for name, each in carries.items()}
-        )
-        continued = within_slice.with_slice_values(carried).rows.withColumns(
+        continued = within_slice.with_slice_values(self._carried(carries)).rows.withColumns(
             {name: each.continue_from(f"_before_{name}", name) for name, each in aggregates.items()}
         )
         return replace(self, rows=continued.drop(*carries))
@@ -206,6 +196,26 @@ class OrderedRows:
     def to_frame(self) -> DataFrame:
         return self.rows.drop(SLICE)
 
+    def _carried(self, aggregates: dict[str, Running]) -> DataFrame:
+        """For each slice of the cut groups, what the aggregates amount to over all slices before it."""
+        has_value = functools.reduce(operator.or_, (F.isnotnull(each.value) for each in aggregates.values()))
+        sort_key = F.struct(*self.order)
+        summaries = (
+            self.rows.where(self.slices.in_cut_group() & has_value)
+            .groupBy(SLICE, *self.slices.keys)
+            .agg(*(each.summarise(each.value, sort_key).alias(name) for name, each in aggregates.items()))
+        )
+        # A slice without values has no summary, so each total is handed to all slices up to the next one that has.
+        by_slice = Window.partitionBy(*self.slices.keys).orderBy(SLICE)
+        totals = {name: each.in_order(name).over(_so_far(by_slice, True)) for name, each in aggregates.items()}
+        reached = F.sequence(SLICE, F.coalesce(F.lead(SLICE).over(by_slice), self.slices.last_of_group()))
+        return (
+            summaries.select(*self.slices.keys, *named(**totals, _from=SLICE, _reached=reached))
+            .selectExpr("*", f"explode(_reached) AS {SLICE}")
+            .where(f"{SLICE} > _from")
+            .drop("_from", "_reached")
+        )
+
 
 def _so_far(window: WindowSpec, with_current_row: bool) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if with_current_row else -1)

@@ -43,6 +43,11 @@ class Extent(NamedTuple):
         n_rows = rows.count()
         return cls(n_rows, n_rows)
 
+    @classmethod
+    def of_groups_up_to(cls, longest: int) -> "Extent":
+        """For groups that are known to be short, so that it does not matter how many there are."""
+        return cls(longest, longest)
+
 
 class Reach(NamedTuple):
     """How many rows a window looks back and ahead."""
@@ -120,7 +125,7 @@ class Slices:
         # Sampled rows are real rows, so n samples before a cut lie at least n rows before it.
         candidates = sample.select(
             named(
-                group_hash=F.xxhash64(*keys) if keys else "0",
+                group_hash=_group_hash(keys),
                 lead_in=F.lag(sort_key.column, reach.before).over(in_order),
                 start=sort_key.column,
                 lead_out=F.lead(sort_key.column, reach.after).over(in_order),
@@ -134,10 +139,13 @@ class Slices:
 
     def in_cut_group(self) -> Column:
         """Whether a row belongs to a group that has cuts."""
-        if not self.keys:
-            return F.lit(True)
         hashes = ", ".join(f"{value}L" for value in sorted({cut.group_hash for cut in self.cuts}))
-        return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in self.keys)}) IN ({hashes})")
+        return F.expr(f"{_group_hash(self.keys)} IN ({hashes})")
+
+    def last_of_group(self) -> Column:
+        """The last slice of a row's group, which must have cuts."""
+        last = {cut.group_hash: number for number, cut in enumerate(self.cuts, start=1)}
+        return F.element_at(nested_literal(last, "map<string, int>"), F.expr(f"string({_group_hash(self.keys)})"))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`: the number of cuts at or before a row, and 0 throughout a group without cuts."""
@@ -168,3 +176,7 @@ class Slices:
             middle = self.sort_key.pick(starts[half - 1 :: 2 * half], "_home")
             rows = rows.withColumn("_home", F.when(key >= middle, right).otherwise(left))
         return rows
+
+
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"

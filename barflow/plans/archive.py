@@ -52,7 +52,8 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random fifth of the bars held out."""
-    return read_table(spark, data_dir, "price_bars").select("bar_id", *BAR_KEY, splits.random_side("bar_id").alias("split"))
+    bars = read_table(spark, data_dir, "price_bars")
+    return bars.select("bar_id", *BAR_KEY, splits.random_side("bar_id").alias("split"))
 
 
 def approx_split_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ checked AS (
         CASE WHEN price < low_price OR open_price < low_price OR price > high_price OR open_price > high_price
             OR low_price > high_price THEN 'outside_range' END,
         CASE WHEN previous_ts = bar_ts THEN 'repeated_time' END,
-        CASE WHEN previous_ts < bar_ts AND previous > 0 AND abs(change_pct - 100 * (price / nullif(previous, 0) - 1)) > 0.006
+        CASE WHEN previous_ts < bar_ts AND previous > 0
+            AND abs(change_pct - 100 * (price / nullif(previous, 0) - 1)) > 0.006
             THEN 'change_mismatch' END]) AS fault, series_id, bar_ts
     FROM compared)
 SELECT * FROM checked WHERE fault IS NOT NULL"""

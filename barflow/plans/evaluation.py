@@ -17,6 +17,12 @@ def batch_score_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.score_archive(read_table(spark, data_dir, "price_bars"), model, new_folder(spark, "predictions"))
 
 
+def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current model's call on the bar that each archived series has yet to deliver."""
+    model = ModelStore(spark, table_path(data_dir, "stored_models")).current()
+    return score.score_newest(read_table(spark, data_dir, "price_bars"), model)
+
+
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and log loss of every saved model on the archive."""
     store = ModelStore(spark, table_path(data_dir, "stored_models"))

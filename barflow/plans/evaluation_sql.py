@@ -12,7 +12,8 @@ next_bars AS (
     FROM bars WHERE price IS NOT NULL GROUP BY ALL),
 outcomes AS (
     SELECT logged.*, next_bar_id, next_price, (next_price > price)::INT AS target, prediction = target AS hit
-    FROM logged ASOF LEFT JOIN next_bars ON logged.series_id = next_bars.series_id AND logged.bar_ts < next_bars.bar_ts),
+    FROM logged
+    ASOF LEFT JOIN next_bars ON logged.series_id = next_bars.series_id AND logged.bar_ts < next_bars.bar_ts),
 classes AS (SELECT * FROM outcomes WHERE target IS NOT NULL AND prediction IN (0, 1)),
 chances AS (SELECT * FROM outcomes WHERE target IS NOT NULL AND probability_1 BETWEEN 0 AND 1)"""
 
@@ -21,6 +22,10 @@ WITH {BARS}
 SELECT bar_id, series_id, model_id, {BAR_TIME}, price, {SCORES}
 FROM (SELECT *, {LOG_ODDS} AS z FROM rolled, {CURRENT_MODEL}) WHERE price IS NOT NULL"""
 
+NEWEST_SCORES = f"""
+SELECT * FROM ({ARCHIVE_SCORES})
+WHERE bar_id IN (SELECT last(bar_id ORDER BY bar_ts, bar_id) FROM price_bars GROUP BY series_id)"""
+
 MODEL_COMPARISON = f"""
 WITH {BARS},
 scored AS (SELECT model_id, target, {LOG_ODDS} AS z FROM rolled, stored_models WHERE price IS NOT NULL)
@@ -110,7 +115,8 @@ wealth AS (
     SELECT *, product(CASE WHEN prediction = 1 THEN factor ELSE 1 END)
         OVER (PARTITION BY deployment, series_id ORDER BY bar_ts) AS wealth
     FROM factors),
-peaks AS (SELECT *, greatest(1, max(wealth) OVER (PARTITION BY deployment, series_id ORDER BY bar_ts)) AS peak FROM wealth)
+peaks AS (
+    SELECT *, greatest(1, max(wealth) OVER (PARTITION BY deployment, series_id ORDER BY bar_ts)) AS peak FROM wealth)
 SELECT deployment, series_id, count(*) AS n_predictions, count(*) FILTER (prediction = 1) AS n_trades,
     arg_max(wealth, bar_ts) AS final_wealth, product(factor) AS hold_wealth, min(wealth / peak) AS worst_ratio
 FROM peaks GROUP BY ALL"""

@@ -16,14 +16,15 @@ REFRESH_SINCE = dt.date(2024, 3, 1)
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled training table."""
-    return feature_table.write_training_table(read_table(spark, data_dir, "price_bars"), new_folder(spark, "training-table"))
+    bars = read_table(spark, data_dir, "price_bars")
+    return feature_table.write_training_table(bars, new_folder(spark, "training-table"))
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring features of every bar, and whether its momentum had to be filled in."""
-    return with_features(read_table(spark, data_dir, "price_bars"), SERVING).selectExpr(
-        "bar_id", "series_id", "bar_ts", "price", *FEATURES, f"{momentum_sql(SERVING.momentum)} IS NULL AS momentum_filled"
-    )
+    served = with_features(read_table(spark, data_dir, "price_bars"), SERVING)
+    momentum_filled = f"{momentum_sql(SERVING.momentum)} IS NULL AS momentum_filled"
+    return served.selectExpr("bar_id", "series_id", "bar_ts", "price", *FEATURES, momentum_filled)
 
 
 def long_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def long_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that bring a feature table from before `REFRESH_SINCE` up to date."""
-    return feature_table.refresh(read_table(spark, data_dir, "price_bars"), new_folder(spark, "features"), REFRESH_SINCE)
+    bars = read_table(spark, data_dir, "price_bars")
+    return feature_table.refresh(bars, new_folder(spark, "features"), REFRESH_SINCE)
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ def stream_score_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live predictions after a cold start: the model store is empty, so the fallback is trained on the archive."""
-    return _replay(spark, data_dir, LiveScoring, new_folder(spark, "models"), table_path(data_dir, "price_bars")).drop("bar_time")
+    empty_store = new_folder(spark, "models")
+    return _replay(spark, data_dir, LiveScoring, empty_store, table_path(data_dir, "price_bars")).drop("bar_time")
 
 
 def stream_score_newest_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,8 @@ SELECT series_id, bar_ts, price, volume, 'archive', NULL FROM newest_bars ANTI J
 SESSIONS = f"""
 WITH {FEED},
 waits AS (
-    SELECT *, epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY series_id ORDER BY received_at) AS wait
+    SELECT *,
+        epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY series_id ORDER BY received_at) AS wait
     FROM records WHERE series_id IS NOT NULL),
 numbered AS (
     SELECT *, count(*) FILTER (wait > 80 * 3600e6) OVER (PARTITION BY series_id ORDER BY received_at) AS session_no
@@ -125,7 +126,8 @@ FROM live WHERE position >= 20 AND next_price IS NOT NULL"""
 
 WARM_FEATURES = f"""
 WITH {FEED}, {BARS},
-archived AS (SELECT NULL::BIGINT AS message_id, bar_id, series_id, bar_ts, price, volume FROM bars WHERE price IS NOT NULL),
+archived AS (
+    SELECT NULL::BIGINT AS message_id, bar_id, series_id, bar_ts, price, volume FROM bars WHERE price IS NOT NULL),
 continued AS (
     SELECT * FROM archived
     UNION ALL
@@ -163,3 +165,16 @@ called AS (
     FROM live, {CURRENT_MODEL})
 SELECT day AS arrival_day, count(*) AS n_settled, count(*) FILTER (hit) AS n_correct, avg(hit::INT) AS accuracy
 FROM called WHERE day IS NOT NULL GROUP BY day"""
+
+# What the sketches of the daily counts estimate.
+EXACT_DAILY_COUNTS = f"""
+WITH {FEED},
+dated AS (
+    SELECT series_id, bar_ts, received_at::DATE AS arrival_day,
+        arrival_day = min(arrival_day) OVER (PARTITION BY series_id, bar_ts) AS is_new
+    FROM messages JOIN (SELECT message_id FROM feed_messages) USING (message_id)
+    WHERE series_id IS NOT NULL AND bar_ts IS NOT NULL)
+SELECT arrival_day, count(*) AS n_rows, count(DISTINCT series_id) AS n_series,
+    count(DISTINCT (series_id, bar_ts)) AS n_bars,
+    (sum(count(DISTINCT (series_id, bar_ts)) FILTER (is_new)) OVER (ORDER BY arrival_day))::BIGINT AS n_bars_to_date
+FROM dated GROUP BY arrival_day"""

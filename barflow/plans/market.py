@@ -14,7 +14,8 @@ def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten series with the strongest five-day momentum."""
-    return market.momentum_leaders(read_table(spark, data_dir, "price_bars"), read_table(spark, data_dir, "instruments"))
+    bars = read_table(spark, data_dir, "price_bars")
+    return market.momentum_leaders(bars, read_table(spark, data_dir, "instruments"))
 
 
 def sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,8 @@ def sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum_against_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's momentum relative to the index's."""
-    return market.momentum_against_index(read_table(spark, data_dir, "price_bars"), read_table(spark, data_dir, "index_ticks"))
+    bars = read_table(spark, data_dir, "price_bars")
+    return market.momentum_against_index(bars, read_table(spark, data_dir, "index_ticks"))
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:

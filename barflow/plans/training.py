@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.functions.times import utc_date
 from barflow.jobs import experiments, train
+from barflow.jobs.archive import write_daily_bars
 from barflow.models.store import ModelStore
 from barflow.operators.features import FEATURES
 from barflow.sources.scratch import new_folder
@@ -15,6 +17,14 @@ def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.rows.select("bar_id", "series_id", "bar_ts", "split", "target", "probability_1", "prediction")
 
 
+def train_index_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A direction model for the market index itself, trained on its ticks rolled up by day; its score for each day."""
+    folder = new_folder(spark, "index-model")
+    write_daily_bars(read_table(spark, data_dir, "index_ticks"), f"{folder}/bars")
+    days = train.train(spark, f"{folder}/bars", f"{folder}/models").rows
+    return days.select(utc_date("bar_ts").alias("bar_date"), "price", "split", "target", "probability_1", "prediction")
+
+
 def train_fallback_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled bar with its side of the random split and the fallback model's score."""
     trained = train.train_fallback(read_table(spark, data_dir, "price_bars"))

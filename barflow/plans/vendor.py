@@ -53,9 +53,8 @@ def compare_volume_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the newest deliveries were upserted into it."""
-    merged = archive.merge_downloads(
-        read_table(spark, data_dir, "vendor_bars"), read_table(spark, data_dir, "price_bars"), new_folder(spark, "merged")
-    )
+    vendor_rows, bars = read_table(spark, data_dir, "vendor_bars"), read_table(spark, data_dir, "price_bars")
+    merged = archive.merge_downloads(vendor_rows, bars, new_folder(spark, "merged"))
     return merged.select(*BAR_KEY, *BAR_NUMBERS, "outcome")
 
 

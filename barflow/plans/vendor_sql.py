@@ -8,7 +8,8 @@ CLEANED = f"""
 parsed AS (
     SELECT * REPLACE ({utc("delivered_at")} AS delivered_at),
         upper(trim(vol_text, ' ')) AS vol,
-        CASE WHEN regexp_full_match(date_text, ' *[0-9][0-9]?/[0-9][0-9]?/[0-9]{{4}} *') AND date_text NOT LIKE '%/0000%'
+        CASE WHEN regexp_full_match(date_text, ' *[0-9][0-9]?/[0-9][0-9]?/[0-9]{{4}} *')
+            AND date_text NOT LIKE '%/0000%'
             THEN try_strptime(trim(date_text, ' '), '%m/%d/%Y')::DATE END AS bar_date,
         {decimal("replace(trim(price_text, ' '), ',', '')")} AS price,
         {decimal("replace(trim(open_text, ' '), ',', '')")} AS open_price,

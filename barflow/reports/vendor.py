@@ -37,9 +37,8 @@ def quality_by_month(vendor_rows: DataFrame) -> DataFrame:
         f"'{text}', missing_{text}, unreadable_{text}, {'zeroed' if text == 'vol_text' else '0L'}"
         for text in TEXT_COLUMNS
     )
-    per_column = per_series.selectExpr(
-        "delivery_month", "n_rows", f"stack({len(TEXT_COLUMNS)}, {columns}) AS (column_name, missing, unreadable, zeroed)"
-    )
+    stacked = f"stack({len(TEXT_COLUMNS)}, {columns}) AS (column_name, missing, unreadable, zeroed)"
+    per_column = per_series.selectExpr("delivery_month", "n_rows", stacked)
     return per_column.groupBy("delivery_month", "column_name").agg(
         *named(
             n_rows="sum(n_rows)",

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch compiles more classes than the default cache holds, so the next would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every streaming query gets a class loader of its own, and compiles everything afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -20,12 +20,18 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
 
 def read_download_folder(spark: SparkSession, path: str) -> DataFrame:
     """Each CSV file as one row of text, for downloads that may be broken in any way."""
-    files = spark.read.text(Location(spark, path).require("vendor files"), wholetext=True, pathGlobFilter=_CSV_FILES)
+    folder = Location(spark, path)
+    texts = spark.read.text(folder.require("vendor files"), wholetext=True, pathGlobFilter=_CSV_FILES)
+    files = texts.selectExpr("_metadata.file_name", "unix_millis(_metadata.file_modification_time) AS millis", "value")
+    # Spark passes over files of no bytes, but they are broken downloads too.
+    if empty_files := folder.modified_millis(_CSV_FILES, only_empty=True):
+        rows = [(file.rsplit("/", 1)[1], millis, "") for file, millis in empty_files.items()]
+        files = files.union(spark.createDataFrame(rows, files.schema))
     return files.select(
         *named(
-            file_id="xxhash64(_metadata.file_name)",
-            series_id=_series_of_file(),
-            delivered_at="_metadata.file_modification_time",
+            file_id="xxhash64(file_name)",
+            series_id=_series_of_file("file_name"),
+            delivered_at="timestamp_millis(millis)",
             csv_text="value",
         )
     )
@@ -68,7 +74,6 @@ def read_bar_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _series_of_file() -> Column:
+def _series_of_file(name: str = "_metadata.file_name") -> Column:
     """The number that a file's name starts with, or else a hash of the name."""
-    leading_number = "try_cast(regexp_substr(_metadata.file_name, '^[0-9]+') AS bigint)"
-    return F.expr(f"coalesce({leading_number}, xxhash64(_metadata.file_name))")
+    return F.expr(f"coalesce(try_cast(regexp_substr({name}, '^[0-9]+') AS bigint), xxhash64({name}))")

@@ -34,9 +34,10 @@ class Location:
         """The paths below this folder that match the pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._matches(pattern))
 
-    def modified_millis(self, pattern: str) -> dict[str, int]:
+    def modified_millis(self, pattern: str, *, only_empty: bool = False) -> dict[str, int]:
         """The modification time of each matching file below this folder, by its path."""
-        return {status.getPath().toString(): status.getModificationTime() for status in self._matches(pattern)}
+        files = (status for status in self._matches(pattern) if not only_empty or not status.getLen())
+        return {status.getPath().toString(): status.getModificationTime() for status in files}
 
     def set_modified_millis(self, times: dict[str, int]) -> None:
         """The inverse of `modified_millis`. Object stores ignore it."""

@@ -20,6 +20,11 @@ def next_run(spark: SparkSession, path: str) -> str:
     return f"{path}/run-{max(numbers, default=0) + 1:0{_DIGITS}d}"
 
 
+def mark_complete(spark: SparkSession, run: str) -> None:
+    """Let readers see a run that was written by something other than a DataFrame writer."""
+    Location(spark, f"{run}/_SUCCESS").write_json(None)
+
+
 def current_run(spark: SparkSession, path: str, what: str = "input") -> str:
     """The folder to read `path` from: its newest complete run, or the path itself if it is not written in runs."""
     location = Location(spark, path)

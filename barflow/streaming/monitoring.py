@@ -29,7 +29,8 @@ class FeedSessions(MicroBatchJob):
         self.gap_micros = max_gap // dt.timedelta(microseconds=1)
         self.output = self.table(
             "sessions",
-            "series_id bigint, session_start timestamp, session_end timestamp, n_messages bigint, silence_seconds bigint",
+            "series_id bigint, session_start timestamp, session_end timestamp, "
+            "n_messages bigint, silence_seconds bigint",
             ("series_id", "session_start"),
         )
 
@@ -95,11 +96,12 @@ class FeedCounts(StreamJob):
         )
         return days.writeStream.outputMode("complete").foreachBatch(self._write_estimates)
 
-    def _write_estimates(self, days: DataFrame, number: int) -> None:
+    def _write_estimates(self, days: DataFrame, _number: int) -> None:
+        """A retried batch upserts the same totals again: Spark only commits its state if the rows are computed."""
         bars_to_date = F.hll_union_agg("bars").over(Window.orderBy("arrival_day"))
         estimates = named(
             approx_series="hll_sketch_estimate(series)",
             approx_bars="hll_sketch_estimate(bars)",
             approx_bars_to_date=F.hll_sketch_estimate(bars_to_date),
         )
-        self.output.write(days.select("arrival_day", "n_rows", *estimates), number)
+        self.output.write(days.select("arrival_day", "n_rows", *estimates))

@@ -49,7 +49,8 @@ class Lessons:
             return start
         penalties = np.diag([0.0] + [1.0] * len(FEATURES))
         fitted = -solve_scaled(symmetric(self.hessian, _SIZE) + penalties, np.array(self.gradient))
-        intercept, *weights = np.average([start.coefficients, fitted], axis=0, weights=[prior_rows, self.n_rows]).tolist()
+        blend = np.average([start.coefficients, fitted], axis=0, weights=[prior_rows, self.n_rows])
+        intercept, *weights = blend.tolist()
         return DirectionModel(intercept, tuple(zip(MODEL_NAMES.values(), weights)), start.momentum)
 
 

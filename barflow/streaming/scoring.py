@@ -10,6 +10,7 @@ from barflow.models.direction import with_scores
 from barflow.models.store import ModelStore
 from barflow.operators.features import LONG_WINDOW, SERVING, with_features
 from barflow.operators.latest import last_n_per_key
+from barflow.operators.slices import Extent
 from barflow.streaming.history import LIVE_BAR_SCHEMA, LIVE_ORDER, ForwardJob, live_features, settling_day
 from barflow.streaming.job import Batch, Changes, MicroBatchJob
 
@@ -130,7 +131,7 @@ class DailySnapshotScoring(MicroBatchJob):
             everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             return {"bars": F.collect_list(F.struct(*bar)).over(everything)}
 
-        extent = batch.extent._replace(longest=LONG_WINDOW)
+        extent = Extent.of_groups_up_to(LONG_WINDOW)
         features = with_features(recent, SERVING, keys=day, order=LIVE_ORDER, also=whole_day, extent=extent)
         newest = self.model.score(features.where("next_price IS NULL"))
         return {self.output: newest.withColumn("bar_time", utc_text("bar_ts"))}

@@ -1,9 +1,10 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Fetching Spark's results, and comparing them with DuckDB's."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,16 @@ def as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return pa.table(columns, names=table.column_names)
 
 
+def as_pandas(rows: DataFrame | pa.Table, index: str | list[str]) -> pd.DataFrame:
+    """A result by its key, which must be unique."""
+    return as_arrow(rows).to_pandas().set_index(index, verify_integrity=True).sort_index()
+
+
+def as_tuples(rows: DataFrame) -> list[tuple]:
+    """A result's rows in the order in which Spark returns them."""
+    return [tuple(row.values()) for row in as_arrow(rows).to_pylist()]
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any order. Rows must be told apart by their columns that are not doubles."""
     actual, expected = as_arrow(actual), as_arrow(expected)

@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 from barflow.operators.joins import BROADCAST_ROWS_SETTING
 from barflow.operators.slices import MIN_ROWS_SETTING
+from barflow.schemas import TABLES
 from barflow.session import build_session, temporary_settings
+from tests.odd_tables import write_odd_tables, write_table
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -19,6 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny stages, which repay neither large buffers nor the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
@@ -42,3 +48,20 @@ def at_scale(spark: SparkSession) -> Iterator[None]:
 def sample_dir() -> str:
     """The smallest of the sample data folders."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder of small tables with every kind of odd row."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows, but for one saved model."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        write_table(folder, table, [(1, 0, 0.5, [], None)] if table == "stored_models" else [])
+    return str(folder)

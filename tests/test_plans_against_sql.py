@@ -48,6 +48,7 @@ STATEMENTS = {
     market.momentum_against_index: market_sql.MOMENTUM_AGAINST_INDEX,
     market.exponential_averages: market_sql.EXPONENTIAL_AVERAGES,
     evaluation.batch_score_bars: evaluation_sql.ARCHIVE_SCORES,
+    evaluation.latest_predictions: evaluation_sql.NEWEST_SCORES,
     evaluation.compare_stored_models: evaluation_sql.MODEL_COMPARISON,
     evaluation.settle_predictions: evaluation_sql.SETTLED_PREDICTIONS,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
@@ -74,9 +75,25 @@ STATEMENTS = {
     feed.stream_live_accuracy: feed_sql.DAILY_ACCURACY,
 }
 
-every_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+BATCH_PLANS = [plan for plan in STATEMENTS if not plan.__name__.startswith("stream_")]
+# Preparation refuses an input without rows.
+PLANS_FOR_NO_ROWS = [plan for plan in STATEMENTS if plan is not vendor.prepare_bars]
 
 
-@every_plan
+@pytest.mark.parametrize("plan", STATEMENTS)
 def test_sample_tables(spark, sample_dir, plan):
     assert_same(plan(spark, sample_dir), run_sql(sample_dir, STATEMENTS[plan]))
+
+
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("plan", BATCH_PLANS)
+def test_odd_tables_cut_into_slices(spark, odd_dir, plan):
+    """The live jobs meet the odd tables in `test_streaming`, where they are also stopped and restarted."""
+    expected = run_sql(odd_dir, STATEMENTS[plan])
+    assert expected.num_rows
+    assert_same(plan(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("plan", PLANS_FOR_NO_ROWS)
+def test_empty_tables(spark, empty_dir, plan):
+    assert_same(plan(spark, empty_dir), run_sql(empty_dir, STATEMENTS[plan]))
