@@ -10,6 +10,11 @@ from barflow.functions.columns import ColumnOrName, as_column
 _PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)\z"
 # From here on, a double has no fraction left to round.
 _WHOLE_FROM = 2.0**52
+# The natural logarithm of the greatest double, rounded up, and the steps into which each unit of it is divided.
+_MAX_LOGARITHM = 710
+_STEPS_PER_LOGARITHM = 256
+
+MAGNITUDES = 2 * _MAX_LOGARITHM * _STEPS_PER_LOGARITHM + 1
 
 
 def is_finite(number: ColumnOrName) -> Column:
@@ -44,6 +49,12 @@ def rounded(number: ColumnOrName, decimals: int) -> Column:
     return F.when(F.abs(scaled) < _WHOLE_FROM, F.rint(scaled) / scale + 0.0).otherwise(as_column(number))
 
 
+def magnitude(number: ColumnOrName) -> Column:
+    """One of `MAGNITUDES` whole numbers around zero that never falls as the number rises; a step is about 0.4%."""
+    steps = F.floor(F.least(F.log1p(F.abs(number)), F.lit(_MAX_LOGARITHM)) * _STEPS_PER_LOGARITHM)
+    return F.when(as_column(number) < 0, -steps).otherwise(steps)
+
+
 def percent_of(value: ColumnOrName, base: ColumnOrName) -> Column:
     """100 * value / base, null for a base of zero."""
     return F.try_divide(as_column(value) * 100, base)

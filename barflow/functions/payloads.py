@@ -1,7 +1,4 @@
-"""Strict reading of JSON message payloads.
-
-Nearly all messages are flat objects in one of a few known layouts. A pattern proves that, and their values are then
-cut straight out of the text, several times faster than parsing it. All other payloads go through `from_json`.
+"""Strict reading of JSON message payloads with Spark's own parser.
 
 Left to itself, `from_json` has two gaps, which small edits to the text close before it is parsed:
 
@@ -20,11 +17,6 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import ColumnOrName, as_column
 
-_USUAL_VALUES = {
-    "string": r'"[\w :.-]*+"',
-    "double": r"(?:-?+(?!0[0-9])[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|null)",
-}
-
 _MARK = " "
 _END = "barflow end of payload"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "broken"}
@@ -33,60 +25,60 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "col
 _TYPE_BY_INITIAL = {_MARK: "string", '"': "non_finite", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def usual_text(payload: ColumnOrName, layouts: Iterable[Mapping[str, str]]) -> Column:
-    """The text of a binary payload that has exactly the keys and types of one of the layouts, in order; else null."""
-    members = (", ?".join(f'"{key}": ?{_USUAL_VALUES[kind]}' for key, kind in layout.items()) for layout in layouts)
-    text = as_column(payload).cast("string")
-    return F.when(text.rlike(rf"\A\{{(?:{'|'.join(members)})\}}\z"), text)
-
-
-def usual_value(text: str, key: str, data_type: str, *, is_last: bool) -> str:
-    """SQL for a key's value in a column made by `usual_text`; null if the layout lacks the key."""
-    rest = f"substring_index({text}, '\"{key}\":', -1)"
-    if data_type == "string":
-        value = f"substring_index(substring_index({rest}, '\"', 2), '\"', -1)"
-    else:
-        value = f"try_cast(substring_index({rest}, '{'}' if is_last else ','}', 1) AS double)"
-    return f"if(contains({text}, '\"{key}\":'), {value}, NULL)"
+def parse_typed(payload: ColumnOrName, types: Mapping[str, str]) -> Column:
+    """Parse a binary payload straight into Spark types. This is the fast way, but one mistyped field fails it."""
+    return _parse(_utf8(payload), _struct_of(types))
 
 
 def parse_tokens(payload: ColumnOrName, keys: Iterable[str] | None = None) -> Column:
     """Parse a binary payload into the tokens of the given top-level keys, or else of all of them."""
-    body_type = "map<string, string>"
-    if keys is not None:
-        fields = ", ".join(f"`{_MARK}{key}`: string" for key in keys)
-        body_type = f"struct<{fields}, `{_END}`: string>"
-    marked = F.replace(F.try_validate_utf8(as_column(payload).cast("string")), F.lit('"'), F.lit(f'"{_MARK}'))
-    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":""}}]}}'))
-    return F.from_json(wrapped, f"items array<{body_type}>, broken string", _OPTIONS)
+    body_type = "map<string, string>" if keys is None else _struct_of({_MARK + key: "string" for key in keys})
+    return _parse(F.replace(_utf8(payload), F.lit('"'), F.lit(f'"{_MARK}')), body_type)
 
 
 def parsed_object(parsed: str) -> Column:
-    """The object in a column made by `parse_tokens`; null unless the payload was one complete UTF-8 JSON object."""
+    """The object in a column made by either parse; null unless the payload was one complete UTF-8 JSON object."""
     is_complete = f"{parsed}.broken IS NULL AND get({parsed}.items, 1)['{_END}'] IS NOT NULL"
     return F.expr(f"if({is_complete}, get({parsed}.items, 0), NULL)")
 
 
-def token_value(tokens: str, key: str, data_type: str) -> str:
-    """SQL for a key's last value in a column of tokens: as 'string' if it is quoted, as 'double' if a bare number."""
-    token = f"{tokens}.`{_MARK}{key}`"
+def token_value(tokens: str, key: str, data_type: str) -> Column:
+    """A key's last value in a column of tokens: any value as 'string', but only a bare number as 'double'."""
+    token = F.expr(f"{tokens}.`{_MARK}{key}`")
     if data_type == "string":
-        return f"if(startswith({token}, '{_MARK}'), replace(substr({token}, 2), '\"{_MARK}', '\"'), NULL)"
-    return f"if(startswith({token}, '{_MARK}'), NULL, try_cast({token} AS double))"
-
-
-def key_types(tokens: Column) -> Column:
-    """The `field_name` and `json_type` of every key of an object parsed whole; a repeated key's last value counts."""
-    names = F.reverse(F.map_keys(tokens))
-    last_entries = F.filter(
-        F.reverse(F.map_entries(tokens)), lambda entry, index: F.array_position(names, entry["key"]) == index + 1
-    )
-    return F.transform(
-        last_entries,
-        lambda entry: F.struct(
-            _unmarked(entry["key"]).alias("field_name"), _token_type(entry["value"]).alias("json_type")
-        ),
-    )
+        return F.when(token.startswith(_MARK), _unmarked(token)).otherwise(token)
+    return F.when(~token.startswith(_MARK), token.try_cast("double"))
+
+
+def shape_of(tokens: str) -> Column:
+    """The keys of an object that was parsed whole, and as much of each value as tells its type."""
+    initials = f"transform(map_values({tokens}), token -> left(token, 1))"
+    return F.expr(f"struct(map_keys({tokens}) AS keys, {initials} AS initials)")
+
+
+def key_types(shape: str) -> Column:
+    """The `field_name` and `json_type` of every key in a column of shapes; a repeated key's last value counts."""
+    keys, initials = F.col(f"{shape}.keys"), F.col(f"{shape}.initials")
+
+    def described(key: Column) -> Column:
+        last_initial = F.element_at(initials, -F.array_position(F.reverse(keys), key).cast("int"))
+        return F.struct(_unmarked(key).alias("field_name"), _token_type(last_initial).alias("json_type"))
+
+    return F.transform(F.array_distinct(keys), described)
+
+
+def _utf8(payload: ColumnOrName) -> Column:
+    return F.try_validate_utf8(as_column(payload).cast("string"))
+
+
+def _struct_of(types: Mapping[str, str]) -> str:
+    fields = ", ".join(f"`{key}`: {data_type}" for key, data_type in {**types, _END: "string"}.items())
+    return f"struct<{fields}>"
+
+
+def _parse(text: Column, body_type: str) -> Column:
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    return F.from_json(wrapped, f"items array<{body_type}>, broken string", _OPTIONS)
 
 
 def _token_type(token: Column) -> Column:

@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from barflow.functions.columns import named
 from barflow.functions.times import message_date
 from barflow.operators.messages import bar_payload
 from barflow.operators.ordered import OrderedRows
-from barflow.operators.slices import Extent
+from barflow.operators.slices import Extent, tasks_for
 from barflow.schemas import BAR_ORDER, SERIES_KEY
 from barflow.sources.tables import read_bars
 from barflow.sources.topics import Topic
@@ -23,7 +23,8 @@ def publish(spark: SparkSession, input_path: str, topic: Topic) -> int:
     """
     bars = read_bars(spark, input_path)
     extent = Extent.of(bars)
-    in_order = OrderedRows.of(bars, SERIES_KEY, BAR_ORDER, extent=extent).in_ranges().numbered("seq_no").to_frame()
+    series = OrderedRows.of(bars, SERIES_KEY, BAR_ORDER, extent=extent)
+    in_order = series.in_task_order(tasks_for(spark, extent.n_rows)).numbered("seq_no", counted_in=bars).to_frame()
     record = named(message_id="bar_id", received_at="bar_ts", payload=bar_payload().cast("binary"))
     topic.send(in_order.select("series_id", *record, "seq_no", message_date("bar_ts").alias("date_text")))
     log.info("published %d messages", extent.n_rows)

@@ -7,7 +7,7 @@ price averages make it take dozens of passes, for one model at a time. Here any
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import asdict, astuple, dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from barflow.sources.tables import summary_frame
 
 MAX_ROWS_IN_TASK = 500_000
 
+_ROWS_PER_BUNDLE = 5_000
 _MODELS_PER_PASS = 2_000
 _FIT_SCHEMA = "intercept double, weights array<double>, n_rows bigint, objective double, log_loss double"
 
@@ -71,7 +72,7 @@ def try_fit_all(rows: DataFrame, problems: Sequence[Problem]) -> list[Fit | None
 
 
 def fit_per_group(rows: DataFrame, key: str, features: Sequence[str], penalty: float = 1.0) -> DataFrame:
-    """The fields of a `Fit` for every value of `key` whose rows can be fitted; the others give no row.
+    """The fields of a `Fit` for every value of `key`, which is never null, whose rows can be fitted.
 
     A group of bounded size is fitted inside one task. Larger groups are never gathered: they are fitted together by
     passes over the whole cluster.
@@ -83,10 +84,13 @@ def fit_per_group(rows: DataFrame, key: str, features: Sequence[str], penalty: f
     columns = [f"x{index}" for index in range(len(features))]
     inputs = rows.selectExpr(key, "target", *(f"double(`{name}`) AS {x}" for name, x in zip(features, columns)))
 
-    def fit_group(group: pa.Table) -> pa.Table:
-        fit = fit_arrays(np.column_stack([group[x].to_numpy() for x in columns]), group["target"].to_numpy(), penalty)
-        found = [{key: group[key][0].as_py(), **asdict(fit)}] if fit else []
-        return pa.Table.from_pylist(found, arrow_schema)
+    def fit_bundle(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by(key)
+        keys, target = bundle[key].to_numpy(), bundle["target"].to_numpy()
+        values = np.column_stack([bundle[x].to_numpy() for x in columns])
+        bounds = itertools.pairwise([0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)])
+        fits = ((keys[start], fit_arrays(values[start:end], target[start:end], penalty)) for start, end in bounds)
+        return pa.Table.from_pylist([{key: value, **vars(fit)} for value, fit in fits if fit], arrow_schema)
 
     n_rows = inputs.count()
     limit = min(MAX_ROWS_IN_TASK, rows_per_slice(spark, n_rows))
@@ -99,7 +103,9 @@ def fit_per_group(rows: DataFrame, key: str, features: Sequence[str], penalty: f
             fits = _fit_stacked(inputs.where(in_wave).withColumn("model", model), len(columns), [penalty] * len(wave))
             large_fits += [(value, *astuple(fit)) for value, fit in zip(wave, fits) if fit]
             small_groups = small_groups.where(~in_wave)
-    small_fits = small_groups.groupBy(key).applyInArrow(fit_group, schema)
+    # Handing rows to Python costs more than fitting a short series, so groups travel in bundles.
+    bundles = small_groups.selectExpr("*", f"pmod(xxhash64(`{key}`), {n_rows // _ROWS_PER_BUNDLE + 1}) AS _bundle")
+    small_fits = bundles.groupBy("_bundle").applyInArrow(fit_bundle, schema)
     return small_fits.unionByName(summary_frame(spark, large_fits, schema)) if large_fits else small_fits
 
 

@@ -45,8 +45,9 @@ class Recipe:
     @property
     def is_usable(self) -> str:
         """A SQL condition: under full windows a bar must lack no number and no feature, otherwise only its price."""
-        required = (*BAR_NUMBERS, *FEATURES) if self.full_windows else ("price",)
-        return " AND ".join(f"{name} IS NOT NULL" for name in required)
+        if not self.full_windows:
+            return "price IS NOT NULL"
+        return f"has_all_numbers AND {_all_present(FEATURES)}"
 
 
 TRAINING = Recipe(full_windows=True, momentum="difference")
@@ -90,7 +91,7 @@ def roll_features(
     also: WindowColumns | None = None,
     extent: Extent | None = None,
 ) -> OrderedRows:
-    """Add the four features, `earlier_price`, `next_price` and `target`, keeping every row.
+    """Add the four features, `earlier_price`, `next_price`, `target` and `has_all_numbers`, keeping every row.
 
     NaN and infinities become null first. `target` is 1 if the next bar's price is higher and 0 in every other
     case, a series' last bar included. Without `keys`, all rows are one series. `also` adds further window columns of
@@ -105,7 +106,9 @@ def roll_features(
             **(also(window) if also else {}),
         }
 
-    cleaned = bars.withColumns(finite_columns(set(BAR_NUMBERS) & set(bars.columns)))
+    # With the flag set before the shuffle, numbers that are only checked for presence need not travel.
+    numbers = [name for name in BAR_NUMBERS if name in bars.columns]
+    cleaned = bars.withColumns(finite_columns(numbers)).selectExpr("*", f"{_all_present(numbers)} AS has_all_numbers")
     return OrderedRows.rolling(cleaned, keys, order, FEATURE_REACH, windows, extent=extent).with_columns(
         momentum_5=F.expr(momentum_sql(recipe.momentum, filled=not recipe.full_windows)),
         target=F.expr("if(next_price > price, 1, 0)"),
@@ -127,3 +130,7 @@ def labelled_rows(bars: DataFrame, recipe: Recipe = TRAINING, *, known_targets_o
     if known_targets_only:
         usable = usable.where("next_price IS NOT NULL")
     return usable.selectExpr("bar_id", "series_id", "bar_ts", "price", "earlier_price", *FEATURES, "target")
+
+
+def _all_present(names: Sequence[str]) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in names)

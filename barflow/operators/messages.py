@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import named, with_costly
 from barflow.functions.numbers import finite_columns
-from barflow.functions.payloads import parse_tokens, parsed_object, token_value, usual_text, usual_value
+from barflow.functions.payloads import parse_tokens, parse_typed, parsed_object, token_value
 from barflow.functions.times import message_date, parse_message_date
 from barflow.functions.vendor_text import suffixed_volume
 from barflow.schemas import PUBLIC_NAMES
 
-# The keys of a message in their usual order, with their types. Older senders name and spell the last two differently.
-_PRICES = {"Date": "string", "Price": "double", "Open": "double", "High": "double", "Low": "double"}
-CURRENT_LAYOUT = {**_PRICES, "Volume": "double", "Change_Pct": "double"}
-OLDER_LAYOUT = {**_PRICES, "Vol": "string", "Change": "double"}
-MESSAGE_SCHEMA = CURRENT_LAYOUT | OLDER_LAYOUT
+# The keys of a message and their types. Older senders write Vol and Change for Volume and Change_Pct.
+MESSAGE_SCHEMA = {
+    "Date": "string",
+    **dict.fromkeys(PUBLIC_NAMES.values(), "double"),
+    "Vol": "string",
+    "Change": "double",
+}
 
 _FAULT = """
     CASE WHEN NOT decoded THEN 'not_json'
@@ -34,45 +36,35 @@ def decode_messages(records: DataFrame) -> DataFrame:
     """Add `decoded`, `bar_ts`, the six numbers and `fault` to topic records, batch or streaming.
 
     A field that is missing or of the wrong type is null and never affects another; an unknown volume is 0. `fault`
-    is the first reason why the message is no usable bar, or null. Filter on it rather than on the fields, which Spark
-    would decode once more for the filter.
+    is the first reason why the message is no usable bar, or null.
     """
     numbers = [f"_{key}" for key in MESSAGE_SCHEMA if key != "Date"]
-    volume = F.coalesce("_bare_Vol", suffixed_volume("_Vol"))
-    fields = _with_fields(records).withColumn("_Vol", volume).withColumns(finite_columns(numbers))
-    bars = fields.select(
-        *records.columns,
-        *named(
-            decoded="_is_object",
-            bar_ts=parse_message_date("_Date"),
-            price="_Price",
-            open_price="_Open",
-            high_price="_High",
-            low_price="_Low",
-            volume="if(_is_object, coalesce(_Volume, _Vol, 0), NULL)",
-            change_pct="coalesce(_Change_Pct, _Change)",
-        ),
+    fields = _with_fields(records).withColumn("_Vol", suffixed_volume("_Vol")).withColumns(finite_columns(numbers))
+    bars = with_costly(
+        fields,
+        decoded="_is_object",
+        bar_ts=parse_message_date("_Date"),
+        price="_Price",
+        open_price="_Open",
+        high_price="_High",
+        low_price="_Low",
+        volume="if(_is_object, coalesce(_Volume, _Vol, 0), NULL)",
+        change_pct="coalesce(_Change_Pct, _Change)",
     )
-    return with_costly(bars, fault=_FAULT)
+    return bars.drop("_is_object", "_Date", *numbers).selectExpr("*", f"{_FAULT} AS fault")
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    """Add `_is_object`, a column `_<key>` for each key, and `_bare_Vol` for a `Vol` that was sent as a number."""
-    layouts = (CURRENT_LAYOUT, OLDER_LAYOUT)
-    last_keys = {list(layout)[-1] for layout in layouts}
+    """Add `_is_object` and a column `_<key>` for each key. Only what fails the typed parse is parsed again."""
+    second_try = F.when(F.isnull("_typed"), parse_tokens("payload", MESSAGE_SCHEMA))
     parsed = (
-        records.withColumn("_usual", usual_text("payload", layouts))
-        .transform(with_costly, _tokens=F.when(F.isnull("_usual"), parse_tokens("payload", MESSAGE_SCHEMA)))
+        with_costly(records, _typed=parse_typed("payload", MESSAGE_SCHEMA))
+        .withColumn("_typed", parsed_object("_typed"))
+        .transform(with_costly, _tokens=second_try)
         .withColumn("_tokens", parsed_object("_tokens"))
     )
-
-    def field(key: str, data_type: str) -> str:
-        usual = usual_value("_usual", key, data_type, is_last=key in last_keys)
-        return f"coalesce({usual}, {token_value('_tokens', key, data_type)}) AS _{key}"
-
-    return parsed.selectExpr(
-        *records.columns,
-        "_usual IS NOT NULL OR _tokens IS NOT NULL AS _is_object",
-        f"{token_value('_tokens', 'Vol', 'double')} AS _bare_Vol",
-        *(field(key, data_type) for key, data_type in MESSAGE_SCHEMA.items()),
-    )
+    fields = {
+        f"_{key}": F.coalesce(f"_typed.{key}", token_value("_tokens", key, data_type))
+        for key, data_type in MESSAGE_SCHEMA.items()
+    }
+    return parsed.select(*records.columns, *named(_is_object="_typed IS NOT NULL OR _tokens IS NOT NULL", **fields))

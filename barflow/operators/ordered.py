@@ -22,6 +22,8 @@ from barflow.sources.scratch import materialize
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
+_TASK = "_task"
+
 
 @dataclass(frozen=True)
 class Running:
@@ -70,6 +72,7 @@ class OrderedRows:
     rows: DataFrame
     order: Sequence[str]
     slices: Slices
+    has_task: bool = False
 
     @classmethod
     def of(
@@ -117,7 +120,8 @@ class OrderedRows:
     def partition(self) -> list[str]:
         """The columns that decide which rows meet in a task."""
         keys = list(self.slices.keys)
-        return keys if keys and not self.slices.cuts else [*keys, SLICE]
+        partition = keys if keys and not self.slices.cuts else [*keys, SLICE]
+        return [*partition, _TASK] if self.has_task else partition
 
     @property
     def window(self) -> WindowSpec:
@@ -130,9 +134,14 @@ class OrderedRows:
     def where(self, condition: Column | str) -> "OrderedRows":
         return replace(self, rows=self.rows.where(condition))
 
-    def in_ranges(self) -> "OrderedRows":
-        """Make the one shuffle a range shuffle, so that groups and their slices ascend from partition to partition."""
-        return replace(self, rows=self.rows.repartitionByRange(*self.partition))
+    def in_task_order(self, n_tasks: int) -> "OrderedRows":
+        """Make the one shuffle hand out slices in order, so that each group ascends from partition to partition."""
+        task = F.pmod(F.xxhash64(*self.partition), F.lit(n_tasks))
+        if cuts := self.slices.cuts:
+            by_slice = F.expr(f"{SLICE} * {n_tasks}L DIV {len(cuts) + 1}")
+            task = F.when(self.slices.in_cut_group(), by_slice).otherwise(task)
+        placed = self.rows.withColumn(_TASK, task.cast("int")).repartitionById(n_tasks, _TASK)
+        return replace(self, rows=placed, has_task=True)
 
     def stored(self) -> "OrderedRows":
         """Keep the work so far from being repeated by `running`, which reads the rows of cut groups twice."""
@@ -172,10 +181,10 @@ class OrderedRows:
         group = Window.partitionBy(*self.slices.keys)
         offsets = (
             rows.where(self.slices.in_cut_group())
-            .groupBy(*self.partition)
+            .groupBy(*self.slices.identity)
             .count()
             .select(
-                *self.partition,
+                *self.slices.identity,
                 F.sum("count").over(_so_far(group.orderBy(SLICE), with_current_row=False)).alias("_rows_before"),
                 F.sum("count").over(group).alias("_group_size"),
             )
@@ -188,13 +197,13 @@ class OrderedRows:
 
     def with_slice_values(self, per_slice: DataFrame) -> "OrderedRows":
         """Attach a table that has one row per slice of the cut groups. The bound on cuts makes it safe to broadcast."""
-        slice_key = F.struct(*self.partition)
-        values = per_slice.withColumn("_slice_key", slice_key).drop(*self.partition)
+        slice_key = F.struct(*self.slices.identity)
+        values = per_slice.withColumn("_slice_key", slice_key).drop(*self.slices.identity)
         joined = self.rows.withColumn("_slice_key", slice_key).join(F.broadcast(values), "_slice_key", "left")
         return replace(self, rows=joined.drop("_slice_key"))
 
     def to_frame(self) -> DataFrame:
-        return self.rows.drop(SLICE)
+        return self.rows.drop(SLICE, _TASK)
 
     def _carried(self, aggregates: dict[str, Running]) -> DataFrame:
         """For each slice of the cut groups, what the aggregates amount to over all slices before it."""
@@ -202,7 +211,7 @@ class OrderedRows:
         sort_key = F.struct(*self.order)
         summaries = (
             self.rows.where(self.slices.in_cut_group() & has_value)
-            .groupBy(SLICE, *self.slices.keys)
+            .groupBy(*self.slices.identity)
             .agg(*(each.summarise(each.value, sort_key).alias(name) for name, each in aggregates.items()))
         )
         # A slice without values has no summary, so each total is handed to all slices up to the next one that has.

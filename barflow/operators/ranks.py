@@ -3,37 +3,48 @@
 import bisect
 import itertools
 from collections.abc import Sequence
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.columns import named
 from barflow.operators.ordered import OrderedRows
-from barflow.operators.slices import SLICE, Extent
+from barflow.operators.slices import Extent, KeyValue, SortKey
 
 
-def keys_at_ranks(rows: DataFrame, order: Sequence[str], ranks: Sequence[int], n_rows: int) -> list[dict[str, Any]]:
-    """The sort keys of the rows at a few ranks, counted from 1 up to `n_rows`.
+class Ranking:
+    """Rows in a unique `order`, counted by `band`: a coarse number that never falls along that order, such as the day.
 
-    Counting the rows of each slice shows in which slice a rank falls; only those slices are shuffled and sorted.
+    The counts show in which band a rank lies, so only those bands are shuffled and sorted. One count per band is
+    collected: the number of bands must not grow with the data.
     """
-    if not ranks:
-        return []
-    ordered = OrderedRows.of(rows.select(*order), (), order, extent=Extent(n_rows, n_rows))
-    sizes = sorted(ordered.rows.groupBy(SLICE).count().collect()) if ordered.slices.cuts else [(0, n_rows)]
-    rows_before = [0, *itertools.accumulate(size for _, size in sizes)]
-
-    def locate(rank: int) -> tuple[int, int]:
-        index = bisect.bisect_left(rows_before, rank) - 1
-        return sizes[index][0], rank - rows_before[index]
-
-    wanted = [locate(rank) for rank in ranks]
-    slices, places = zip(*wanted)
-    found = (
-        ordered.rows.where(F.col(SLICE).isin(*set(slices)))
-        .select(SLICE, *named(place=F.row_number().over(ordered.window), key=ordered.slices.sort_key.column))
-        .where(F.col("place").isin(*set(places)))
-    )
-    keys = {(number, place): key.asDict() for number, place, key in found.collect()}
-    return [keys[spot] for spot in wanted]
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], band: Column) -> None:
+        self._rows = rows.select(band.alias("_band"), *order)
+        self._order = order
+        self._sizes = dict(sorted(self._rows.groupBy("_band").count().collect()))
+        self.sort_key = SortKey(rows, order)
+        self.n_rows = sum(self._sizes.values())
+
+    def keys_at(self, ranks: Sequence[int]) -> list[KeyValue]:
+        """The sort keys of the rows at a few ranks, counted from 1 up to `n_rows`."""
+        if not ranks:
+            return []
+        all_bands, rows_before = list(self._sizes), [0, *itertools.accumulate(self._sizes.values())]
+
+        def locate(rank: int) -> tuple[int, int]:
+            index = bisect.bisect_left(rows_before, rank) - 1
+            return all_bands[index], rank - rows_before[index]
+
+        spots = [locate(rank) for rank in ranks]
+        bands, places = map(set, zip(*spots))
+        sizes = [self._sizes[band] for band in bands]
+        candidates = self._rows.where(F.col("_band").isin(bands))
+        in_order = OrderedRows.of(candidates, ["_band"], self._order, extent=Extent(sum(sizes), max(sizes)))
+        numbered = in_order.numbered("_place").rows.select("_band", "_place", self.sort_key.column)
+        keys = {(band, place): key for band, place, key in numbered.where(F.col("_place").isin(places)).collect()}
+        return [keys[spot].asDict() for spot in spots]
+
+    def ranks_passed(self, ranks: Sequence[int]) -> Column:
+        """For each row, how many of the ranks lie at or before its own."""
+        keys = self.keys_at([rank for rank in ranks if rank <= self.n_rows])
+        return sum((self.sort_key.at_or_after(key).cast("int") for key in keys), F.lit(0))

@@ -89,11 +89,15 @@ class SortKey:
 
 def rows_per_slice(spark: SparkSession, n_rows: int) -> int:
     """The size above which a group is cut: a fraction of what one shuffle partition would get in a fair split."""
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    n_slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+    n_slices = min(_shuffle_partitions(spark) * _SLICES_PER_PARTITION, MAX_SLICES)
     return max(int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), math.ceil(n_rows / n_slices))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """As many tasks as a shuffle has, but no more than there are slices."""
+    return min(_shuffle_partitions(spark), n_rows // rows_per_slice(spark, n_rows) + 1)
+
+
 @dataclass(frozen=True)
 class Slices:
     """Where the long groups of a table are cut, in the order of the sort key."""
@@ -137,6 +141,11 @@ class Slices:
         cuts = chosen.orderBy("start").take(2 * MAX_SLICES)
         return cls(keys, sort_key, [Cut(**cut.asDict(recursive=True)) for cut in cuts])
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns that tell one slice from all others."""
+        return [SLICE, *self.keys]
+
     def in_cut_group(self) -> Column:
         """Whether a row belongs to a group that has cuts."""
         hashes = ", ".join(f"{value}L" for value in sorted({cut.group_hash for cut in self.cuts}))
@@ -178,5 +187,9 @@ class Slices:
         return rows
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import ColumnOrName, as_column, named
+from barflow.functions.times import utc_date
 from barflow.operators.ordered import OrderedRows
-from barflow.operators.ranks import keys_at_ranks
-from barflow.operators.slices import Extent, SortKey
+from barflow.operators.ranks import Ranking
+from barflow.operators.slices import Extent
 from barflow.schemas import BAR_ORDER, SERIES_KEY
 
 SPLIT_DATE = dt.date(2024, 1, 1)
@@ -33,18 +34,19 @@ def random_side(row_id: ColumnOrName, seed: int = SEED, test_share: Fraction = T
 def with_holdout(rows: DataFrame, order: Sequence[str] = BAR_ORDER, test_share: Fraction = TEST_SHARE) -> DataFrame:
     """Add `split`: 'test' for exactly the last `test_share` of the rows, rounded up, else 'train'.
 
-    Only the first test row is looked up and every row compared with it; the table is not shuffled.
+    `order` names a time and an id. Only the first test row is looked up and every row compared with it; the table is
+    not shuffled.
     """
-    n_rows = rows.count()
-    n_test = math.ceil(n_rows * test_share)
-    return rows.withColumn("split", _side(_ranks_passed(rows, order, [n_rows - n_test + 1], n_rows) == 1))
+    ranking = _ranked_by_time(rows, order)
+    n_train = ranking.n_rows - math.ceil(ranking.n_rows * test_share)
+    return rows.withColumn("split", _side(ranking.ranks_passed([n_train + 1]) == 1))
 
 
 def with_time_blocks(rows: DataFrame, n_blocks: int, order: Sequence[str] = BAR_ORDER) -> DataFrame:
     """Add `block`, from 0: the row's place among `n_blocks` consecutive stretches of equal size."""
-    n_rows = rows.count()
-    first_ranks = [math.ceil(Fraction(block * n_rows, n_blocks)) + 1 for block in range(1, n_blocks)]
-    return rows.withColumn("block", _ranks_passed(rows, order, first_ranks, n_rows))
+    ranking = _ranked_by_time(rows, order)
+    first_ranks = [math.ceil(Fraction(block * ranking.n_rows, n_blocks)) + 1 for block in range(1, n_blocks)]
+    return rows.withColumn("block", ranking.ranks_passed(first_ranks))
 
 
 def with_series_holdout(series: OrderedRows, test_share: Fraction = TEST_SHARE) -> DataFrame:
@@ -81,11 +83,8 @@ def approximate_cut(rows: DataFrame, time: str, test_share: Fraction = TEST_SHAR
     )
 
 
-def _ranks_passed(rows: DataFrame, order: Sequence[str], ranks: Sequence[int], n_rows: int) -> Column:
-    """How many of the ranks lie at or before a row's own."""
-    sort_key = SortKey(rows, order)
-    keys = keys_at_ranks(rows, order, [rank for rank in ranks if rank <= n_rows], n_rows)
-    return sum((sort_key.at_or_after(key).cast("int") for key in keys), F.lit(0))
+def _ranked_by_time(rows: DataFrame, order: Sequence[str]) -> Ranking:
+    return Ranking(rows, order, band=F.unix_date(utc_date(order[0])))
 
 
 def _side_by_position(position: str, n_rows: str, test_share: Fraction) -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
-from barflow.functions.numbers import finite_columns, rounded
+from barflow.functions.numbers import MAGNITUDES, finite_columns, magnitude, rounded
 from barflow.functions.times import utc_midnight, utc_month, utc_year
 from barflow.operators.features import FEATURES, SERVING, TRAINING, averages, labelled_rows, momentum_sql, with_features
 from barflow.operators.ordered import OrderedRows
-from barflow.operators.ranks import keys_at_ranks
+from barflow.operators.ranks import Ranking
 from barflow.operators.slices import Reach
 from barflow.operators.splits import SPLIT_DATE
 from barflow.schemas import BAR_ORDER, SERIES_KEY
@@ -104,17 +104,13 @@ def drift(bars: DataFrame, split_date: dt.date = SPLIT_DATE) -> DataFrame:
     rows = materialize(with_features(bars, TRAINING).select("bar_id", *named(month_start=month_start, **values)))
     edges = _bin_edges(rows.where("month_start IS NULL"))
 
-    def bin_of(name: str) -> str:
-        return " + ".join(f"int({name} > double('{edge!r}'))" for edge in edges[name]) or "int(NULL)"
+    def histogram(name: str) -> list[Column]:
+        above = [f"count({name})", *(f"count_if({name} > double('{edge!r}'))" for edge in edges[name]), "0"]
+        counts = (f"{more} - {fewer}" for more, fewer in itertools.pairwise(above))
+        shares = ", ".join(f"({count} + 0.5D) / (count({name}) + {DRIFT_BINS / 2}D)" for count in counts)
+        return named(n_values=f"count({name})", shares=f"array({shares})")
 
-    shares = (f"(count_if(bin = {number}) + 0.5D) / (count(*) + {DRIFT_BINS / 2}D)" for number in range(DRIFT_BINS))
-    periods = (
-        rows.select("month_start", *named(**{name: bin_of(name) for name in FEATURES}))
-        .unpivot("month_start", list(FEATURES), "feature", "bin")
-        .dropna(subset="bin")
-        .groupBy("feature", "month_start")
-        .agg(*named(n_values="count(*)", shares=f"array({', '.join(shares)})"))
-    )
+    periods = _per_feature(rows, histogram, ["month_start"]).where(f"n_values > 0 AND size(shares) = {DRIFT_BINS}")
     baseline = F.first("shares").over(Window.partitionBy("feature").orderBy(F.asc_nulls_first("month_start")))
     terms = "zip_with(shares, baseline, (share, expected) -> (share - expected) * ln(share / expected))"
     return (
@@ -167,5 +163,6 @@ def _bin_edges(baseline: DataFrame) -> dict[str, list[float]]:
         if count
     ]
     values = baseline.selectExpr("bar_id", f"posexplode(array({', '.join(FEATURES)})) AS (index, value)")
-    keys = keys_at_ranks(values.where("value IS NOT NULL"), ("index", "value", "bar_id"), ranks, sum(counts))
+    band = F.col("index") * MAGNITUDES + magnitude("value")
+    keys = Ranking(values.where("value IS NOT NULL"), ("index", "value", "bar_id"), band).keys_at(ranks)
     return {name: [key["value"] for key in keys if key["index"] == index] for index, name in enumerate(FEATURES)}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import named, with_costly
 from barflow.functions.numbers import finite
-from barflow.functions.payloads import key_types, parse_tokens, parsed_object
+from barflow.functions.payloads import key_types, parse_tokens, parsed_object, shape_of
 from barflow.operators.joins import join_per_key
 from barflow.operators.latest import last_per_key
 from barflow.operators.messages import MESSAGE_SCHEMA, decode_messages
@@ -26,18 +26,17 @@ _STATUS = f"""
 
 def schema_audit(records: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that the messages use, and whether the decoder `expected` it."""
-    fields = (
-        records.distinct()
-        .transform(with_costly, tokens=parse_tokens("payload"))
-        .transform(with_costly, fields=key_types(parsed_object("tokens")))
-    )
     # A series sends few different shapes of message, so shapes are counted before they are taken apart.
-    shapes = fields.groupBy("series_id", "fields").agg(
-        *named(n_messages="count(*)", first_seen="min(received_at)", last_seen="max(received_at)")
+    shapes = (
+        with_costly(records.distinct(), tokens=parse_tokens("payload"))
+        .withColumn("tokens", parsed_object("tokens"))
+        .groupBy("series_id", shape_of("tokens").alias("shape"))
+        .agg(*named(n_messages="count(*)", first_seen="min(received_at)", last_seen="max(received_at)"))
     )
     expected = ", ".join(f"('{key}', '{_JSON_TYPES[data_type]}')" for key, data_type in MESSAGE_SCHEMA.items())
     return (
-        shapes.selectExpr("* EXCEPT (fields)", "inline(fields)")
+        with_costly(shapes, fields=key_types("shape"))
+        .selectExpr("* EXCEPT (fields)", "inline(fields)")
         .groupBy("field_name", "json_type")
         .agg(
             *named(

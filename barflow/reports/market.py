@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
 from barflow.functions.numbers import finite, is_valid_price, percent_of
-from barflow.functions.times import is_utc_midnight, utc_date, utc_midnight
+from barflow.functions.times import is_utc_midnight, utc_date
 from barflow.operators.features import LONG_WINDOW, MOMENTUM_LAG, SHORT_WINDOW, moving_average
 from barflow.operators.instruments import with_sector
 from barflow.operators.joins import join_nearest
@@ -104,12 +104,12 @@ def momentum_against_index(bars: DataFrame, ticks: DataFrame) -> DataFrame:
             "index_momentum_5": percent_of("index_level", F.lag("index_level", MOMENTUM_LAG).over(window)),
         }
 
-    next_midnight = utc_midnight(F.date_add(utc_date("bar_ts"), 1))
-    closes_at = F.when(is_utc_midnight("bar_ts"), next_midnight).otherwise(F.col("bar_ts"))
-    closing = bars.select("bar_id", "series_id", "bar_ts", *named(price=finite("price"), closes_at=closes_at))
-    levels = ticks.where(is_valid_price("price"))
-    matched = join_nearest(closing, ("closes_at", "bar_id"), levels, TICK_ORDER, values=["price"], side="before")
-    levelled = matched.selectExpr("*", "nearest.price AS index_level")
+    prices = bars.select("bar_id", "series_id", "bar_ts", finite("price").alias("price"))
+    levels, is_daily = ticks.where(is_valid_price("price")), is_utc_midnight("bar_ts")
+    intraday = join_nearest(prices.where(~is_daily), BAR_ORDER, levels, TICK_ORDER, values=["price"], side="before")
+    levelled = _with_closing_level(prices.where(is_daily), levels).unionByName(
+        intraday.selectExpr(*prices.columns, "nearest.price AS index_level")
+    )
     rolled = OrderedRows.rolling(levelled, SERIES_KEY, BAR_ORDER, Reach(before=MOMENTUM_LAG), momenta, same_rows=bars)
     return rolled.to_frame().select(
         "bar_id",
@@ -121,5 +121,14 @@ def momentum_against_index(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
+def _with_closing_level(daily_bars: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Add the `index_level` at the end of each bar's day. The calendar bounds the one window and the broadcast."""
+    dated = daily_bars.withColumn("day", utc_date("bar_ts"))
+    last_ticks = last_per_key(ticks.select(utc_date("tick_ts").alias("day"), *TICK_ORDER, "price"), ["day"], TICK_ORDER)
+    days = last_ticks.join(dated.select("day").distinct(), "day", "full")
+    latest_level = F.last("price", ignorenulls=True).over(Window.orderBy("day"))
+    return dated.join(F.broadcast(days.select("day", latest_level.alias("index_level"))), "day", "left").drop("day")
+
+
 def _by_close() -> WindowSpec:
     return Window.partitionBy(*SERIES_KEY).orderBy("bar_date")

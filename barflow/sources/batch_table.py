@@ -51,7 +51,7 @@ class BatchTable:
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self._stored_schema = StructType.fromDDL(f"{schema}, {_BATCH} bigint")
+        self._stored_schema = StructType.fromDDL(f"{schema}, {_BATCH} string")
         self.columns = self._stored_schema.names[:-1]
         self._location = Location(spark, path)
         self._written: dict[_Folder, OwnFolder] = {}
@@ -87,7 +87,8 @@ class BatchTable:
         if not folders and not self._base():
             self._describe()
         self._fold(folders)
-        self._add(rows.selectExpr(*self.columns, f"{batch}L AS {_BATCH}"), batch, batch, 0)
+        # As text, the number stays out of the generated code, which all batches then share.
+        self._add(rows.selectExpr(*self.columns, f"'{batch:016d}' AS {_BATCH}"), batch, batch, 0)
         return batch
 
     def read(self, before: int | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barflow.functions.columns import named
+from barflow.functions.columns import named, nested_literal
 from barflow.operators.joins import with_keys_in
 from barflow.operators.messages import decode_messages
 from barflow.operators.slices import Extent
@@ -142,16 +143,15 @@ class MicroBatchJob(StreamJob):
 
     def _handle(self, messages: DataFrame, number: int) -> None:
         # Copies of a record arrive together, so only the last message of the batch before can show up again.
-        last_id = self._last_message(number - 1).read_json() if number else None
-        if last_id is not None:
-            messages = messages.where(f"message_id <> {last_id}")
+        last_ids = self._last_message(number - 1).read_json() if number else []
+        messages = messages.where(~F.array_contains(nested_literal(last_ids, "array<bigint>"), F.col("message_id")))
         with ExitStack() as caches:
             if batch := Batch.of(number, messages, lambda rows: caches.enter_context(cached(rows))):
                 writes = [partial(table.write, rows, number) for table, rows in self.changes(batch).items()]
                 run_together(self.spark, *writes)
-                last_id = batch.last_message_id
+                last_ids = [batch.last_message_id]
                 log.info("batch %d: %d messages of %d series", number, batch.extent.n_rows, batch.n_series)
-        self._last_message(number).write_json(last_id)
+        self._last_message(number).write_json(last_ids)
 
     def _last_message(self, number: int) -> Location:
         """Two files take turns, so a retried batch still finds what the batch before it left."""

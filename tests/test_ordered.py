@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.functions.numbers import magnitude
 from barflow.operators.joins import join_nearest, join_per_key
 from barflow.operators.ordered import OrderedRows, running_last, running_max, running_sum
-from barflow.operators.ranks import keys_at_ranks
+from barflow.operators.ranks import Ranking
 from barflow.operators.slices import SLICE, Reach, rows_per_slice
 from barflow.operators.smoothing import exponential_averages
 from barflow.operators.splits import with_holdout
@@ -75,10 +76,11 @@ def test_short_groups_stay_whole(rows):
     assert not OrderedRows.of(rows.where("key <> 'hot'"), ["key"], ORDER).slices.cuts
 
 
-def test_keys_at_ranks(rows):
-    in_order = sorted(as_tuples(rows.select("value", "id")))
-    ranks = [1, 2, 777, N_ROWS]
-    found = keys_at_ranks(rows, ("value", "id"), ranks, N_ROWS)
+def test_selection_by_rank_among_many_ties_and_extreme_values(rows):
+    values = rows.selectExpr("CASE id % 4 WHEN 0 THEN value * 1e307 WHEN 1 THEN value / 1e4 ELSE 0 END AS value", "id")
+    in_order = sorted(as_tuples(values))
+    ranks = [*range(1, N_ROWS, 97), N_ROWS]
+    found = Ranking(values, ("value", "id"), magnitude("value")).keys_at(ranks)
     assert [(key["value"], key["id"]) for key in found] == [in_order[rank - 1] for rank in ranks]
 
 

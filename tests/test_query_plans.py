@@ -45,7 +45,8 @@ def test_cleaning_and_decoding_need_no_shuffle_and_no_python(spark, odd_dir):
     decoding = physical_plan(decode_messages(read_table(spark, odd_dir, "feed_messages")).where("fault IS NULL"))
     assert not shuffles(cleaning + decoding)
     assert "Python" not in cleaning + decoding
-    assert decoding.count("from_json") == 1
+    # The typed parse, and the second try for what fails it; the filter repeats neither.
+    assert decoding.count("from_json") == 2
 
 
 def test_outcomes_form_no_pairs_and_skip_bars_older_than_the_log(spark, odd_dir):
