@@ -1,4 +1,4 @@
-"""The command line: one subcommand for each stage of the pipeline, and `run` for the ready-made plans."""
+"""The command line: one subcommand for each standing job, and `run` for the ready-made plans."""
 
 import argparse
 import datetime as dt
@@ -7,27 +7,53 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from barflow.errors import BarflowError
-from barflow.jobs import chain, prepare, publish, score, train
+from barflow.errors import BarflowError, MissingInputError
+from barflow.jobs import archive, chain, feature_table, prepare, publish, score, settle, train
 from barflow.models.store import ModelStore
 from barflow.operators.features import RATIO_TRAINING, TRAINING
 from barflow.operators.splits import SPLIT_DATE
 from barflow.plans.catalog import PLANS
 from barflow.session import build_session
-from barflow.sources.tables import read_bars, replace_table
+from barflow.sources.tables import read_bars, read_parquet, read_vendor_rows, replace_table
 from barflow.sources.topics import topic_at
-from barflow.streaming.scoring import LiveScoring
+from barflow.streaming.features import RestatedFeatures, TrainingRows, WarmFeatures
+from barflow.streaming.history import RejectLog
+from barflow.streaming.job import StreamJob
+from barflow.streaming.landing import DecodedFeed, FirstArrivals, LiveArchive, WeeklyBars
+from barflow.streaming.monitoring import FeedCounts, FeedSessions
+from barflow.streaming.online import OnlineTraining
+from barflow.streaming.scoring import DailySnapshotScoring, LiveAccuracy, LiveScoring, RolloverScoring
 
 log = logging.getLogger("barflow")
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _RECIPES = {recipe.momentum: recipe for recipe in (TRAINING, RATIO_TRAINING)}
+# The live jobs beside scoring, each with the option that names its further input, if it has one.
+_LIVE_JOBS = {
+    "decode": (DecodedFeed, None),
+    "rejects": (RejectLog, None),
+    "first-arrivals": (FirstArrivals, None),
+    "weekly-bars": (WeeklyBars, None),
+    "archive": (LiveArchive, "bars"),
+    "training-rows": (TrainingRows, None),
+    "warm-features": (WarmFeatures, "bars"),
+    "restated-features": (RestatedFeatures, None),
+    "daily-scores": (DailySnapshotScoring, "models"),
+    "rollover-scores": (RolloverScoring, "models"),
+    "online-training": (OnlineTraining, "models"),
+    "accuracy": (LiveAccuracy, "models"),
+    "sessions": (FeedSessions, None),
+    "counts": (FeedCounts, None),
+}
 _ARGUMENTS = {
     "downloads": {"help": "a folder of CSV downloads, or a Parquet table with one download in each row"},
     "vendor_rows": {"help": "CSV downloads, or a Parquet table of their rows"},
     "bars": {"help": "typed bars: prepared CSV files or Parquet"},
     "models": {"help": "the folder of saved models"},
+    "log": {"help": "a Parquet table of logged predictions"},
+    "since": {"type": dt.date.fromisoformat, "help": "the first day of loading that the table does not cover yet"},
+    "job": {"choices": list(_LIVE_JOBS), "metavar": "job", "help": "one of %(choices)s"},
     "topic": {"help": "kafka://host:port/name, or a folder that stands in for the topic"},
     "output": {"help": "the folder to write to"},
     "plan": {"choices": list(PLANS), "metavar": "plan", "help": "one of %(choices)s"},
@@ -36,6 +62,8 @@ _ARGUMENTS = {
     "--split-date": {"type": dt.date.fromisoformat, "default": SPLIT_DATE, "help": "the first day of the simulation"},
     "--strict": {"action": "store_true", "help": "stop at unreadable text instead of setting its row aside"},
     "--momentum": {"choices": list(_RECIPES), "default": TRAINING.momentum, "help": "how momentum is measured"},
+    "--models": {"help": "the folder of saved models, for jobs that score"},
+    "--bars": {"help": "the archive, for jobs that start from it"},
     "--fallback-bars": {"help": "bars to train a model on if none is saved"},
     "--series-id": {"type": int, "help": "the series of Kafka records that have no key"},
     "--newest-only": {"action": "store_true", "help": "score only each series' newest bar in every micro-batch"},
@@ -88,6 +116,19 @@ def _score_live(spark: SparkSession, options: argparse.Namespace) -> None:
     job = LiveScoring(
         spark, options.output, options.models, options.fallback_bars, newest_only=options.newest_only, echo=options.echo
     )
+    _follow(job, options)
+
+
+def _live(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one of the other jobs on the topic, resuming where the last run stopped."""
+    job, option = _LIVE_JOBS[options.job]
+    inputs = [getattr(options, option)] if option else []
+    if None in inputs:
+        raise MissingInputError(f"{options.job} needs --{option}")
+    _follow(job(spark, options.output, *inputs), options)
+
+
+def _follow(job: StreamJob, options: argparse.Namespace) -> None:
     topic = topic_at(options.topic, options.series_id)
     if options.catch_up:
         job.catch_up(topic)
@@ -95,6 +136,32 @@ def _score_live(spark: SparkSession, options: argparse.Namespace) -> None:
         job.start(topic, options.every).awaitTermination()
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert vendor rows into an archive that starts as the given bars."""
+    vendor_rows = read_vendor_rows(spark, options.vendor_rows)
+    archive.merge_downloads(vendor_rows, read_bars(spark, options.bars), options.output)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite bars with only the newest version of each, sorted by series and time."""
+    archive.compact(read_bars(spark, options.bars), options.output)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a feature table up to date with the bars loaded since a day."""
+    feature_table.refresh(read_bars(spark, options.bars), options.output, options.since)
+
+
+def _settle(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Record the outcome of every logged prediction whose next bar has arrived."""
+    settle.settle(read_parquet(spark, options.log, "prediction_log"), read_bars(spark, options.bars), options.output)
+
+
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit a new model, and save it only if it beats the current one on the latest bars."""
+    train.retrain_and_promote(read_bars(spark, options.bars), ModelStore(spark, options.models))
+
+
 def _chain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Prepare, train, publish and score in one run."""
     chain.run_all(spark, options.vendor_rows, options.output, options.split_date)
@@ -119,13 +186,19 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
-    live_options = ("--fallback-bars", "--series-id", "--newest-only", "--echo", "--every", "--catch-up")
+    on_topic = ("--series-id", "--every", "--catch-up")
     add("load", _load, "downloads", "output")
     add("prepare", _prepare, "vendor_rows", "output", "--split-date", "--strict")
     add("train", _train, "bars", "models", "--momentum")
     add("publish", _publish, "bars", "topic")
     add("score", _score, "bars", "models", "output")
-    add("score-live", _score_live, "topic", "models", "output", *live_options)
+    add("score-live", _score_live, "topic", "models", "output", "--fallback-bars", "--newest-only", "--echo", *on_topic)
     add("chain", _chain, "vendor_rows", "output", "--split-date")
+    add("live", _live, "job", "topic", "output", "--models", "--bars", *on_topic)
+    add("merge", _merge, "vendor_rows", "bars", "output")
+    add("compact", _compact, "bars", "output")
+    add("refresh", _refresh, "bars", "output", "since")
+    add("settle", _settle, "log", "bars", "output")
+    add("retrain", _retrain, "bars", "models")
     add("run", _run, "plan", "data_dir", "--output")
     return parser

@@ -1,5 +1,7 @@
 """Keeping the bar archive: compaction, merging vendor downloads in, and daily index bars."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from barflow.functions.columns import named
 from barflow.functions.numbers import finite_columns
 from barflow.functions.times import utc_date, utc_midnight
 from barflow.operators.cleaning import clean_rows, parse_vendor_rows, rejected_rows
+from barflow.operators.joins import narrowed_for_join
 from barflow.operators.latest import last_per_key
 from barflow.operators.slices import Slices
 from barflow.operators.versions import newest_bars
@@ -45,10 +48,13 @@ def merge_downloads(vendor_rows: DataFrame, bars: DataFrame, output_dir: str) ->
             lambda: quarantine.write(rejected),
             lambda: archive.load_once(lambda: newest_bars(bars).selectExpr("*", "'kept' AS outcome")),
         )
+        n_rows = parsed.count()
         ids = named(bar_id="row_id", bar_ts=utc_midnight("bar_date"), loaded_at="delivered_at")
-        delivered = last_per_key(clean_rows(parsed).select("series_id", *BAR_NUMBERS, *ids), BAR_KEY, LOAD_ORDER)
-        known = archive.read().selectExpr(*BAR_KEY, "'replaced' AS outcome")
-        archive.write(delivered.join(known, list(BAR_KEY), "left").fillna({"outcome": "inserted"}))
+        delivered = clean_rows(parsed).select("series_id", *BAR_NUMBERS, *ids)
+        stored = archive.read(only=partial(narrowed_for_join, wanted=delivered.select(*BAR_KEY), max_keys=n_rows))
+        known = stored.selectExpr(*BAR_KEY, "'replaced' AS outcome")
+        newest = last_per_key(delivered, BAR_KEY, LOAD_ORDER)
+        archive.write(newest.join(known, list(BAR_KEY), "left").fillna({"outcome": "inserted"}))
     return archive.read()
 
 

@@ -28,6 +28,11 @@ def with_keys_in(rows: DataFrame, wanted: DataFrame, max_keys: int) -> DataFrame
     return rows.join(F.broadcast(keys) if fits_broadcast(keys, max_keys) else keys, wanted.columns, "left_semi")
 
 
+def narrowed_for_join(rows: DataFrame, wanted: DataFrame, max_keys: int) -> DataFrame:
+    """`with_keys_in` where that saves shuffling a large table for a small outer or anti join; else all rows."""
+    return with_keys_in(rows, wanted, max_keys) if fits_broadcast(wanted, max_keys) else rows
+
+
 def join_per_key(
     rows: DataFrame,
     per_key: DataFrame,

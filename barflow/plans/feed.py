@@ -82,7 +82,8 @@ def stream_restate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's prediction for every accepted bar."""
-    return _replay(spark, data_dir, LiveScoring, table_path(data_dir, "stored_models")).drop("bar_ts")
+    models, fallback_bars = table_path(data_dir, "stored_models"), table_path(data_dir, "price_bars")
+    return _replay(spark, data_dir, LiveScoring, models, fallback_bars).drop("bar_ts")
 
 
 def stream_score_without_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from barflow.errors import MissingInputError
+from barflow.errors import MissingInputError, StorageError
 
 
 class Location:
@@ -39,11 +39,6 @@ class Location:
         files = (status for status in self._matches(pattern) if not only_empty or not status.getLen())
         return {status.getPath().toString(): status.getModificationTime() for status in files}
 
-    def set_modified_millis(self, times: dict[str, int]) -> None:
-        """The inverse of `modified_millis`. Object stores ignore it."""
-        for path, millis in times.items():
-            self._file_system.setTimes(self._as_hadoop_path(path), millis, -1)
-
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)
         try:
@@ -68,6 +63,12 @@ class OwnFolder(Location):
     def __init__(self, spark: SparkSession, prefix: str) -> None:
         super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
 
+    def hand_over(self, file: str, target: str, modified_millis: int) -> None:
+        """Give one of the folder's files its final time and place."""
+        self._file_system.setTimes(self._as_hadoop_path(file), modified_millis, -1)
+        if not self._file_system.rename(self._as_hadoop_path(file), self._as_hadoop_path(target)):
+            raise StorageError(f"cannot move {file} to {target}")
+
     def delete(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 

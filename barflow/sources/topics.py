@@ -12,16 +12,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.errors import StorageError
 from barflow.functions.columns import named
 from barflow.schemas import ARRIVAL_ORDER, TABLES
-from barflow.sources.files import Location
+from barflow.sources.files import Location, OwnFolder
 from barflow.sources.scratch import materialize
 
 MAX_RECORDS_PER_FILE = 1_000_000
 
 _SCHEMA = TABLES["feed_messages"]
-_DATA_FILES = "part-*.parquet"
 _KAFKA_PREFIX = "kafka://"
 _OFFSET_BITS = 48
 
@@ -43,25 +41,23 @@ class FolderTopic:
     def send(self, records: DataFrame) -> None:
         """Append records that list each series in order, from their first partition to their last.
 
-        Records whose id the topic already holds are left out, so sending again doubles nothing.
+        Tasks finish in any order, so their files are written aside and then enter the topic one by one: neither a
+        running reader nor a stop can upset a series' order. Records whose id the topic already holds are left out, so
+        sending again doubles nothing.
         """
         spark = records.sparkSession
-        folder = Location(spark, self.path)
-        earlier_files = folder.modified_millis(_DATA_FILES)
+        earlier_files = Location(spark, self.path).modified_millis("*.parquet")
         if earlier_files:
             sent = spark.read.schema(_SCHEMA).parquet(self.path)
             records = records.join(sent, "message_id", "left_anti").orderBy(*ARRIVAL_ORDER)
-        records.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(self.path, mode="append")
-        self._date_in_order(folder, earlier_files)
+        outbox = OwnFolder(spark, f"{self.path}/_outbox")
+        records.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(outbox.path)
 
-    def _date_in_order(self, folder: Location, earlier_files: dict[str, int]) -> None:
-        """Spark reads files by modification time, but tasks finish in any order; so date the new files in sequence."""
+        # Spark reads files in the order of their modification times.
         start = max([time.time_ns() // 1_000_000, *earlier_files.values()]) + 1
-        new_files = sorted(set(folder.glob(_DATA_FILES)) - set(earlier_files), key=_written_order)
-        stamps = {path: start + index for index, path in enumerate(new_files)}
-        folder.set_modified_millis(stamps)
-        if self.files_per_batch and not stamps.items() <= folder.modified_millis(_DATA_FILES).items():
-            raise StorageError(f"{self.path} cannot keep its files in order: read it without files_per_batch")
+        for millis, file in enumerate(sorted(outbox.glob("*.parquet"), key=_written_order), start):
+            outbox.hand_over(file, f"{self.path}/part-{millis}.parquet", millis)
+        outbox.delete()
 
 
 @dataclass(frozen=True)

@@ -66,7 +66,9 @@ class ForwardJob(MicroBatchJob):
 
     def _judge(self, batch: Batch) -> DataFrame:
         """A refused bar never raises its series' newest time, so that time is simply a running maximum."""
-        arrivals = batch.usable.selectExpr("*", "true AS is_new")
+        # Copies end up side by side and are dropped there; only a flood of them is worth a shuffle of its own.
+        usable = batch.usable.distinct() if batch.has_flood() else batch.usable
+        arrivals = usable.selectExpr("*", "true AS is_new")
         tails = self.history.read(before=batch.number, only=batch.of_its_series)
         carried = tails.selectExpr("series_id", "inline(bars)", "false AS is_new")
         # Carried bars have no time of arrival, and nulls sort first.
@@ -77,8 +79,13 @@ class ForwardJob(MicroBatchJob):
             extent=batch.extent,
             spread_like=arrivals,
         )
-        judged = in_order.running(newest_ts=running_max("bar_ts", with_current_row=False))
-        return judged.to_frame().selectExpr("*", f"{_REASON} AS reason")
+        return (
+            in_order.with_columns(previous_id=F.lag(F.expr("if(is_new, message_id, NULL)")).over(in_order.window))
+            .running(newest_ts=running_max("bar_ts", with_current_row=False))
+            .where("message_id IS DISTINCT FROM previous_id")
+            .to_frame()
+            .selectExpr("* EXCEPT (previous_id)", f"{_REASON} AS reason")
+        )
 
 
 class RejectLog(ForwardJob):

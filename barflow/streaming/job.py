@@ -1,9 +1,9 @@
-"""What all jobs on the live feed share: starting, resuming, and seeing each message once."""
+"""What all jobs on the live feed share: starting, resuming, and writing each micro-batch's changes once."""
 
 import datetime as dt
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from barflow.functions.columns import named, nested_literal
 from barflow.operators.joins import with_keys_in
 from barflow.operators.messages import decode_messages
-from barflow.operators.slices import Extent
+from barflow.operators.slices import Extent, rows_per_slice
 from barflow.schemas import ARRIVAL_ORDER
 from barflow.session import JOB_SETTINGS, run_together, temporary_settings
 from barflow.sources.batch_table import BatchTable
@@ -69,9 +69,9 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class Batch:
-    """The new messages of one micro-batch, each once.
+    """The messages of one micro-batch. No earlier batch held any of them, but they may be there in several copies.
 
-    Arrival times are in microseconds since 1970. `keep` caches rows that several tables need until the batch ends.
+    Arrival times are in microseconds since 1970. `caches` are released when the batch ends.
     """
 
     number: int
@@ -81,19 +81,25 @@ class Batch:
     first_arrival: int
     last_arrival: int
     last_message_id: int
-    keep: Callable[[DataFrame], DataFrame]
+    caches: ExitStack
 
     @classmethod
-    def of(cls, number: int, messages: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> "Batch | None":
-        """Drop the copies among messages and size up the rest in one pass; None if there are none."""
-        messages = keep(messages.distinct())
+    def of(cls, number: int, messages: DataFrame, caches: ExitStack) -> "Batch | None":
+        """Decode and size up the messages in one pass; None if there are none."""
+        messages = caches.enter_context(cached(messages))
         per_series = messages.groupBy("series_id").agg(
             *named(n="count(*)", first="min(received_at)", last="max(array(unix_micros(received_at), message_id))")
         )
         ((n_rows, longest, n_series, first, last),) = per_series.selectExpr(
             "sum(n)", "max(n)", "count(*)", "unix_micros(min(first))", "max(last)"
         ).collect()
-        return cls(number, messages, Extent(n_rows, longest), n_series, first, *last, keep) if n_rows else None
+        return cls(number, messages, Extent(n_rows, longest), n_series, first, *last, caches) if n_rows else None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Cache rows that several tables need. It is done at once, or the tables' writes would each compute them."""
+        kept = self.caches.enter_context(cached(rows))
+        kept.select().write.format("noop").mode("append").save()
+        return kept
 
     def of_its_series(self, rows: DataFrame) -> DataFrame:
         """The rows of those series that have a message in the batch."""
@@ -116,10 +122,19 @@ class Batch:
 
     @property
     def unusable(self) -> DataFrame:
-        """The other messages, as rows of a table of rejects."""
-        return self.messages.where("fault IS NOT NULL").selectExpr(
+        """The other messages, each once, as rows of a table of rejects."""
+        rejects = self.messages.where("fault IS NOT NULL").selectExpr(
             "message_id", "series_id", "received_at", "fault AS reason", "timestamp(NULL) AS newest_ts", "payload"
         )
+        return rejects.distinct()
+
+    def has_flood(self) -> bool:
+        """Whether some message may have more copies than one task should get. Copies share a series and a hash."""
+        limit = rows_per_slice(self.messages.sparkSession, self.extent.n_rows)
+        if self.extent.longest <= limit:
+            return False
+        buckets = self.messages.groupBy(F.expr(f"pmod(xxhash64(message_id), {4 * self.extent.n_rows // limit})"))
+        return any(bucket["count"] > limit for bucket in buckets.count().collect())
 
 
 class MicroBatchJob(StreamJob):
@@ -146,7 +161,7 @@ class MicroBatchJob(StreamJob):
         last_ids = self._last_message(number - 1).read_json() if number else []
         messages = messages.where(~F.array_contains(nested_literal(last_ids, "array<bigint>"), F.col("message_id")))
         with ExitStack() as caches:
-            if batch := Batch.of(number, messages, lambda rows: caches.enter_context(cached(rows))):
+            if batch := Batch.of(number, messages, caches):
                 writes = [partial(table.write, rows, number) for table, rows in self.changes(batch).items()]
                 run_together(self.spark, *writes)
                 last_ids = [batch.last_message_id]

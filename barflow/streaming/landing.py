@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
 from barflow.functions.times import utc_date, utc_week
-from barflow.operators.joins import with_keys_in
+from barflow.operators.joins import narrowed_for_join
 from barflow.operators.latest import first_per_key, last_per_key
 from barflow.operators.versions import newest_bars
 from barflow.schemas import ARRIVAL_ORDER, BAR_KEY, BAR_NUMBERS, BAR_NUMBERS_DDL, TABLES
@@ -30,7 +30,7 @@ class DecodedFeed(MicroBatchJob):
         )
 
     def changes(self, batch: Batch) -> Changes:
-        return {self.output: batch.messages}
+        return {self.output: batch.messages.distinct()}
 
 
 class FirstArrivals(MicroBatchJob):
@@ -108,7 +108,7 @@ class LiveArchive(MicroBatchJob):
     def changes(self, batch: Batch) -> Changes:
         newest = last_per_key(batch.usable.drop("payload"), BAR_KEY, ARRIVAL_ORDER)
         bars = newest.selectExpr("*", "message_id AS bar_id", "received_at AS loaded_at", "'feed' AS origin")
-        return {self.output: bars, self.rejects: batch.unusable.hint("rebalance")}
+        return {self.output: bars, self.rejects: batch.unusable}
 
 
 def _unseen(messages: DataFrame, seen: BatchTable, batch: Batch) -> DataFrame:
@@ -123,5 +123,5 @@ def _unseen(messages: DataFrame, seen: BatchTable, batch: Batch) -> DataFrame:
     (span,) = messages.selectExpr("unix_micros(min(bar_ts))", "unix_micros(max(bar_ts))").collect()
     in_span = F.col("bar_ts").between(*(F.timestamp_micros(F.lit(end)) for end in span))
     stored = seen.read(before=batch.number).where(in_span)
-    repeated = with_keys_in(stored, messages.select(*BAR_KEY), batch.extent.n_rows)
-    return firsts.join(repeated, list(BAR_KEY), "left_anti")
+    candidates = narrowed_for_join(stored, messages.select(*BAR_KEY), batch.extent.n_rows)
+    return firsts.join(candidates, list(BAR_KEY), "left_anti")

@@ -39,6 +39,7 @@ class FeedSessions(MicroBatchJob):
         stretch = f"unix_micros(received_at) - pmod(unix_micros(received_at), {self.gap_micros})"
         stretches = (
             batch.messages.dropna(subset="series_id")
+            .distinct()
             .groupBy("series_id", *named(stretch=stretch))
             .agg(*named(session_start="min(received_at)", session_end="max(received_at)", n_messages="count(*)"))
         )

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barflow.schemas import ARRIVAL_ORDER
 from barflow.sources.topics import MAX_RECORDS_PER_FILE, FolderTopic
@@ -15,7 +16,8 @@ def recorded_topic(records: DataFrame, path: str, min_batches: int = 2) -> Folde
     n_rows, n_cores = records.count(), records.sparkSession.sparkContext.defaultParallelism
     n_batches = max(min_batches, math.ceil(n_rows / (n_cores * MAX_RECORDS_PER_FILE)))
     files_per_batch = max(1, min(n_cores, n_rows // (n_batches * MIN_RECORDS_PER_FILE)))
-    stretches = records.repartitionByRange(n_batches * files_per_batch, *ARRIVAL_ORDER)
+    # The row number lets even the copies of one record spread over several files.
+    stretches = records.repartitionByRange(n_batches * files_per_batch, *ARRIVAL_ORDER, F.monotonically_increasing_id())
     topic = FolderTopic(path, files_per_batch)
     topic.send(stretches.sortWithinPartitions(*ARRIVAL_ORDER))
     return topic

@@ -122,7 +122,7 @@ class DailySnapshotScoring(MicroBatchJob):
 
     def changes(self, batch: Batch) -> Changes:
         day, bar = self.output.keys, ("message_id", "bar_ts", "price", "volume")
-        arrivals = batch.usable.select("series_id", utc_date("received_at").alias("arrival_day"), *bar)
+        arrivals = batch.usable.select("series_id", utc_date("received_at").alias("arrival_day"), *bar).distinct()
         stored = self.output.read(before=batch.number, only=batch.of_its_series)
         earlier = stored.where(F.col("arrival_day") >= batch.first_day).selectExpr(*day, "inline(bars)")
         recent = last_n_per_key(arrivals.unionByName(earlier), day, LIVE_ORDER, LONG_WINDOW)

@@ -3,6 +3,8 @@
 import logging
 import math
 
+import pytest
+
 from barflow.cli import main
 from barflow.sources.tables import read_output
 from tests.comparing import assert_same
@@ -30,6 +32,22 @@ def test_live_and_batch_scoring_agree_at_the_end_of_the_pipeline(spark, tmp_path
     assert_same(live.select(*scores), batch.select(*scores))
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("load {0}/vendor_files.parquet {1}", ""),
+        ("merge {0}/vendor_bars.parquet {0}/price_bars.parquet {1}", "archive"),
+        ("compact {0}/price_bars.parquet {1}", ""),
+        ("refresh {0}/price_bars.parquet {1} 2024-03-01", ""),
+        ("settle {0}/prediction_log.parquet {0}/price_bars.parquet {1}", ""),
+        ("live accuracy {0}/feed_*.parquet {1} --models {0}/stored_models.parquet --catch-up", "daily_accuracy"),
+    ],
+)
+def test_standing_jobs_write_their_tables(spark, odd_dir, tmp_path, command, table):
+    assert main(command.format(odd_dir, tmp_path).split()) == 0
+    assert not read_output(spark, str(tmp_path / table)).isEmpty()
+
+
 def test_a_plan_runs_by_name(spark, odd_dir, tmp_path):
     assert main(["run", "latest_bar_per_series", odd_dir, "--output", str(tmp_path)]) == 0
     assert read_output(spark, str(tmp_path)).where("newest_overall").count() == 1
