@@ -7,6 +7,7 @@ neither on a learning rate nor on where batches begin and end.
 """
 
 import datetime as dt
+import functools
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,7 +26,11 @@ from barflow.sources.tables import summary_frame
 from barflow.streaming.history import ForwardJob, live_features, settling_day
 from barflow.streaming.job import Batch, Changes
 
-PRIOR_ROWS = 1_000
+# The start model weighs as much as a quarter's trading days. It is left alone for the first week, in which a fit to
+# the few series seen so far could say anything about the others.
+PRIOR_DAYS = 60
+WARM_UP_DAYS = 5
+WARM_UP_ROWS = 100
 
 _SIZE = len(FEATURES) + 1
 _MAX_FEATURE = 1e100
@@ -33,7 +38,7 @@ _MAX_FEATURE = 1e100
 
 @dataclass(frozen=True)
 class Lessons:
-    """The summed derivatives of the log loss at even odds, over some labelled bars."""
+    """The summed derivatives of the log loss at even odds, over the bars whose labels one day revealed."""
 
     n_rows: int = 0
     gradient: tuple[float, ...] = (0.0,) * _SIZE
@@ -43,13 +48,32 @@ class Lessons:
         gradient, hessian = np.add(self.gradient, other.gradient), np.add(self.hessian, other.hessian)
         return Lessons(self.n_rows + other.n_rows, tuple(gradient.tolist()), tuple(hessian.tolist()))
 
-    def applied_to(self, start: DirectionModel, prior_rows: int) -> DirectionModel:
-        """Move from `start`, which weighs as much as `prior_rows` bars, towards the model that fits the lessons."""
-        if not self.n_rows:
+
+@dataclass(frozen=True)
+class Experience:
+    """The lessons of several days."""
+
+    total: Lessons = Lessons()
+    squared_sizes: int = 0
+
+    def after(self, day: Lessons) -> "Experience":
+        return Experience(self.total + day, self.squared_sizes + day.n_rows**2)
+
+    @property
+    def n_days(self) -> float:
+        """The effective number of days, to which a thin day adds little.
+
+        On any one day the whole market moves together, so it is days and not bars that measure the evidence.
+        """
+        return self.total.n_rows**2 / max(self.squared_sizes, 1)
+
+    def applied_to(self, start: DirectionModel, prior_days: float) -> DirectionModel:
+        """Move from `start`, which weighs as much as `prior_days` days, towards the model that fits the lessons."""
+        if self.n_days < WARM_UP_DAYS or self.total.n_rows < WARM_UP_ROWS:
             return start
         penalties = np.diag([0.0] + [1.0] * len(FEATURES))
-        fitted = -solve_scaled(symmetric(self.hessian, _SIZE) + penalties, np.array(self.gradient))
-        blend = np.average([start.coefficients, fitted], axis=0, weights=[prior_rows, self.n_rows])
+        fitted = -solve_scaled(symmetric(self.total.hessian, _SIZE) + penalties, np.array(self.total.gradient))
+        blend = np.average([start.coefficients, fitted], axis=0, weights=[prior_days, self.n_days])
         intercept, *weights = blend.tolist()
         return DirectionModel(intercept, tuple(zip(MODEL_NAMES.values(), weights)), start.momentum)
 
@@ -61,11 +85,11 @@ class OnlineTraining(ForwardJob):
     would have said, `lessons` the daily sums, and the store `models` the learnt versions, ready for other jobs.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str, prior_rows: int = PRIOR_ROWS) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str, prior_days: float = PRIOR_DAYS) -> None:
         super().__init__(spark, output_dir)
         pinned = ModelStore(spark, f"{output_dir}/start_model")
         self.start_model = pinned.find_current() or pinned.publish(ModelStore(spark, model_dir).current())
-        self.prior_rows = prior_rows
+        self.prior_days = prior_days
         self.models = ModelStore(spark, f"{output_dir}/models")
         self.lessons = self.table(
             "lessons", "day date, n_rows bigint, gradient array<double>, hessian array<double>", ["day"]
@@ -84,11 +108,11 @@ class OnlineTraining(ForwardJob):
         updated = {day: lessons.get(day, Lessons()) + Lessons(*sums) for day, *sums in _daily_sums(features).collect()}
         lessons |= updated
 
-        known = sum((learnt for day, learnt in sorted(lessons.items()) if day < batch.first_day), Lessons())
-        mornings = []
+        past = (learnt for day, learnt in sorted(lessons.items()) if day < batch.first_day)
+        known, mornings = functools.reduce(Experience.after, past, Experience()), []
         for offset in range((batch.last_day - batch.first_day).days + 1):
-            mornings.append((known.n_rows, known.applied_to(self.start_model, self.prior_rows)))
-            known += lessons.get(batch.first_day + dt.timedelta(offset), Lessons())
+            mornings.append((known.total.n_rows, known.applied_to(self.start_model, self.prior_days)))
+            known = known.after(lessons.get(batch.first_day + dt.timedelta(offset), Lessons()))
         self.models.publish(mornings[-1][1])
 
         rows = [(day, learnt.n_rows, learnt.gradient, learnt.hessian) for day, learnt in updated.items()]

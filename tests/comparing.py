@@ -1,11 +1,11 @@
 """Fetching Spark's results, and comparing them with DuckDB's."""
 
-import math
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barflow.schemas import TABLES
@@ -48,10 +48,10 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
-        for index, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert got == wanted or _close(got, wanted), f"{name}: {got!r} in {expected.slice(index, 1).to_pylist()}"
-
-
-def _close(got: object, wanted: object) -> bool:
-    both_numbers = isinstance(got, float) and isinstance(wanted, float)
-    return both_numbers and math.isclose(got, wanted, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
+        same = pc.equal(actual[name], expected[name])
+        if name not in exact:
+            allowed = pc.multiply(pc.max_element_wise(pc.abs(expected[name]), 1.0), TOLERANCE)
+            same = pc.or_(same, pc.less(pc.abs(pc.subtract(actual[name], expected[name])), allowed))
+        both_null = pc.and_(actual[name].is_null(), expected[name].is_null())
+        index = pc.index(pc.coalesce(same, both_null), False).as_py()
+        assert index < 0, f"{name}: {actual[name][index]} in {expected.slice(index, 1).to_pylist()}"

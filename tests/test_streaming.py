@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -102,6 +103,10 @@ def send(topic: FolderTopic, first_id: int, *bars: tuple[int, int]) -> None:
     pq.write_table(written, f"{topic.path}/from-{first_id}.parquet")
 
 
+def brier_score(chances: pd.Series, bars: pd.DataFrame) -> float:
+    return ((chances - bars["target"])[bars["settled_on"].notna()] ** 2).mean()
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_stops_and_retries_change_nothing(spark, odd_dir, tmp_path, rough_ride, job):
     table, statement = JOBS[job]
@@ -126,36 +131,44 @@ def test_every_message_is_either_scored_or_rejected_once(spark, odd_dir, tmp_pat
     assert set(kept["reason"]) == {"not_json", "no_series", "bad_date", "bad_price", "repeated", "late"}
 
 
-def test_sketched_counts_are_close_to_exact_ones(spark, odd_dir, tmp_path, rough_ride):
-    days = as_pandas(rough_ride(lambda: FeedCounts(spark, str(tmp_path / "job"))), "arrival_day")
-    exact = as_pandas(run_sql(odd_dir, feed_sql.EXACT_DAILY_COUNTS), "arrival_day")
-    assert days["n_rows"].equals(exact["n_rows"])
-    for figure in ("series", "bars", "bars_to_date"):
-        assert days[f"approx_{figure}"].tolist() == pytest.approx(exact[f"n_{figure}"].tolist(), rel=0.05, abs=2)
+def test_sketched_counts_are_close_to_exact_ones(spark, odd_dir, sample_dir, tmp_path, rough_ride):
+    results = {
+        odd_dir: rough_ride(lambda: FeedCounts(spark, str(tmp_path / "job"))),
+        sample_dir: feed.stream_approx_feed_counts(spark, sample_dir),
+    }
+    for data_dir, result in results.items():
+        days = as_pandas(result, "arrival_day")
+        exact = as_pandas(run_sql(data_dir, feed_sql.EXACT_DAILY_COUNTS), "arrival_day")
+        assert days["n_rows"].equals(exact["n_rows"])
+        for figure in ("series", "bars", "bars_to_date"):
+            assert days[f"approx_{figure}"].tolist() == pytest.approx(exact[f"n_{figure}"].tolist(), rel=0.05, abs=2)
 
 
 def test_online_training_learns_only_from_earlier_days(spark, odd_dir, tmp_path, rough_ride):
-    models, prior_rows = table_path(odd_dir, "stored_models"), 50
-    result = rough_ride(lambda: OnlineTraining(spark, str(tmp_path / "job"), models, prior_rows))
+    store, prior_days = ModelStore(spark, str(tmp_path / "models")), 10
+    stale = store.publish(DirectionModel(21.0, (("Momentum_5", -0.2),)))
+    result = rough_ride(lambda: OnlineTraining(spark, str(tmp_path / "job"), store.path, prior_days))
     scores, bars = as_pandas(result, "message_id"), as_pandas(run_sql(odd_dir, ACCEPTED_BARS), "message_id")
     assert scores.index.equals(bars.index)
 
-    start = np.array(ModelStore(spark, models).current().coefficients)
     design = np.column_stack([np.ones(len(bars)), bars[list(FEATURES)]])
     for day in bars["arrival_day"].unique():
         today, known = bars["arrival_day"] == day, bars["settled_on"].fillna(day) < day
         past, ridge = design[known], 2 * np.eye(5)[1:]
         fitted, *_ = np.linalg.lstsq(np.vstack([past, ridge]), np.r_[4 * bars["target"][known] - 2, np.zeros(4)])
-        log_odds = design[today] @ np.average([start, fitted], axis=0, weights=[prior_rows, len(past)])
+        n_days = 1 / (bars["settled_on"][known].value_counts(normalize=True) ** 2).sum() if len(past) >= 100 else 0
+        log_odds = design[today] @ np.average([stale.coefficients, fitted], axis=0, weights=[prior_days, n_days])
         assert set(scores["n_learned"][today]) == {len(past)}
         assert scores["probability_1"][today].tolist() == pytest.approx((1 + np.tanh(log_odds / 2)) / 2, abs=1e-6)
+    assert brier_score(scores["probability_1"], bars) < 0.9 * brier_score(scores["frozen_probability_1"], bars)
 
 
-def test_online_training_scores_the_bars_that_live_scoring_does(spark, sample_dir):
-    learning = as_pandas(feed.stream_online_training(spark, sample_dir), "message_id")
-    frozen = as_pandas(run_sql(sample_dir, feed_sql.LIVE_SCORES), "message_id")
-    assert learning.index.equals(frozen.index)
-    assert learning["frozen_probability_1"].tolist() == pytest.approx(frozen["probability_1"].tolist())
+def test_online_training_does_a_sound_model_no_harm(spark, sample_dir):
+    scores = as_pandas(feed.stream_online_training(spark, sample_dir), "message_id")
+    frozen = as_pandas(run_sql(sample_dir, feed_sql.LIVE_SCORES), "message_id")["probability_1"]
+    assert scores["frozen_probability_1"].to_dict() == pytest.approx(frozen.to_dict())
+    bars = as_pandas(run_sql(sample_dir, ACCEPTED_BARS), "message_id")
+    assert brier_score(scores["probability_1"], bars) < 1.02 * brier_score(frozen, bars)
 
 
 def test_cold_start_scores_with_a_model_fitted_on_the_archive(spark, sample_dir, caplog):

@@ -186,6 +186,23 @@ def test_forest_wins_where_direction_is_not_linear_in_the_features(spark, tmp_pa
     assert PipelineModel.load(current_run(spark, forest_dir)).stages[0].getInputCols() == list(FEATURES)
 
 
+@pytest.mark.parametrize(
+    ("plan", "n_contenders", "winner"),
+    [
+        (training.tune_regularization, 5, "best"),
+        (training.train_nonlinear_challenger, 3, "best"),
+        (training.retrain_and_promote, 2, "chosen"),
+    ],
+)
+def test_contests_on_the_sample_are_won_by_the_least_test_loss(spark, sample_dir, plan, n_contenders, winner):
+    by_loss = as_tuples(plan(spark, sample_dir).orderBy("test_log_loss").select(winner))
+    assert by_loss == [(True,)] + [(False,)] * (n_contenders - 1)
+
+
+def test_no_series_give_no_models(spark, empty_dir):
+    assert training.train_per_series_models(spark, empty_dir).isEmpty()
+
+
 def test_corrections_are_fitted_per_deployment(spark, odd_dir):
     corrections = as_pandas(evaluation.recalibrate_probabilities(spark, odd_dir), "deployment")
     settled = run_sql(odd_dir, f"WITH {evaluation_sql.OUTCOMES} FROM chances").to_pandas()
