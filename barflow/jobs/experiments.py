@@ -19,7 +19,7 @@ from barflow.models.store import ModelStore
 from barflow.operators.features import FEATURES, TRAINING, labelled_rows, momentum_sql
 from barflow.operators.splits import IS_TEST, IS_TRAIN, SEED, with_holdout, with_time_blocks
 from barflow.schemas import BAR_ORDER
-from barflow.sources.runs import mark_complete, next_run
+from barflow.sources.runs import new_run
 from barflow.sources.scratch import materialize
 from barflow.sources.tables import summary_frame
 
@@ -112,9 +112,8 @@ def challenge_with_forest(bars: DataFrame, forest_dir: str, n_trees: int = 20, m
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = Pipeline(stages=[assembler, trees]).fit(rows.where(IS_TRAIN))
-    run = next_run(bars.sparkSession, forest_dir)
-    forest.save(run)
-    mark_complete(bars.sparkSession, run)
+    with new_run(bars.sparkSession, forest_dir) as folder:
+        forest.save(folder)
 
     log_odds = {name: problem.log_odds(fit) for (name, problem), fit in zip(problems.items(), fits)}
     log_odds["random_forest"] = log_odds_of(vector_to_array("probability")[1])

@@ -11,19 +11,19 @@ from barflow.operators.restating import near_changes, restated_features, with_ch
 from barflow.schemas import BAR_ORDER
 from barflow.sources.batch_table import BatchTable
 from barflow.sources.files import Location
-from barflow.sources.runs import current_run
+from barflow.sources.runs import new_run
 from barflow.sources.scratch import materialize
-from barflow.sources.tables import replace_table
 
 FEATURE_LIST_FILE = "_features.json"
 
 
 def write_training_table(bars: DataFrame, output_dir: str) -> DataFrame:
     """Write the complete, labelled rows that training uses, with the ordered feature list beside them."""
-    spark = bars.sparkSession
-    table = replace_table(labelled_rows(bars).drop("earlier_price"), output_dir)
-    Location(spark, f"{current_run(spark, output_dir)}/{FEATURE_LIST_FILE}").write_json(FEATURES)
-    return table
+    spark, rows = bars.sparkSession, labelled_rows(bars).drop("earlier_price")
+    with new_run(spark, output_dir) as folder:
+        rows.write.parquet(folder)
+        Location(spark, f"{folder}/{FEATURE_LIST_FILE}").write_json(FEATURES)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def feature_table(spark: SparkSession, path: str) -> BatchTable:

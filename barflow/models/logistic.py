@@ -6,8 +6,9 @@ price averages make it take dozens of passes, for one model at a time. Here any
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass, replace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from barflow.sources.tables import summary_frame
 MAX_ROWS_IN_TASK = 500_000
 
 _ROWS_PER_BUNDLE = 5_000
-_MODELS_PER_PASS = 2_000
+_MODELS_PER_PASS = 20_000
 _FIT_SCHEMA = "intercept double, weights array<double>, n_rows bigint, objective double, log_loss double"
 
 
@@ -75,38 +76,25 @@ def fit_per_group(rows: DataFrame, key: str, features: Sequence[str], penalty: f
     """The fields of a `Fit` for every value of `key`, which is never null, whose rows can be fitted.
 
     A group of bounded size is fitted inside one task. Larger groups are never gathered: they are fitted together by
-    passes over the whole cluster.
+    passes over the whole cluster. `rows` is read several times, so it should be a stored table.
     """
-    spark = rows.sparkSession
-    key_type = dict(rows.dtypes)[key]
-    schema = f"`{key}` {key_type}, {_FIT_SCHEMA}"
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    columns = [f"x{index}" for index in range(len(features))]
-    inputs = rows.selectExpr(key, "target", *(f"double(`{name}`) AS {x}" for name, x in zip(features, columns)))
-
-    def fit_bundle(bundle: pa.Table) -> pa.Table:
-        bundle = bundle.sort_by(key)
-        keys, target = bundle[key].to_numpy(), bundle["target"].to_numpy()
-        values = np.column_stack([bundle[x].to_numpy() for x in columns])
-        bounds = itertools.pairwise([0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)])
-        fits = ((keys[start], fit_arrays(values[start:end], target[start:end], penalty)) for start, end in bounds)
-        return pa.Table.from_pylist([{key: value, **vars(fit)} for value, fit in fits if fit], arrow_schema)
-
+    spark, width = rows.sparkSession, len(features)
+    values = (f"double(`{name}`) AS x{index}" for index, name in enumerate(features))
+    inputs = rows.selectExpr(f"`{key}` AS key", "target", *values)
+    key_field = f"key {dict(rows.dtypes)[key]}"
+    schema = f"{key_field}, {_FIT_SCHEMA}"
     n_rows = inputs.count()
-    limit = min(MAX_ROWS_IN_TASK, rows_per_slice(spark, n_rows))
+
     small_groups, large_fits = inputs, []
-    if n_rows > limit:
-        large = inputs.groupBy(key).count().where(f"count > {limit}")
-        for wave in itertools.batched((row[key] for row in large.toLocalIterator()), _MODELS_PER_PASS):
-            in_wave = F.col(key).isin(*wave)
-            model = F.array_position(nested_literal(wave, f"array<{key_type}>"), F.col(key)).cast("int") - 1
-            fits = _fit_stacked(inputs.where(in_wave).withColumn("model", model), len(columns), [penalty] * len(wave))
-            large_fits += [(value, *astuple(fit)) for value, fit in zip(wave, fits) if fit]
-            small_groups = small_groups.where(~in_wave)
-    # Handing rows to Python costs more than fitting a short series, so groups travel in bundles.
-    bundles = small_groups.selectExpr("*", f"pmod(xxhash64(`{key}`), {n_rows // _ROWS_PER_BUNDLE + 1}) AS _bundle")
-    small_fits = bundles.groupBy("_bundle").applyInArrow(fit_bundle, schema)
-    return small_fits.unionByName(summary_frame(spark, large_fits, schema)) if large_fits else small_fits
+    for wave in itertools.batched(_large_keys(inputs, n_rows), _MODELS_PER_PASS):
+        models = F.broadcast(summary_frame(spark, enumerate(wave), f"model int, {key_field}"))
+        # A wave holds neighbouring keys, so its passes skip the parts of the table that belong to other waves.
+        stacked = inputs.where(F.col("key").between(wave[0], wave[-1])).join(models, "key")
+        fits = _fit_stacked(stacked, width, [penalty] * len(wave))
+        large_fits += [(value, *astuple(fit)) for value, fit in zip(wave, fits) if fit]
+        small_groups = small_groups.join(models, "key", "left_anti")
+    small_fits = _fit_in_tasks(small_groups, n_rows, width, penalty, schema)
+    return small_fits.union(summary_frame(spark, large_fits, schema)).withColumnRenamed("key", key)
 
 
 def derivative_sums(inputs: Sequence[str], chance: str) -> list[Column]:
@@ -125,6 +113,30 @@ def symmetric(upper_half: Sequence[float], size: int) -> np.ndarray:
     return matrix + np.triu(matrix, 1).T
 
 
+def _large_keys(inputs: DataFrame, n_rows: int) -> Iterator[Any]:
+    """The keys with more rows than one task should hold, in ascending order."""
+    limit = min(MAX_ROWS_IN_TASK, rows_per_slice(inputs.sparkSession, n_rows))
+    if n_rows > limit:
+        large = inputs.groupBy("key").count().where(f"count > {limit}")
+        yield from (row.key for row in large.orderBy("key").toLocalIterator())
+
+
+def _fit_in_tasks(inputs: DataFrame, n_rows: int, width: int, penalty: float, schema: str) -> DataFrame:
+    """Fit rows of (key, x0, x1, ..., target). A call into Python costs more than a short fit, so groups are bundled."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def fit_bundle(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by("key")
+        keys, target = bundle["key"].to_numpy(), bundle["target"].to_numpy()
+        values = np.column_stack([bundle[f"x{index}"].to_numpy() for index in range(width)])
+        bounds = itertools.pairwise([0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)])
+        fits = ((keys[start], fit_arrays(values[start:end], target[start:end], penalty)) for start, end in bounds)
+        return pa.Table.from_pylist([{"key": key, **vars(fit)} for key, fit in fits if fit], arrow_schema)
+
+    bundled = inputs.selectExpr("*", f"pmod(xxhash64(key), {n_rows // _ROWS_PER_BUNDLE + 1}) AS bundle")
+    return bundled.groupBy("bundle").applyInArrow(fit_bundle, schema)
+
+
 def _fit_stacked(stacked: DataFrame, width: int, penalties: Sequence[float]) -> list[Fit | None]:
     """Fit rows of (model, x0, x1, ..., target). Each pass returns one row of sums per unfinished model."""
     inputs = [f"x{index}" for index in range(width)]

@@ -19,11 +19,13 @@ CHANGE_TOLERANCE = 0.006
 
 _IS_INCOMPLETE = " OR ".join(f"{name} IS NULL" for name in BAR_NUMBERS)
 
-FAULTS = {
+OWN_FAULTS = {
     "missing_value": _IS_INCOMPLETE,
     "price_not_positive": "price <= 0",
     "negative_volume": "volume < 0",
     "outside_range": "least(price, open_price) < low_price OR greatest(price, open_price, low_price) > high_price",
+}
+FAULTS_AGAINST_PREVIOUS = {
     "repeated_time": "previous_ts = bar_ts",
     "change_mismatch": "previous_ts < bar_ts AND previous_price > 0"
     f" AND abs(change_pct - 100 * (try_divide(price, previous_price) - 1)) > {CHANGE_TOLERANCE}",
@@ -31,16 +33,23 @@ FAULTS = {
 
 
 def bar_faults(bars: DataFrame) -> DataFrame:
-    """One row for each of the `FAULTS` that a bar has. A comparison with a missing value finds none."""
+    """One row for each fault that a bar has. A comparison with a missing value finds none.
+
+    A bar's own faults are found before the shuffle, which then need not move the numbers that they were found in.
+    """
 
     def previous_bar(window: WindowSpec) -> dict[str, Column]:
         return {"previous_ts": F.lag("bar_ts").over(window), "previous_price": F.lag("price").over(window)}
 
-    cleaned = bars.withColumns(finite_columns(BAR_NUMBERS))
-    compared = OrderedRows.rolling(cleaned, SERIES_KEY, BAR_ORDER, Reach(before=1), previous_bar).to_frame()
-    found = ", ".join(f"if({condition}, '{fault}', NULL)" for fault, condition in FAULTS.items())
-    checks = compared.selectExpr("bar_id", f"explode(array({found})) AS fault", "series_id", "bar_ts")
-    return checks.where("fault IS NOT NULL")
+    checked = bars.withColumns(finite_columns(BAR_NUMBERS)).select("*", *named(**OWN_FAULTS))
+    found = ", ".join(f"if({fault}, '{fault}', NULL)" for fault in OWN_FAULTS | FAULTS_AGAINST_PREVIOUS)
+    return (
+        OrderedRows.rolling(checked, SERIES_KEY, BAR_ORDER, Reach(before=1), previous_bar)
+        .to_frame()
+        .select("*", *named(**FAULTS_AGAINST_PREVIOUS))
+        .selectExpr("bar_id", f"explode(array({found})) AS fault", "series_id", "bar_ts")
+        .where("fault IS NOT NULL")
+    )
 
 
 def gaps(bars: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Idempotent appends and upserts on plain Parquet.
 
-Every batch of rows goes to a numbered folder of its own, which counts once Spark has marked it with `_SUCCESS`.
+Every batch of rows goes to a numbered folder of its own, which counts once it is marked as complete.
 An upsert therefore costs as much as its own rows, however large the table is; a stop never leaves a half-changed
 table; and a batch that is retried after a failure reads the table as it was and is not added twice. For each key,
 readers see the row of the latest batch.
@@ -72,7 +72,7 @@ class BatchTable:
         """Fill the table with its first rows, one per key. Once that has succeeded, `make_rows` is not called again."""
         if not self._base():
             self._describe()
-            make_rows().selectExpr(*self.columns).write.parquet(OwnFolder(self.spark, f"{self.path}/base").path)
+            self._write_folder(make_rows().selectExpr(*self.columns), "base")
 
     def write(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add rows, one per key, as the given batch or the next one, and return its number.
@@ -111,14 +111,14 @@ class BatchTable:
         return self._scan([folder for folder in self._folders() if folder.first == batch == folder.last]).drop(_BATCH)
 
     def _base(self) -> list[str]:
-        return [mark.removesuffix("/_SUCCESS") for mark in self._location.glob("base-*/_SUCCESS")]
+        return self._location.complete_folders("base-*")
 
     def _folders(self, before: int | None = None) -> list[_Folder]:
         """The fewest complete folders that hold every batch once, oldest first."""
         chosen: list[_Folder] = []
         for folder in sorted(map(_Folder.at, self._location.glob("batch-*")), key=lambda it: (it.first, -it.last)):
             is_wanted = (before is None or folder.last < before) and (not chosen or folder.first > chosen[-1].last)
-            if is_wanted and self._location.has_match(f"{folder.name}/_SUCCESS"):
+            if is_wanted and self._location.complete_folders(folder.name):
                 chosen.append(folder)
         return chosen
 
@@ -138,10 +138,15 @@ class BatchTable:
                 del self._folded_at[folder]
 
     def _add(self, rows: DataFrame, first: int, last: int, times_folded: int) -> None:
-        folder = OwnFolder(self.spark, f"{self.path}/batch-{first}-{last}-{times_folded}")
-        rows.write.parquet(folder.path)
+        folder = self._write_folder(rows, f"batch-{first}-{last}-{times_folded}")
         self._written[_Folder.at(folder.path)] = folder
 
+    def _write_folder(self, rows: DataFrame, name: str) -> OwnFolder:
+        folder = OwnFolder(self.spark, f"{self.path}/{name}")
+        rows.write.parquet(folder.path)
+        folder.mark_complete()
+        return folder
+
     def _newest(self, versions: DataFrame, n_folders: int) -> DataFrame:
         return last_n_per_key(versions, self.keys, [_BATCH], 1) if self.keys and n_folders > 1 else versions
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barflow.functions.columns import named
 from barflow.schemas import PUBLIC_NAMES, VENDOR_HEADERS
 from barflow.sources.files import Location
-from barflow.sources.runs import current_run, next_run
+from barflow.sources.runs import current_run, new_run
 
 _CSV_FILES = "*.{csv,CSV,csv.gz}"
 _CHECKED_HEADER = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "timeZone": "UTC"}
@@ -56,7 +56,8 @@ def write_bar_csv(bars: DataFrame, path: str) -> None:
     """Write cleaned vendor rows in place of the previous run's, ascending by date within and across files."""
     numbers = {public: column for column, public in PUBLIC_NAMES.items()}
     lines = bars.select(*named(Date="bar_date", **numbers, Series_Id="series_id", Row_Id="row_id"))
-    lines.orderBy("Date", "Row_Id").write.csv(next_run(bars.sparkSession, path), header=True)
+    with new_run(bars.sparkSession, path) as folder:
+        lines.orderBy("Date", "Row_Id").write.csv(folder, header=True)
 
 
 def read_bar_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from barflow.errors import MissingInputError, StorageError
 
+# Spark's own `_SUCCESS` would not do: clusters can switch it off, and it does not cover files written after the rows.
+_MARK = "_COMPLETE"
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
@@ -34,6 +37,14 @@ class Location:
         """The paths below this folder that match the pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._matches(pattern))
 
+    def mark_complete(self) -> None:
+        """Declare that this folder has been written to the end."""
+        self._file_system.createNewFile(self._as_hadoop_path(f"{self.path}/{_MARK}"))
+
+    def complete_folders(self, pattern: str) -> list[str]:
+        """Like `glob`, for only those folders that are marked as complete."""
+        return [mark.removesuffix(f"/{_MARK}") for mark in self.glob(f"{pattern}/{_MARK}")]
+
     def modified_millis(self, pattern: str, *, only_empty: bool = False) -> dict[str, int]:
         """The modification time of each matching file below this folder, by its path."""
         files = (status for status in self._matches(pattern) if not only_empty or not status.getLen())

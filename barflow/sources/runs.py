@@ -1,10 +1,13 @@
 """Outputs that a rerun replaces.
 
-Each run writes a new numbered folder below the output's path, and readers take the newest one that Spark has marked
-with `_SUCCESS`. So a run that fails leaves the previous output in place, a job may replace the very table that it
-reads, and a mistyped path cannot wipe anything. Expiring old runs is left to the storage's retention rules.
+Each run writes a new numbered folder below the output's path, and readers take the newest one that is marked as
+complete. So a run that fails leaves the previous output in place, a job may replace the very table that it reads,
+and a mistyped path cannot wipe anything. Expiring old runs is left to the storage's retention rules.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 from barflow.errors import MissingInputError
@@ -14,15 +17,13 @@ _DIGITS = 6
 _RUNS = "run-" + "[0-9]" * _DIGITS
 
 
-def next_run(spark: SparkSession, path: str) -> str:
-    """The folder to write to in order to replace the output at `path`."""
+@contextmanager
+def new_run(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to write to. Its contents replace the output at `path` once the block has ended without an error."""
     numbers = [int(folder[-_DIGITS:]) for folder in Location(spark, path).glob(_RUNS)]
-    return f"{path}/run-{max(numbers, default=0) + 1:0{_DIGITS}d}"
-
-
-def mark_complete(spark: SparkSession, run: str) -> None:
-    """Let readers see a run that was written by something other than a DataFrame writer."""
-    Location(spark, f"{run}/_SUCCESS").write_json(None)
+    folder = f"{path}/run-{max(numbers, default=0) + 1:0{_DIGITS}d}"
+    yield folder
+    Location(spark, folder).mark_complete()
 
 
 def current_run(spark: SparkSession, path: str, what: str = "input") -> str:
@@ -30,7 +31,7 @@ def current_run(spark: SparkSession, path: str, what: str = "input") -> str:
     location = Location(spark, path)
     if not location.has_match(_RUNS):
         return location.require(what)
-    marks = location.glob(f"{_RUNS}/_SUCCESS")
-    if not marks:
+    runs = location.complete_folders(_RUNS)
+    if not runs:
         raise MissingInputError(f"{what} at {path} was never written completely")
-    return marks[-1].removesuffix("/_SUCCESS")
+    return runs[-1]

@@ -11,7 +11,7 @@ from barflow.schemas import TABLES
 from barflow.sources.batch_table import BatchTable
 from barflow.sources.csv_files import holds_csv, read_bar_csv, read_download_folder, read_vendor_csv
 from barflow.sources.files import Location
-from barflow.sources.runs import current_run, next_run
+from barflow.sources.runs import current_run, new_run
 
 _OK_LINES = "status=ok"
 
@@ -62,8 +62,8 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows as Parquet in place of the previous run's, and return the written table."""
-    folder = next_run(rows.sparkSession, path)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    with new_run(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -47,6 +47,14 @@ def test_a_failed_run_is_never_read(spark, tmp_path):
     assert as_tuples(read_output(spark, str(tmp_path))) == [(1, "whole")]
 
 
+def test_tables_do_not_depend_on_sparks_success_files(spark, tmp_path):
+    with temporary_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        replace_table(pairs(spark, {1: "whole"}), str(tmp_path / "replaced"))
+        BatchTable(spark, str(tmp_path / "appended"), SCHEMA).write(pairs(spark, {1: "whole"}))
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert [as_tuples(read_output(spark, str(table))) for table in tmp_path.iterdir()] == [[(1, "whole")]] * 2
+
+
 def test_upserts_replace_by_key_and_a_retried_batch_changes_nothing(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.load_once(lambda: pairs(spark, {1: "loaded", 2: "loaded"}))
