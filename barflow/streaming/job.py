@@ -1,6 +1,5 @@
 """What all jobs on the live feed share: starting, resuming, and writing each micro-batch's changes once."""
 
-import datetime as dt
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -8,11 +7,12 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barflow.functions.columns import named, nested_literal
+from barflow.functions.times import utc_date
 from barflow.operators.joins import with_keys_in
 from barflow.operators.messages import decode_messages
 from barflow.operators.slices import Extent, rows_per_slice
@@ -31,8 +31,6 @@ REJECTS_SCHEMA = (
 
 Changes = dict[BatchTable, DataFrame]
 
-_EPOCH = dt.date(1970, 1, 1)
-
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables together in one folder, and resumes from there."""
@@ -106,14 +104,9 @@ class Batch:
         return with_keys_in(rows, self.messages.select("series_id"), self.n_series)
 
     @property
-    def first_day(self) -> dt.date:
-        """The UTC day on which the first message arrived."""
-        return _EPOCH + dt.timedelta(microseconds=self.first_arrival)
-
-    @property
-    def last_day(self) -> dt.date:
-        """The UTC day on which the last message arrived."""
-        return _EPOCH + dt.timedelta(microseconds=self.last_arrival)
+    def first_day(self) -> Column:
+        """The UTC day on which the first message arrived, as a constant that filters push down to the scan."""
+        return utc_date(F.expr(f"timestamp_micros({self.first_arrival}L)"))
 
     @property
     def usable(self) -> DataFrame:

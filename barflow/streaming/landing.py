@@ -73,7 +73,7 @@ class WeeklyBars(MicroBatchJob):
             *named(week_start=week_start, open_price="price", high_price="price", low_price="price"),
             *named(n_bars="1L", first_ts="bar_ts", last_ts="bar_ts", is_new="true"),
         )
-        is_open = F.col("week_start") > F.date_sub(F.lit(batch.first_day), WEEK_CLOSES_AFTER_DAYS)
+        is_open = F.col("week_start") > F.date_sub(batch.first_day, WEEK_CLOSES_AFTER_DAYS)
         so_far = self.output.read(before=batch.number).where(is_open)
         combined = named(
             open_price="min_by(open_price, first_ts)",

@@ -7,7 +7,6 @@ neither on a learning rate nor on where batches begin and end.
 """
 
 import datetime as dt
-import functools
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -108,26 +107,31 @@ class OnlineTraining(ForwardJob):
         updated = {day: lessons.get(day, Lessons()) + Lessons(*sums) for day, *sums in _daily_sums(features).collect()}
         lessons |= updated
 
-        past = (learnt for day, learnt in sorted(lessons.items()) if day < batch.first_day)
-        known, mornings = functools.reduce(Experience.after, past, Experience()), []
-        for offset in range((batch.last_day - batch.first_day).days + 1):
-            mornings.append((known.total.n_rows, known.applied_to(self.start_model, self.prior_days)))
-            known = known.after(lessons.get(batch.first_day + dt.timedelta(offset), Lessons()))
-        self.models.publish(mornings[-1][1])
+        arrival_days = {day for (day,) in batch.messages.select(utc_date("received_at")).distinct().collect()}
+        known, mornings = Experience(), {}
+        for day in sorted({*arrival_days, *lessons}):
+            if day in arrival_days:
+                mornings[day] = known
+            known = known.after(lessons.get(day, Lessons()))
+        self.models.publish(self._model(mornings[max(arrival_days)]))
 
         rows = [(day, learnt.n_rows, learnt.gradient, learnt.hessian) for day, learnt in updated.items()]
         return {
             self.lessons: summary_frame(self.spark, rows, self.lessons.schema).coalesce(1),
-            self.output: self._score(features.where("is_new"), mornings, batch.first_day),
+            self.output: self._score(features.where("is_new"), mornings),
         }
 
-    def _score(self, features: DataFrame, mornings: list[tuple[int, DirectionModel]], first_day: dt.date) -> DataFrame:
+    def _model(self, known: Experience) -> DirectionModel:
+        return known.applied_to(self.start_model, self.prior_days)
+
+    def _score(self, features: DataFrame, mornings: dict[dt.date, Experience]) -> DataFrame:
         """Score each bar with the model of the morning on which it arrived."""
-        models = nested_literal(
-            [{"n_learned": n_learned, "coefficients": model.coefficients} for n_learned, model in mornings],
-            "array<struct<n_learned: bigint, coefficients: array<double>>>",
-        )
-        todays = features.withColumn("model", F.get(models, F.datediff(utc_date("received_at"), F.lit(first_day))))
+        models = {
+            day.isoformat(): {"n_learned": known.total.n_rows, "coefficients": self._model(known).coefficients}
+            for day, known in mornings.items()
+        }
+        by_day = nested_literal(models, "map<string, struct<n_learned: bigint, coefficients: array<double>>>")
+        todays = features.withColumn("model", F.element_at(by_day, utc_date("received_at").cast("string")))
         terms = "".join(f" + model.coefficients[{index + 1}] * {name}" for index, name in enumerate(FEATURES))
         scored = with_scores(todays, F.expr(f"model.coefficients[0]{terms}"))
         frozen = probability(self.start_model.log_odds())

@@ -168,6 +168,7 @@ def _messages(chance: random.Random) -> Iterator[tuple]:
                 yield series, arrival + 2 * HOUR, chance.choice(sent[-3:]).replace(b'"Price": ', b'"Price": 1')
     for index, payload in enumerate(ODD_PAYLOADS):
         yield index % 2, FEED_START + 3 * index * DAY, payload
+    yield 60, dt.datetime.min, b'{"Date": "0001-01-01", "Price": 1}'
     yield None, FEED_START, b'{"Date": "2024-03-01", "Price": 1}'
     yield from ((50, FEED_START + dt.timedelta(hours=80 * step, microseconds=step // 2), None) for step in range(3))
 
