@@ -62,6 +62,7 @@ _ARGUMENTS = {
     "--split-date": {"type": dt.date.fromisoformat, "default": SPLIT_DATE, "help": "the first day of the simulation"},
     "--strict": {"action": "store_true", "help": "stop at unreadable text instead of setting its row aside"},
     "--momentum": {"choices": list(_RECIPES), "default": TRAINING.momentum, "help": "how momentum is measured"},
+    "--known-targets-only": {"action": "store_true", "help": "leave out bars that have no next price"},
     "--models": {"help": "the folder of saved models, for jobs that score"},
     "--bars": {"help": "the archive, for jobs that start from it"},
     "--fallback-bars": {"help": "bars to train a model on if none is saved"},
@@ -98,7 +99,8 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit, test and save the next-bar direction model."""
-    train.train(spark, options.bars, options.models, _RECIPES[options.momentum])
+    recipe = _RECIPES[options.momentum]
+    train.train(spark, options.bars, options.models, recipe, known_targets_only=options.known_targets_only)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -189,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     on_topic = ("--series-id", "--every", "--catch-up")
     add("load", _load, "downloads", "output")
     add("prepare", _prepare, "vendor_rows", "output", "--split-date", "--strict")
-    add("train", _train, "bars", "models", "--momentum")
+    add("train", _train, "bars", "models", "--momentum", "--known-targets-only")
     add("publish", _publish, "bars", "topic")
     add("score", _score, "bars", "models", "output")
     add("score-live", _score_live, "topic", "models", "output", "--fallback-bars", "--newest-only", "--echo", *on_topic)

@@ -44,9 +44,12 @@ class Trained:
         return self.report["accuracy"]["recall_score"]
 
 
-def train(spark: SparkSession, input_path: str, model_dir: str, recipe: Recipe = TRAINING) -> Trained:
+def train(
+    spark: SparkSession, input_path: str, model_dir: str, recipe: Recipe = TRAINING, *, known_targets_only: bool = False
+) -> Trained:
     """Fit on the earliest four fifths of the labelled bars, save the model, and test the saved copy on the rest."""
-    rows = with_holdout(materialize(labelled_rows(read_bars(spark, input_path), recipe)))
+    labelled = labelled_rows(read_bars(spark, input_path), recipe, known_targets_only=known_targets_only)
+    rows = with_holdout(materialize(labelled))
     (fit,) = fit_all(rows, [_ON_TRAIN])
     saved = ModelStore(spark, model_dir).publish(DirectionModel.from_fit(fit, recipe.momentum))
     return _evaluate(saved, fit, rows)
