@@ -12,7 +12,7 @@ from barflow.operators.cleaning import clean_rows, parse_vendor_rows, rejected_r
 from barflow.operators.joins import narrowed_for_join
 from barflow.operators.latest import last_per_key
 from barflow.operators.slices import Slices
-from barflow.operators.versions import newest_bars
+from barflow.operators.versions import newest_bars, with_stable_ids
 from barflow.schemas import BAR_KEY, BAR_NUMBERS, LOAD_ORDER, TABLES
 from barflow.session import run_together
 from barflow.sources.batch_table import BatchTable
@@ -43,17 +43,14 @@ def merge_downloads(vendor_rows: DataFrame, bars: DataFrame, output_dir: str) ->
     with cached(parse_vendor_rows(vendor_rows)) as parsed:
         rejected = rejected_rows(parsed)
         quarantine = BatchTable(spark, f"{output_dir}/rejected", rejected.schema.toDDL(), ("delivery_id", "row_id"))
-        run_together(
-            spark,
-            lambda: quarantine.write(rejected),
-            lambda: archive.load_once(lambda: newest_bars(bars).selectExpr("*", "'kept' AS outcome")),
-        )
+        first_load = with_stable_ids(newest_bars(bars)).selectExpr("*", "'kept' AS outcome")
+        run_together(spark, lambda: quarantine.write(rejected), lambda: archive.load_once(lambda: first_load))
         n_rows = parsed.count()
         ids = named(bar_id="row_id", bar_ts=utc_midnight("bar_date"), loaded_at="delivered_at")
         delivered = clean_rows(parsed).select("series_id", *BAR_NUMBERS, *ids)
         stored = archive.read(only=partial(narrowed_for_join, wanted=delivered.select(*BAR_KEY), max_keys=n_rows))
         known = stored.selectExpr(*BAR_KEY, "'replaced' AS outcome")
-        newest = last_per_key(delivered, BAR_KEY, LOAD_ORDER)
+        newest = with_stable_ids(last_per_key(delivered, BAR_KEY, LOAD_ORDER))
         archive.write(newest.join(known, list(BAR_KEY), "left").fillna({"outcome": "inserted"}))
     return archive.read()
 

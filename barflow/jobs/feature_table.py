@@ -29,7 +29,7 @@ def write_training_table(bars: DataFrame, output_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that `refresh` keeps: training features and target for every bar, complete or not."""
     schema = f"bar_id bigint, series_id bigint, outcome string, {FEATURES_DDL}, target int"
-    return BatchTable(spark, path, schema, ["bar_id"])
+    return BatchTable(spark, path, schema, ["bar_id", "series_id"])
 
 
 def refresh(bars: DataFrame, table_dir: str, loaded_since: dt.date) -> DataFrame:

@@ -22,6 +22,11 @@ def newest_bars(bars: DataFrame) -> DataFrame:
     return last_per_key(bars.withColumns(finite_columns(BAR_NUMBERS)), BAR_KEY, LOAD_ORDER, *versions)
 
 
+def with_stable_ids(bars: DataFrame) -> DataFrame:
+    """Derive `bar_id` from series and time, for an archive whose sources each number their rows in their own way."""
+    return bars.withColumn("bar_id", F.xxhash64(*BAR_KEY))
+
+
 def newest_deliveries(clean: DataFrame) -> DataFrame:
     """One cleaned vendor row per series and date: the one that was delivered last."""
     return last_per_key(clean, _DAY, DELIVERY_ORDER)

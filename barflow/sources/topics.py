@@ -1,7 +1,8 @@
 """The live topic: Kafka, or a folder that stands in for it.
 
 Both carry records of `message_id`, `series_id` (the key), `received_at` and a binary `payload`. Each series' records
-arrive in the order of (received_at, message_id).
+arrive in the order of (received_at, message_id). Senders number their records independently, so only these two
+together with the series tell one record from another.
 """
 
 import itertools
@@ -42,14 +43,15 @@ class FolderTopic:
         """Append records that list each series in order, from their first partition to their last.
 
         Tasks finish in any order, so their files are written aside and then enter the topic one by one: neither a
-        running reader nor a stop can upset a series' order. Records whose id the topic already holds are left out, so
+        running reader nor a stop can upset a series' order. Records that the topic already holds are left out, so
         sending again doubles nothing.
         """
         spark = records.sparkSession
         earlier_files = Location(spark, self.path).modified_millis("*.parquet")
         if earlier_files:
             sent = spark.read.schema(_SCHEMA).parquet(self.path)
-            records = records.join(sent, "message_id", "left_anti").orderBy(*ARRIVAL_ORDER)
+            is_same = [records[name].eqNullSafe(sent[name]) for name in (*ARRIVAL_ORDER, "series_id")]
+            records = records.join(sent, is_same, "left_anti").orderBy(*ARRIVAL_ORDER)
         outbox = OwnFolder(spark, f"{self.path}/_outbox")
         records.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(outbox.path)
 

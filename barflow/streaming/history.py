@@ -12,7 +12,7 @@ from barflow.operators.features import LONG_WINDOW, Recipe, with_features
 from barflow.operators.latest import last_n_per_key
 from barflow.operators.ordered import OrderedRows, WindowColumns, running_max
 from barflow.schemas import ARRIVAL_ORDER, SERIES_KEY
-from barflow.streaming.job import REJECTS_SCHEMA, Batch, Changes, MicroBatchJob
+from barflow.streaming.job import RECORD, REJECTS_SCHEMA, Batch, Changes, MicroBatchJob
 
 LIVE_ORDER = ("bar_ts", "message_id")
 LIVE_BAR_SCHEMA = "message_id bigint, bar_ts timestamp, price double, volume double"
@@ -80,11 +80,11 @@ class ForwardJob(MicroBatchJob):
             spread_like=arrivals,
         )
         return (
-            in_order.with_columns(previous_id=F.lag(F.expr("if(is_new, message_id, NULL)")).over(in_order.window))
+            in_order.with_columns(previous=F.lag(F.expr(RECORD)).over(in_order.window))
             .running(newest_ts=running_max("bar_ts", with_current_row=False))
-            .where("message_id IS DISTINCT FROM previous_id")
+            .where(f"NOT is_new OR {RECORD} IS DISTINCT FROM previous")
             .to_frame()
-            .selectExpr("* EXCEPT (previous_id)", f"{_REASON} AS reason")
+            .selectExpr("* EXCEPT (previous)", f"{_REASON} AS reason")
         )
 
 

@@ -29,6 +29,9 @@ REJECTS_SCHEMA = (
     "message_id bigint, series_id bigint, received_at timestamp, reason string, newest_ts timestamp, payload binary"
 )
 
+# What copies of a record, and only they, have in common. It sorts in the order of arrival.
+RECORD = "array(unix_micros(received_at), message_id, series_id)"
+
 Changes = dict[BatchTable, DataFrame]
 
 
@@ -78,7 +81,7 @@ class Batch:
     n_series: int
     first_arrival: int
     last_arrival: int
-    last_message_id: int
+    last_record: list[int | None]
     caches: ExitStack
 
     @classmethod
@@ -86,12 +89,14 @@ class Batch:
         """Decode and size up the messages in one pass; None if there are none."""
         messages = caches.enter_context(cached(messages))
         per_series = messages.groupBy("series_id").agg(
-            *named(n="count(*)", first="min(received_at)", last="max(array(unix_micros(received_at), message_id))")
+            *named(n="count(*)", first="min(received_at)", last=f"max({RECORD})")
         )
         ((n_rows, longest, n_series, first, last),) = per_series.selectExpr(
             "sum(n)", "max(n)", "count(*)", "unix_micros(min(first))", "max(last)"
         ).collect()
-        return cls(number, messages, Extent(n_rows, longest), n_series, first, *last, caches) if n_rows else None
+        if not n_rows:
+            return None
+        return cls(number, messages, Extent(n_rows, longest), n_series, first, last[0], last, caches)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several tables need. It is done at once, or the tables' writes would each compute them."""
@@ -151,15 +156,15 @@ class MicroBatchJob(StreamJob):
 
     def _handle(self, messages: DataFrame, number: int) -> None:
         # Copies of a record arrive together, so only the last message of the batch before can show up again.
-        last_ids = self._last_message(number - 1).read_json() if number else []
-        messages = messages.where(~F.array_contains(nested_literal(last_ids, "array<bigint>"), F.col("message_id")))
+        last_record = self._last_message(number - 1).read_json() if number else []
+        messages = messages.where(F.expr(RECORD) != nested_literal(last_record, "array<bigint>"))
         with ExitStack() as caches:
             if batch := Batch.of(number, messages, caches):
                 writes = [partial(table.write, rows, number) for table, rows in self.changes(batch).items()]
                 run_together(self.spark, *writes)
-                last_ids = [batch.last_message_id]
+                last_record = batch.last_record
                 log.info("batch %d: %d messages of %d series", number, batch.extent.n_rows, batch.n_series)
-        self._last_message(number).write_json(last_ids)
+        self._last_message(number).write_json(last_record)
 
     def _last_message(self, number: int) -> Location:
         """Two files take turns, so a retried batch still finds what the batch before it left."""

@@ -7,7 +7,7 @@ from barflow.functions.columns import named
 from barflow.functions.times import utc_date, utc_week
 from barflow.operators.joins import narrowed_for_join
 from barflow.operators.latest import first_per_key, last_per_key
-from barflow.operators.versions import newest_bars
+from barflow.operators.versions import newest_bars, with_stable_ids
 from barflow.schemas import ARRIVAL_ORDER, BAR_KEY, BAR_NUMBERS, BAR_NUMBERS_DDL, TABLES
 from barflow.sources.batch_table import BatchTable
 from barflow.sources.tables import read_bars
@@ -102,12 +102,15 @@ class LiveArchive(MicroBatchJob):
         super().__init__(spark, output_dir)
         self.rejects = self.table("rejects", REJECTS_SCHEMA)
         self.output = self.table("archive", f"{TABLES['price_bars']}, origin string, message_id bigint", BAR_KEY)
-        archived = ("'archive' AS origin", "bigint(NULL) AS message_id")
-        self.output.load_once(lambda: newest_bars(read_bars(spark, bars_path)).selectExpr("*", *archived))
+        self.output.load_once(
+            lambda: with_stable_ids(newest_bars(read_bars(spark, bars_path))).selectExpr(
+                "*", "'archive' AS origin", "bigint(NULL) AS message_id"
+            )
+        )
 
     def changes(self, batch: Batch) -> Changes:
         newest = last_per_key(batch.usable.drop("payload"), BAR_KEY, ARRIVAL_ORDER)
-        bars = newest.selectExpr("*", "message_id AS bar_id", "received_at AS loaded_at", "'feed' AS origin")
+        bars = with_stable_ids(newest).selectExpr("*", "received_at AS loaded_at", "'feed' AS origin")
         return {self.output: bars, self.rejects: batch.unusable}
 
 

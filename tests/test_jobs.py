@@ -128,7 +128,9 @@ def test_merging_twice_gives_the_same_bars_and_rejects(spark, odd_dir, tmp_path)
     for _ in range(2):
         archive.merge_downloads(vendor_rows, bars, str(tmp_path))
     expected = run_sql(odd_dir, vendor_sql.MERGED_ARCHIVE).drop(["outcome"])
-    assert_same(read_bars(spark, str(tmp_path / "archive")).select(expected.column_names), expected)
+    merged = read_bars(spark, str(tmp_path / "archive"))
+    assert_same(merged.select(expected.column_names), expected)
+    assert merged.select("bar_id").distinct().count() == expected.num_rows
     rejected = run_sql(odd_dir, f"SELECT DISTINCT row_id FROM ({vendor_sql.REJECTED_CELLS})")
     assert_same(read_output(spark, str(tmp_path / "rejected")).select("row_id"), rejected)
 

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from barflow.errors import MissingInputError, MissingModelError
+from barflow.jobs.publish import publish
 from barflow.models.direction import DirectionModel
 from barflow.models.store import ModelStore
 from barflow.operators.features import FEATURES
@@ -62,13 +63,14 @@ def topic(tmp_path: Path) -> FolderTopic:
 def rough_ride(odd_dir, topic, monkeypatch, at_scale) -> Callable[[Callable[[], StreamJob]], DataFrame]:
     """Feed a job the odd messages in three deliveries, starting it anew for each.
 
-    The first delivery ends among the copies of one message. The second batch fails once, just after it has written the
-    job's output, and so has to be retried.
+    The second delivery ends among the copies of one message. Its batch fails once, just after it has written the job's
+    output, and so has to be retried.
     """
     records = pq.read_table(table_path(odd_dir, "feed_messages"))
     records = records.sort_by([("received_at", "ascending"), ("message_id", "ascending")])
     most_copied = pc.mode(records["message_id"])[0]["mode"]
-    cuts = sorted([pc.index(records["message_id"], most_copied).as_py() + 5, records.num_rows * 2 // 3])
+    among_copies = pc.index(records["message_id"], most_copied).as_py() + 5
+    cuts = [among_copies // 2, among_copies]
     write = BatchTable.write
 
     def run(make_job: Callable[[], StreamJob]) -> DataFrame:
@@ -226,6 +228,17 @@ def test_a_running_stream_picks_up_a_newly_saved_model(spark, tmp_path, topic):
     assert as_tuples(scored) == [(1, None, None), (2, 1, 1)]
 
 
+def test_bars_from_daily_files_are_all_scored_although_their_line_numbers_repeat(spark, odd_dir, tmp_path, topic):
+    job = LiveScoring(spark, str(tmp_path / "job"), table_path(odd_dir, "stored_models"))
+    for files in ([(1, 4), (1, 5)], [(2, 5)]):
+        for series, day in files:
+            file = tmp_path / f"{series}-march-{day}.csv"
+            file.write_text(f"Date,Price,Open,High,Low,Volume,Change_Pct\n2024-03-0{day},{day},1,1,1,0,0\n")
+            publish(spark, str(file), topic)
+        predictions = job.catch_up(topic)
+    assert sorted(as_tuples(predictions.select("series_id", "price"))) == [(1, 4), (1, 5), (2, 5)]
+
+
 def test_missing_topic_is_reported(spark, tmp_path):
     with pytest.raises(MissingInputError, match="topic not found"):
         DecodedFeed(spark, str(tmp_path / "job")).catch_up(FolderTopic(str(tmp_path / "nowhere")))
