@@ -94,11 +94,13 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def hash_rows(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of integers, which depends on their order and is the same on every machine."""
-    lengths = np.diff(offsets)
-    places = ranges(np.ones(len(lengths), np.int64), lengths).view(np.uint64)
-    places *= _GOLDEN
-    places += values.astype(np.uint64, copy=False)
-    return mix(row_sums(mix(places), offsets))
+    return mix(row_sums(_hash_with_place(values, offsets), offsets))
+
+
+def hash_prefixes(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """`hash_rows` of the first `lengths` values of these rows."""
+    sums = np.cumulative_sum(_hash_with_place(values, offsets), include_initial=True)
+    return mix(sums[offsets[rows] + lengths] - sums[offsets[rows]])
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
@@ -122,3 +124,11 @@ def places_in(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         return np.full(wanted.shape, -1)
     places = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
     return np.where(ordered[places] == wanted, places, -1)
+
+
+def _hash_with_place(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A hash of each value together with its place in its row."""
+    places = ranges(np.ones(len(offsets) - 1, np.int64), np.diff(offsets)).view(np.uint64)
+    places *= _GOLDEN
+    places += values.astype(np.uint64, copy=False)
+    return mix(places)

@@ -4,21 +4,61 @@ The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, toxic), `pa
 `embeddings` (vec_id, embedding) as `<table>.parquet`. Every function covers its whole table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm import quality_rules
 from barflow.llm.byte_bpe import ByteBpe, encode_documents
+from barflow.llm.embedding_dedup import embedding_near_duplicates
+from barflow.llm.html_extraction import fit_block_tree, layout_examples, main_text
+from barflow.llm.jaccard_join import jaccard_join
+from barflow.llm.language_id import fit_language_identifier
+from barflow.llm.language_model import score_documents
 from barflow.llm.packing import pack_pieces, token_pieces
+from barflow.llm.quality_classifier import fit_quality_classifier
 from barflow.llm.tokens import tokenizer_file
+from barflow.llm.toxicity import fit_toxicity_model
 from barflow.sources.tables import table_path
 
+LEAST_QUALITY = 0.5
+LEAST_TOXICITY = 0.7
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of the folder's tables, with whatever columns it has."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is held out: the CRC-32 of its id as text leaves this remainder. No row without an id is."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def ngram_jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies and number of links, at 90 % Jaccard similarity of 3-word shingles."""
+    return jaccard_join(read_corpus_table(spark, data_dir), width=3, threshold=0.9)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality as learnt from heuristics alone, and whether that is enough to keep it."""
+    docs = read_corpus_table(spark, data_dir)
+    scored = docs.select("doc_id", fit_quality_classifier(docs).score().alias("score"))
+    return scored.withColumn("kept", F.col("score") >= LEAST_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels of two documents in three."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(3, 1)
+    model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out, model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_TOXICITY).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a unigram and a recurrent model of four documents in five."""
+    return score_documents(read_corpus_table(spark, data_dir), in_fold(5, 1))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
     codec = ByteBpe.from_file(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
@@ -30,6 +70,14 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language, its share and the number of switches, learnt from three documents in four."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(4, 2)
+    predicted = docs.select("doc_id", held_out, fit_language_identifier(docs.where(~held_out)).predict().alias("found"))
+    switches = "greatest(size(found.spans) - 1, 0) AS n_switches"
+    return predicted.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score", switches)
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     return packing_manifest(read_corpus_table(spark, data_dir))
@@ -41,6 +89,18 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    text = main_text(fit_block_tree(layout_examples(spark)))
+    extracted = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near copies at a cosine of 0.95, its number of links, and whether it stands for the group."""
+    return embedding_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether all rules let it through."""
     report = (

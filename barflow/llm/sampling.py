@@ -7,14 +7,14 @@ from barflow.sources.tables import summary_frame
 
 
 def sample_texts(docs: DataFrame, max_docs: int, max_bytes: int, per: str | None = None) -> DataFrame:
-    """At most `max_docs` rows with distinct, non-empty, whole `text`s of at most `max_bytes` in all.
+    """At most `max_docs` distinct rows with non-empty, whole `text`s of at most `max_bytes` in all.
 
-    Rows are drawn in the order of a hash of their text, which is added as `draw`. So the sample does not depend on
-    partitioning, and a text with a million copies counts once. With `per`, the values of that column take turns, and
+    Rows are drawn in the order of a hash of all columns, which is added as `draw`. So the sample does not depend on
+    partitioning, and a row with a million copies counts once. With `per`, the values of that column take turns, and
     a rare one gets as many rows as a common one for as long as it has any.
     """
     strata = [per] if per else []
-    drawn = docs.withColumn("draw", F.xxhash64("text", *strata))
+    drawn = docs.withColumn("draw", F.xxhash64(*docs.columns))
     tickets = drawn.select("draw", F.octet_length("text").alias("size"), *strata).where("size > 0").distinct()
     order = ["draw"]
     if per:
