@@ -8,6 +8,7 @@ forms share evidence. The model keeps the terms that go with the label and, as t
 frequent words. The thousands of other words in a long text then neither drown two insults nor add up to one.
 """
 
+import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -37,8 +38,6 @@ from barflow.llm.text import Words, text_chunks, text_udf, whole_text
 
 _PUNCTUATION = string.punctuation + "«»“”‘’„…¡¿–—"
 _SHORTEST_STEM, _LONGEST_STEM = 3, 9
-# A term that has nothing to do with the label reaches this G statistic about once in 100,000 times.
-_LEAST_EVIDENCE = 19.5
 _MAX_REPEATS = 4
 
 
@@ -136,7 +135,9 @@ def _choose_terms(sample: DataFrame, max_terms: int, frequent_words: int) -> np.
     bad, good = F.col("bad"), F.col("good")
     split = _log_likelihood(bad, good) + _log_likelihood(all_bad - bad, all_good - good)
     evidence = 2 * (split - _log_likelihood(F.lit(all_bad), F.lit(all_good)))
-    telling = counts.where(evidence >= _LEAST_EVIDENCE).orderBy(evidence.desc(), "term").limit(max_terms)
+    # More texts hold more terms that could go with the label by chance, so the G-test's bar rises with the sample.
+    least_evidence = 2 * math.log1p(all_bad + all_good) + 2
+    telling = counts.where(evidence >= least_evidence).orderBy(evidence.desc(), "term").limit(max_terms)
     frequent = counts.where("term & 1 = 1").orderBy((bad + good).desc(), "term").limit(frequent_words)
     return np.unique(telling.union(frequent).toArrow()["term"].to_numpy())
 
@@ -155,7 +156,7 @@ def _fit(rows: SparseRows, toxic: np.ndarray, width: int, factors: int, steps: i
         return weights * (np.arange(factors + 1) == 0)
 
     share = np.bincount(rows.columns, minlength=width + 1)[:, None] / len(toxic)
-    penalty = (0.1 + 30 * share) * np.array([1] + [4] * factors) / len(toxic)
+    penalty = (0.02 + 2 * share + 3000 * share**3) * np.array([1] + [4] * factors) / len(toxic)
     optimiser = Adam(weights, epsilon=1e-5)
     for step in range(steps):
         chosen = random.integers(len(toxic), size=batch)
