@@ -22,7 +22,8 @@ FEATURES = (
     "below_best_level",
     "is_title",
     "is_prose",
-    "container_share",
+    "share_of_kind",
+    "in_text_region",
     "beside_title",
 )
 
@@ -35,7 +36,6 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
-_PART_OF_TEXT = _PROSE | frozenset("dl figure hgroup ol table tbody tfoot thead tr ul".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _ENDED_BY = {"a": "a", "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 
@@ -52,12 +52,13 @@ _CONTENT_TAGS = {"main": 1, "article": 3}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" say what an element holds or is about, not what it is.
 _MODIFIER = re.compile(r"\b(?:has|no|with|tag|category)-\S*")
+_UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class _Element:
-    """An element, with what it inherits. `furniture` and `container` number the nearest such element around it."""
+    """An element, with what it inherits. `furniture` numbers the nearest menu, advert or the like around it."""
 
     tag: str
     parent: int = 0
@@ -66,7 +67,6 @@ class _Element:
     link: bool = False
     level: int = 0
     furniture: int = 0
-    container: int = 0
     first_block: int = 0
     end_block: int = 0
 
@@ -125,7 +125,13 @@ class _BlockParser(HTMLParser):
             if element.link:
                 self._linked_characters += sum(map(len, data.split()))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read `<![...>` as a comment, where the base class fails on keywords that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
+        if _UNFINISHED_TAG.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while self._current:
             self._close_current()
@@ -147,7 +153,6 @@ class _BlockParser(HTMLParser):
             around.link or (tag == "a" and "href" in attributes),
             max(around.level, _CONTENT_TAGS.get(tag, 0), *(_CONTENT_WORDS.get(name, 0) for name in names)),
             furniture,
-            number if breaks and tag not in _PART_OF_TEXT else self._container_of(tag, around),
             len(self.blocks),
         )
 
@@ -155,10 +160,6 @@ class _BlockParser(HTMLParser):
         element = self.elements[number]
         return element.tag == "header" and not self.elements[element.parent].furniture
 
-    def _container_of(self, tag: str, around: _Element) -> int:
-        """A table cell that holds paragraphs or headings lays out the page, and is their container."""
-        return self._current if around.tag == "td" and tag in _PROSE else around.container
-
     def _close_current(self) -> None:
         element = self.elements[self._current]
         if element.tag not in _INLINE and not element.unseen:
@@ -180,38 +181,42 @@ def _names(attributes: dict[str, str | None]) -> set[str]:
 
 
 def _describe(blocks: list[_Block], elements: list[_Element]) -> np.ndarray:
-    words, density = np.array([(block.words, block.link_density) for block in blocks]).T
-    levels, containers = np.array([(block.element.level, block.element.container) for block in blocks]).T
+    own = np.array([(block.words, block.link_density) for block in blocks])
+    neighbours, (words, density) = np.pad(own, ((1, 1), (0, 0))), own.T
+    levels = np.array([block.element.level for block in blocks])
     is_title = np.array([block.element.block_tag == "h1" for block in blocks])
-    is_prose = [block.element.block_tag in _PROSE for block in blocks]
-
-    def inside(running: list[float], element: _Element) -> float:
-        return running[element.end_block] - running[element.first_block]
-
-    # What holds the title and nearly all of the page, such as one great form, is a wrapper whatever it is called.
-    all_words, titles = (np.cumulative_sum(part, include_initial=True).tolist() for part in (words, is_title))
-    in_furniture = np.zeros(len(blocks), bool)
-    for row, block in enumerate(blocks):
-        if block.element.furniture:
-            region = elements[block.element.furniture]
-            wraps = region.tag != "header" and inside(titles, region) and inside(all_words, region) > 0.8 * all_words[-1]
-            in_furniture[row] = not wraps
+    is_prose = np.array([block.element.block_tag in _PROSE for block in blocks], int)
+    in_furniture = _in_furniture(blocks, elements, words, is_title)
 
     plain = words * (1 - density) * ~in_furniture
-    plain /= max(plain.sum(), 1)
-    best_level = np.flatnonzero(np.bincount(levels, plain) >= 0.1).max(initial=0)
-
-    # The title's surroundings are the smallest element around it that holds a fair part of the other text.
+    best_level = np.flatnonzero(np.bincount(levels, plain) > 0.1 * plain.sum()).max(initial=0)
+    median = blocks[np.searchsorted(np.cumsum(plain), plain.sum() / 2)]
+    in_text_region = _surroundings(elements[median.element.parent], elements, plain, 0.6)
+    # Without a title, no block is beside it or away from it.
     beside_title = np.full(len(blocks), 0.5)
-    if len(candidates := np.flatnonzero(is_title & (plain > 0))):
-        element = blocks[candidates[levels[candidates].argmax()]].element
-        body = np.cumulative_sum(plain * ~is_title, include_initial=True).tolist()
-        while element is not elements[0] and inside(body, element) < 0.15 * body[-1]:
-            element = elements[element.parent]
-        beside_title[:] = 0
-        beside_title[element.first_block : element.end_block] = 1
-
-    own = np.column_stack([words, density])
-    neighbours = np.pad(own, ((1, 1), (0, 0)))
-    context = in_furniture, levels, levels < best_level, is_title, is_prose, np.bincount(containers, plain)[containers]
-    return np.column_stack([own, neighbours[:-2], neighbours[2:], *context, beside_title])
+    if len(titles := np.flatnonzero(is_title & (plain > 0))):
+        beside_title = _surroundings(blocks[titles[levels[titles].argmax()]].element, elements, plain * ~is_title, 0.2)
+    # A bare div is the text on a page of bare divs, but stands out among paragraphs.
+    share_of_kind = np.bincount(is_prose, plain)[is_prose] / max(plain.sum(), 1)
+
+    context = in_furniture, levels, levels < best_level, is_title, is_prose, share_of_kind, in_text_region, beside_title
+    return np.column_stack([own, neighbours[:-2], neighbours[2:], *context])
+
+
+def _in_furniture(blocks: list[_Block], elements: list[_Element], words: np.ndarray, is_title: np.ndarray) -> np.ndarray:
+    """What holds a title and most of the page, such as one great form, is a wrapper whatever it is called."""
+    regions = [elements[block.element.furniture] for block in blocks]
+    first, end = np.array([(region.first_block, region.end_block) for region in regions]).T
+    words_before, titles_before = (np.cumulative_sum(part, include_initial=True) for part in (words, is_title))
+    wraps = (titles_before[end] > titles_before[first]) & (2 * (words_before[end] - words_before[first]) > words.sum())
+    return np.array([region.tag == "header" or (region.tag != "" and not wrap) for region, wrap in zip(regions, wraps)])
+
+
+def _surroundings(element: _Element, elements: list[_Element], weights: np.ndarray, share: float) -> np.ndarray:
+    """The mask of the blocks in the smallest element around this one that holds a share of all blocks' weight."""
+    before = np.cumulative_sum(weights, include_initial=True).tolist()
+    while element.tag and before[element.end_block] - before[element.first_block] < share * before[-1]:
+        element = elements[element.parent]
+    inside = np.zeros(len(weights), bool)
+    inside[element.first_block : element.end_block] = True
+    return inside

@@ -1,65 +1,82 @@
-"""The small labelled table that the default extractor learns from: common page layouts, labelled by hand.
+"""The small labelled table that the default extractor learns from: pages put together from hand-labelled parts.
 
-In a layout, `[+40]` stands for about forty words of main text and `[-7]` for about seven words of anything else. The
+In a part, `[+40]` stands for about forty words of main text and `[-7]` for about seven words of anything else. The
 classifier never reads the words themselves, so fillers do.
 """
 
 import random
 import re
 
-_MENU = "<ul>" + '<li><a href="/">[-1]</a></li>' * 3 + '<li><a href="/">[-2]</a></li></ul>'
-_HEADLINES = "<ul>" + '<li><a href="/">[-7]</a></li>' * 2 + '<li><a href="/">[-9]</a> [-1]</li></ul>'
+_MENU = "<ul>" + '<li><a href="/">[-1]</a></li>' * 3 + "</ul>"
+_LINK_BAR = '<a href="/">[-1]</a> <a href="/">[-2]</a> <a href="/">[-1]</a>'
+_HEADLINES = '<ul><li><a href="/">[-7]</a></li><li><a href="/">[-9]</a> [-1]</li></ul>'
 _REPORT = '<p>[+50]</p><p>[+25] <a href="/">[+3]</a> [+20]</p><p>[+6]</p><h2>[+4]</h2><p>[+70]</p><p>[+2]</p>'
-_GUIDE = """<p>[+20]</p><ul><li>[+4]</li><li>[+9]</li></ul><blockquote>[+18]</blockquote><pre>[+10]</pre>
-    <table><tr><th>[+1]</th><td>[+2]</td></tr></table><p>[+8] <a href="/">[+5]</a> [+6]</p><p>[+35]</p>"""
-_COMMENT = '<div class="comment"><div><a href="/">[-2]</a> [-3]</div><p>[-30]</p></div>'
 
-_LAYOUTS = (
-    f"""<header><h1><a href="/">[-2]</a></h1><p>[-6]</p><nav>{_MENU}</nav></header>
-    <main><article><h1>[+8]</h1>{_REPORT}<div class="ad">[-12]</div>{_GUIDE}</article>
-    <section id="comments"><h3>[-2]</h3>{_COMMENT * 3}</section></main>
-    <aside><h3>[-2]</h3><p>[-35]</p>{_HEADLINES}</aside><footer><p>[-20]</p></footer>""",
-    f"""<nav>{_MENU}</nav><div class="ad">[-9]</div><article><h1>[+9]</h1>{_REPORT}</article><footer>[-12]</footer>""",
-    f"""<nav>{_MENU}</nav><div>[-9]</div><article><h1>[+3]</h1><p>[+14]</p></article><div>[-10]</div>""",
-    f"""<div class="cookie-notice"><p>[-28] <a href="/">[-2]</a></p></div><div id="menu">{_MENU}</div>
-    <div id="content"><div class="post"><h1>[+6]</h1>{_GUIDE}{_REPORT}<div class="share">{_MENU}</div></div>
-    <div class="comments">{_COMMENT * 2}<form><p>[-12]</p><label>[-1]</label></form></div></div>
-    <div class="sidebar"><div><h4>[-2]</h4><p>[-25]</p></div>{_HEADLINES}</div><div id="footer">[-14]</div>""",
-    f"""<div>{_MENU}</div><main><div><a href="/">[-1]</a> <a href="/">[-2]</a></div>
-    <article><header><h1>[+10]</h1></header><section>{_REPORT}</section><aside><p>[-16]</p></aside>
-    <section><h2>[+3]</h2><p>[+30]</p><figure><figcaption>[+9]</figcaption></figure></section>{_HEADLINES}</article>
-    <div><div><p>[-25]</p></div><div><p>[-40]</p></div></div></main><div><p>[-18]</p></div>""",
-    f"""<table><tr><td>{_MENU}</td><td><h1>[+5]</h1>{_REPORT}</td><td><p>[-12]</p>{_HEADLINES}</td></tr></table>
-    <div>[-8] <a href="/">[-2]</a></div>""",
-    f"""<div class="banner">[-10]</div><main><h1>[+7]</h1><div class="entry-content">{_GUIDE}</div>
-    <div class="related"><h3>[-2]</h3>{_HEADLINES}</div><div class="newsletter"><p>[-22]</p></div></main>""",
-    f"""<nav>{_MENU}</nav><article><h2>[+6]</h2><div>[+60]</div><div>[+12]</div><div>[+45]</div>
-    <p><a href="/">[-8]</a></p><div>[+30]</div></article><footer>{_MENU}<p>[-9]</p></footer>""",
-    f"""<div class="menu">{_MENU}</div><div class="content">{_REPORT}{_GUIDE}</div>{_COMMENT * 2}<div>[-11]</div>""",
-    f"""{_MENU}<h1>[+5]</h1>{_REPORT}<div class="promo">[-10]</div>{_GUIDE}<div class="footer">[-9]</div>""",
-    f"""<header>[-3]</header><nav>{_MENU}</nav><main>{_HEADLINES * 2}</main><footer>[-7]</footer>""",
-    "<p>[+30]</p><p>[+5]</p>",
-    "<p>[+3]</p>",
-    "[+12]",
+_FRAMES = (
+    "<article>{title}{body}</article>",
+    "<main><article><header>{title}</header><div>{body}</div></article><div><p>[-20]</p></div></main>",
+    "<main>{title}{body}</main>",
+    '<main>{title}<div class="entry-content">{body}</div></main>',
+    '<div class="post">{title}{body}</div>',
+    '<div id="content"><div>{title}</div>{body}</div>',
+    "<div>{title}{body}</div>",
+    "<div>{title}<div>{body}</div></div>",
+    f"<table><tr><td>{_MENU}</td><td>{{title}}{{body}}</td><td>{_HEADLINES}</td></tr></table>",
+)
+_TITLES = ("<h1>[+7]</h1>", "<h1>[+3]</h1>", "<h1>[+12]</h1>", "")
+_BODIES = (
+    _REPORT + "{insert}<p>[+30]</p>",
+    """<p>[+20]</p><ul><li>[+4]</li><li>[+9]</li></ul><blockquote>[+18]</blockquote><pre>[+10]</pre>{insert}
+    <table><tr><th>[+1]</th><td>[+2]</td></tr></table><p>[+8] <a href="/">[+5]</a> [+6]</p><p>[+35]</p>""",
+    f"<p>[+20]</p><section>{_REPORT}</section>{{insert}}<section><h2>[+3]</h2><p>[+30]</p></section>",
+    "<h2>[+5]</h2><div><p>[+35]</p></div><div><p>[+90]</p></div>{insert}<div><p>[+8]</p></div>",
+    "<div>[+60]</div><div>[+4]</div>{insert}<div>[+45]</div><div>[+15]</div>",
+    "[+80]<br>[+40]{insert}",
+    "<p>[+12]</p>{insert}",
+)
+_INSERTS = (
+    "",
+    "",
+    '<div class="ad">[-15]</div>',
+    '<div class="newsletter"><h3>[-3]</h3><p>[-25]</p></div>',
+    "<aside><p>[-30]</p></aside>",
+    f"<div>{_LINK_BAR}</div>",
+    '<p><a href="/">[-8]</a></p>',
+    _HEADLINES,
+)
+_BEFORE = (
+    f"<header><h1>[-2]</h1><p>[-6]</p>{_MENU}</header>",
+    f'<div id="header"><h1><a href="/">[-2]</a></h1></div><nav>{_MENU}</nav>',
+    '<div class="cookie-notice"><p>[-28] <a href="/">[-2]</a></p></div>',
+    '<div class="banner">[-12]</div>',
+    f"<div>{_LINK_BAR}</div>",
+    "<div>[-8]</div>",
+)
+_AFTER = (
+    '<div id="comments"><h3>[-2]</h3>' + '<div><a href="/">[-2]</a> [-3]<p>[-40]</p></div>' * 2 + "</div>",
+    f"<aside><h3>[-2]</h3><p>[-35]</p>{_HEADLINES}</aside>",
+    "<form><p>[-12]</p><label>[-1]</label></form>",
+    f"<div><h4>[-2]</h4>{_HEADLINES}</div>",
+    "<div><div><p>[-15]</p></div><div><p>[-10]</p></div></div>",
+    '<div>[-6] <a href="/">[-2]</a></div>',
+    "<footer>[-20]</footer>",
 )
-
 _TEXT = re.compile(r"\[([+-])(\d+)]")
-_NAMES = re.compile(r' (?:class|id)="[^"]*"')
-_SEMANTIC_TAGS = re.compile(r"(</?)(?:article|aside|footer|header|main|nav|section)\b")
 
 
-def labelled_pages(variants: int = 5) -> list[tuple[str, str]]:
-    """Rows (html, main_text): each layout as it is, without names, and as bare divs, in several lengths."""
-    lengths, pages = random.Random(0), []
+def labelled_pages(count: int = 500) -> list[tuple[str, str]]:
+    """Rows (html, main_text), the same on every call."""
+    chance, pages = random.Random(0), []
 
     def fill(text: re.Match) -> str:
-        words = max(1, round(int(text[2]) * 2 ** lengths.uniform(-1.5, 1.5)))
-        return " ".join(["main" if text[1] == "+" else "other"] * words)
+        words = max(1, round(int(text[2]) * 2 ** chance.uniform(-1.5, 1.5)))
+        return " ".join(["kept" if text[1] == "+" else "lost"] * words)
 
-    for layout in _LAYOUTS:
-        unnamed = _NAMES.sub("", layout)
-        for markup in (layout, unnamed, _SEMANTIC_TAGS.sub(r"\1div", unnamed)):
-            for _ in range(variants):
-                html = _TEXT.sub(fill, markup)
-                pages.append((html, " ".join(re.findall(r"(?<![</])\bmain\b", html))))
+    for _ in range(count):
+        body = chance.choice(_BODIES).format(insert=chance.choice(_INSERTS))
+        article = chance.choice(_FRAMES).format(title=chance.choice(_TITLES), body=body)
+        before, after = ("".join(part for part in parts if chance.random() < 0.35) for parts in (_BEFORE, _AFTER))
+        # One page in twenty has no article at all.
+        html = _TEXT.sub(fill, before + article * (chance.random() > 0.05) + after)
+        pages.append((html, " ".join(re.findall("kept", html))))
     return pages
