@@ -39,6 +39,8 @@ from barflow.llm.text import Words, text_chunks, text_udf, whole_text
 _PUNCTUATION = string.punctuation + "«»“”‘’„…¡¿–—"
 _SHORTEST_STEM, _LONGEST_STEM = 3, 9
 _MAX_REPEATS = 4
+# The prior holds smaller weights near zero, and hardly shrinks larger ones.
+_PRIOR_SHOULDER = 0.7
 
 
 @dataclass(frozen=True)
@@ -148,7 +150,7 @@ def _log_likelihood(bad: Column, good: Column) -> Column:
 
 
 def _fit(rows: SparseRows, toxic: np.ndarray, width: int, factors: int, steps: int = 800, batch: int = 256) -> np.ndarray:
-    """Minimise the logistic loss under Gaussian priors, which are tighter for terms that many texts hold."""
+    """Minimise the logistic loss under Student priors, which are tighter for terms that many texts hold."""
     random, weights = np.random.default_rng(0), np.zeros((width + 1, factors + 1))
     weights[:-1, 1:] = random.normal(0, 0.02, (width, factors))
     weights[-1, 0] = np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
@@ -156,7 +158,10 @@ def _fit(rows: SparseRows, toxic: np.ndarray, width: int, factors: int, steps: i
         return weights * (np.arange(factors + 1) == 0)
 
     share = np.bincount(rows.columns, minlength=width + 1)[:, None] / len(toxic)
-    penalty = (0.02 + 2 * share + 3000 * share**3) * np.array([1] + [4] * factors) / len(toxic)
+    on_weight = (0.02 + 2 * share + 3000 * share**3) / len(toxic)
+    # Factors grow from nothing only where the pull of their pairs beats the penalty, so this is set above chance level.
+    on_factors = 0.1 / len(toxic) + 8 * share / math.sqrt(len(toxic))
+    penalty = np.hstack([on_weight, *[on_factors] * factors])
     optimiser = Adam(weights, epsilon=1e-5)
     for step in range(steps):
         chosen = random.integers(len(toxic), size=batch)
@@ -168,7 +173,7 @@ def _fit(rows: SparseRows, toxic: np.ndarray, width: int, factors: int, steps: i
         pairs = ((sums[:, 1:] ** 2).sum(axis=1) - squares @ (vectors**2).sum(axis=1)) / 2
         errors = (sigmoid(weights[-1, 0] + sums[:, 0] + pairs) - toxic[chosen]) / batch
 
-        gradient, sums[:, 0] = penalty * weights, 1
+        gradient, sums[:, 0] = penalty * weights / (1 + (weights / _PRIOR_SHOULDER) ** 2), 1
         gradient[used] += dense.T @ (sums * errors[:, None])
         gradient[used, 1:] -= vectors * (errors @ squares)[:, None]
         gradient[-1, 0] = errors.sum()
