@@ -5,9 +5,11 @@ minimum after four or five of them. MLlib's quasi-Newton solver finds the same p
 price averages make it take dozens of passes, for one model at a time. Here any number of models share each pass.
 """
 
+import functools
 import itertools
+import pickle
 from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -22,13 +24,14 @@ from barflow.functions.columns import named, nested_literal
 from barflow.functions.numbers import log_loss, probability
 from barflow.models.newton import Fit, NewtonSearch, fit_arrays
 from barflow.operators.features import FEATURES
+from barflow.operators.joins import join_per_key
 from barflow.operators.slices import rows_per_slice
-from barflow.sources.tables import summary_frame
+from barflow.sources.scratch import materialize
 
 MAX_ROWS_IN_TASK = 500_000
 
 _ROWS_PER_BUNDLE = 5_000
-_MODELS_PER_PASS = 20_000
+_STATE = "struct<means: array<double>, point: array<double>>"
 _FIT_SCHEMA = "intercept double, weights array<double>, n_rows bigint, objective double, log_loss double"
 
 
@@ -64,7 +67,7 @@ def try_fit_all(rows: DataFrame, problems: Sequence[Problem]) -> list[Fit | None
     def inputs(model: int, problem: Problem) -> str:
         values = [f"double(`{name}`)" for name in problem.features] + ["0D"] * (width - len(problem.features))
         fields = ", ".join(f"{value} AS x{index}" for index, value in enumerate(values))
-        return f"struct({model} AS model, {problem.rows} AS used, {fields})"
+        return f"struct({model} AS key, {problem.rows} AS used, {fields})"
 
     per_model = ", ".join(inputs(model, problem) for model, problem in enumerate(problems))
     stacked = rows.selectExpr("target", f"inline(array({per_model}))")
@@ -78,23 +81,19 @@ def fit_per_group(rows: DataFrame, key: str, features: Sequence[str], penalty: f
     A group of bounded size is fitted inside one task. Larger groups are never gathered: they are fitted together by
     passes over the whole cluster. `rows` is read several times, so it should be a stored table.
     """
-    spark, width = rows.sparkSession, len(features)
+    width = len(features)
     values = (f"double(`{name}`) AS x{index}" for index, name in enumerate(features))
     inputs = rows.selectExpr(f"`{key}` AS key", "target", *values)
-    key_field = f"key {dict(rows.dtypes)[key]}"
-    schema = f"{key_field}, {_FIT_SCHEMA}"
+    schema = f"key {dict(rows.dtypes)[key]}, {_FIT_SCHEMA}"
     n_rows = inputs.count()
+    limit = min(MAX_ROWS_IN_TASK, rows_per_slice(rows.sparkSession, n_rows))
 
-    small_groups, large_fits = inputs, []
-    for wave in itertools.batched(_large_keys(inputs, n_rows), _MODELS_PER_PASS):
-        models = F.broadcast(summary_frame(spark, enumerate(wave), f"model int, {key_field}"))
-        # A wave holds neighbouring keys, so its passes skip the parts of the table that belong to other waves.
-        stacked = inputs.where(F.col("key").between(wave[0], wave[-1])).join(models, "key")
-        fits = _fit_stacked(stacked, width, [penalty] * len(wave))
-        large_fits += [(value, *astuple(fit)) for value, fit in zip(wave, fits) if fit]
-        small_groups = small_groups.join(models, "key", "left_anti")
-    small_fits = _fit_in_tasks(small_groups, n_rows, width, penalty, schema)
-    return small_fits.union(summary_frame(spark, large_fits, schema)).withColumnRenamed("key", key)
+    large = inputs.groupBy("key").count().where(f"count > {limit}")
+    if n_rows <= limit or (large := materialize(large)).isEmpty():
+        return _fit_in_tasks(inputs, n_rows, width, penalty, schema).withColumnRenamed("key", key)
+    small = join_per_key(inputs, large, ["key"], "left", max_keys=n_rows // limit).where("count IS NULL").drop("count")
+    fits = _fit_in_tasks(small, n_rows, width, penalty, schema)
+    return fits.union(_fit_in_passes(inputs, large.select("key"), width, penalty, schema)).withColumnRenamed("key", key)
 
 
 def derivative_sums(inputs: Sequence[str], chance: str) -> list[Column]:
@@ -113,12 +112,28 @@ def symmetric(upper_half: Sequence[float], size: int) -> np.ndarray:
     return matrix + np.triu(matrix, 1).T
 
 
-def _large_keys(inputs: DataFrame, n_rows: int) -> Iterator[Any]:
-    """The keys with more rows than one task should hold, in ascending order."""
-    limit = min(MAX_ROWS_IN_TASK, rows_per_slice(inputs.sparkSession, n_rows))
-    if n_rows > limit:
-        large = inputs.groupBy("key").count().where(f"count > {limit}")
-        yield from (row.key for row in large.orderBy("key").toLocalIterator())
+def _fit_in_passes(inputs: DataFrame, keys: DataFrame, width: int, penalty: float, schema: str) -> DataFrame:
+    """Fit the groups with these keys. Their searches are rows of a table, and the executors take the steps."""
+    state_schema = f"{schema}, search binary, state {_STATE}"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(state_schema))
+
+    def step(row: dict[str, Any]) -> dict[str, Any]:
+        search = NewtonSearch(width, penalty)
+        if "search" in row:
+            vars(search).update(pickle.loads(row["search"]))
+            search.update(row["loss"], np.array(row["gradient"]), symmetric(row["hessian"], width + 1))
+        if search.done:
+            return {"key": row["key"], **(vars(search.fit) if search.fit else {})}
+        return {"key": row["key"], "search": pickle.dumps(vars(search)), "state": _state_of(search)}
+
+    def step_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(map(step, batch.to_pylist())), arrow_schema) for batch in batches)
+
+    passes = [materialize(keys.mapInArrow(step_all, state_schema))]
+    while n_open := (searching := passes[-1].where("search IS NOT NULL")).count():
+        sums = _sums_at_state(join_per_key(inputs, searching.select("key", "state"), ["key"], max_keys=n_open), width)
+        passes.append(materialize(sums.join(searching.select("key", "search"), "key").mapInArrow(step_all, state_schema)))
+    return functools.reduce(DataFrame.union, passes).where("weights IS NOT NULL").drop("search", "state")
 
 
 def _fit_in_tasks(inputs: DataFrame, n_rows: int, width: int, penalty: float, schema: str) -> DataFrame:
@@ -138,31 +153,33 @@ def _fit_in_tasks(inputs: DataFrame, n_rows: int, width: int, penalty: float, sc
 
 
 def _fit_stacked(stacked: DataFrame, width: int, penalties: Sequence[float]) -> list[Fit | None]:
-    """Fit rows of (model, x0, x1, ..., target). Each pass returns one row of sums per unfinished model."""
-    inputs = [f"x{index}" for index in range(width)]
-    centred = [f"{x} - state.means[{index}] AS {x}" for index, x in enumerate(inputs)]
-    log_odds = "point[0]" + "".join(f" + point[{index + 1}] * {x}" for index, x in enumerate(inputs))
-    chance = probability("z").alias("chance")
-    sums = [F.sum(log_loss("z")), *derivative_sums(inputs, "chance")]
-
+    """Fit rows of (key, x0, x1, ..., target), whose keys number the penalties. Each pass returns one row per model."""
     searches = [NewtonSearch(width, penalty) for penalty in penalties]
     unfinished = set(range(len(searches)))
     while unfinished:
-        states = [
-            {"means": search.means.tolist(), "point": search.point.tolist()} if model in unfinished else None
-            for model, search in enumerate(searches)
-        ]
+        states = [_state_of(search) if model in unfinished else None for model, search in enumerate(searches)]
         # As one nested constant, the points stay out of the generated code, which is then compiled only once.
-        state = F.get(nested_literal(states, "array<struct<means: array<double>, point: array<double>>>"), "model")
-        evaluated = (
-            stacked.withColumn("state", state)
-            .where("state IS NOT NULL")
-            .selectExpr("model", "target", "state.point", *centred)
-            .selectExpr("*", f"{log_odds} AS z")
-            .select("*", chance)
-        )
-        results = evaluated.groupBy("model").agg(*sums).collect()
+        state = F.get(nested_literal(states, f"array<{_STATE}>"), "key")
+        results = _sums_at_state(stacked.withColumn("state", state).where("state IS NOT NULL"), width).collect()
         for model, loss, gradient, hessian in results:
             searches[model].update(loss, np.array(gradient), symmetric(hessian, width + 1))
-        unfinished = {result.model for result in results if not searches[result.model].done}
+        unfinished = {result.key for result in results if not searches[result.key].done}
     return [search.fit for search in searches]
+
+
+def _state_of(search: NewtonSearch) -> dict[str, list[float]]:
+    return {"means": search.means.tolist(), "point": search.point.tolist()}
+
+
+def _sums_at_state(rows: DataFrame, width: int) -> DataFrame:
+    """For each key, the summed loss and its derivatives at the `state` that its rows carry."""
+    inputs = [f"x{index}" for index in range(width)]
+    centred = [f"{x} - state.means[{index}] AS {x}" for index, x in enumerate(inputs)]
+    log_odds = "point[0]" + "".join(f" + point[{index + 1}] * {x}" for index, x in enumerate(inputs))
+    return (
+        rows.selectExpr("key", "target", "state.point", *centred)
+        .selectExpr("*", f"{log_odds} AS z")
+        .select("*", probability("z").alias("chance"))
+        .groupBy("key")
+        .agg(F.sum(log_loss("z")).alias("loss"), *derivative_sums(inputs, "chance"))
+    )

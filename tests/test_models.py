@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
@@ -12,13 +13,14 @@ from pyspark.ml.feature import VectorAssembler
 
 from barflow.errors import MissingModelError
 from barflow.models.direction import DirectionModel
-from barflow.models.logistic import Problem, try_fit_all
+from barflow.models.logistic import Problem, fit_per_group, try_fit_all
 from barflow.models.metrics import classification_report
 from barflow.models.newton import fit_arrays
 from barflow.models.store import ModelStore
+from barflow.sources.scratch import materialize
 from barflow.sources.tables import summary_frame
 from tests.brute_force import Logistic
-from tests.comparing import as_tuples
+from tests.comparing import as_pandas, as_tuples
 
 SCORED_BAR = "price double, earlier_price double, sma_5 double, sma_20 double, volume_sma_20 double"
 
@@ -58,6 +60,22 @@ def test_distributed_fit_agrees_with_mllib(spark):
     assert [fit.intercept, *fit.weights] == pytest.approx([mllib.intercept, *mllib.coefficients], abs=1e-6)
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_hundreds_of_large_groups_are_fitted_without_fetching_any(spark, monkeypatch):
+    groups = [examples(seed, 150)[["a", "target"]].assign(series=seed) for seed in range(200)]
+    monkeypatch.setattr("barflow.models.logistic.MAX_ROWS_IN_TASK", 100)
+    rows = spark.createDataFrame(pa.Table.from_pandas(pd.concat(groups), preserve_index=False))
+    with monkeypatch.context() as patch:
+        for fetch in ("collect", "toLocalIterator", "toArrow"):
+            patch.setattr(type(rows), fetch, pytest.fail)
+        fits = fit_per_group(materialize(rows), "series", ["a"])
+    fits = as_pandas(fits, "series")
+    assert len(fits) == len(groups)
+    for series in range(0, len(groups), 10):
+        fit = fits.loc[series]
+        assert [fit["intercept"], *fit["weights"]] == pytest.approx(Logistic(groups[series], ["a"]).coefficients)
+
+
 @pytest.mark.parametrize(
     ("model", "log_odds"),
     [
