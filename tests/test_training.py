@@ -138,8 +138,15 @@ def test_tuning_saves_the_model_with_the_least_test_loss(spark, odd_dir, rows, t
 def test_feature_sets_are_compared_on_the_same_rows(spark, odd_dir, rows):
     results = as_pandas(training.compare_feature_recipes(spark, odd_dir), "recipe")
     earlier, later = split_by_time(rows.dropna(subset="momentum_ratio"))
-    assert set(results.index) == {"difference", "ratio", "no_momentum", "no_volume", "momentum_only"}
-    for name, features in experiments.FEATURE_SETS.items():
+    recipes = {
+        "difference": ["sma_5", "sma_20", "momentum_5", "volume_sma_20"],
+        "ratio": ["sma_5", "sma_20", "momentum_ratio", "volume_sma_20"],
+        "no_momentum": ["sma_5", "sma_20", "volume_sma_20"],
+        "no_volume": ["sma_5", "sma_20", "momentum_5"],
+        "momentum_only": ["momentum_5"],
+    }
+    assert set(results.index) == set(recipes)
+    for name, features in recipes.items():
         exact = Logistic(earlier, features)
         expected = [len(earlier), exact.minimum / len(earlier), exact.log_loss(later)]
         assert results.loc[name].tolist() == pytest.approx(expected)
