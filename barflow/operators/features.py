@@ -78,8 +78,13 @@ def averages(window: WindowSpec, recipe: Recipe) -> dict[str, Column]:
 
 def momentum_sql(kind: Momentum, *, filled: bool = False) -> str:
     """The move from `earlier_price` to `price`; where it is undefined, null or, if `filled`, no move."""
-    move, no_move = _MOMENTUM[kind]
-    return f"coalesce({move}, {no_move})" if filled else move
+    move, _ = _MOMENTUM[kind]
+    return f"coalesce({move}, {no_move(kind)})" if filled else move
+
+
+def no_move(kind: Momentum) -> int:
+    """What the momentum reads when the price has not moved."""
+    return _MOMENTUM[kind][1]
 
 
 def roll_features(

@@ -1,13 +1,17 @@
 """Online learning: the direction model is updated every day from the labels that the feed has revealed.
 
-Direction probabilities stay close to one half, where log loss is nearly quadratic. With that expansion, all that a
-labelled bar teaches is a gradient and a Hessian, and those add up (Huggins, Adams and Broderick, "PASS-GLM", 2017).
-So the job keeps twenty sums per day instead of any rows, a batch costs one aggregation, and the model depends
-neither on a learning rate nor on where batches begin and end.
+This is Bayesian logistic regression by a running Laplace approximation (Spiegelhalter and Lauritzen, 1990). The start
+model is the mean of a Gaussian prior. The log loss of the labels that a day reveals is expanded to second order at
+that morning's weights, and the model is the minimum of the prior plus all days' quadratics. So the job keeps a few
+sums per day instead of any rows, learns from the first label on, and never forgets. It needs no learning rate, and
+where batches begin and end changes nothing.
 """
 
 import datetime as dt
-from dataclasses import dataclass, replace
+import logging
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,78 +24,84 @@ from barflow.models.direction import DirectionModel, with_scores
 from barflow.models.logistic import derivative_sums, symmetric
 from barflow.models.newton import solve_scaled
 from barflow.models.store import ModelStore
-from barflow.operators.features import FEATURES, MODEL_NAMES, SERVING
+from barflow.operators.features import MODEL_NAMES, SERVING, no_move
 from barflow.sources.tables import summary_frame
 from barflow.streaming.history import ForwardJob, live_features, settling_day
 from barflow.streaming.job import Batch, Changes
 
-# The start model weighs as much as a quarter's trading days. It is left alone for the first week, in which a fit to
-# the few series seen so far could say anything about the others.
-PRIOR_DAYS = 60
-WARM_UP_DAYS = 5
-WARM_UP_ROWS = 100
+log = logging.getLogger(__name__)
 
-_SIZE = len(FEATURES) + 1
-_MAX_FEATURE = 1e100
+# The start model weighs as much as this many independent labels.
+PRIOR_LABELS = 200
+# On any one day the whole market moves together, so n labels of a day count as n / (1 + (n - 1) * this) of them.
+SAME_DAY_CORRELATION = 0.05
 
+# What is learnt is a correction to the start model's log-odds. Its inputs span the features but hardly depend on each
+# other, which lets the prior treat them one by one.
+_INPUTS = ("trend", "level", "move", "activity")
+_SIZE = len(_INPUTS) + 1
+# Beyond this, the sums of squares would overflow.
+_MAX_INPUT = 1e100
+_SETTLED_LOG_ODDS = 1e-9
 
-@dataclass(frozen=True)
-class Lessons:
-    """The summed derivatives of the log loss at even odds, over the bars whose labels one day revealed."""
 
-    n_rows: int = 0
-    gradient: tuple[float, ...] = (0.0,) * _SIZE
-    hessian: tuple[float, ...] = (0.0,) * (_SIZE * (_SIZE + 1) // 2)
+class Morning(NamedTuple):
+    """What the model has learnt when a day begins."""
 
-    def __add__(self, other: "Lessons") -> "Lessons":
-        gradient, hessian = np.add(self.gradient, other.gradient), np.add(self.hessian, other.hessian)
-        return Lessons(self.n_rows + other.n_rows, tuple(gradient.tolist()), tuple(hessian.tolist()))
+    n_learned: int
+    correction: np.ndarray
+
+
+Mornings = dict[dt.date, Morning]
 
 
 @dataclass(frozen=True)
-class Experience:
-    """The lessons of several days."""
+class Lessons:
+    """Sums over labelled bars. At a correction c, their loss is about c'Hc / 2 - pull'c, where H is the `hessian`."""
 
-    total: Lessons = Lessons()
-    squared_sizes: int = 0
+    n_rows: int = 0
+    n_skipped: int = 0
+    pull: np.ndarray = field(default_factory=lambda: np.zeros(_SIZE))
+    hessian: np.ndarray = field(default_factory=lambda: np.zeros(_SIZE * (_SIZE + 1) // 2))
+    squares: np.ndarray = field(default_factory=lambda: np.zeros(_SIZE))
+
+    def __add__(self, other: "Lessons") -> "Lessons":
+        return Lessons(*(np.add(own, others) for own, others in zip(astuple(self), astuple(other), strict=True)))
 
-    def after(self, day: Lessons) -> "Experience":
-        return Experience(self.total + day, self.squared_sizes + day.n_rows**2)
+    def as_one_day(self) -> "Lessons":
+        """The sums, discounted for the correlation between their labels."""
+        effect = 1 + max(self.n_rows - 1, 0) * SAME_DAY_CORRELATION
+        return replace(self, pull=np.divide(self.pull, effect), hessian=np.divide(self.hessian, effect))
 
     @property
-    def n_days(self) -> float:
-        """The effective number of days, to which a thin day adds little.
-
-        On any one day the whole market moves together, so it is days and not bars that measure the evidence.
-        """
-        return self.total.n_rows**2 / max(self.squared_sizes, 1)
+    def scale(self) -> np.ndarray:
+        """The typical size of each input, but at least 1."""
+        return np.sqrt(np.maximum(np.divide(self.squares, max(self.n_rows, 1)), 1))
 
-    def applied_to(self, start: DirectionModel, prior_days: float) -> DirectionModel:
-        """Move from `start`, which weighs as much as `prior_days` days, towards the model that fits the lessons."""
-        if self.n_days < WARM_UP_DAYS or self.total.n_rows < WARM_UP_ROWS:
-            return start
-        penalties = np.diag([0.0] + [1.0] * len(FEATURES))
-        fitted = -solve_scaled(symmetric(self.total.hessian, _SIZE) + penalties, np.array(self.total.gradient))
-        blend = np.average([start.coefficients, fitted], axis=0, weights=[prior_days, self.n_days])
-        intercept, *weights = blend.tolist()
-        return DirectionModel(intercept, tuple(zip(MODEL_NAMES.values(), weights)), start.momentum)
+    def correction(self, prior_labels: float) -> np.ndarray:
+        """The most probable correction. The prior's precision is that of so many labels at even odds."""
+        prior = prior_labels / 4 * self.scale**2
+        return solve_scaled(symmetric(self.hessian, _SIZE) + np.diag(prior), np.asarray(self.pull))
 
 
 class OnlineTraining(ForwardJob):
     """Scores each accepted bar with a model that has learnt from all labels revealed before the bar's day of arrival.
 
     Learning starts from the model that is current at the first start. `predictions` also holds what that frozen model
-    would have said, `lessons` the daily sums, and the store `models` the learnt versions, ready for other jobs.
+    would have said, and `lessons` the daily sums, with the number of bars skipped for features of absurd size. After
+    each batch, the store `models` holds a version that covers every label so far, ready for other jobs.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str, prior_days: float = PRIOR_DAYS) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str, prior_labels: float = PRIOR_LABELS) -> None:
         super().__init__(spark, output_dir)
         pinned = ModelStore(spark, f"{output_dir}/start_model")
         self.start_model = pinned.find_current() or pinned.publish(ModelStore(spark, model_dir).current())
-        self.prior_days = prior_days
+        self.prior_labels = prior_labels
         self.models = ModelStore(spark, f"{output_dir}/models")
         self.lessons = self.table(
-            "lessons", "day date, n_rows bigint, gradient array<double>, hessian array<double>", ["day"]
+            "lessons",
+            "day date, n_rows bigint, n_skipped bigint, pull array<double>, hessian array<double>, squares array<double>",
+            ["day"],
         )
         self.output = self.table(
             "predictions",
@@ -100,46 +110,82 @@ class OnlineTraining(ForwardJob):
         )
 
     def on_accepted(self, bars: DataFrame, batch: Batch) -> Changes:
-        recipe = replace(SERVING, momentum=self.start_model.momentum)
-        features = batch.keep(live_features(bars, batch, recipe, also=settling_day))
-        # One row per calendar day, on both sides.
-        lessons = {day: Lessons(*sums) for day, *sums in self.lessons.read(before=batch.number).collect()}
-        updated = {day: lessons.get(day, Lessons()) + Lessons(*sums) for day, *sums in _daily_sums(features).collect()}
-        lessons |= updated
-
-        arrival_days = {day for (day,) in batch.messages.select(utc_date("received_at")).distinct().collect()}
-        known, mornings = Experience(), {}
-        for day in sorted({*arrival_days, *lessons}):
-            if day in arrival_days:
-                mornings[day] = known
-            known = known.after(lessons.get(day, Lessons()))
-        self.models.publish(self._model(mornings[max(arrival_days)]))
-
-        rows = [(day, learnt.n_rows, learnt.gradient, learnt.hessian) for day, learnt in updated.items()]
+        features = batch.keep(self._with_inputs(bars, batch))
+        # One row per calendar day, here and in every pass.
+        earlier = {day: Lessons(*sums) for day, *sums in self.lessons.read(before=batch.number).collect()}
+        (days,) = features.selectExpr("collect_set(arrival_day)").first()
+        mornings, known = self._go_through(earlier, days)
+
+        # A day's sums depend on its morning's weights, and these on the days before. Instead of a pass for each day,
+        # all days are summed at once until the mornings stand still. Each pass settles one more at the very least.
+        updated = {}
+        for _ in days:
+            updated = {day: earlier.get(day, Lessons()) + new for day, new in _daily_lessons(features, mornings)}
+            assumed, (mornings, known) = mornings, self._go_through(earlier | updated, days)
+            shifts = (np.abs(mornings[day].correction - assumed[day].correction) @ known.scale for day in days)
+            if max(shifts) < _SETTLED_LOG_ODDS:
+                break
+        self.models.publish(self._corrected(known.correction(self.prior_labels)))
+        log.info("batch %d: learnt from %d labels so far, skipped %d", batch.number, known.n_rows, known.n_skipped)
+
+        rows = [(day, *(part.tolist() for part in astuple(sums))) for day, sums in updated.items()]
         return {
             self.lessons: summary_frame(self.spark, rows, self.lessons.schema).coalesce(1),
-            self.output: self._score(features.where("is_new"), mornings),
+            self.output: _score(features.where("is_new"), mornings),
         }
 
-    def _model(self, known: Experience) -> DirectionModel:
-        return known.applied_to(self.start_model, self.prior_days)
-
-    def _score(self, features: DataFrame, mornings: dict[dt.date, Experience]) -> DataFrame:
-        """Score each bar with the model of the morning on which it arrived."""
-        models = {
-            day.isoformat(): {"n_learned": known.total.n_rows, "coefficients": self._model(known).coefficients}
-            for day, known in mornings.items()
-        }
-        by_day = nested_literal(models, "map<string, struct<n_learned: bigint, coefficients: array<double>>>")
-        todays = features.withColumn("model", F.element_at(by_day, utc_date("received_at").cast("string")))
-        terms = "".join(f" + model.coefficients[{index + 1}] * {name}" for index, name in enumerate(FEATURES))
-        scored = with_scores(todays, F.expr(f"model.coefficients[0]{terms}"))
-        frozen = probability(self.start_model.log_odds())
-        return scored.select("*", *named(n_learned="model.n_learned", frozen_probability_1=frozen))
-
-
-def _daily_sums(features: DataFrame) -> DataFrame:
-    """The `Lessons` of the labels that a batch reveals, by day. A bar whose squares would overflow teaches nothing."""
-    is_sane = " AND ".join(f"abs({name}) < {_MAX_FEATURE}" for name in FEATURES)
-    revealed = features.where(f"settled_on IS NOT NULL AND {is_sane}")
-    return revealed.groupBy("settled_on").agg(F.count("*"), *derivative_sums(FEATURES, "0.5D"))
+    def _go_through(self, lessons: dict[dt.date, Lessons], days: Sequence[dt.date]) -> tuple[Mornings, Lessons]:
+        """The mornings of these days, and all that is known at the end."""
+        mornings, known = {}, Lessons()
+        for day in sorted({*days, *lessons}):
+            if day in days:
+                mornings[day] = Morning(int(known.n_rows), known.correction(self.prior_labels))
+            known += lessons.get(day, Lessons()).as_one_day()
+        return mornings, known
+
+    def _with_inputs(self, bars: DataFrame, batch: Batch) -> DataFrame:
+        momentum = self.start_model.momentum
+        features = live_features(bars, batch, replace(SERVING, momentum=momentum), also=settling_day)
+        inputs = named(
+            trend="sma_5 - sma_20", level="sma_20", move=f"momentum_5 - {no_move(momentum)}", activity="volume_sma_20"
+        )
+        is_sane = " AND ".join(f"abs({name}) < {_MAX_INPUT}" for name in _INPUTS)
+        context = named(is_sane=is_sane, frozen=self.start_model.log_odds(), arrival_day=utc_date("received_at"))
+        return features.select("*", *inputs).select("*", *context)
+
+    def _corrected(self, correction: np.ndarray) -> DirectionModel:
+        """The start model with a correction worked into the weights of its features."""
+        constant, trend, level, move, activity = correction
+        change = constant - move * no_move(self.start_model.momentum), trend, level - trend, move, activity
+        intercept, *weights = np.add(self.start_model.coefficients, change).tolist()
+        return DirectionModel(intercept, tuple(zip(MODEL_NAMES.values(), weights)), self.start_model.momentum)
+
+
+def _with_log_odds(features: DataFrame, mornings: Mornings, day_column: str) -> DataFrame:
+    """Add the `model` of the morning that a column names, and its log-odds `z`."""
+    models = {day.isoformat(): {"n_learned": n, "correction": each.tolist()} for day, (n, each) in mornings.items()}
+    by_day = nested_literal(models, "map<string, struct<n_learned: bigint, correction: array<double>>>")
+    terms = "".join(f" + model.correction[{index}] * {name}" for index, name in enumerate(_INPUTS, start=1))
+    todays = features.withColumn("model", F.element_at(by_day, F.col(day_column).cast("string")))
+    return todays.selectExpr("*", f"frozen + if(is_sane, model.correction[0]{terms}, 0) AS z")
+
+
+def _daily_lessons(features: DataFrame, mornings: Mornings) -> Iterator[tuple[dt.date, Lessons]]:
+    """What the labels that a batch reveals teach, by day, expanded at that morning's correction."""
+    labelled = _with_log_odds(features.where("settled_on IS NOT NULL"), mornings, "settled_on")
+    # Sums pass over a null chance, and so over the bars that are skipped.
+    labelled = labelled.withColumn("chance", F.when(F.col("is_sane"), probability("z")))
+    squares = ", ".join(f"sum({x} * {x}) FILTER (WHERE is_sane)" for x in ("1D", *_INPUTS))
+    sums = named(n_rows="count(chance)", n_skipped="count(*) - count(chance)", squares=f"array({squares})")
+    for row in labelled.groupBy("settled_on").agg(*sums, *derivative_sums(_INPUTS, "chance")).collect():
+        if row.n_rows:
+            pull = symmetric(row.hessian, _SIZE) @ mornings[row.settled_on].correction - row.gradient
+            yield row.settled_on, Lessons(row.n_rows, row.n_skipped, pull, row.hessian, row.squares)
+        else:
+            yield row.settled_on, Lessons(n_skipped=row.n_skipped)
+
+
+def _score(features: DataFrame, mornings: Mornings) -> DataFrame:
+    """Score each bar with the model of the morning on which it arrived."""
+    scored = with_scores(_with_log_odds(features, mornings, "arrival_day"), F.col("z"))
+    return scored.select("*", *named(n_learned="model.n_learned", frozen_probability_1=probability("frozen")))
