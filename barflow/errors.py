@@ -14,7 +14,7 @@ class MissingModelError(BarflowError):
 
 
 class UnreadableTextError(BarflowError):
-    """Strict preparation met a cell that it cannot read."""
+    """Strict preparation met a cell that it cannot read, or cleaned files hold no readable line."""
 
 
 class EmptySplitError(BarflowError):

@@ -17,7 +17,8 @@ def split_lines(text: ColumnOrName) -> Column:
 def split_cells(line: ColumnOrName) -> Column:
     """A line's cells as written, quotes included; null if a quote is misplaced or left open."""
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(F.rlike(line, F.lit(rf"\A{_CELL}(?:,{_CELL})*+\z")), cells)
+    unquoted = F.when(~F.contains(line, F.lit('"')), F.split(line, ","))
+    return unquoted.when(F.rlike(line, F.lit(rf"\A{_CELL}(?:,{_CELL})*+\z")), cells)
 
 
 def unquote(cell: Column) -> Column:

@@ -12,6 +12,7 @@ from barflow.operators.cleaning import clean_rows, parse_vendor_rows, rejected_c
 from barflow.operators.splits import SPLIT_DATE
 from barflow.operators.versions import newest_deliveries
 from barflow.session import run_together
+from barflow.sources.cleaned_files import read_cleaned_lines
 from barflow.sources.csv_files import write_bar_csv
 from barflow.sources.scratch import cached
 from barflow.sources.tables import read_downloads, read_vendor_rows, replace_table
@@ -50,6 +51,15 @@ def load_downloads(spark: SparkSession, input_path: str, output_dir: str) -> Dat
     return replace_table(rows, output_dir, partition_by="status")
 
 
+def load_cleaned_files(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Read a cleaned CSV file, or a folder of them, by column name, and return their lines as written.
+
+    The output is partitioned by status. Jobs read its `status=ok` lines as bars; `status=bad_cell` and
+    `status=bad_header` are the quarantine and keep each line's text and file.
+    """
+    return replace_table(read_cleaned_lines(spark, input_path), output_dir, partition_by="status")
+
+
 def prepare(
     spark: SparkSession,
     input_path: str,

@@ -10,7 +10,7 @@ from barflow.operators.cleaning import TEXT_COLUMNS, parse_vendor_rows, rejected
 from barflow.operators.versions import price_revisions
 from barflow.reports import vendor
 from barflow.schemas import BAR_KEY, BAR_NUMBERS
-from barflow.sources.csv_files import read_bar_csv
+from barflow.sources.csv_files import read_prepared_csv
 from barflow.sources.scratch import new_folder
 from barflow.sources.tables import read_table, replace_table, table_path
 
@@ -24,8 +24,8 @@ def load_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned bars, read back from the training and simulation files that preparation writes."""
     prepared = prepare.prepare(spark, table_path(data_dir, "vendor_bars"), new_folder(spark, "prepared"))
-    training = read_bar_csv(spark, prepared.training_dir).withColumn("dataset", F.lit("training"))
-    simulation = read_bar_csv(spark, prepared.simulation_dir).withColumn("dataset", F.lit("simulation"))
+    training = read_prepared_csv(spark, prepared.training_dir).withColumn("dataset", F.lit("training"))
+    simulation = read_prepared_csv(spark, prepared.simulation_dir).withColumn("dataset", F.lit("simulation"))
     ids = named(row_id="bar_id", series_id="series_id", bar_date=utc_date("bar_ts"))
     return training.union(simulation).select(*ids, *BAR_NUMBERS, "dataset")
 

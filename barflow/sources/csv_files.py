@@ -8,29 +8,31 @@ from barflow.schemas import PUBLIC_NAMES, VENDOR_HEADERS
 from barflow.sources.files import Location
 from barflow.sources.runs import current_run, new_run
 
-_CSV_FILES = "*.{csv,CSV,csv.gz}"
+CSV_FILES = "*.{csv,CSV,csv.gz}"
 _CHECKED_HEADER = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "timeZone": "UTC"}
 _BAR_COLUMNS = "Date timestamp, " + ", ".join(f"{name} double" for name in PUBLIC_NAMES.values())
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
     """Whether the path is a CSV file or a folder of them."""
-    return path.lower().endswith((".csv", ".csv.gz")) or Location(spark, path).has_match(_CSV_FILES)
+    return path.lower().endswith((".csv", ".csv.gz")) or Location(spark, path).has_match(CSV_FILES)
 
 
 def read_download_folder(spark: SparkSession, path: str) -> DataFrame:
     """Each CSV file as one row of text, for downloads that may be broken in any way."""
     folder = Location(spark, path)
-    texts = spark.read.text(folder.require("vendor files"), wholetext=True, pathGlobFilter=_CSV_FILES)
+    texts = spark.read.text(folder.require("vendor files"), wholetext=True, pathGlobFilter=CSV_FILES)
     files = texts.selectExpr("_metadata.file_name", "unix_millis(_metadata.file_modification_time) AS millis", "value")
-    # Spark passes over files of no bytes, but they are broken downloads too.
-    if empty_files := folder.modified_millis(_CSV_FILES, only_empty=True):
-        rows = [(file.rsplit("/", 1)[1], millis, "") for file, millis in empty_files.items()]
-        files = files.union(spark.createDataFrame(rows, files.schema))
+    # Spark lists files of no bytes but gives no row for them, and they are broken downloads too.
+    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", texts._jdf.inputFiles())
+    listed = spark.range(1).select(F.explode(F.split(F.lit(listing), "\n")).alias("file")).where("file <> ''")
+    filled = spark.read.format("binaryFile").load(path, pathGlobFilter=CSV_FILES).select("_metadata.file_name")
+    empty = listed.selectExpr("substring_index(file, '/', -1) AS file_name").join(filled, "file_name", "left_anti")
+    files = files.union(empty.selectExpr("file_name", f"{folder.modified_millis()}L", "''"))
     return files.select(
         *named(
             file_id="xxhash64(file_name)",
-            series_id=_series_of_file("file_name"),
+            series_id=series_of_file("file_name"),
             delivered_at="timestamp_millis(millis)",
             csv_text="value",
         )
@@ -45,7 +47,7 @@ def read_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
         *named(
             row_id="monotonically_increasing_id()",
             delivery_id="xxhash64(_metadata.file_name)",
-            series_id=_series_of_file(),
+            series_id=series_of_file(),
             delivered_at="_metadata.file_modification_time",
             **{column: f"`{header}`" for column, header in VENDOR_HEADERS.items()},
         )
@@ -60,21 +62,14 @@ def write_bar_csv(bars: DataFrame, path: str) -> None:
         lines.orderBy("Date", "Row_Id").write.csv(folder, header=True)
 
 
-def read_bar_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Prepared CSV files as typed bars. Files that end at `Change_Pct`, without ids, hold one series each."""
+def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The files of `write_bar_csv` as typed bars. Any other header, or a cell that was spoilt since, stops the read."""
     schema = f"{_BAR_COLUMNS}, Series_Id bigint, Row_Id bigint"
-    lines = spark.read.options(header=True, timeZone="UTC").csv(current_run(spark, path, "bar files"), schema)
-    return lines.select(
-        *named(
-            bar_id="coalesce(Row_Id, monotonically_increasing_id())",
-            series_id=F.coalesce("Series_Id", _series_of_file()),
-            bar_ts="Date",
-            **PUBLIC_NAMES,
-            loaded_at="_metadata.file_modification_time",
-        )
-    )
+    lines = spark.read.options(**_CHECKED_HEADER).csv(current_run(spark, path, "bar files"), schema)
+    ids = named(bar_id="Row_Id", series_id="Series_Id")
+    return lines.select(*ids, *named(bar_ts="Date", **PUBLIC_NAMES, loaded_at="_metadata.file_modification_time"))
 
 
-def _series_of_file(name: str = "_metadata.file_name") -> Column:
+def series_of_file(name: str = "_metadata.file_name") -> Column:
     """The number that a file's name starts with, or else a hash of the name."""
     return F.expr(f"coalesce(try_cast(regexp_substr({name}, '^[0-9]+') AS bigint), xxhash64({name}))")

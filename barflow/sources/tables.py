@@ -9,12 +9,11 @@ from pyspark.sql.types import StructType
 
 from barflow.schemas import TABLES
 from barflow.sources.batch_table import BatchTable
-from barflow.sources.csv_files import holds_csv, read_bar_csv, read_download_folder, read_vendor_csv
+from barflow.sources.cleaned_files import read_cleaned_bars
+from barflow.sources.csv_files import holds_csv, read_download_folder, read_prepared_csv, read_vendor_csv
 from barflow.sources.files import Location
 from barflow.sources.runs import current_run, new_run
 
-_OK_LINES = "status=ok"
-
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Parquet files with the schema declared for `table`."""
@@ -32,11 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Typed bars from Parquet, from prepared CSV files, or from an archive that upserts keep current."""
+    """Typed bars from Parquet, from cleaned CSV files, or from an archive that upserts keep current."""
     if BatchTable.exists(spark, path):
         return BatchTable.open(spark, path).read().select(StructType.fromDDL(TABLES["price_bars"]).names)
-    path = current_run(spark, path, "price bars")
-    return read_bar_csv(spark, path) if holds_csv(spark, path) else read_parquet(spark, path, "price_bars")
+    folder = current_run(spark, path, "price bars")
+    if holds_csv(spark, folder):
+        return read_cleaned_bars(spark, path) if folder == path else read_prepared_csv(spark, folder)
+    return read_parquet(spark, _sound_part(spark, folder), "price_bars")
 
 
 def read_vendor_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -44,8 +45,7 @@ def read_vendor_rows(spark: SparkSession, path: str) -> DataFrame:
     path = current_run(spark, path, "vendor rows")
     if holds_csv(spark, path):
         return read_vendor_csv(spark, path)
-    was_loaded = Location(spark, path).has_match("status=*")
-    return read_parquet(spark, f"{path}/{_OK_LINES}" if was_loaded else path, "vendor_bars")
+    return read_parquet(spark, _sound_part(spark, path), "vendor_bars")
 
 
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
@@ -72,3 +72,8 @@ def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _sound_part(spark: SparkSession, path: str) -> str:
+    """Of loaded lines, which are partitioned by status, the folder of the sound ones; else the path itself."""
+    return f"{path}/status=ok" if Location(spark, path).has_match("status=*") else path
