@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.times import utc_midnight
 from barflow.operators.features import FEATURES, FEATURES_DDL, TRAINING, labelled_rows, with_features
+from barflow.operators.point_in_time import features_as_first_known
 from barflow.operators.restating import near_changes, restated_features, with_changes
 from barflow.schemas import BAR_ORDER
 from barflow.sources.batch_table import BatchTable
@@ -19,11 +20,12 @@ FEATURE_LIST_FILE = "_features.json"
 
 def write_training_table(bars: DataFrame, output_dir: str) -> DataFrame:
     """Write the complete, labelled rows that training uses, with the ordered feature list beside them."""
-    spark, rows = bars.sparkSession, labelled_rows(bars).drop("earlier_price")
-    with new_run(spark, output_dir) as folder:
-        rows.write.parquet(folder)
-        Location(spark, f"{folder}/{FEATURE_LIST_FILE}").write_json(FEATURES)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_with_feature_list(labelled_rows(bars).drop("earlier_price"), output_dir)
+
+
+def write_point_in_time_table(bars: DataFrame, output_dir: str) -> DataFrame:
+    """Write every bar's features as they could be known when it first arrived, with the ordered feature list."""
+    return _write_with_feature_list(features_as_first_known(bars), output_dir)
 
 
 def feature_table(spark: SparkSession, path: str) -> BatchTable:
@@ -48,3 +50,11 @@ def refresh(bars: DataFrame, table_dir: str, loaded_since: dt.date) -> DataFrame
     touched = restated_features(nearby, TRAINING, BAR_ORDER)
     batch = table.write(touched.selectExpr("*", "if(is_changed, 'inserted', 'updated') AS outcome"))
     return table.read_batch(batch)
+
+
+def _write_with_feature_list(rows: DataFrame, output_dir: str) -> DataFrame:
+    spark = rows.sparkSession
+    with new_run(spark, output_dir) as folder:
+        rows.write.parquet(folder)
+        Location(spark, f"{folder}/{FEATURE_LIST_FILE}").write_json(FEATURES)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -3,24 +3,27 @@
 import functools
 import itertools
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
+from barflow.functions.numbers import finite
 from barflow.functions.times import utc_text
 from barflow.models.direction import DirectionModel
 from barflow.models.metrics import compare_contenders
 from barflow.models.store import ModelStore
 from barflow.operators.features import LONG_WINDOW, SERVING, labelled_rows, with_features
-from barflow.operators.latest import last_n_per_key
+from barflow.operators.joins import join_per_key
+from barflow.operators.latest import last_n_per_key, last_per_key
 from barflow.operators.slices import Extent
-from barflow.schemas import BAR_ORDER, SERIES_KEY
+from barflow.schemas import BAR_KEY, BAR_ORDER, SERIES_KEY
 from barflow.sources.scratch import materialize
 from barflow.sources.tables import replace_table, summary_frame
 
 # More models would need more running sums than Spark puts into one piece of generated code.
 MODELS_PER_PASS = 16
 
+_SCORES = ("prediction", "probability_0", "probability_1")
 _COMPARISON = (
     "model_id bigint, n_bars bigint, n_predicted_up bigint, n_correct bigint, accuracy double, log_loss double"
 )
@@ -32,13 +35,37 @@ def score_archive(bars: DataFrame, model: DirectionModel, output_dir: str) -> Da
 
 
 def score_newest(bars: DataFrame, model: DirectionModel) -> DataFrame:
-    """The open call for each series: the prediction for its newest bar, if that has a price.
+    """The open call for every series: the prediction for its newest bar with a price.
 
-    Only the bars in that one's windows are shuffled.
+    A series without any price is listed with its newest bar and no scores. Only the bars in the windows are shuffled.
     """
-    recent = last_n_per_key(bars, SERIES_KEY, BAR_ORDER, LONG_WINDOW)
-    features = with_features(recent, SERVING, also=_is_newest, extent=Extent.of_groups_up_to(LONG_WINDOW))
-    return _predictions(features.where(f"is_newest AND {SERVING.is_usable}"), model)
+    last = F.max(F.struct(F.isnotnull(finite("price")).alias("has_price"), *BAR_ORDER)).alias("last")
+    ends = materialize(bars.groupBy(*SERIES_KEY).agg(last))
+    so_far = join_per_key(bars, ends, SERIES_KEY).where("(bar_ts, bar_id) <= (last.bar_ts, last.bar_id)")
+    recent = last_n_per_key(so_far, SERIES_KEY, BAR_ORDER, LONG_WINDOW)
+    features = with_features(recent, SERVING, extent=Extent.of_groups_up_to(LONG_WINDOW))
+    scored = _predictions(features.where("bar_id = last.bar_id AND bar_ts = last.bar_ts"), model)
+    return scored.withColumns({name: F.when(F.isnotnull("price"), F.col(name)) for name in _SCORES})
+
+
+def backfill(log: DataFrame, bars: DataFrame, model: DirectionModel, output_dir: str) -> DataFrame:
+    """Write the prediction history with its holes filled, one row per series and time, in place of the previous run's.
+
+    The call that was logged first stands, with `origin` 'logged'. Once a series has a logged call, each later archived
+    bar that has a price but no call is 'backfilled': the model scores its newest priced version.
+    """
+    calls = log.dropna(subset=list(BAR_KEY)).where("prediction IN (0, 1) AND probability_1 BETWEEN 0 AND 1")
+    starts = materialize(calls.groupBy(*SERIES_KEY).agg(F.min("bar_ts").alias("first_call")))
+    features = with_features(bars, SERVING).where(SERVING.is_usable)
+    scored = model.score(join_per_key(features, starts, SERIES_KEY).where("bar_ts > first_call"))
+
+    # One ranking settles all claims to a key: calls before bars, then the earliest call or the latest load.
+    shared = (*BAR_KEY, "prediction", "probability_1")
+    made = named(origin="'logged'", rank="array(1, ~unix_micros(logged_at), ~prediction_id)")
+    filled = named(origin="'backfilled'", rank="array(0, unix_micros(loaded_at), bar_id)", model_id=_id_of(model))
+    claims = calls.select(*shared, "prediction_id", *made).unionByName(scored.select(*shared, *filled), True)
+    history = last_per_key(claims, BAR_KEY, ["rank"])
+    return replace_table(history.select(*BAR_KEY, "origin", "prediction_id", "model_id", *shared[2:]), output_dir)
 
 
 def compare_versions(bars: DataFrame, store: ModelStore) -> DataFrame:
@@ -55,11 +82,10 @@ def compare_versions(bars: DataFrame, store: ModelStore) -> DataFrame:
     )
 
 
-def _is_newest(window: WindowSpec) -> dict[str, Column]:
-    return {"is_newest": F.isnull(F.lead("bar_id").over(window))}
+def _id_of(model: DirectionModel) -> Column:
+    return F.lit(model.model_id).cast("bigint")
 
 
 def _predictions(features: DataFrame, model: DirectionModel) -> DataFrame:
-    labels = named(model_id=F.lit(model.model_id).cast("bigint"), bar_time=utc_text("bar_ts"))
-    scores = ("prediction", "probability_0", "probability_1")
-    return model.score(features).select("bar_id", "series_id", *labels, "price", *scores)
+    labels = named(model_id=_id_of(model), bar_time=utc_text("bar_ts"))
+    return model.score(features).select("bar_id", "series_id", *labels, "price", *_SCORES)

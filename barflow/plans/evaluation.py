@@ -23,6 +23,12 @@ def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.score_newest(read_table(spark, data_dir, "price_bars"), model)
 
 
+def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged calls, and the current model's for the archived bars that live scoring skipped or lost."""
+    model = ModelStore(spark, table_path(data_dir, "stored_models")).current()
+    return score.backfill(*_log_and_bars(spark, data_dir), model, new_folder(spark, "history"))
+
+
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and log loss of every saved model on the archive."""
     store = ModelStore(spark, table_path(data_dir, "stored_models"))

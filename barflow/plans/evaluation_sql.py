@@ -23,8 +23,27 @@ SELECT bar_id, series_id, model_id, {BAR_TIME}, price, {SCORES}
 FROM (SELECT *, {LOG_ODDS} AS z FROM rolled, {CURRENT_MODEL}) WHERE price IS NOT NULL"""
 
 NEWEST_SCORES = f"""
-SELECT * FROM ({ARCHIVE_SCORES})
-WHERE bar_id IN (SELECT last(bar_id ORDER BY bar_ts, bar_id) FROM price_bars GROUP BY series_id)"""
+WITH {BARS}
+SELECT bar_id, series_id, model_id, {BAR_TIME}, price, {SCORES}
+FROM (SELECT *, CASE WHEN price IS NOT NULL THEN {LOG_ODDS} END AS z FROM rolled, {CURRENT_MODEL})
+QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY price IS NULL, bar_ts DESC, bar_id DESC) = 1"""
+
+COMPLETED_HISTORY = f"""
+WITH {BARS},
+calls AS (
+    SELECT series_id, {utc("bar_ts")} AS bar_ts, 'logged' AS origin, prediction_id, NULL::BIGINT AS model_id,
+        prediction, probability_1
+    FROM prediction_log
+    WHERE series_id IS NOT NULL AND bar_ts IS NOT NULL AND prediction IN (0, 1) AND probability_1 BETWEEN 0 AND 1
+    QUALIFY row_number() OVER (PARTITION BY series_id, bar_ts ORDER BY logged_at, prediction_id) = 1),
+missed AS (
+    SELECT * FROM rolled ANTI JOIN calls USING (series_id, bar_ts)
+    WHERE price IS NOT NULL AND bar_ts > (SELECT min(bar_ts) FROM calls WHERE calls.series_id = rolled.series_id)
+    QUALIFY row_number() OVER (PARTITION BY series_id, bar_ts ORDER BY loaded_at DESC, bar_id DESC) = 1)
+SELECT * FROM calls
+UNION ALL
+SELECT series_id, bar_ts, 'backfilled', NULL, model_id, (z > 0)::INT, 1 / (1 + exp(-z))
+FROM (SELECT *, {LOG_ODDS} AS z FROM missed, {CURRENT_MODEL})"""
 
 MODEL_COMPARISON = f"""
 WITH {BARS},

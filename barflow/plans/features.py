@@ -20,6 +20,12 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table.write_training_table(bars, new_folder(spark, "training-table"))
 
 
+def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training table free of hindsight: no late bar or correction enters the features of a bar loaded before it."""
+    bars = read_table(spark, data_dir, "price_bars")
+    return feature_table.write_point_in_time_table(bars, new_folder(spark, "point-in-time"))
+
+
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring features of every bar, and whether its momentum had to be filled in."""
     served = with_features(read_table(spark, data_dir, "price_bars"), SERVING)

@@ -72,3 +72,27 @@ SELECT horizon, bar_year, count(*) FILTER (later.price > asked.price) AS n_up,
     n_up / count(*) AS up_share, greatest(up_share, 1 - up_share) AS majority_accuracy
 FROM asked LEFT JOIN rolled later ON later.series_id = asked.series_id AND later.position = asked.position + horizon
 GROUP BY horizon, bar_year"""
+
+POINT_IN_TIME_TABLE = f"""
+WITH {BARS},
+priced AS (SELECT * FROM bars WHERE price IS NOT NULL),
+final AS (
+    SELECT series_id, bar_ts, min(loaded_at) AS known_at, last(price ORDER BY loaded_at, bar_id) AS final_price,
+        coalesce(lead(final_price) OVER (PARTITION BY series_id ORDER BY bar_ts) > final_price, false)::INT AS target
+    FROM priced GROUP BY series_id, bar_ts),
+held AS (
+    SELECT final.*, priced.bar_ts AS held_ts, max((loaded_at, bar_id, price, coalesce(volume, 0))) AS version
+    FROM final JOIN priced
+        ON priced.series_id = final.series_id AND priced.bar_ts <= final.bar_ts AND loaded_at <= known_at
+    GROUP BY ALL),
+aged AS (
+    SELECT *, version[2] AS held_id, version[3] AS held_price, version[4] AS held_volume,
+        row_number() OVER (PARTITION BY series_id, bar_ts ORDER BY held_ts DESC) AS age
+    FROM held QUALIFY age <= 20)
+SELECT series_id, bar_ts, known_at, arg_min(held_id, age) AS bar_id, arg_min(held_price, age) AS price,
+    CASE WHEN count(*) >= 5 THEN avg(held_price) FILTER (age <= 5) END AS sma_5,
+    CASE WHEN count(*) = 20 THEN avg(held_price) END AS sma_20,
+    price - max(held_price) FILTER (age = 6) AS momentum_5,
+    CASE WHEN count(*) = 20 THEN avg(held_volume) END AS volume_sma_20,
+    target
+FROM aged GROUP BY series_id, bar_ts, known_at, target"""
