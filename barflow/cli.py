@@ -15,7 +15,7 @@ from barflow.operators.splits import SPLIT_DATE
 from barflow.plans.catalog import PLANS
 from barflow.session import build_session
 from barflow.sources.tables import read_bars, read_parquet, read_vendor_rows, replace_table
-from barflow.sources.topics import topic_at
+from barflow.sources.topics import UNKEYED_SERIES, topic_at
 from barflow.streaming.features import RestatedFeatures, TrainingRows, WarmFeatures
 from barflow.streaming.history import RejectLog
 from barflow.streaming.job import StreamJob
@@ -49,7 +49,9 @@ _LIVE_JOBS = {
 _ARGUMENTS = {
     "downloads": {"help": "a folder of CSV downloads, or a Parquet table with one download in each row"},
     "vendor_rows": {"help": "CSV downloads, or a Parquet table of their rows"},
-    "bars": {"help": "typed bars: prepared CSV files or Parquet"},
+    "bars": {"help": "typed bars: cleaned CSV files or Parquet"},
+    "files": {"help": "a cleaned CSV file, or a folder of them"},
+    "ticks": {"help": "a Parquet table of index ticks"},
     "models": {"help": "the folder of saved models"},
     "log": {"help": "a Parquet table of logged predictions"},
     "since": {"type": dt.date.fromisoformat, "help": "the first day of loading that the table does not cover yet"},
@@ -66,7 +68,8 @@ _ARGUMENTS = {
     "--models": {"help": "the folder of saved models, for jobs that score"},
     "--bars": {"help": "the archive, for jobs that start from it"},
     "--fallback-bars": {"help": "bars to train a model on if none is saved"},
-    "--series-id": {"type": int, "help": "the series of Kafka records that have no key"},
+    "--series-id": {"type": int, "default": UNKEYED_SERIES, "help": "the series of records that have no key"},
+    "--require-keys": {"action": "store_true", "help": "reject records that have no key"},
     "--newest-only": {"action": "store_true", "help": "score only each series' newest bar in every micro-batch"},
     "--echo": {"type": int, "default": 0, "metavar": "N", "help": "print N predictions of every micro-batch"},
     "--every": {"default": "5 seconds", "help": "the time between micro-batches"},
@@ -92,6 +95,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     prepare.load_downloads(spark, options.downloads, options.output)
 
 
+def _load_cleaned(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Read cleaned CSV files by column name into a table of bars, setting bad files and lines aside."""
+    prepare.load_cleaned_files(spark, options.files, options.output)
+
+
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean vendor rows and split them by date into training and simulation files."""
     prepare.prepare(spark, options.vendor_rows, options.output, options.split_date, strict=options.strict)
@@ -108,6 +116,11 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish.publish(spark, options.bars, topic_at(options.topic))
 
 
+def _publish_ticks(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Send the index ticks to the topic as JSON messages without a key."""
+    publish.publish_ticks(read_parquet(spark, options.ticks, "index_ticks"), topic_at(options.topic))
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score stored bars with the current model."""
     score.score_archive(read_bars(spark, options.bars), ModelStore(spark, options.models).current(), options.output)
@@ -131,7 +144,7 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _follow(job: StreamJob, options: argparse.Namespace) -> None:
-    topic = topic_at(options.topic, options.series_id)
+    topic = topic_at(options.topic, None if options.require_keys else options.series_id)
     if options.catch_up:
         job.catch_up(topic)
     else:
@@ -159,6 +172,17 @@ def _settle(spark: SparkSession, options: argparse.Namespace) -> None:
     settle.settle(read_parquet(spark, options.log, "prediction_log"), read_bars(spark, options.bars), options.output)
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Complete the logged predictions with scores for the bars that live scoring missed."""
+    logged, model = read_parquet(spark, options.log, "prediction_log"), ModelStore(spark, options.models).current()
+    score.backfill(logged, read_bars(spark, options.bars), model, options.output)
+
+
+def _point_in_time(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a training table whose features use only what was loaded when each bar first arrived."""
+    feature_table.write_point_in_time_table(read_bars(spark, options.bars), options.output)
+
+
 def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit a new model, and save it only if it beats the current one on the latest bars."""
     train.retrain_and_promote(read_bars(spark, options.bars), ModelStore(spark, options.models))
@@ -188,11 +212,13 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
-    on_topic = ("--series-id", "--every", "--catch-up")
+    on_topic = ("--series-id", "--require-keys", "--every", "--catch-up")
     add("load", _load, "downloads", "output")
+    add("load-cleaned", _load_cleaned, "files", "output")
     add("prepare", _prepare, "vendor_rows", "output", "--split-date", "--strict")
     add("train", _train, "bars", "models", "--momentum", "--known-targets-only")
     add("publish", _publish, "bars", "topic")
+    add("publish-ticks", _publish_ticks, "ticks", "topic")
     add("score", _score, "bars", "models", "output")
     add("score-live", _score_live, "topic", "models", "output", "--fallback-bars", "--newest-only", "--echo", *on_topic)
     add("chain", _chain, "vendor_rows", "output", "--split-date")
@@ -201,6 +227,8 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "bars", "output")
     add("refresh", _refresh, "bars", "output", "since")
     add("settle", _settle, "log", "bars", "output")
+    add("backfill", _backfill, "log", "bars", "models", "output")
+    add("point-in-time", _point_in_time, "bars", "output")
     add("retrain", _retrain, "bars", "models")
     add("run", _run, "plan", "data_dir", "--output")
     return parser

@@ -1,15 +1,19 @@
 """Strict reading of JSON message payloads with Spark's own parser.
 
-Left to itself, `from_json` has two gaps, which small edits to the text close before it is parsed:
+Left to itself, `from_json` has three gaps, which small edits to the text close before it is parsed:
 
 * It ignores whatever follows the first value. So the payload goes into an array ahead of an end marker, and finding
-  the marker in second place shows that the payload was exactly one value.
+  the marker in second place shows that the payload was exactly one value. Array and marker have a random name, which
+  no payload can forge.
+* It takes `+INF`, `-INF` and `+Infinity` for numbers. So a letter of these is spelled as an escape, which means the
+  same inside a string and is an error outside.
 * It reports a mistyped field just like broken JSON, and in a text field it cannot tell "308.5" from 308.5. So
   `parse_tokens` puts a space after every double quote. Outside strings that is harmless; inside, every quoted value
   now starts with a space, which no other value does. All fields can then be declared as text, so that none is ever
   mistyped, and still reveal their JSON type. A value read this way is called a token here.
 """
 
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -18,7 +22,8 @@ from pyspark.sql import functions as F
 from barflow.functions.columns import ColumnOrName, as_column
 
 _MARK = " "
-_END = "barflow end of payload"
+_END = f"end_{secrets.token_hex(8)}"
+_ESCAPED = {"INF": r"IN\u0046", "+Inf": r"+\u0049nf"}
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "broken"}
 
 # JSON types by the first character of a token. The parser hands bare NaN and infinities back in quotes.
@@ -38,8 +43,8 @@ def parse_tokens(payload: ColumnOrName, keys: Iterable[str] | None = None) -> Co
 
 def parsed_object(parsed: str) -> Column:
     """The object in a column made by either parse; null unless the payload was one complete UTF-8 JSON object."""
-    is_complete = f"{parsed}.broken IS NULL AND get({parsed}.items, 1)['{_END}'] IS NOT NULL"
-    return F.expr(f"if({is_complete}, get({parsed}.items, 0), NULL)")
+    is_complete = f"{parsed}.broken IS NULL AND get({parsed}.{_END}, 1)['{_END}'] IS NOT NULL"
+    return F.expr(f"if({is_complete}, get({parsed}.{_END}, 0), NULL)")
 
 
 def token_value(tokens: str, key: str, data_type: str) -> Column:
@@ -77,8 +82,10 @@ def _struct_of(types: Mapping[str, str]) -> str:
 
 
 def _parse(text: Column, body_type: str) -> Column:
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    return F.from_json(wrapped, f"items array<{body_type}>, broken string", _OPTIONS)
+    for spelling, escaped in _ESCAPED.items():
+        text = F.replace(text, F.lit(spelling), F.lit(escaped))
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    return F.from_json(wrapped, f"{_END} array<{body_type}>, broken string", _OPTIONS)
 
 
 def _token_type(token: Column) -> Column:

@@ -22,6 +22,11 @@ def utc_month(instant: ColumnOrName) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def month_number(instant: ColumnOrName) -> Column:
+    """An instant's UTC month as a number such as 202403."""
+    return F.year(utc_date(instant)) * 100 + F.month(utc_date(instant))
+
+
 def utc_week(instant: ColumnOrName) -> Column:
     """The Monday of an instant's UTC week."""
     return F.trunc(utc_date(instant), "week")

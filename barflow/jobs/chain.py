@@ -9,6 +9,7 @@ from barflow.jobs.publish import publish
 from barflow.jobs.train import train
 from barflow.operators.features import RATIO_TRAINING
 from barflow.operators.splits import SPLIT_DATE
+from barflow.sources.runs import new_run
 from barflow.sources.topics import FolderTopic
 from barflow.streaming.scoring import LiveScoring
 
@@ -16,11 +17,14 @@ from barflow.streaming.scoring import LiveScoring
 def run_all(spark: SparkSession, input_path: str, output_dir: str, split_date: dt.date = SPLIT_DATE) -> DataFrame:
     """Prepare vendor rows, train on the earlier bars, publish the later ones, score them as a stream.
 
-    Each stage reads what the one before wrote under `output_dir`, and an error ends the run there. A rerun resumes
-    the stream, so it scores only bars that are new. Returns the table of predictions.
+    Each stage reads what the one before wrote under `output_dir`, and an error ends the run there. Topic and
+    predictions follow from this run's files and model, so they lie in a run folder of their own under `live/`: a rerun
+    gives what a first run on its input would, and doubles nothing. Returns the table of predictions.
     """
-    model_dir, topic = f"{output_dir}/models", FolderTopic(f"{output_dir}/topic")
+    model_dir = f"{output_dir}/models"
     prepared = prepare(spark, input_path, f"{output_dir}/prepared", split_date, newest_only=True)
     train(spark, prepared.training_dir, model_dir, RATIO_TRAINING)
-    publish(spark, prepared.simulation_dir, topic)
-    return LiveScoring(spark, f"{output_dir}/scoring", model_dir).catch_up(topic)
+    with new_run(spark, f"{output_dir}/live") as folder:
+        topic = FolderTopic(f"{folder}/topic")
+        publish(spark, prepared.simulation_dir, topic)
+        return LiveScoring(spark, folder, model_dir).catch_up(topic)

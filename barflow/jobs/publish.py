@@ -1,31 +1,66 @@
-"""Publishing stored bars to the live topic."""
+"""Publishing stored bars and ticks to the live topic."""
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
-from barflow.functions.times import message_date
+from barflow.functions.times import message_date, utc_text
 from barflow.operators.messages import bar_payload
 from barflow.operators.ordered import OrderedRows
 from barflow.operators.slices import Extent, tasks_for
-from barflow.schemas import BAR_ORDER, SERIES_KEY
+from barflow.schemas import BAR_KEY, BAR_NUMBERS, BAR_ORDER, SERIES_KEY
 from barflow.sources.tables import read_bars
 from barflow.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+_SENT = "series_id bigint, bar_ts timestamp, bar_id bigint, received_at timestamp, payload binary"
+
 
 def publish(spark: SparkSession, input_path: str, topic: Topic) -> int:
-    """Send every bar as a JSON message, each series in time order, and return the number of messages.
+    """Send bars as JSON messages, each series in time order, and return the number of messages that were sent.
 
-    A record takes the bar's id and time. In a folder it also keeps its `seq_no` in the series and its `date_text`.
+    A record arrives now and takes the bar's id. A folder topic also keeps its bar's time, its `seq_no` in the series
+    and its `date_text`, and so knows what it holds: a bar is sent again only if its values have changed, as a new
+    record with an id of its own.
     """
-    bars = read_bars(spark, input_path)
-    extent = Extent.of(bars)
-    series = OrderedRows.of(bars, SERIES_KEY, BAR_ORDER, extent=extent)
+    return _send(read_bars(spark, input_path), SERIES_KEY, message_date("bar_ts"), topic)
+
+
+def publish_ticks(ticks: DataFrame, topic: Topic) -> int:
+    """`publish` for the index, whose messages have no key, always spell the time of day, and hold price and volume."""
+    ids = named(bar_id="tick_id", series_id="bigint(NULL)", bar_ts="tick_ts")
+    return _send(ticks.select(*ids, "price", "volume"), (), utc_text("bar_ts"), topic)
+
+
+def _send(bars: DataFrame, keys: tuple[str, ...], date_text: Column, topic: Topic) -> int:
+    spark, extent = bars.sparkSession, Extent.of(bars)
+    series = OrderedRows.of(bars, keys, BAR_ORDER, extent=extent)
     in_order = series.in_task_order(tasks_for(spark, extent.n_rows)).numbered("seq_no", counted_in=bars).to_frame()
-    record = named(message_id="bar_id", received_at="bar_ts", payload=bar_payload().cast("binary"))
-    topic.send(in_order.select("series_id", *record, "seq_no", message_date("bar_ts").alias("date_text")))
-    log.info("published %d messages", extent.n_rows)
-    return extent.n_rows
+    payload = bar_payload(date_text, [name for name in BAR_NUMBERS if name in bars.columns])
+    # Readers go by the time of arrival, so it advances by a microsecond with each bar of a series.
+    arrival = f"timestamp_micros({topic.clock(spark)}L + seq_no)"
+    record = named(message_id="bar_id", received_at=arrival, payload=payload.cast("binary"), date_text=date_text)
+    records = in_order.select(*BAR_KEY, "bar_id", "seq_no", *record)
+    if (sent := topic.sent(spark, _SENT)) is not None:
+        records = _news(records, sent.where(_within_span_of(bars)))
+    n_sent = topic.send(records)
+    log.info("published %d messages; %d bars were in the topic already", n_sent, extent.n_rows - n_sent)
+    return n_sent
+
+
+def _within_span_of(bars: DataFrame) -> Column:
+    """A filter that skips the files of earlier sends that covered other times."""
+    span = bars.selectExpr("unix_micros(min(bar_ts))", "unix_micros(max(bar_ts))").first()
+    return F.col("bar_ts").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+
+
+def _news(records: DataFrame, sent: DataFrame) -> DataFrame:
+    """The records whose bar was never sent, or was last sent with another payload."""
+    bar = F.struct(*BAR_KEY, "bar_id")
+    last_sent = sent.groupBy(bar.alias("bar")).agg(F.max_by(F.xxhash64("payload"), "received_at").alias("digest"))
+    news = records.join(last_sent, bar == F.col("bar"), "left").where("digest IS DISTINCT FROM xxhash64(payload)")
+    renumbered = news.withColumn("message_id", F.expr("if(digest IS NULL, bar_id, xxhash64(bar, received_at))"))
+    return renumbered.select(records.columns).orderBy("series_id", "seq_no")

@@ -22,6 +22,12 @@ def last_n_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n
     return rows.withColumn("_age", F.row_number().over(newest_first)).where(f"_age <= {n}").drop("_age")
 
 
+def last_n_distinct(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
+    """`last_n_per_key` for rows that may have copies. These are dropped after the limit, in the same shuffle."""
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_age", F.dense_rank().over(newest_first)).where(f"_age <= {n}").drop("_age").distinct()
+
+
 def _pick(
     extreme: Callable[[Column], Column],
     rows: DataFrame,

@@ -1,12 +1,14 @@
 """Bars as JSON messages, and back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named, with_costly
 from barflow.functions.numbers import finite_columns
 from barflow.functions.payloads import parse_tokens, parse_typed, parsed_object, token_value
-from barflow.functions.times import message_date, parse_message_date
+from barflow.functions.times import parse_message_date
 from barflow.functions.vendor_text import suffixed_volume
 from barflow.schemas import PUBLIC_NAMES
 
@@ -26,10 +28,10 @@ _FAULT = """
     END"""
 
 
-def bar_payload() -> Column:
-    """A bar as one line of strictly valid JSON, in which a missing or non-finite number is null."""
-    numbers = {PUBLIC_NAMES[name]: number for name, number in finite_columns(PUBLIC_NAMES).items()}
-    return F.to_json(F.struct(*named(Date=message_date("bar_ts"), **numbers)), {"ignoreNullFields": "false"})
+def bar_payload(date_text: Column, columns: Sequence[str]) -> Column:
+    """These numbers of a bar as one line of strictly valid JSON, in which a missing or non-finite number is null."""
+    numbers = {PUBLIC_NAMES[name]: number for name, number in finite_columns(columns).items()}
+    return F.to_json(F.struct(*named(Date=date_text, **numbers)), {"ignoreNullFields": "false"})
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     is the first reason why the message is no usable bar, or null.
     """
     numbers = [f"_{key}" for key in MESSAGE_SCHEMA if key != "Date"]
-    fields = _with_fields(records).withColumn("_Vol", suffixed_volume("_Vol")).withColumns(finite_columns(numbers))
+    fields = _with_fields(records).withColumns(finite_columns(numbers))
     bars = with_costly(
         fields,
         decoded="_is_object",
@@ -55,8 +57,11 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    """Add `_is_object` and a column `_<key>` for each key. Only what fails the typed parse is parsed again."""
-    second_try = F.when(F.isnull("_typed"), parse_tokens("payload", MESSAGE_SCHEMA))
+    """Add `_is_object` and a column `_<key>` for each key. Only what the typed parse leaves open is parsed again.
+
+    That includes a Vol with an exponent, which is a number if it was bare and junk if it was quoted.
+    """
+    second_try = F.when(F.expr("_typed IS NULL OR _typed.Vol ILIKE '%e%'"), parse_tokens("payload", MESSAGE_SCHEMA))
     parsed = (
         with_costly(records, _typed=parse_typed("payload", MESSAGE_SCHEMA))
         .withColumn("_typed", parsed_object("_typed"))
@@ -67,4 +72,6 @@ def _with_fields(records: DataFrame) -> DataFrame:
         f"_{key}": F.coalesce(f"_typed.{key}", token_value("_tokens", key, data_type))
         for key, data_type in MESSAGE_SCHEMA.items()
     }
+    fields["_Vol"] = F.coalesce(token_value("_tokens", "Vol", "double"), suffixed_volume("_vol_text"))
+    parsed = parsed.withColumn("_vol_text", F.coalesce("_typed.Vol", token_value("_tokens", "Vol", "string")))
     return parsed.select(*records.columns, *named(_is_object="_typed IS NOT NULL OR _tokens IS NOT NULL", **fields))

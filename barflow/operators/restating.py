@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
+from barflow.functions.times import month_number
 from barflow.operators.features import FEATURE_REACH, Recipe, with_features
 from barflow.operators.joins import join_per_key
 from barflow.schemas import SERIES_KEY
@@ -36,6 +37,23 @@ def near_changes(
     return ranked.where(f"_rank <= {sum(FEATURE_REACH)}").select(stored.columns)
 
 
+def months_near(sizes: DataFrame, changed: DataFrame) -> list[int]:
+    """The months that hold a bar within one window's length of a changed one. The calendar bounds their number.
+
+    `sizes` has a row for every series and `month` with bars, and says that there are at least `least_bars` of them.
+    """
+    marks = changed.select("series_id", *named(month=month_number("bar_ts"), least_bars="0L", is_changed="true"))
+    months = marks.unionByName(sizes, allowMissingColumns=True).groupBy("series_id", "month")
+    in_order = "PARTITION BY series_id ORDER BY month"
+    placed = months.agg(*named(n="max(least_bars)", is_changed="max(is_changed)")).selectExpr(
+        "*", f"sum(n) OVER ({in_order}) AS so_far"
+    )
+    since_change = f"so_far - n - max(if(is_changed, so_far, NULL)) OVER ({in_order})"
+    until_change = f"min(if(is_changed, so_far - n, NULL)) OVER ({in_order} DESC) - so_far"
+    apart = placed.selectExpr("month", f"least({since_change}, {until_change}) AS bars_between")
+    return apart.where(f"bars_between < {sum(FEATURE_REACH)}").selectExpr("collect_set(month)").first()[0]
+
+
 def with_changes(unchanged: DataFrame, changed: DataFrame) -> DataFrame:
     """Both kinds of bars in one table, told apart by `is_changed`."""
     flagged = unchanged.selectExpr(*changed.columns, "false AS is_changed")

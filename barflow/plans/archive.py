@@ -66,6 +66,6 @@ def publish_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as JSON messages, read back from the topic folder that they were published to."""
     topic = FolderTopic(new_folder(spark, "topic"))
     publish(spark, table_path(data_dir, "price_bars"), topic)
-    schema = "message_id bigint, series_id bigint, seq_no bigint, date_text string, payload binary"
-    messages = spark.read.schema(schema).parquet(topic.path)
-    return messages.selectExpr("message_id AS bar_id", "series_id", "seq_no", "date_text", "string(payload) AS payload")
+    schema = "bar_id bigint, series_id bigint, seq_no bigint, date_text string, payload binary"
+    messages = spark.read.schema(schema).parquet(topic.path, recursiveFileLookup=True)
+    return messages.selectExpr("* EXCEPT (payload)", "string(payload) AS payload")

@@ -1,21 +1,23 @@
-"""Plans on the recorded feed. The streaming ones replay it in order of arrival through the live job."""
+"""Plans on the recorded feed. The streaming ones run it through the live job, in order of arrival if that matters."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.jobs.publish import publish_ticks
 from barflow.operators.features import FEATURES
 from barflow.reports import feed
 from barflow.schemas import BAR_KEY
 from barflow.sources.scratch import new_folder
 from barflow.sources.tables import read_table, table_path
+from barflow.sources.topics import FolderTopic
 from barflow.streaming.features import RestatedFeatures, TrainingRows, WarmFeatures
 from barflow.streaming.history import RejectLog
 from barflow.streaming.job import StreamJob
 from barflow.streaming.landing import DecodedFeed, FirstArrivals, LiveArchive, WeeklyBars
 from barflow.streaming.monitoring import FeedCounts, FeedSessions
 from barflow.streaming.online import OnlineTraining
-from barflow.streaming.replay import recorded_topic
+from barflow.streaming.replay import replay
 from barflow.streaming.scoring import DailySnapshotScoring, LiveAccuracy, LiveScoring, RolloverScoring
 
 
@@ -31,7 +33,7 @@ def feed_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_decode_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed row."""
-    return _replay(spark, data_dir, DecodedFeed)
+    return _in_any_order(spark, data_dir, DecodedFeed)
 
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_approx_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic beside estimates of the distinct series and bars in it."""
-    return _replay(spark, data_dir, FeedCounts)
+    return _in_any_order(spark, data_dir, FeedCounts)
 
 
 def stream_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,20 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, OnlineTraining, table_path(data_dir, "stored_models"))
 
 
-def _replay(spark: SparkSession, data_dir: str, job: Callable[..., StreamJob], *inputs: str) -> DataFrame:
+def stream_score_keyless_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index ticks, published without keys and scored live as the one series that such a feed stands for."""
     folder = new_folder(spark, "stream")
-    topic = recorded_topic(read_table(spark, data_dir, "feed_messages"), f"{folder}/topic")
-    return job(spark, folder, *inputs).catch_up(topic)
+    topic = FolderTopic(f"{folder}/topic")
+    publish_ticks(read_table(spark, data_dir, "index_ticks"), topic)
+    predictions = LiveScoring(spark, folder, table_path(data_dir, "stored_models")).catch_up(topic)
+    return predictions.withColumnRenamed("message_id", "tick_id").drop("series_id", "bar_ts")
+
+
+def _replay(spark: SparkSession, data_dir: str, job: Callable[..., StreamJob], *inputs: str) -> DataFrame:
+    return replay(read_table(spark, data_dir, "feed_messages"), job(spark, new_folder(spark, "stream"), *inputs))
+
+
+def _in_any_order(spark: SparkSession, data_dir: str, job: Callable[..., StreamJob]) -> DataFrame:
+    """Stream the table's own files, for a job whose result does not depend on the order of arrival."""
+    topic = FolderTopic(table_path(data_dir, "feed_messages"), unkeyed_series_id=None)
+    return job(spark, new_folder(spark, "stream")).catch_up(topic)

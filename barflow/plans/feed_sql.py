@@ -10,6 +10,7 @@ from barflow.plans.shared_sql import (
     SERVING_FEATURES,
     TRAINING_FEATURES,
     decimal,
+    finite,
     utc,
     windowed,
 )
@@ -144,6 +145,14 @@ LIVE_SCORES = f"""
 WITH {FEED}
 SELECT message_id, series_id, {BAR_TIME}, price, {SCORES} FROM (SELECT *, {LOG_ODDS} AS z FROM live, {CURRENT_MODEL})"""
 
+TICK_SCORES = f"""
+WITH accepted AS (
+    SELECT tick_id, date_trunc('second', {utc("tick_ts")}) AS bar_ts, price, {finite("volume")} AS volume
+    FROM index_ticks WHERE isfinite(price)
+    QUALIFY row_number() OVER (PARTITION BY bar_ts ORDER BY tick_ts, tick_id) = 1),
+live AS ({windowed("accepted", "bar_ts", "true")})
+SELECT tick_id, {BAR_TIME}, price, {SCORES} FROM (SELECT *, {LOG_ODDS} AS z FROM live, {CURRENT_MODEL})"""
+
 DAILY_SNAPSHOT_SCORES = f"""
 WITH {FEED},
 days AS ({windowed("usable", "bar_ts, message_id", "series_id, arrival_day")})

@@ -9,6 +9,9 @@ readers see the row of the latest batch.
     base-<attempt>/          the first load, if there was one
     batch-7-7-0-<attempt>/   batch 7
     batch-0-15-1-<attempt>/  batches 0 to 15 folded together, so that readers open few folders
+
+A small lookup costs little too. Files are sorted by key and have small pages, which a filter on the key skips, and a
+table of bars can be split into one subfolder `month=<number>/` for each month.
 """
 
 import itertools
@@ -19,7 +22,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barflow.errors import StorageError
+from barflow.functions.times import month_number
 from barflow.operators.latest import last_n_per_key
+from barflow.schemas import BAR_KEY
 from barflow.sources.files import Location, OwnFolder
 
 FOLD_AFTER = 16
@@ -29,6 +35,7 @@ KEEP_FOLDED_SECONDS = 3_600
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 _BATCH = "_batch"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
 
 
 class _Folder(NamedTuple):
@@ -44,13 +51,19 @@ class _Folder(NamedTuple):
 
 
 class BatchTable:
-    """A table that grows by numbered batches from a single writer: upserts if it has `keys`, else appends."""
+    """A table that grows by numbered batches from a single writer: upserts if it has `keys`, else appends.
+
+    A `monthly` table is partitioned by the month of `bar_ts` and sorted by series.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), monthly: bool = False
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        self.monthly = monthly
         self._stored_schema = StructType.fromDDL(f"{schema}, {_BATCH} string")
         self.columns = self._stored_schema.names[:-1]
         self._location = Location(spark, path)
@@ -68,6 +81,14 @@ class BatchTable:
         description.require("table")
         return cls(spark, path, **description.read_json())
 
+    def claim(self, writer: str) -> None:
+        """Tie the table to the stream that numbers its batches. Another one's batches would be taken for retries."""
+        claimed_by = Location(self.spark, f"{self.path}/_writer.json")
+        if not claimed_by.exists():
+            claimed_by.write_json(writer)
+        elif claimed_by.read_json() != writer:
+            raise StorageError(f"{self.path} was written under another checkpoint: restore that, or use a new folder")
+
     def load_once(self, make_rows: Callable[[], DataFrame]) -> None:
         """Fill the table with its first rows, one per key. Once that has succeeded, `make_rows` is not called again."""
         if not self._base():
@@ -91,27 +112,32 @@ class BatchTable:
         self._add(rows.selectExpr(*self.columns, f"'{batch:016d}' AS {_BATCH}"), batch, batch, 0)
         return batch
 
-    def read(self, before: int | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:
+    def read(
+        self, before: int | None = None, only: KeyFilter = lambda rows: rows, months: Sequence[int] | None = None
+    ) -> DataFrame:
         """The table as it is now, or as it was before the batch that is being written.
 
         `only` picks rows by their key columns. It is applied before the versions of a key are brought together, so
-        the rest of the table is not shuffled.
+        the rest of the table is not shuffled. Of a monthly table, only the given `months` are opened.
         """
-        folders = self._folders(before)
-        rows = self._newest(only(self._scan(folders)), len(folders))
-        if base_paths := self._base():
-            base = only(self.spark.read.schema(self._stored_schema).parquet(base_paths[0]))
+        folders, first_load = self._folders(before), self._base()
+        versions = self._scan([folder.name for folder in folders], months)
+        if folders:
+            versions = only(versions)
+        rows = self._newest(versions, len(folders))
+        if first_load:
+            base = only(self._scan(first_load, months))
             if self.keys and folders:
-                base = base.join(only(self._scan(folders)), self.keys, "left_anti")
+                base = base.join(versions, self.keys, "left_anti")
             rows = rows.unionByName(base)
         return rows.selectExpr(*self.columns)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that the latest write, or another that was not folded yet, added."""
-        return self._scan([folder for folder in self._folders() if folder.first == batch == folder.last]).drop(_BATCH)
+        return self._scan([each.name for each in self._folders() if each.first == batch == each.last]).drop(_BATCH)
 
     def _base(self) -> list[str]:
-        return self._location.complete_folders("base-*")
+        return [path.rsplit("/", 1)[1] for path in self._location.complete_folders("base-*")[:1]]
 
     def _folders(self, before: int | None = None) -> list[_Folder]:
         """The fewest complete folders that hold every batch once, oldest first."""
@@ -130,7 +156,10 @@ class BatchTable:
         for times_folded, group in itertools.groupby(folders, key=lambda folder: folder.times_folded):
             alike = list(group)
             if len(alike) >= FOLD_AFTER:
-                self._add(self._newest(self._scan(alike), len(alike)), alike[0].first, alike[-1].last, times_folded + 1)
+                rows = self._newest(self._scan([folder.name for folder in alike]), len(alike))
+                if self.monthly or self.keys:
+                    rows = rows.repartitionByRange(*([month_number("bar_ts"), *BAR_KEY] if self.monthly else self.keys))
+                self._add(rows, alike[0].first, alike[-1].last, times_folded + 1)
                 self._folded_at |= {folder: time.monotonic() for folder in alike if folder in self._written}
         for folder, folded_at in list(self._folded_at.items()):
             if time.monotonic() - folded_at >= KEEP_FOLDED_SECONDS:
@@ -143,17 +172,28 @@ class BatchTable:
 
     def _write_folder(self, rows: DataFrame, name: str) -> OwnFolder:
         folder = OwnFolder(self.spark, f"{self.path}/{name}")
-        rows.write.parquet(folder.path)
+        if self.monthly:
+            by_month = rows.withColumn("month", month_number("bar_ts")).sortWithinPartitions("month", *BAR_KEY)
+            by_month.write.options(**_SMALL_PAGES).parquet(folder.path, partitionBy="month")
+        elif self.keys:
+            rows.sortWithinPartitions(*self.keys).write.options(**_SMALL_PAGES).parquet(folder.path)
+        else:
+            rows.write.parquet(folder.path)
         folder.mark_complete()
         return folder
 
     def _newest(self, versions: DataFrame, n_folders: int) -> DataFrame:
         return last_n_per_key(versions, self.keys, [_BATCH], 1) if self.keys and n_folders > 1 else versions
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        if not folders:
+    def _scan(self, names: Sequence[str], months: Sequence[int] | None = None) -> DataFrame:
+        if names and months is not None:
+            pattern = f"{{{','.join(names)}}}/month={{{','.join(map(str, months))}}}"
+            names = [pattern] if months and self._location.has_match(pattern) else []
+        if not names:
             return self.spark.createDataFrame([], self._stored_schema).limit(0)
-        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{each.name}" for each in folders))
+        paths = (f"{self.path}/{name}" for name in names)
+        return self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
 
     def _describe(self) -> None:
-        Location(self.spark, f"{self.path}/_table.json").write_json({"schema": self.schema, "keys": self.keys})
+        description = {"schema": self.schema, "keys": self.keys, "monthly": self.monthly}
+        Location(self.spark, f"{self.path}/_table.json").write_json(description)

@@ -24,6 +24,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
     def require(self, what: str) -> str:
         """The path, which may hold wildcards, once it is known that something is there."""
         if not self._file_system.globStatus(self._hadoop_path):
@@ -45,10 +48,11 @@ class Location:
         """Like `glob`, for only those folders that are marked as complete."""
         return [mark.removesuffix(f"/{_MARK}") for mark in self.glob(f"{pattern}/{_MARK}")]
 
-    def modified_millis(self, pattern: str, *, only_empty: bool = False) -> dict[str, int]:
-        """The modification time of each matching file below this folder, by its path."""
-        files = (status for status in self._matches(pattern) if not only_empty or not status.getLen())
-        return {status.getPath().toString(): status.getModificationTime() for status in files}
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
+    def modified_millis(self) -> int:
+        return self._file_system.globStatus(self._hadoop_path)[0].getModificationTime()
 
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)
@@ -74,11 +78,10 @@ class OwnFolder(Location):
     def __init__(self, spark: SparkSession, prefix: str) -> None:
         super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
 
-    def hand_over(self, file: str, target: str, modified_millis: int) -> None:
-        """Give one of the folder's files its final time and place."""
-        self._file_system.setTimes(self._as_hadoop_path(file), modified_millis, -1)
-        if not self._file_system.rename(self._as_hadoop_path(file), self._as_hadoop_path(target)):
-            raise StorageError(f"cannot move {file} to {target}")
+    def hand_over(self, target: str, part: str = "") -> None:
+        """Move the folder, or one of its subfolders, to its final place in one step."""
+        if not self._file_system.rename(self._as_hadoop_path(f"{self.path}/{part}"), self._as_hadoop_path(target)):
+            raise StorageError(f"cannot move {self.path}/{part} to {target}")
 
     def delete(self) -> None:
         self._file_system.delete(self._hadoop_path, True)

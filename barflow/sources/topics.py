@@ -5,20 +5,23 @@ arrive in the order of (received_at, message_id). Senders number their records i
 together with the series tell one record from another.
 """
 
-import itertools
 import time
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
 from barflow.schemas import ARRIVAL_ORDER, TABLES
+from barflow.session import JOB_SETTINGS, temporary_settings
 from barflow.sources.files import Location, OwnFolder
 from barflow.sources.scratch import materialize
 
 MAX_RECORDS_PER_FILE = 1_000_000
+# A sender that knows only one series gives its records no key. They are read as this series unless another is named.
+UNKEYED_SERIES = -1
 
 _SCHEMA = TABLES["feed_messages"]
 _KAFKA_PREFIX = "kafka://"
@@ -27,52 +30,67 @@ _OFFSET_BITS = 48
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of records. A micro-batch takes all new files, or the oldest `files_per_batch` of them."""
+    """Parquet files of records, directly in a folder or in segments below it.
+
+    A segment appears as a whole, by one rename, and a micro-batch takes everything that is new. So no order rests on
+    the names or times of files. Where a folder's rename is not atomic, as on S3, send only while no job is reading.
+
+    `unkeyed_series_id` is the series of records without a key; with None they have none, and jobs reject them.
+    """
 
     path: str
-    files_per_batch: int | None = None
+    unkeyed_series_id: int | None = UNKEYED_SERIES
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All records, from the earliest on."""
-        reader = spark.readStream.schema(_SCHEMA)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(Location(spark, self.path).require("topic"))
-
-    def send(self, records: DataFrame) -> None:
-        """Append records that list each series in order, from their first partition to their last.
-
-        Tasks finish in any order, so their files are written aside and then enter the topic one by one: neither a
-        running reader nor a stop can upset a series' order. Records that the topic already holds are left out, so
-        sending again doubles nothing.
-        """
-        spark = records.sparkSession
-        earlier_files = Location(spark, self.path).modified_millis("*.parquet")
-        if earlier_files:
-            sent = spark.read.schema(_SCHEMA).parquet(self.path)
-            is_same = [records[name].eqNullSafe(sent[name]) for name in (*ARRIVAL_ORDER, "series_id")]
-            records = records.join(sent, is_same, "left_anti").orderBy(*ARRIVAL_ORDER)
+        location = Location(spark, self.path)
+        path = location.require("topic")
+        if location.is_file():
+            # Spark streams a single file only as the match of a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        records = spark.readStream.schema(_SCHEMA).parquet(path, recursiveFileLookup=True)
+        return records.withColumn("series_id", F.coalesce("series_id", F.lit(self.unkeyed_series_id)))
+
+    def sent(self, spark: SparkSession, schema: str) -> DataFrame | None:
+        """These columns of all records that `send` has added; None if there are none."""
+        if not Location(spark, self.path).has_match("segment-*"):
+            return None
+        return spark.read.schema(schema).parquet(f"{self.path}/segment-*", recursiveFileLookup=True)
+
+    def clock(self, spark: SparkSession) -> int:
+        """The present in microseconds since 1970, but never before the arrival of a record that was sent."""
+        latest = Location(spark, f"{self.path}/_clock.json")
+        return max(time.time_ns() // 1_000, latest.read_json() if latest.exists() else 0)
+
+    def send(self, records: DataFrame) -> int:
+        """Append records, with any further columns, as one segment, and return their number."""
+        spark, written = records.sparkSession, Observation()
         outbox = OwnFolder(spark, f"{self.path}/_outbox")
-        records.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(outbox.path)
+        observed = records.observe(written, *named(n="count(*)", last="unix_micros(max(received_at))"))
+        with temporary_settings(spark, JOB_SETTINGS):
+            observed.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(outbox.path)
+        if not written.get["n"]:
+            outbox.delete()
+            return 0
+        Location(spark, f"{self.path}/_clock.json").write_json(max(written.get["last"], self.clock(spark)))
+        self.add_segment(outbox)
+        return written.get["n"]
 
-        # Spark reads files in the order of their modification times.
-        start = max([time.time_ns() // 1_000_000, *earlier_files.values()]) + 1
-        for millis, file in enumerate(sorted(outbox.glob("*.parquet"), key=_written_order), start):
-            outbox.hand_over(file, f"{self.path}/part-{millis}.parquet", millis)
-        outbox.delete()
+    def add_segment(self, folder: OwnFolder, part: str = "") -> None:
+        """Move a folder of records, or a subfolder of it, into the topic."""
+        folder.hand_over(f"{self.path}/segment-{time.time_ns()}-{uuid.uuid4().hex}", part)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic keyed by series id. Needs Spark's Kafka connector on the class path.
 
-    `unkeyed_series_id` is the series of records without a key, for senders that know only one series. `options` go to
-    the connector as they are.
+    `unkeyed_series_id` is as for a `FolderTopic`. `options` go to the connector as they are.
     """
 
     servers: str
     name: str
-    unkeyed_series_id: int | None = None
+    unkeyed_series_id: int | None = UNKEYED_SERIES
     options: dict[str, str] = field(default_factory=dict)
 
     def read_options(self, n_cores: int) -> dict[str, str]:
@@ -99,10 +117,19 @@ class KafkaTopic:
         options = self.read_options(spark.sparkContext.defaultParallelism)
         return self.from_kafka(spark.readStream.format("kafka").options(**options).load())
 
-    def send(self, records: DataFrame) -> None:
-        """Send records that are ordered as for `FolderTopic.send`, each at least once."""
-        for wave in self.to_kafka(records):
+    def sent(self, spark: SparkSession, schema: str) -> None:
+        """Kafka keeps nothing beside key and value, so what was sent is not known."""
+
+    def clock(self, spark: SparkSession) -> int:
+        """The present in microseconds since 1970."""
+        return time.time_ns() // 1_000
+
+    def send(self, records: DataFrame) -> int:
+        """Send records that have a `seq_no` within their series, each at least once, and return their number."""
+        staged = materialize(records)
+        for wave in self.to_kafka(staged):
             wave.write.format("kafka").options(**self.write_options()).save()
+        return staged.count()
 
     def from_kafka(self, rows: DataFrame) -> DataFrame:
         """The connector's rows as records. Partition and offset make an id that rises within each series."""
@@ -116,15 +143,15 @@ class KafkaTopic:
             )
         )
 
-    def to_kafka(self, records: DataFrame, files_per_wave: int = 64) -> Iterator[DataFrame]:
-        """Records as the connector's rows, in waves that must be sent one after the other.
+    def to_kafka(self, records: DataFrame, per_wave: int = 8 * MAX_RECORDS_PER_FILE) -> Iterator[DataFrame]:
+        """Stored records as the connector's rows, in waves that must be sent one after the other.
 
-        Kafka keeps order only per sender, so within a wave one task sends each series. The size of a wave bounds
-        what that task has to sort.
+        Kafka keeps order only per sender, so within a wave one task sends each series. A wave takes the next
+        `per_wave` records of every series: that bounds the task, and short series never wait for a long one.
         """
-        staged = materialize(records, max_rows_per_file=MAX_RECORDS_PER_FILE)
-        for files in itertools.batched(sorted(staged.inputFiles(), key=_written_order), files_per_wave):
-            wave = records.sparkSession.read.schema(_SCHEMA).parquet(*files)
+        (longest,) = records.selectExpr("coalesce(max(seq_no), 0)").first()
+        for done in range(0, longest, per_wave):
+            wave = records.where(f"seq_no > {done} AND seq_no <= {done + per_wave}")
             in_order = wave.repartition("series_id").sortWithinPartitions(*ARRIVAL_ORDER)
             yield in_order.selectExpr("string(series_id) AS key", "payload AS value")
 
@@ -132,17 +159,11 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def topic_at(address: str, unkeyed_series_id: int | None = None) -> Topic:
+def topic_at(address: str, unkeyed_series_id: int | None = UNKEYED_SERIES) -> Topic:
     """The topic at `kafka://host:port,host:port/name`; any other address is a folder."""
     if not address.startswith(_KAFKA_PREFIX):
-        return FolderTopic(address)
+        return FolderTopic(address, unkeyed_series_id)
     servers, _, name = address.removeprefix(_KAFKA_PREFIX).partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {address}")
     return KafkaTopic(servers, name, unkeyed_series_id)
-
-
-def _written_order(path: str) -> tuple[int, int]:
-    """The number of the task that wrote a file, and of the file within the task: `part-00007-<job>-c002.parquet`."""
-    _, task, *_, file = path.rsplit("/", 1)[1].split(".")[0].split("-")
-    return int(task), int(file.removeprefix("c"))

@@ -1,19 +1,22 @@
 """Feature tables that grow from the live feed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barflow.functions.columns import named
 from barflow.functions.numbers import finite_columns
-from barflow.operators.features import FEATURES_DDL, SERVING, TRAINING
-from barflow.operators.latest import last_per_key
-from barflow.operators.restating import near_changes, restated_features, with_changes
-from barflow.schemas import ARRIVAL_ORDER, BAR_KEY
+from barflow.functions.times import month_number
+from barflow.operators.features import FEATURE_REACH, FEATURES_DDL, SERVING, TRAINING
+from barflow.operators.joins import join_per_key
+from barflow.operators.latest import last_n_per_key, last_per_key
+from barflow.operators.restating import months_near, near_changes, restated_features
+from barflow.schemas import ARRIVAL_ORDER, BAR_KEY, SERIES_KEY
 from barflow.sources.tables import read_bars
-from barflow.streaming.history import LIVE_ORDER, ForwardJob, live_features, settling_day
+from barflow.streaming.history import LIVE_BAR_SCHEMA, LIVE_ORDER, ForwardJob, live_features, settling_day
 from barflow.streaming.job import Batch, Changes, MicroBatchJob
 
 _FEATURE_ROW = f"message_id bigint, series_id bigint, bar_ts timestamp, price double, {FEATURES_DDL}"
+_REACH = sum(FEATURE_REACH)
 
 
 class TrainingRows(ForwardJob):
@@ -50,15 +53,44 @@ class WarmFeatures(ForwardJob):
 class RestatedFeatures(MicroBatchJob):
     """Keeps `features` equal to the scoring features of the newest version of every bar, however late it came.
 
-    A batch rewrites its own bars and their neighbours, whose windows they enter.
+    A batch rewrites its own bars and their neighbours, whose windows they enter. For new and recent bars, these are
+    in the table `tails`, which holds the last forty of each series. Only for older ones is `features` itself read, and
+    there only the months around them, as told by the table `months`.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.output = self.table("features", f"{_FEATURE_ROW}, volume double", BAR_KEY)
+        self.output = self.table("features", f"{_FEATURE_ROW}, volume double", BAR_KEY, monthly=True)
+        self.tails = self.table("tails", f"series_id bigint, bars array<struct<{LIVE_BAR_SCHEMA}>>", SERIES_KEY)
+        self.months = self.table("months", "series_id bigint, month int, least_bars bigint", ("series_id", "month"))
 
     def changes(self, batch: Batch) -> Changes:
-        changed = batch.keep(last_per_key(batch.usable, BAR_KEY, ARRIVAL_ORDER).drop("received_at"))
-        is_near = partial(near_changes, changed=changed, max_series=batch.n_series)
-        unchanged = self.output.read(before=batch.number, only=is_near).join(changed, list(BAR_KEY), "left_anti")
-        return {self.output: restated_features(batch.keep(with_changes(unchanged, changed)), SERVING, LIVE_ORDER)}
+        tails = self.tails.read(before=batch.number, only=batch.of_its_series)
+        stored = tails.selectExpr("series_id", "inline(bars)")
+        if batch.number:
+            stored = stored.unionByName(self._around_old_bars(batch, tails).select(stored.columns))
+        # Stored bars have no time of arrival, so any message takes their place.
+        versions = batch.usable.unionByName(stored, allowMissingColumns=True)
+        newest = last_per_key(versions, BAR_KEY, ARRIVAL_ORDER)
+        bars = batch.keep(newest.selectExpr(*stored.columns, "received_at IS NOT NULL AS is_changed"))
+
+        recent = last_n_per_key(bars, SERIES_KEY, LIVE_ORDER, 2 * _REACH).groupBy(*SERIES_KEY)
+        by_month = bars.groupBy("series_id", month_number("bar_ts").alias("month"))
+        return {
+            self.output: restated_features(bars, SERVING, LIVE_ORDER),
+            self.tails: recent.agg(F.collect_list(F.struct(*stored.columns[1:])).alias("bars")),
+            self.months: by_month.agg(*named(least_bars="count(*)", has_news="max(is_changed)")).where("has_news"),
+        }
+
+    def _around_old_bars(self, batch: Batch, tails: DataFrame) -> DataFrame:
+        """The stored neighbours of those bars that do not have a whole window of their series' tail before them."""
+        full = tails.where(f"size(bars) = {2 * _REACH}")
+        horizons = full.selectExpr("series_id", f"element_at(sort_array(bars.bar_ts), {_REACH}) AS horizon")
+        old = join_per_key(batch.usable, horizons, SERIES_KEY, max_keys=batch.n_series).where("bar_ts <= horizon")
+        old = batch.keep(old.select(*BAR_KEY))
+        sizes = self.months.read(before=batch.number, only=batch.of_its_series)
+        return self.output.read(
+            before=batch.number,
+            only=lambda rows: near_changes(batch.of_its_series(rows), old, max_series=batch.n_series),
+            months=[] if old.isEmpty() else months_near(sizes, old),
+        )

@@ -1,5 +1,6 @@
 """Series that only move forward: accepting each new bar once, and carrying enough history for its windows."""
 
+import logging
 from abc import abstractmethod
 from collections.abc import Callable
 
@@ -12,8 +13,11 @@ from barflow.operators.features import LONG_WINDOW, Recipe, with_features
 from barflow.operators.latest import last_n_per_key
 from barflow.operators.ordered import OrderedRows, WindowColumns, running_max
 from barflow.schemas import ARRIVAL_ORDER, SERIES_KEY
+from barflow.sources.scratch import cached
 from barflow.streaming.job import RECORD, REJECTS_SCHEMA, Batch, Changes, MicroBatchJob
 
+log = logging.getLogger(__name__)
+
 LIVE_ORDER = ("bar_ts", "message_id")
 LIVE_BAR_SCHEMA = "message_id bigint, bar_ts timestamp, price double, volume double"
 
@@ -28,7 +32,8 @@ class ForwardJob(MicroBatchJob):
     """A job on the accepted bars: usable messages whose time is later than all that their series has accepted.
 
     The table `history` holds each series' last twenty accepted bars. With `keeps_rejects`, every other message goes
-    to the table `rejects` with its reason and untouched payload.
+    to the table `rejects` with its reason and untouched payload. Each batch logs how many messages it accepted and
+    rejected, as a warning if it accepted none.
     """
 
     keeps_rejects = False
@@ -47,7 +52,8 @@ class ForwardJob(MicroBatchJob):
         """The job's own changes, given the batch's accepted bars, flagged `is_new`, and the history of their series."""
 
     def changes(self, batch: Batch) -> Changes:
-        judged = batch.keep(self._judge(batch))
+        judged = batch.caches.enter_context(cached(self._judge(batch)))
+        _report(judged, batch)
         bars = judged.where("reason IS NULL").drop("reason", "newest_ts", "payload")
         changes = {self.history: self.tails(bars)}
         if self.keeps_rejects:
@@ -101,6 +107,15 @@ class RejectLog(ForwardJob):
         return {}
 
 
+def _report(judged: DataFrame, batch: Batch) -> None:
+    """Count the verdicts, which also fills the cache of the judged rows."""
+    faults = batch.messages.where("fault IS NOT NULL").selectExpr(RECORD, "fault").distinct().select("fault")
+    rejected = dict(judged.where("is_new").select("reason").union(faults).groupBy("reason").count().collect())
+    accepted = rejected.pop(None, 0)
+    level, reasons = logging.INFO if accepted else logging.WARNING, dict(sorted(rejected.items()))
+    log.log(level, "batch %d: %d accepted, %d rejected %s", batch.number, accepted, sum(rejected.values()), reasons)
+
+
 def live_features(bars: DataFrame, batch: Batch, recipe: Recipe, also: WindowColumns | None = None) -> DataFrame:
     """The features of the bars that `ForwardJob.on_accepted` receives."""
     return with_features(bars, recipe, order=LIVE_ORDER, also=also, extent=batch.extent)

@@ -1,18 +1,19 @@
 """What all jobs on the live feed share: starting, resuming, and writing each micro-batch's changes once."""
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barflow.functions.columns import named, nested_literal
-from barflow.functions.times import utc_date
+from barflow.functions.columns import named
+from barflow.functions.times import month_number, utc_date
 from barflow.operators.joins import with_keys_in
 from barflow.operators.messages import decode_messages
 from barflow.operators.slices import Extent, rows_per_slice
@@ -32,6 +33,9 @@ REJECTS_SCHEMA = (
 # What copies of a record, and only they, have in common. It sorts in the order of arrival.
 RECORD = "array(unix_micros(received_at), message_id, series_id)"
 
+# The ids of so many series still make a filter that Parquet can check against its page statistics.
+_MAX_LISTED_SERIES = 500
+
 Changes = dict[BatchTable, DataFrame]
 
 
@@ -44,6 +48,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
+        self._tables: list[BatchTable] = []
 
     @abstractmethod
     def writer(self, records: DataFrame) -> DataStreamWriter:
@@ -58,12 +63,18 @@ class StreamJob(ABC):
         self._resume(topic, availableNow=True).awaitTermination()
         return self.output.read()
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), *, monthly: bool = False) -> BatchTable:
         """One of the job's tables: it takes upserts if it has `keys`, else appends."""
-        return BatchTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
+        self._tables.append(BatchTable(self.spark, f"{self.output_dir}/{name}", schema, keys, monthly))
+        return self._tables[-1]
 
     def _resume(self, topic: Topic, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer(topic.read_stream(self.spark)).trigger(**trigger)
+        identity = Location(self.spark, f"{self.output_dir}/checkpoint/stream.json")
+        if not identity.exists():
+            identity.write_json(uuid.uuid4().hex)
+        for table in self._tables:
+            table.claim(identity.read_json())
         with temporary_settings(self.spark, self.settings):
             return writer.start(checkpointLocation=f"{self.output_dir}/checkpoint")
 
@@ -81,7 +92,6 @@ class Batch:
     n_series: int
     first_arrival: int
     last_arrival: int
-    last_record: list[int | None]
     caches: ExitStack
 
     @classmethod
@@ -89,14 +99,14 @@ class Batch:
         """Decode and size up the messages in one pass; None if there are none."""
         messages = caches.enter_context(cached(messages))
         per_series = messages.groupBy("series_id").agg(
-            *named(n="count(*)", first="min(received_at)", last=f"max({RECORD})")
+            *named(n="count(*)", first="min(received_at)", last="max(received_at)")
         )
         ((n_rows, longest, n_series, first, last),) = per_series.selectExpr(
-            "sum(n)", "max(n)", "count(*)", "unix_micros(min(first))", "max(last)"
+            "sum(n)", "max(n)", "count(*)", "unix_micros(min(first))", "unix_micros(max(last))"
         ).collect()
         if not n_rows:
             return None
-        return cls(number, messages, Extent(n_rows, longest), n_series, first, last[0], last, caches)
+        return cls(number, messages, Extent(n_rows, longest), n_series, first, last, caches)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several tables need. It is done at once, or the tables' writes would each compute them."""
@@ -105,9 +115,16 @@ class Batch:
         return kept
 
     def of_its_series(self, rows: DataFrame) -> DataFrame:
-        """The rows of those series that have a message in the batch."""
+        """The rows of those series that have a message in the batch. If these are few, no others are even read."""
+        if self.n_series <= _MAX_LISTED_SERIES:
+            return rows.where(self._is_listed_series)
         return with_keys_in(rows, self.messages.select("series_id"), self.n_series)
 
+    @cached_property
+    def _is_listed_series(self) -> str:
+        ((series,),) = self.messages.selectExpr("collect_set(series_id)").collect()
+        return f"series_id IN ({', '.join(f'{each}L' for each in series) or 'NULL'})"
+
     @property
     def first_day(self) -> Column:
         """The UTC day on which the first message arrived, as a constant that filters push down to the scan."""
@@ -141,11 +158,18 @@ class MicroBatchJob(StreamJob):
     Spark's state store would give each series to one task. With batch operators, a busy series is sliced like any
     long one, and live features come from the very code that training uses. A job reads its tables as they were
     before the batch, and its changes are written under the batch's number, so a retried batch changes nothing.
+
+    A topic may deliver records again. The table `received` lists all that were handled, and is consulted only when a
+    batch reaches back to an arrival time that an earlier one has passed.
     """
 
     # The columns of a decoded message that the job reads, beside its ids and time of arrival.
     needs: Sequence[str] = ("fault", "bar_ts", "price", "volume")
 
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        super().__init__(spark, output_dir)
+        self.received = self.table("received", "series_id bigint, received_at timestamp, message_id bigint")
+
     @abstractmethod
     def changes(self, batch: Batch) -> Changes:
         """The rows that a micro-batch, which is never empty, adds to each of the job's tables."""
@@ -155,17 +179,28 @@ class MicroBatchJob(StreamJob):
         return messages.selectExpr("series_id", *ARRIVAL_ORDER, *self.needs).writeStream.foreachBatch(self._handle)
 
     def _handle(self, messages: DataFrame, number: int) -> None:
-        # Copies of a record arrive together, so only the last message of the batch before can show up again.
-        last_record = self._last_message(number - 1).read_json() if number else []
-        messages = messages.where(F.expr(RECORD) != nested_literal(last_record, "array<bigint>"))
+        reached = self._reached(number - 1).read_json() if number else None
         with ExitStack() as caches:
-            if batch := Batch.of(number, messages, caches):
-                writes = [partial(table.write, rows, number) for table, rows in self.changes(batch).items()]
-                run_together(self.spark, *writes)
-                last_record = batch.last_record
+            batch = Batch.of(number, messages, caches)
+            if batch and reached is not None and batch.first_arrival <= reached:
+                batch = Batch.of(number, self._not_received_before(batch), caches)
+            if batch:
+                changes = self.changes(batch) | {self.received: batch.messages}
+                run_together(self.spark, *(partial(table.write, rows, number) for table, rows in changes.items()))
+                reached = batch.last_arrival if reached is None else max(reached, batch.last_arrival)
                 log.info("batch %d: %d messages of %d series", number, batch.extent.n_rows, batch.n_series)
-        self._last_message(number).write_json(last_record)
+        self._reached(number).write_json(reached)
+
+    def _not_received_before(self, batch: Batch) -> DataFrame:
+        span = f"received_at BETWEEN timestamp_micros({batch.first_arrival}L) AND timestamp_micros({batch.last_arrival}L)"
+        known = self.received.read(before=batch.number).where(span).selectExpr(f"{RECORD} AS known").distinct()
+        return batch.messages.join(known, F.expr(f"{RECORD} = known"), "left_anti")
+
+    def _reached(self, number: int) -> Location:
+        """The latest arrival up to a batch. Two files take turns, so a retried batch finds what the one before left."""
+        return Location(self.spark, f"{self.output_dir}/checkpoint/reached-{number % 2}.json")
+
 
-    def _last_message(self, number: int) -> Location:
-        """Two files take turns, so a retried batch still finds what the batch before it left."""
-        return Location(self.spark, f"{self.output_dir}/checkpoint/last-message-{number % 2}.json")
+def months_of(bars: DataFrame) -> list[int]:
+    """The months that these bars fall in, which the calendar bounds."""
+    return bars.select(F.collect_set(month_number("bar_ts"))).first()[0]

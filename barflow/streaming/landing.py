@@ -11,7 +11,7 @@ from barflow.operators.versions import newest_bars, with_stable_ids
 from barflow.schemas import ARRIVAL_ORDER, BAR_KEY, BAR_NUMBERS, BAR_NUMBERS_DDL, TABLES
 from barflow.sources.batch_table import BatchTable
 from barflow.sources.tables import read_bars
-from barflow.streaming.job import REJECTS_SCHEMA, Batch, Changes, MicroBatchJob
+from barflow.streaming.job import REJECTS_SCHEMA, Batch, Changes, MicroBatchJob, months_of
 
 WEEK_CLOSES_AFTER_DAYS = 9
 
@@ -41,7 +41,7 @@ class FirstArrivals(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.output = self.table("bars", _ARRIVAL)
+        self.output = self.table("bars", _ARRIVAL, monthly=True)
 
     def changes(self, batch: Batch) -> Changes:
         return {self.output: _unseen(batch.usable, self.output, batch)}
@@ -52,7 +52,7 @@ class WeeklyBars(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.bars = self.table("bars", _ARRIVAL)
+        self.bars = self.table("bars", _ARRIVAL, monthly=True)
         self.output = self.table(
             "weekly_bars",
             "series_id bigint, week_start date, open_price double, high_price double, low_price double, price double, "
@@ -117,14 +117,12 @@ class LiveArchive(MicroBatchJob):
 def _unseen(messages: DataFrame, seen: BatchTable, batch: Batch) -> DataFrame:
     """The first message for each bar that a table lacks.
 
-    Only the stretch of time that the messages cover is read from the table, and a small batch is looked up there
-    without shuffling it.
+    Only the months and series that the messages name are read from the table, so one old replay costs one month of its
+    series. A small batch is looked up there without a shuffle.
     """
     firsts = first_per_key(messages, BAR_KEY, ARRIVAL_ORDER)
     if batch.number == 0:
         return firsts
-    (span,) = messages.selectExpr("unix_micros(min(bar_ts))", "unix_micros(max(bar_ts))").collect()
-    in_span = F.col("bar_ts").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-    stored = seen.read(before=batch.number).where(in_span)
+    stored = seen.read(before=batch.number, only=batch.of_its_series, months=months_of(messages))
     candidates = narrowed_for_join(stored, messages.select(*BAR_KEY), batch.extent.n_rows)
     return firsts.join(candidates, list(BAR_KEY), "left_anti")

@@ -15,24 +15,24 @@ from barflow.streaming.job import Batch, Changes, MicroBatchJob, StreamJob
 
 LONGER_THAN_A_WEEKEND = dt.timedelta(hours=80)
 
+_SESSION = "series_id bigint, session_start timestamp, session_end timestamp, n_messages bigint, silence_seconds bigint"
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
 class FeedSessions(MicroBatchJob):
-    """Keeps `sessions`: each series' runs of arrivals, open or ended by a silence of more than `max_gap`."""
+    """Keeps `sessions`: each series' runs of arrivals, open or ended by a silence of more than `max_gap`.
+
+    A batch reads only `open_sessions`, which holds the last one of each series.
+    """
 
     needs = ()
 
     def __init__(self, spark: SparkSession, output_dir: str, max_gap: dt.timedelta = LONGER_THAN_A_WEEKEND) -> None:
         super().__init__(spark, output_dir)
         self.gap_micros = max_gap // dt.timedelta(microseconds=1)
-        self.output = self.table(
-            "sessions",
-            "series_id bigint, session_start timestamp, session_end timestamp, "
-            "n_messages bigint, silence_seconds bigint",
-            ("series_id", "session_start"),
-        )
+        self.output = self.table("sessions", _SESSION, ("series_id", "session_start"))
+        self.open_sessions = self.table("open_sessions", _SESSION, SERIES_KEY)
 
     def changes(self, batch: Batch) -> Changes:
         """No silence fits into a stretch of `max_gap`, so each is reduced to one row before any series is sorted."""
@@ -43,8 +43,7 @@ class FeedSessions(MicroBatchJob):
             .groupBy("series_id", *named(stretch=stretch))
             .agg(*named(session_start="min(received_at)", session_end="max(received_at)", n_messages="count(*)"))
         )
-        stored = self.output.read(before=batch.number, only=batch.of_its_series)
-        open_sessions = last_n_per_key(stored, SERIES_KEY, ["session_start"], 1)
+        open_sessions = self.open_sessions.read(before=batch.number, only=batch.of_its_series)
         pieces = stretches.unionByName(open_sessions, allowMissingColumns=True)
 
         in_order = Window.partitionBy(*SERIES_KEY).orderBy("session_start", "stretch")
@@ -62,7 +61,8 @@ class FeedSessions(MicroBatchJob):
                 )
             )
         )
-        return {self.output: sessions}
+        sessions = batch.keep(sessions)
+        return {self.output: sessions, self.open_sessions: last_n_per_key(sessions, SERIES_KEY, ["session_start"], 1)}
 
 
 class FeedCounts(StreamJob):

@@ -5,19 +5,48 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.schemas import ARRIVAL_ORDER
+from barflow.functions.columns import nested_literal
+from barflow.sources.files import Location, OwnFolder
 from barflow.sources.topics import MAX_RECORDS_PER_FILE, FolderTopic
+from barflow.streaming.job import StreamJob
 
 MIN_RECORDS_PER_FILE = 5_000
+MAX_BATCHES = 1_000
 
 
-def recorded_topic(records: DataFrame, path: str, min_batches: int = 2) -> FolderTopic:
-    """Lay records out in order of arrival, as a topic whose micro-batches hold at most one file for each core."""
-    n_rows, n_cores = records.count(), records.sparkSession.sparkContext.defaultParallelism
-    n_batches = max(min_batches, math.ceil(n_rows / (n_cores * MAX_RECORDS_PER_FILE)))
-    files_per_batch = max(1, min(n_cores, n_rows // (n_batches * MIN_RECORDS_PER_FILE)))
-    # The row number lets even the copies of one record spread over several files.
-    stretches = records.repartitionByRange(n_batches * files_per_batch, *ARRIVAL_ORDER, F.monotonically_increasing_id())
-    topic = FolderTopic(path, files_per_batch)
-    topic.send(stretches.sortWithinPartitions(*ARRIVAL_ORDER))
-    return topic
+def replay(records: DataFrame, job: StreamJob, min_batches: int = 2) -> DataFrame:
+    """Stream a keyed feed through a job that has not run before, and return the job's result.
+
+    Jobs order the records within a micro-batch themselves, so the recording is neither sorted nor shuffled. It is
+    split into stretches of arrival time, of about one file for each core, and these enter a topic one after the other.
+    That copy is removed at the end.
+    """
+    spark, n_cores = records.sparkSession, records.sparkSession.sparkContext.defaultParallelism
+    shares = nested_literal([step / MAX_BATCHES for step in range(MAX_BATCHES)], "array<double>")
+    n_rows, times = records.select(F.count("*"), F.percentile_approx(F.unix_seconds("received_at"), shares)).first()
+    n_batches = min(max(min_batches, math.ceil(n_rows / (n_cores * MAX_RECORDS_PER_FILE))), MAX_BATCHES)
+    cuts = [times[batch * MAX_BATCHES // n_batches] for batch in range(1, n_batches)] if n_rows else []
+
+    copy = OwnFolder(spark, f"{job.output_dir}/replay")
+    writer = records.selectExpr("*", f"{_stretch(cuts)} AS stretch").write.partitionBy("stretch")
+    writer.option("maxRecordsPerFile", max(MIN_RECORDS_PER_FILE, n_rows // (n_batches * n_cores))).parquet(copy.path)
+    topic = FolderTopic(f"{copy.path}/topic", unkeyed_series_id=None)
+    Location(spark, topic.path).make_folder()
+    query = job.start(topic, every="0 seconds")
+    try:
+        for part in filter(copy.has_match, (f"stretch={batch}" for batch in range(n_batches))):
+            topic.add_segment(copy, part)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+        copy.delete()
+    return job.output.read()
+
+
+def _stretch(cuts: list[int], first: int = 0) -> str:
+    """A binary search, in SQL, for the number of cuts at or before a record's second of arrival."""
+    if not cuts:
+        return str(first)
+    half = len(cuts) // 2
+    earlier, later = _stretch(cuts[:half], first), _stretch(cuts[half + 1 :], first + half + 1)
+    return f"if(unix_seconds(received_at) < {cuts[half]}L, {earlier}, {later})"

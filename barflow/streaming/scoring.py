@@ -9,7 +9,7 @@ from barflow.jobs.train import load_or_train
 from barflow.models.direction import with_scores
 from barflow.models.store import ModelStore
 from barflow.operators.features import LONG_WINDOW, SERVING, with_features
-from barflow.operators.latest import last_n_per_key
+from barflow.operators.latest import last_n_distinct
 from barflow.operators.slices import Extent
 from barflow.streaming.history import LIVE_BAR_SCHEMA, LIVE_ORDER, ForwardJob, live_features, settling_day
 from barflow.streaming.job import Batch, Changes, MicroBatchJob
@@ -122,10 +122,12 @@ class DailySnapshotScoring(MicroBatchJob):
 
     def changes(self, batch: Batch) -> Changes:
         day, bar = self.output.keys, ("message_id", "bar_ts", "price", "volume")
-        arrivals = batch.usable.select("series_id", utc_date("received_at").alias("arrival_day"), *bar).distinct()
+        arrivals = batch.usable.select("series_id", utc_date("received_at").alias("arrival_day"), *bar)
+        if batch.has_flood():
+            arrivals = arrivals.distinct()
         stored = self.output.read(before=batch.number, only=batch.of_its_series)
         earlier = stored.where(F.col("arrival_day") >= batch.first_day).selectExpr(*day, "inline(bars)")
-        recent = last_n_per_key(arrivals.unionByName(earlier), day, LIVE_ORDER, LONG_WINDOW)
+        recent = last_n_distinct(arrivals.unionByName(earlier), day, LIVE_ORDER, LONG_WINDOW)
 
         def whole_day(window: WindowSpec) -> dict[str, Column]:
             everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
