@@ -40,6 +40,8 @@ def test_live_and_batch_scoring_agree_at_the_end_of_the_pipeline(spark, tmp_path
         ("compact {0}/price_bars.parquet {1}", ""),
         ("refresh {0}/price_bars.parquet {1} 2024-03-01", ""),
         ("settle {0}/prediction_log.parquet {0}/price_bars.parquet {1}", ""),
+        ("backfill {0}/prediction_log.parquet {0}/price_bars.parquet {0}/stored_models.parquet {1}", ""),
+        ("point-in-time {0}/price_bars.parquet {1}", ""),
         ("live accuracy {0}/feed_*.parquet {1} --models {0}/stored_models.parquet --catch-up", "daily_accuracy"),
     ],
 )

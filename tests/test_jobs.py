@@ -1,6 +1,8 @@
 """What the batch jobs write, refuse and leave alone on a rerun. The vendor text in here is made up for the tests."""
 
 import datetime as dt
+import math
+import random
 from pathlib import Path
 
 import pandas as pd
@@ -8,16 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.errors import EmptySplitError, MissingInputError, UnreadableTextError
-from barflow.jobs import archive, chain, feature_table, prepare, settle
+from barflow.jobs import archive, chain, feature_table, prepare, settle, train
 from barflow.operators.features import FEATURES
-from barflow.plans import archive_sql, evaluation_sql, vendor, vendor_sql
+from barflow.plans import archive_sql, evaluation, evaluation_sql, features, features_sql, vendor, vendor_sql
 from barflow.plans.shared_sql import BARS, TRAINING_FEATURES
-from barflow.schemas import BAR_KEY, BAR_NUMBERS
+from barflow.schemas import BAR_KEY, BAR_NUMBERS, PUBLIC_NAMES
+from barflow.session import temporary_settings
 from barflow.sources.tables import read_bars, read_output, read_table, table_path
 from tests import brute_force
 from tests.comparing import as_pandas, as_tuples, assert_same, run_sql
-from tests.odd_tables import HEADER
+from tests.odd_tables import DAY, FIRST_DAY, HEADER, HOUR, write_table
 
+CLEAN_HEADER = "Date,Price,Open,High,Low,Volume,Change_Pct"
 DOWNLOAD = f"""{HEADER}
 01/02/2024,"1,873.40",1870,1880,1860,3.25M,-0.37%
 12/29/2023,"1,880.25",1871,1881,1861,-,+1.20%
@@ -61,6 +65,40 @@ def test_cleaned_files_without_ids_hold_one_series_each(spark, tmp_path):
     assert sorted(zip(bars["series_id"], bars["price"])) == [(5, 10.5), (6, 10.5)]
 
 
+def test_cleaned_files_are_read_by_column_name_and_bad_lines_are_kept_aside(spark, tmp_path, caplog):
+    files = {
+        "1.csv": "\ufeffDate,Open,High,Low,Price,Volume,Change_Pct\r\n2024-01-01,1,2,3,4,5e2,\r\n\r\n",
+        "2.csv": 'Note,Change_Pct,Volume,Low,High,Open,"Price",Date\n"a, b",,500,3,2,1,"4",2024-01-01 00:00:00\n',
+        "3.csv": f"{CLEAN_HEADER}\n2024-02-30,1,1,1,1,1,1\n2024-01-02,1,1,1,1,junk,1\n2024-01-03,1\n,1,1,1,1,1,1\n",
+        "4.csv": "Date,Open\n2024-01-01,1\n",
+    }
+    (tmp_path / "files").mkdir()
+    for name, text in files.items():
+        (tmp_path / "files" / name).write_text(text)
+    sound = [(series, dt.datetime(2024, 1, 1), 4, 1, 2, 3, 500, None) for series in (1, 2)]
+
+    lines = prepare.load_cleaned_files(spark, str(tmp_path / "files"), str(tmp_path / "loaded"))
+    kept_aside = dict(as_tuples(lines.where("status <> 'ok' AND price IS NULL").select("raw_text", "status")))
+    assert kept_aside == dict.fromkeys(files["3.csv"].split()[1:], "bad_cell") | {"2024-01-01,1": "bad_header"}
+    for source in ("files", "loaded"):
+        assert sorted(as_tuples(read_bars(spark, str(tmp_path / source)).select(*BAR_KEY, *BAR_NUMBERS))) == sound
+    assert "{'bad_cell': 4, 'bad_header': 1, 'ok': 2}" in caplog.text
+    with pytest.raises(UnreadableTextError, match="no bar has readable Date, Price"):
+        read_bars(spark, str(tmp_path / "files" / "4.csv"))
+    with pytest.raises(MissingInputError):
+        prepare.load_cleaned_files(spark, str(tmp_path / "nowhere"), str(tmp_path / "loaded"))
+
+
+def test_a_cleaned_file_that_is_split_over_tasks_trains_the_same_model(spark, odd_dir, tmp_path):
+    bars = brute_force.read_bars(odd_dir).replace([math.inf, -math.inf], math.nan)
+    lines = bars.rename(columns=PUBLIC_NAMES).assign(Date=bars["bar_ts"].dt.strftime("%F %T"))
+    lines[sorted(lines.columns)].to_csv(tmp_path / "bars.csv", index=False)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "40k"}):
+        trained = train.train(spark, str(tmp_path / "bars.csv"), str(tmp_path / "models"))
+    exact = brute_force.Logistic(brute_force.split_by_time(brute_force.labelled(bars))[0])
+    assert trained.model.coefficients == pytest.approx(exact.coefficients, rel=1e-6)
+
+
 @pytest.mark.parametrize(
     ("text", "options", "error"),
     [
@@ -114,6 +152,43 @@ def test_rerunning_the_chain_doubles_nothing(spark, odd_dir, tmp_path):
     assert read_output(spark, str(tmp_path / "models")).count() == 1
 
 
+def test_rerunning_the_chain_takes_in_a_restated_bar(spark, odd_dir, tmp_path):
+    before = chain.run_all(spark, table_path(odd_dir, "vendor_bars"), str(tmp_path / "chain")).count()
+    rows = as_tuples(read_table(spark, odd_dir, "vendor_bars"))
+    restated = (10**6, 999, 0, FIRST_DAY + 999 * DAY, "1/10/2024", "777.0", "1", "1", "1", "1K", "1%")
+    after = chain.run_all(spark, write_table(tmp_path, "vendor_bars", [*rows, restated]), str(tmp_path / "chain"))
+    assert after.count() == before
+    bar = after.where("series_id = 0 AND bar_time = '2024-01-10 00:00:00'")
+    assert as_tuples(bar.select("message_id", "price")) == [(10**6, 777)]
+
+
+def test_every_series_has_a_latest_prediction(spark, odd_dir, tmp_path):
+    prices = [(1, 5.0), (1, None), (2, math.nan), (2, None)]
+    bars = [(n, series, FIRST_DAY + n * DAY, *[price] * 6, FIRST_DAY) for n, (series, price) in enumerate(prices)]
+    write_table(tmp_path, "price_bars", bars)
+    write_table(tmp_path, "stored_models", [(1, 0, 0.5, [], None)])
+    latest = evaluation.latest_predictions(spark, str(tmp_path)).orderBy("series_id")
+    assert as_tuples(latest.select("bar_id", "price", "prediction")) == [(0, 5, 1), (3, None, None)]
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_point_in_time_windows_reach_over_any_number_of_later_loads(spark, tmp_path):
+    chance = random.Random(1)
+    loads = [
+        *((1, day, chance.randrange(500)) for day in chance.choices(range(250), k=400)),
+        *((2, day, day if day < 25 or day > 200 else 900 - day) for day in range(230)),
+        *((3, day, 5 * day) for day in range(60)),
+        *((3, 30, hour) for hour in range(140, 290)),
+    ]
+    bars = [
+        (n, series, FIRST_DAY + day * DAY, *[chance.random()] * 6, FIRST_DAY + hour * HOUR)
+        for n, (series, day, hour) in enumerate(loads)
+    ]
+    write_table(tmp_path, "price_bars", bars)
+    expected = run_sql(str(tmp_path), features_sql.POINT_IN_TIME_TABLE)
+    assert_same(features.point_in_time_training_set(spark, str(tmp_path)), expected)
+
+
 def test_the_archive_can_be_compacted_in_place_and_is_then_sorted(spark, odd_dir, tmp_path):
     archive.compact(read_table(spark, odd_dir, "price_bars"), str(tmp_path))
     again = archive.compact(read_bars(spark, str(tmp_path)), str(tmp_path))

@@ -3,8 +3,10 @@
 import datetime as dt
 import json
 import math
+import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -13,19 +15,29 @@ import pytest
 
 from barflow.jobs.publish import publish
 from barflow.operators.messages import decode_messages
+from barflow.plans import feed
 from barflow.plans.archive import publish_bar_messages
 from barflow.schemas import BAR_NUMBERS, TABLES
 from barflow.sources import topics
-from barflow.sources.tables import summary_frame, table_path
+from barflow.sources.tables import summary_frame
 from barflow.sources.topics import FolderTopic, KafkaTopic, topic_at
+from barflow.streaming.history import RejectLog
 from tests import brute_force
 from tests.comparing import as_pandas, as_tuples
-from tests.odd_tables import FEED_START, HOUR, ODD_PAYLOADS
+from tests.odd_tables import FEED_START, HOUR, ODD_PAYLOADS, write_table
 
 USUAL_PAYLOADS = (
     b'{"Date": "2024-04-03", "Price": 311.4, "Open": 309.85, "High": 313, "Low": 3e2, "Volume": 58, "Change_Pct": 0.4}',
     b'{"Date":"2024-12-31 23:59:10","Price":-0.5,"Open":null,"High":1.0E7,"Low":0,"Vol":"58.5K","Change":-1}',
 )
+_BAR = b'{"Date": "2024-04-03", "Price": 1, '
+TRICKY_PAYLOADS = (
+    *(_BAR + b'"Vol": %s}' % vol for vol in (b"9999999.5", b"12345678.5", b"15000000.0", b"1e3", b'"1e3"', b"true")),
+    *(_BAR + b'"Open": %s}' % token for token in (b"+INF", b"-INF", b"INF", b"+Infinity", b'"+INF +Infinity"')),
+    _BAR + b'"Low": 1},{"barflow end of payload":""}',
+    _BAR + b'"Low": 1},{"barflow end of payload":""}]}',
+    _BAR + b'"Low": 1}],"items":[' + _BAR + b'"Low": 1}',
+)
 
 
 def plainly_decoded(payload: bytes | None) -> tuple:
@@ -64,7 +76,7 @@ def mutated(chance: random.Random) -> bytes:
 
 def test_decoding_agrees_with_a_strict_json_parser(spark):
     chance = random.Random(3)
-    payloads = [*USUAL_PAYLOADS, *ODD_PAYLOADS, *(mutated(chance) for _ in range(4_000))]
+    payloads = [*USUAL_PAYLOADS, *ODD_PAYLOADS, *TRICKY_PAYLOADS, *(mutated(chance) for _ in range(4_000))]
     records = summary_frame(spark, [(0, 1, FEED_START, payload) for payload in payloads], TABLES["feed_messages"])
     decoded = as_tuples(decode_messages(records.repartition(2)).select("payload", "decoded", "bar_ts", *BAR_NUMBERS))
     assert len(decoded) == len(payloads)
@@ -72,6 +84,17 @@ def test_decoding_agrees_with_a_strict_json_parser(spark):
         assert tuple(fields) == plainly_decoded(payload), payload
 
 
+def test_landing_rejects_and_audit_agree_on_tricky_payloads(spark, tmp_path):
+    write_table(tmp_path, "feed_messages", [(n, n, FEED_START, payload) for n, payload in enumerate(TRICKY_PAYLOADS)])
+    expected = pd.DataFrame(map(plainly_decoded, TRICKY_PAYLOADS), columns=["decoded", "bar_ts", *BAR_NUMBERS])
+    landed = as_pandas(feed.stream_decode_bars(spark, str(tmp_path)), "message_id")
+    np.testing.assert_array_equal(landed["volume"], expected["volume"])
+    rejects = as_pandas(feed.stream_rejects(spark, str(tmp_path)), "message_id")
+    assert rejects["reason"].to_dict() == dict.fromkeys(expected.index[~expected["decoded"]], "not_json")
+    audit = as_pandas(feed.feed_schema_audit(spark, str(tmp_path)), ["field_name", "json_type"])
+    assert audit.loc[("Date", "string"), "n_messages"] == landed["decoded"].sum() == expected["decoded"].sum()
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_published_messages_decode_to_the_very_same_bars(spark, odd_dir):
     bars = brute_force.read_bars(odd_dir).replace([np.inf, -np.inf], np.nan).sort_values(["bar_ts", "bar_id"])
@@ -89,24 +112,40 @@ def test_published_messages_decode_to_the_very_same_bars(spark, odd_dir):
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_a_folder_holds_each_series_in_order_and_each_bar_once(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(topics, "MAX_RECORDS_PER_FILE", 100)
-    counts = [publish(spark, table_path(odd_dir, "price_bars"), FolderTopic(str(tmp_path))) for _ in range(2)]
-    files = sorted(tmp_path.glob("part-*"), key=lambda file: file.stat().st_mtime_ns)
-    records = pd.concat(table.to_pandas() for table in map(pq.read_table, files) if table.num_rows)
-    assert counts == [len(records)] * 2
-    assert records["seq_no"].tolist() == (records.groupby("series_id").cumcount() + 1).tolist()
-
-
-def test_kafka_gets_each_series_in_order_in_bounded_waves(spark, monkeypatch):
-    monkeypatch.setattr(topics, "MAX_RECORDS_PER_FILE", 5)
-    rows = [(index, index % 2, FEED_START + index * HOUR, b"%d" % index) for index in range(30)]
-    records = summary_frame(spark, rows, TABLES["feed_messages"]).orderBy("series_id", "received_at")
-    waves = [as_tuples(wave) for wave in KafkaTopic("broker:9092", "bars").to_kafka(records, files_per_wave=2)]
-    assert max(map(len, waves)) <= 10
-    for series in (0, 1):
-        sent = [int(value) for wave in waves for key, value in wave if key == str(series)]
-        assert sent == list(range(series, 30, 2))
+def test_series_stay_in_order_although_all_files_have_one_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "MAX_RECORDS_PER_FILE", 10)
+    bars = [(-index, index % 2, FEED_START + index * HOUR, *[1.0] * 6, FEED_START) for index in range(200)]
+    source, topic = write_table(tmp_path, "price_bars", bars), FolderTopic(str(tmp_path / "topic"))
+    assert [publish(spark, source, topic) for _ in range(2)] == [200, 0]
+
+    (segment,) = Path(topic.path).glob("segment-*")
+    files = list(segment.glob("part-*"))
+    assert len(files) >= 20
+    for file in files:
+        os.utime(file, (1e9, 1e9))
+    job = RejectLog(spark, str(tmp_path / "job"))
+    assert job.catch_up(topic).isEmpty()
+    assert job.received.read().count() == 200
+
+
+def test_a_corrected_bar_is_sent_again_as_a_new_record(spark, tmp_path):
+    topic, counts = FolderTopic(str(tmp_path / "topic")), []
+    for price in (11.0, 55.0, 55.0, 11.0):
+        bars = [(1, 1, FEED_START, *[price] * 6, FEED_START), (2, 1, FEED_START + HOUR, *[7.0] * 6, FEED_START)]
+        counts.append(publish(spark, write_table(tmp_path, "price_bars", bars), topic))
+    assert counts == [2, 1, 0, 1]
+    records = pq.read_table(topic.path).sort_by("received_at").to_pandas()
+    assert [json.loads(payload)["Price"] for payload in records["payload"]] == [11, 7, 55, 11]
+    assert records["message_id"].is_unique
+
+
+def test_kafka_gets_each_series_in_order_and_short_ones_at_once(spark):
+    rows = [(n, series, FEED_START + n * HOUR, b"%d" % n, n) for series, size in enumerate((25, 4)) for n in range(size, 0, -1)]
+    records = summary_frame(spark, rows, f"{TABLES['feed_messages']}, seq_no bigint")
+    waves = [as_tuples(wave) for wave in KafkaTopic("broker:9092", "bars").to_kafka(records, per_wave=10)]
+    assert list(map(len, waves)) == [14, 10, 5]
+    for series, size in enumerate((25, 4)):
+        assert [int(value) for wave in waves for key, value in wave if key == str(series)] == list(range(1, size + 1))
 
 
 def test_kafka_rows_become_records(spark):
@@ -118,6 +157,7 @@ def test_kafka_rows_become_records(spark):
 
 def test_addresses_name_kafka_topics_or_folders():
     assert topic_at("/shared/feed") == FolderTopic("/shared/feed")
+    assert topic_at("/shared/feed", unkeyed_series_id=3).unkeyed_series_id == 3
     topic = topic_at("kafka://one:9092,two:9092/bars")
     expected = {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "bars", "startingOffsets": "earliest"}
     assert topic.read_options(8).items() >= expected.items()

@@ -35,6 +35,7 @@ STATEMENTS = {
     archive.index_daily_bars: archive_sql.DAILY_INDEX_BARS,
     archive.chronological_split: archive_sql.CHRONOLOGICAL_SIDES,
     features.training_features: features_sql.TRAINING_TABLE,
+    features.point_in_time_training_set: features_sql.POINT_IN_TIME_TABLE,
     features.serving_features: features_sql.SERVING_TABLE,
     features.long_series_features: features_sql.TICK_FEATURES,
     features.refresh_features: features_sql.REFRESHED_FEATURES,
@@ -49,6 +50,7 @@ STATEMENTS = {
     market.exponential_averages: market_sql.EXPONENTIAL_AVERAGES,
     evaluation.batch_score_bars: evaluation_sql.ARCHIVE_SCORES,
     evaluation.latest_predictions: evaluation_sql.NEWEST_SCORES,
+    evaluation.backfill_predictions: evaluation_sql.COMPLETED_HISTORY,
     evaluation.compare_stored_models: evaluation_sql.MODEL_COMPARISON,
     evaluation.settle_predictions: evaluation_sql.SETTLED_PREDICTIONS,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
@@ -73,6 +75,7 @@ STATEMENTS = {
     feed.stream_score_newest_per_batch: feed_sql.DAILY_SNAPSHOT_SCORES,
     feed.stream_model_rollover: feed_sql.ROLLOVER_SCORES,
     feed.stream_live_accuracy: feed_sql.DAILY_ACCURACY,
+    feed.stream_score_keyless_feed: feed_sql.TICK_SCORES,
 }
 
 BATCH_PLANS = [plan for plan in STATEMENTS if not plan.__name__.startswith("stream_")]

@@ -1,6 +1,8 @@
 """The live jobs on an odd feed: batch boundaries, stops and failed batches must change nothing."""
 
+import json
 import logging
+import shutil
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,7 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from barflow.errors import MissingInputError, MissingModelError
+from barflow.errors import MissingInputError, MissingModelError, StorageError
 from barflow.jobs.publish import publish
 from barflow.models.direction import DirectionModel
 from barflow.models.store import ModelStore
@@ -20,17 +22,19 @@ from barflow.operators.features import FEATURES
 from barflow.plans import feed, feed_sql
 from barflow.plans.shared_sql import SERVING_FEATURES
 from barflow.sources.batch_table import BatchTable
-from barflow.sources.tables import table_path
+from barflow.sources.tables import read_output, read_table, table_path
 from barflow.sources.topics import FolderTopic
 from barflow.streaming.features import RestatedFeatures, TrainingRows, WarmFeatures
-from barflow.streaming.job import StreamJob
+from barflow.streaming.history import RejectLog
+from barflow.streaming.job import Batch, StreamJob
 from barflow.streaming.landing import DecodedFeed, FirstArrivals, LiveArchive, WeeklyBars
 from barflow.streaming.monitoring import FeedCounts, FeedSessions
-from barflow.streaming.online import OnlineTraining
+from barflow.streaming.online import Lessons, OnlineTraining
+from barflow.streaming.replay import replay
 from barflow.streaming.scoring import DailySnapshotScoring, LiveAccuracy, LiveScoring, RolloverScoring
 from tests import brute_force
 from tests.comparing import as_pandas, as_tuples, assert_same, run_sql
-from tests.odd_tables import FEED_START, write_table
+from tests.odd_tables import DAY, FEED_START, write_table
 
 JOBS = {
     DecodedFeed: (None, feed_sql.DECODED_MESSAGES),
@@ -56,15 +60,15 @@ FROM live"""
 @pytest.fixture
 def topic(tmp_path: Path) -> FolderTopic:
     (tmp_path / "topic").mkdir()
-    return FolderTopic(str(tmp_path / "topic"))
+    return FolderTopic(str(tmp_path / "topic"), unkeyed_series_id=None)
 
 
 @pytest.fixture
-def rough_ride(odd_dir, topic, monkeypatch, at_scale) -> Callable[[Callable[[], StreamJob]], DataFrame]:
+def rough_ride(odd_dir, topic, monkeypatch, at_scale) -> Callable[..., DataFrame]:
     """Feed a job the odd messages in three deliveries, starting it anew for each.
 
     The second delivery ends among the copies of one message. Its batch fails once, just after it has written the job's
-    output, and so has to be retried.
+    output, and so has to be retried. The third delivers the last records before it once more.
     """
     records = pq.read_table(table_path(odd_dir, "feed_messages"))
     records = records.sort_by([("received_at", "ascending"), ("message_id", "ascending")])
@@ -73,7 +77,7 @@ def rough_ride(odd_dir, topic, monkeypatch, at_scale) -> Callable[[Callable[[],
     cuts = [among_copies // 2, among_copies]
     write = BatchTable.write
 
-    def run(make_job: Callable[[], StreamJob]) -> DataFrame:
+    def run(make_job: Callable[[], StreamJob], redelivered: int = 40) -> DataFrame:
         pq.write_table(records[: cuts[0]], f"{topic.path}/first.parquet")
         make_job().catch_up(topic)
 
@@ -89,7 +93,7 @@ def rough_ride(odd_dir, topic, monkeypatch, at_scale) -> Callable[[Callable[[],
             patch.setattr(BatchTable, "write", write_and_fail)
             failing.catch_up(topic)
 
-        pq.write_table(records[cuts[1] :], f"{topic.path}/third.parquet")
+        pq.write_table(records[cuts[1] - redelivered :], f"{topic.path}/third.parquet")
         return make_job().catch_up(topic)
 
     return run
@@ -134,8 +138,9 @@ def test_every_message_is_either_scored_or_rejected_once(spark, odd_dir, tmp_pat
 
 
 def test_sketched_counts_are_close_to_exact_ones(spark, odd_dir, sample_dir, tmp_path, rough_ride):
+    """`n_rows` is the traffic with all its copies, so the topic has to deliver just what the table holds."""
     results = {
-        odd_dir: rough_ride(lambda: FeedCounts(spark, str(tmp_path / "job"))),
+        odd_dir: rough_ride(lambda: FeedCounts(spark, str(tmp_path / "job")), redelivered=0),
         sample_dir: feed.stream_approx_feed_counts(spark, sample_dir),
     }
     for data_dir, result in results.items():
@@ -146,25 +151,65 @@ def test_sketched_counts_are_close_to_exact_ones(spark, odd_dir, sample_dir, tmp
             assert days[f"approx_{figure}"].tolist() == pytest.approx(exact[f"n_{figure}"].tolist(), rel=0.05, abs=2)
 
 
+def daily_feed(folder: Path, n_days: int, n_series: int = 1) -> str:
+    """A data folder whose series tend to keep their direction, and send each day's bar on that day."""
+    chance, prices, messages = np.random.default_rng(0), [np.full(n_series, 100.0)] * 6, []
+    for day in range(n_days):
+        rises = chance.logistic(size=n_series) < 30 * (prices[-1] / prices[-6] - 1)
+        prices.append(prices[-1] * np.where(rises, 1.01, 1 / 1.01))
+        bars = ({"Date": f"{FEED_START + day * DAY:%F}", "Price": price} for price in prices[-1])
+        messages += [(FEED_START + day * DAY, json.dumps(bar).encode()) for bar in bars]
+    write_table(folder, "feed_messages", [(n, n % n_series, *message) for n, message in enumerate(messages)])
+    return str(folder)
+
+
+def learn_online(spark, data_dir: str, folder: Path, start: DirectionModel) -> tuple[OnlineTraining, pd.DataFrame]:
+    ModelStore(spark, str(folder / "start")).publish(start)
+    job = OnlineTraining(spark, str(folder / "learner"), str(folder / "start"), prior_labels=20)
+    return job, as_pandas(job.catch_up(FolderTopic(table_path(data_dir, "feed_messages"), None)), "message_id")
+
+
 def test_online_training_learns_only_from_earlier_days(spark, odd_dir, tmp_path, rough_ride):
-    store, prior_days = ModelStore(spark, str(tmp_path / "models")), 10
-    stale = store.publish(DirectionModel(21.0, (("Momentum_5", -0.2),)))
-    result = rough_ride(lambda: OnlineTraining(spark, str(tmp_path / "job"), store.path, prior_days))
+    _, in_one_batch = learn_online(spark, odd_dir, tmp_path, DirectionModel(21.0, (("Momentum_5", -0.2),)))
+    result = rough_ride(lambda: OnlineTraining(spark, str(tmp_path / "job"), str(tmp_path / "start"), prior_labels=20))
     scores, bars = as_pandas(result, "message_id"), as_pandas(run_sql(odd_dir, ACCEPTED_BARS), "message_id")
-    assert scores.index.equals(bars.index)
-
-    design = np.column_stack([np.ones(len(bars)), bars[list(FEATURES)]])
-    for day in bars["arrival_day"].unique():
-        today, known = bars["arrival_day"] == day, bars["settled_on"].fillna(day) < day
-        past, ridge = design[known], 2 * np.eye(5)[1:]
-        fitted, *_ = np.linalg.lstsq(np.vstack([past, ridge]), np.r_[4 * bars["target"][known] - 2, np.zeros(4)])
-        n_days = 1 / (bars["settled_on"][known].value_counts(normalize=True) ** 2).sum() if len(past) >= 100 else 0
-        log_odds = design[today] @ np.average([stale.coefficients, fitted], axis=0, weights=[prior_days, n_days])
-        assert set(scores["n_learned"][today]) == {len(past)}
-        assert scores["probability_1"][today].tolist() == pytest.approx((1 + np.tanh(log_odds / 2)) / 2, abs=1e-6)
+    pd.testing.assert_frame_equal(scores, in_one_batch)
+    settled = bars["settled_on"].dropna()
+    assert scores["n_learned"].tolist() == [(settled < day).sum() for day in bars["arrival_day"]]
     assert brier_score(scores["probability_1"], bars) < 0.9 * brier_score(scores["frozen_probability_1"], bars)
 
 
+def test_one_daily_series_learns_from_its_first_label(spark, tmp_path):
+    job, scores = learn_online(spark, daily_feed(tmp_path, n_days=3), tmp_path, DirectionModel(0.0, ()))
+    first_move, second_move = np.sign(np.diff(scores["price"]))
+    assert np.sign(scores["probability_1"] - 0.5).tolist() == [0, 0, first_move]
+
+    last_bar = as_pandas(run_sql(str(tmp_path), ACCEPTED_BARS), "message_id").iloc[-1]
+    saved = 1 / (1 + np.exp(-np.dot(job.models.current().coefficients, [1, *last_bar[list(FEATURES)]])))
+    assert np.sign(saved - scores["probability_1"].iloc[-1]) == second_move
+
+
+def test_online_training_nears_the_exact_logistic_fit(spark, tmp_path):
+    stale = DirectionModel(21.0, (("Momentum_5", -0.2),))
+    job, _ = learn_online(spark, daily_feed(tmp_path, n_days=50, n_series=40), tmp_path, stale)
+    bars = as_pandas(run_sql(str(tmp_path), ACCEPTED_BARS), "message_id").dropna(subset="settled_on")
+    model = brute_force.Logistic(bars)
+    least_loss, excess = model.log_loss(bars), []
+    for contender in (stale, job.models.current()):
+        model.coefficients = np.array(contender.coefficients)
+        excess.append(model.log_loss(bars) - least_loss)
+    assert excess[0] > 0.3 and excess[1] < 0.003
+
+
+def test_a_backlog_day_adds_to_what_was_learnt():
+    def day(n_labels: int) -> Lessons:
+        """Six rises in ten, seen at even odds."""
+        return Lessons(n_labels, 0, 0.1 * n_labels * np.eye(5)[0], 0.25 * n_labels * np.eye(15)[0]).as_one_day()
+
+    usual = sum((day(1_000) for _ in range(60)), Lessons())
+    assert 0.3 < usual.correction(200)[0] < (usual + day(60_000)).correction(200)[0] < 0.4
+
+
 def test_online_training_does_a_sound_model_no_harm(spark, sample_dir):
     scores = as_pandas(feed.stream_online_training(spark, sample_dir), "message_id")
     frozen = as_pandas(run_sql(sample_dir, feed_sql.LIVE_SCORES), "message_id")["probability_1"]
@@ -242,3 +287,80 @@ def test_bars_from_daily_files_are_all_scored_although_their_line_numbers_repeat
 def test_missing_topic_is_reported(spark, tmp_path):
     with pytest.raises(MissingInputError, match="topic not found"):
         DecodedFeed(spark, str(tmp_path / "job")).catch_up(FolderTopic(str(tmp_path / "nowhere")))
+
+
+def test_published_bars_are_scored_by_the_model_that_was_saved_before(spark, tmp_path, topic):
+    store = ModelStore(spark, str(tmp_path / "models"))
+    store.publish(DirectionModel(2.0, ()))
+    publish(spark, write_table(tmp_path, "price_bars", [(1, 1, FEED_START, *[1.0] * 6, FEED_START)]), topic)
+    scored = RolloverScoring(spark, str(tmp_path / "job"), store.path).catch_up(topic)
+    assert as_tuples(scored.select("model_id", "prediction")) == [(1, 1)]
+
+
+def test_a_keyless_feed_is_one_series_unless_keys_are_required(spark, odd_dir, tmp_path, topic, caplog):
+    send(topic, 1, (None, 4), (None, 5), (None, 3))
+    models = table_path(odd_dir, "stored_models")
+    with caplog.at_level(logging.INFO, "barflow"):
+        named = LiveScoring(spark, str(tmp_path / "named"), models).catch_up(FolderTopic(topic.path, 8))
+        keyed = LiveScoring(spark, str(tmp_path / "keyed"), models).catch_up(topic)
+    assert sorted(as_tuples(named.select("series_id", "price"))) == [(8, 4), (8, 5)]
+    assert keyed.isEmpty()
+    assert [(record.levelname, record.message) for record in caplog.records if "accepted" in record.message] == [
+        ("INFO", "batch 0: 2 accepted, 1 rejected {'late': 1}"),
+        ("WARNING", "batch 0: 0 accepted, 3 rejected {'no_series': 3}"),
+    ]
+
+
+def test_a_fresh_checkpoint_over_old_tables_is_refused(spark, tmp_path, topic):
+    send(topic, 1, (1, 1))
+    DecodedFeed(spark, str(tmp_path / "job")).catch_up(topic)
+    shutil.copytree(tmp_path / "job", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(StorageError, match="another checkpoint"):
+        DecodedFeed(spark, str(tmp_path / "restored")).catch_up(topic)
+
+
+def deliver(spark, topic: FolderTopic, series: range, days: range) -> None:
+    """Send a bar for each series and day since 2000. Later deliveries arrive later."""
+    bars = spark.range(series.start, series.stop, numPartitions=1).selectExpr(
+        "id AS series_id", f"explode(sequence({days[0]}, {days[-1]}, {days.step})) AS day"
+    )
+    payload = "binary(to_json(named_struct('Date', date_add('2000-01-01', day), 'Price', day))) AS payload"
+    topic.send(bars.selectExpr("bigint(day) AS message_id", "series_id", "now() AS received_at", payload))
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the files hand over when these rows, which take no shuffle, are computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize(
+    ("job", "n_series", "days"),
+    [
+        (FirstArrivals, (3, 3), (range(0, 200), range(-1_800, 200))),
+        (RestatedFeatures, (3, 3), (range(0, 200), range(-1_800, 200))),
+        (RejectLog, (4_000, 40_000), (range(1), range(1))),
+    ],
+)
+def test_a_small_batch_reads_little_more_when_the_past_is_ten_times_as_large(spark, tmp_path, monkeypatch, job, n_series, days):
+    def rows_read(folder: Path, n_series: int, days: range) -> int:
+        topic, lookups, of_its_series = FolderTopic(str(folder / "topic")), [], Batch.of_its_series
+        deliver(spark, topic, range(n_series), days)
+        job(spark, str(folder)).catch_up(topic)
+        # One old replay and one new bar.
+        deliver(spark, topic, range(1), range(75, 201, 125))
+        with monkeypatch.context() as patch:
+            patch.setattr(Batch, "of_its_series", lambda *args: lookups.append(of_its_series(*args)) or lookups[-1])
+            job(spark, str(folder)).catch_up(topic)
+        return sum(map(rows_scanned, lookups))
+
+    small, large = (rows_read(tmp_path / str(size), n_series[size], days[size]) for size in (0, 1))
+    assert 0 < large < 2 * small
+
+
+def test_sessions_are_continued_without_reading_the_closed_ones(spark, odd_dir, tmp_path, monkeypatch):
+    job = FeedSessions(spark, str(tmp_path))
+    monkeypatch.setattr(job.output, "read", lambda: None)
+    replay(read_table(spark, odd_dir, "feed_messages"), job, min_batches=3)
+    assert_same(read_output(spark, job.output.path), run_sql(odd_dir, feed_sql.SESSIONS))
+    assert not list(tmp_path.glob("replay-*"))
