@@ -15,8 +15,8 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For edges (id, other), each `id` that can reach a smaller one, with the smallest as its `component_id`.
 
-    Tasks first reduce their own edges to stars. Then every round hooks each node to its smallest parent, joins its
-    other parents to that one, and halves all paths, so the number of rounds is logarithmic.
+    Tasks first reduce their own edges to stars. Then every pass hooks each node to its smallest parent, joins its
+    other parents to that one, and halves all paths, so the number of passes is logarithmic.
     """
     edges = edges.where("id <> other").select("id", "other")
 

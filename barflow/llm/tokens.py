@@ -13,6 +13,8 @@ from barflow.errors import MissingInputError
 # How token ids lie in binary columns.
 TOKEN_ID = np.dtype("<u4")
 MEMO_ENTRIES = 690_000
+# Longer words hardly ever come again, and leaving them out bounds the memo's bytes.
+_LONGEST_REMEMBERED = 32
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,5 +44,7 @@ def recall(memo: dict, words: Sequence, encode: Callable[[list], list[bytes]]) -
         memo.clear()
         memo.update(zip(oldest, their_ids, strict=True))
     for place, word, ids in zip(missing, new_words, encode(new_words), strict=True):
-        found[place] = memo[word] = ids
+        found[place] = ids
+        if len(word) <= _LONGEST_REMEMBERED:
+            memo[word] = ids
     return found

@@ -70,7 +70,7 @@ def test_repeated_and_missing_ids_have_defined_results(spark):
     assert Counter(row.doc_id for row in kept.collect()) == {1: 1, None: 2, 3: 1, 4: 1}
 
 
-def test_components_of_a_graph_that_takes_several_rounds(spark):
+def test_components_of_a_graph_that_takes_several_passes(spark):
     chance = random.Random(2)
     ids = chance.sample(range(-500, 500), 200)
     edges = [*zip(ids[:50], ids[1:51]), *((ids[60], leaf) for leaf in ids[60:130])]

@@ -85,6 +85,8 @@ def test_the_memo_stays_bounded_and_right(monkeypatch):
         words = [str(number) for number in range(start, start + 10)]
         assert tokens.recall(memo, words, lambda unseen: list(map(str.encode, unseen))) == list(map(str.encode, words))
         assert len(memo) <= 40
+    assert tokens.recall(memo, ["x" * 999], lambda unseen: [b"ids"]) == [b"ids"]
+    assert "x" * 999 not in memo
 
 
 def plain_best_fit(lengths: list[int], capacity: int) -> int:
