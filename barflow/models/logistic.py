@@ -132,7 +132,8 @@ def _fit_in_passes(inputs: DataFrame, keys: DataFrame, width: int, penalty: floa
     passes = [materialize(keys.mapInArrow(step_all, state_schema))]
     while n_open := (searching := passes[-1].where("search IS NOT NULL")).count():
         sums = _sums_at_state(join_per_key(inputs, searching.select("key", "state"), ["key"], max_keys=n_open), width)
-        passes.append(materialize(sums.join(searching.select("key", "search"), "key").mapInArrow(step_all, state_schema)))
+        stepped = sums.join(searching.select("key", "search"), "key").mapInArrow(step_all, state_schema)
+        passes.append(materialize(stepped))
     return functools.reduce(DataFrame.union, passes).where("weights IS NOT NULL").drop("search", "state")
 
 

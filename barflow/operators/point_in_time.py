@@ -96,7 +96,8 @@ def _window_parts(versions: DataFrame, extent: Extent) -> DataFrame:
     questions = materialize(short.mapInArrow(address, f"{_QUESTION}, sender int"))
     # Each asking slice gets a copy of the slice it asks, so one that all others ask is no hot spot.
     asked = rows.join(questions.select(*_SLICE_KEY, "sender").distinct(), _SLICE_KEY).withColumn("asks", F.lit(False))
-    visits = asked.unionByName(questions.selectExpr("*", "true AS asks", "since AS until", "0D AS price", "0D AS volume"))
+    never_valid = ("since AS until", "0D AS price", "0D AS volume")
+    visits = asked.unionByName(questions.selectExpr("*", "true AS asks", *never_valid))
     return own.union(visits.groupBy(*_SLICE_KEY, "sender").applyInArrow(_sum_windows, _ANSWER))
 
 
@@ -106,7 +107,8 @@ def _earliest_bars(rows: DataFrame) -> pa.Table:
     Only a slice's last bar can cease to be valid there. The bound on the number of slices bounds this table.
     """
     bars = rows.groupBy(*_SLICE_KEY, "time").agg(*named(since="min(since)", until="max(until)", age="~min(since)"))
-    return last_n_per_key(bars, _SLICE_KEY, ["age"], LONG_WINDOW + 1).toArrow().sort_by([(n, "ascending") for n in _SLICE_KEY])
+    earliest = last_n_per_key(bars, _SLICE_KEY, ["age"], LONG_WINDOW + 1).toArrow()
+    return earliest.sort_by([(name, "ascending") for name in _SLICE_KEY])
 
 
 def _address_questions(earliest: pa.Table, short_windows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +136,7 @@ def _address_questions(earliest: pa.Table, short_windows: Iterator[pa.RecordBatc
 
 
 def _sum_windows(table: pa.Table) -> pa.Table:
-    """For each row that asks, add up the versions in its slice, at or before its time, that were valid at its moment."""
+    """For each row that asks, add up the versions in its slice, up to its time, that were valid at its moment."""
     table = table.sort_by([(name, "ascending") for name in (*_SLICE_KEY, "time", "since")])
     column = {name: table[name].to_numpy() for name in table.column_names}
     slice_starts, slice_of = _runs(column["series_id"], column[SLICE])
@@ -151,8 +153,8 @@ def _sum_windows(table: pa.Table) -> pa.Table:
         versions = np.searchsorted(version_keys, at[rows] * len(table) + moment_ranks[asking[rows]], "right") - 1
         is_valid = moments[rows] < column["until"][versions]
         hits, price, volume = rows[is_valid], column["price"][versions[is_valid]], column["volume"][versions[is_valid]]
-        depth = depths[hits]
-        sums[:, hits] += np.ones(len(hits)), price * (depth < SHORT_WINDOW), price, volume, price * (depth == MOMENTUM_LAG)
+        is_recent, is_lagged = depths[hits] < SHORT_WINDOW, depths[hits] == MOMENTUM_LAG
+        sums[:, hits] += np.ones(len(hits)), price * is_recent, price, volume, price * is_lagged
         depths[hits] += 1
     question = {name: column[name][asking] for name in (*_SLICE_KEY, "time", "since", "skip")}
     return pa.table(question | dict(zip(_SUMS, sums, strict=True)))

@@ -68,7 +68,7 @@ def read_cleaned_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_cleaned_bars(spark: SparkSession, path: str) -> DataFrame:
-    """The sound lines as bars. The others go to a quarantine, which a warning names; if none is sound, the job stops."""
+    """The sound lines as bars. The others go to a quarantine that a warning names; with none, the job stops."""
     lines = materialize(read_cleaned_lines(spark, path))
     counts = dict(lines.groupBy("status").count().collect())
     if counts.keys() - {"ok"}:
@@ -84,15 +84,17 @@ def read_cleaned_bars(spark: SparkSession, path: str) -> DataFrame:
 def _layouts(lines: DataFrame) -> DataFrame:
     """For each file, a hash of its `header`, the header's `width`, and the place of each column in it."""
     headers = lines.where("block = 0").groupBy("file").agg(F.min_by("line", "line_id").alias("line"))
-    names = F.transform(split_cells(F.regexp_replace("line", r"\A﻿", "")), unquote)
-    places = {
-        f"{column}_place": F.coalesce(*(F.expr(f"nullif(int(array_position(names, '{name}')), 0)") for name in spellings))
-        for column, spellings in _HEADERS.items()
-    }
-    layouts = with_costly(headers, names=names).select("file", *named(header="xxhash64(line)", width="size(names)", **places))
+    names = F.transform(split_cells(F.regexp_replace("line", r"\A\uFEFF", "")), unquote)
+    places = {f"{column}_place": F.coalesce(*map(_place, spellings)) for column, spellings in _HEADERS.items()}
+    described = named(header="xxhash64(line)", width="size(names)", **places)
+    layouts = with_costly(headers, names=names).select("file", *described)
     has_columns = " AND ".join(f"{column}_place IS NOT NULL" for column in _NEEDED)
     return materialize(layouts.selectExpr("*", f"{has_columns} AS has_columns"))
 
 
+def _place(name: str) -> Column:
+    return F.expr(f"nullif(int(array_position(names, '{name}')), 0)")
+
+
 def _number(text: str) -> Column:
     return F.when(F.col(text).rlike(_NUMBER), F.col(text).cast("double"))

@@ -192,7 +192,8 @@ class MicroBatchJob(StreamJob):
         self._reached(number).write_json(reached)
 
     def _not_received_before(self, batch: Batch) -> DataFrame:
-        span = f"received_at BETWEEN timestamp_micros({batch.first_arrival}L) AND timestamp_micros({batch.last_arrival}L)"
+        first, last = (f"timestamp_micros({end}L)" for end in (batch.first_arrival, batch.last_arrival))
+        span = f"received_at BETWEEN {first} AND {last}"
         known = self.received.read(before=batch.number).where(span).selectExpr(f"{RECORD} AS known").distinct()
         return batch.messages.join(known, F.expr(f"{RECORD} = known"), "left_anti")
 

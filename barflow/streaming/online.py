@@ -92,7 +92,9 @@ class OnlineTraining(ForwardJob):
     each batch, the store `models` holds a version that covers every label so far, ready for other jobs.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str, prior_labels: float = PRIOR_LABELS) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, model_dir: str, prior_labels: float = PRIOR_LABELS
+    ) -> None:
         super().__init__(spark, output_dir)
         pinned = ModelStore(spark, f"{output_dir}/start_model")
         self.start_model = pinned.find_current() or pinned.publish(ModelStore(spark, model_dir).current())
@@ -100,7 +102,8 @@ class OnlineTraining(ForwardJob):
         self.models = ModelStore(spark, f"{output_dir}/models")
         self.lessons = self.table(
             "lessons",
-            "day date, n_rows bigint, n_skipped bigint, pull array<double>, hessian array<double>, squares array<double>",
+            "day date, n_rows bigint, n_skipped bigint, "
+            "pull array<double>, hessian array<double>, squares array<double>",
             ["day"],
         )
         self.output = self.table(

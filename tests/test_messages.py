@@ -140,7 +140,8 @@ def test_a_corrected_bar_is_sent_again_as_a_new_record(spark, tmp_path):
 
 
 def test_kafka_gets_each_series_in_order_and_short_ones_at_once(spark):
-    rows = [(n, series, FEED_START + n * HOUR, b"%d" % n, n) for series, size in enumerate((25, 4)) for n in range(size, 0, -1)]
+    places = [(series, n) for series, size in enumerate((25, 4)) for n in range(size, 0, -1)]
+    rows = [(n, series, FEED_START + n * HOUR, b"%d" % n, n) for series, n in places]
     records = summary_frame(spark, rows, f"{TABLES['feed_messages']}, seq_no bigint")
     waves = [as_tuples(wave) for wave in KafkaTopic("broker:9092", "bars").to_kafka(records, per_wave=10)]
     assert list(map(len, waves)) == [14, 10, 5]

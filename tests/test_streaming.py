@@ -342,7 +342,7 @@ def rows_scanned(rows: DataFrame) -> int:
         (RejectLog, (4_000, 40_000), (range(1), range(1))),
     ],
 )
-def test_a_small_batch_reads_little_more_when_the_past_is_ten_times_as_large(spark, tmp_path, monkeypatch, job, n_series, days):
+def test_a_small_batch_reads_little_more_from_ten_times_the_past(spark, tmp_path, monkeypatch, job, n_series, days):
     def rows_read(folder: Path, n_series: int, days: range) -> int:
         topic, lookups, of_its_series = FolderTopic(str(folder / "topic")), [], Batch.of_its_series
         deliver(spark, topic, range(n_series), days)
