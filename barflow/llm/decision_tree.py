@@ -7,7 +7,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Tree:
-    """A leaf with its `verdict`, or a test whether a `feature` is at most `threshold`, with a subtree for each answer."""
+    """A leaf with its `verdict`, or a test whether a `feature` is at most `threshold`, with two subtrees."""
 
     verdict: bool
     feature: int = 0
@@ -20,7 +20,8 @@ class Tree:
         verdicts = np.full(len(features), self.verdict)
         if self.low and len(features):
             is_low = features[:, self.feature] <= self.threshold
-            verdicts[is_low], verdicts[~is_low] = self.low.predict(features[is_low]), self.high.predict(features[~is_low])
+            verdicts[is_low] = self.low.predict(features[is_low])
+            verdicts[~is_low] = self.high.predict(features[~is_low])
         return verdicts
 
 

@@ -120,8 +120,8 @@ def _form_teams(vectors: DataFrame, codes: DataFrame, radius: int, threshold: fl
     Vectors within half the allowed angle of one anchor all link with each other, and make up its close team.
     """
     postings = codes.select("id", "code", F.explode("keys").alias("key"))
-    leader = F.max(F.expr("struct(xxhash64(id) AS draw, id, code)"))
-    buckets = staged(postings.groupBy("key").agg(F.count("*").alias("crowd"), leader.alias("leader")).where("crowd > 1"))
+    leader = F.max(F.expr("struct(xxhash64(id) AS draw, id, code)")).alias("leader")
+    buckets = staged(postings.groupBy("key").agg(F.count("*").alias("crowd"), leader).where("crowd > 1"))
     offers = postings.join(buckets, "key").where(f"{_hamming('code', 'leader.code')} <= {radius}")
     chosen = offers.groupBy("id").agg(F.max(F.struct("crowd", "leader"))["leader"].alias("leader"))
     members = vectors.join(codes, "id").join(chosen, "id", "left")
@@ -153,7 +153,9 @@ def _rerank(threshold: float, left: pa.RecordBatch, right: pa.RecordBatch) -> np
     return _units(left["vector"]) @ _units(right["vector"]).T >= threshold
 
 
-def _count_neighbours(queries: pa.Array, threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_neighbours(
+    queries: pa.Array, threshold: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     matrices = {length: _units(queries.take(rows)) for length, rows in _by_length(queries).items()}
     for batch in batches:
         for length, rows in _by_length(batch["vector"]).items():

@@ -33,7 +33,9 @@ _INLINE = frozenset(
     "span strike strong sub sup time tt u var".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
@@ -203,7 +205,9 @@ def _describe(blocks: list[_Block], elements: list[_Element]) -> np.ndarray:
     return np.column_stack([own, neighbours[:-2], neighbours[2:], *context])
 
 
-def _in_furniture(blocks: list[_Block], elements: list[_Element], words: np.ndarray, is_title: np.ndarray) -> np.ndarray:
+def _in_furniture(
+    blocks: list[_Block], elements: list[_Element], words: np.ndarray, is_title: np.ndarray
+) -> np.ndarray:
     """What holds a title and most of the page, such as one great form, is a wrapper whatever it is called."""
     regions = [elements[block.element.furniture] for block in blocks]
     first, end = np.array([(region.first_block, region.end_block) for region in regions]).T

@@ -27,7 +27,12 @@ def layout_examples(spark: SparkSession) -> DataFrame:
 
 
 def fit_block_tree(
-    labelled: DataFrame, *, max_depth: int = 8, min_leaf: int = 4, sample_pages: int = 2000, sample_bytes: int = 16 << 20
+    labelled: DataFrame,
+    *,
+    max_depth: int = 8,
+    min_leaf: int = 4,
+    sample_pages: int = 2000,
+    sample_bytes: int = 16 << 20,
 ) -> Tree:
     """Learn from at most `sample_pages` rows (html, main_text) with at most `sample_bytes` of HTML.
 

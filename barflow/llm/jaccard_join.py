@@ -174,7 +174,8 @@ def _form_teams(sets: DataFrame, closeness: Fraction) -> DataFrame:
 
     anchor_sets = sets.selectExpr("id AS anchor", "size AS anchor_size", "shared AS anchor_shared")
     overlap = "size(array_intersect(shared, anchor_shared))"
-    close = f"{overlap} * {closeness.numerator + closeness.denominator}L >= {closeness.numerator} * (size + anchor_size)"
+    part, whole = closeness.as_integer_ratio()
+    close = f"{overlap} * {part + whole}L >= {part} * (size + anchor_size)"
     kind = f"CASE WHEN id = anchor OR {close} THEN {CLOSE} WHEN reach >= size THEN {_OPEN} ELSE {_REMOTE} END"
     members = sets.join(anchors, "group").join(anchor_sets, "anchor")
     columns = ("id", "copies", "reach", "prefix", *_SET_IDENTITY)

@@ -34,7 +34,9 @@ _OTHER = 1
 _STEM_LETTERS = 3
 _LONGEST_UNIT_WORD = 64
 _PARTIAL_SUMS = 64
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,7 @@ def choose_units(training: DataFrame, count: int) -> Units:
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in map(_tokens, text_chunks(batches)):
-            yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes, minlength=len(words.distinct))})
+            yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
 
     counted = training.select("text").mapInArrow(count_words, "word string, n long")
     vocabulary = staged(counted.groupBy("word").agg(F.sum("n").alias("n"))).withColumn("mass", F.col("n") + SMOOTHING)

@@ -97,7 +97,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's group of near copies at a cosine of 0.95, its number of links, and whether it stands for the group."""
+    """Each vector's group of near copies at a cosine of 0.95, its number of links, and whether it is kept."""
     return embedding_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 

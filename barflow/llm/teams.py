@@ -27,8 +27,8 @@ def colliding_teams(postings: DataFrame, condition: str) -> DataFrame:
     """The pairs (a, b) of teams whose postings (key, team, ...) share a key and meet a SQL condition on a and b."""
     postings = staged(postings)
     worth_comparing = f"(a.team < b.team OR a.team = b.team AND a.team.kind <> {CLOSE})"
-    pairs = postings.alias("a").join(postings.alias("b"), F.expr(f"a.key = b.key AND {worth_comparing} AND {condition}"))
-    return pairs.selectExpr("a.team AS a", "b.team AS b").distinct()
+    collide = F.expr(f"a.key = b.key AND {worth_comparing} AND {condition}")
+    return postings.alias("a").join(postings.alias("b"), collide).selectExpr("a.team AS a", "b.team AS b").distinct()
 
 
 def link_teams(roster: DataFrame, payloads: DataFrame, team_pairs: DataFrame, compare: Compare) -> DataFrame:
@@ -65,7 +65,8 @@ def _compare_packs(members: DataFrame, payloads: DataFrame, pack_pairs: DataFram
     wanted = pack_pairs.selectExpr("stack(2, a, a_pack, b, b_pack) AS (team, pack)")
     dealt = members.selectExpr("id", "copies", "team", "pmod(xxhash64(id), packs) AS pack")
     loaded = dealt.join(wanted, ["team", "pack"], "left_semi").join(payloads, "id")
-    packs = staged(loaded.groupBy("team", "pack").agg(F.collect_list(F.struct("copies", *payloads.columns)).alias("of")))
+    items = F.collect_list(F.struct("copies", *payloads.columns)).alias("items")
+    packs = staged(loaded.groupBy("team", "pack").agg(items))
     tiles = pack_pairs.join(packs.toDF("a", "a_pack", "left"), ["a", "a_pack"])
     tiles = tiles.join(packs.toDF("b", "b_pack", "right").hint("merge"), ["b", "b_pack"])
 

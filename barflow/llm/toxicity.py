@@ -146,10 +146,13 @@ def _choose_terms(sample: DataFrame, max_terms: int, frequent_words: int) -> np.
 
 def _log_likelihood(bad: Column, good: Column) -> Column:
     """Of so many labels of each kind, under their own frequencies."""
-    return sum(sign * count * F.log(F.greatest(count, F.lit(1))) for sign, count in ((1, bad), (1, good), (-1, bad + good)))
+    of_bad, of_good, of_all = (count * F.log(F.greatest(count, F.lit(1))) for count in (bad, good, bad + good))
+    return of_bad + of_good - of_all
 
 
-def _fit(rows: SparseRows, toxic: np.ndarray, width: int, factors: int, steps: int = 800, batch: int = 256) -> np.ndarray:
+def _fit(
+    rows: SparseRows, toxic: np.ndarray, width: int, factors: int, steps: int = 800, batch: int = 256
+) -> np.ndarray:
     """Minimise the logistic loss under Student priors, which are tighter for terms that many texts hold."""
     random, weights = np.random.default_rng(0), np.zeros((width + 1, factors + 1))
     weights[:-1, 1:] = random.normal(0, 0.02, (width, factors))

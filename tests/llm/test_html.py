@@ -62,7 +62,8 @@ def test_odd_pages(spark, tree):
         None: "",
         "": "",
         "<nav>Home</nav><footer>Imprint</footer>": "",
-        "<article><p>a&amp;b &lt;i&gt;\n\t&#233;&#x1F600; un<em>broken</em> 1 < 2</p></article>": "a&b <i> é😀 unbroken 1 < 2",
+        "<article><p>a&amp;b &lt;i&gt;\n\t&#233;&#x1F600;</p></article>": "a&b <i> é😀",
+        "<article><p>un<em>broken</em> 1 < 2</p></article>": "unbroken 1 < 2",
         "</div></p><article><p>cut off<a href='": "cut off",
         "<article><p>odd<![bogus[ x ]]> <?pi?>marks</p><script>never closed": "odd marks",
         "<article>" + "<div>" * 20_000 + "<p>deep down": "deep down",

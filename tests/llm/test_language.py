@@ -58,7 +58,8 @@ def test_unseen_texts_get_their_language_and_switches_are_found(spark):
 @pytest.mark.parametrize(("labelled", "expected"), [([], ("und", 0)), ([("ka ki", "aa")] * 2, ("aa", 1))])
 def test_with_fewer_than_two_languages_there_is_no_choice(spark, labelled, expected):
     prediction = fit_language_identifier(table(spark, labelled, LABELLED)).predict().alias("found")
-    assert as_tuples(documents(spark, ["any words"]).select(prediction).select("found.lang", "found.score")) == [expected]
+    predicted = documents(spark, ["any words"]).select(prediction)
+    assert as_tuples(predicted.select("found.lang", "found.score")) == [expected]
 
 
 @pytest.fixture

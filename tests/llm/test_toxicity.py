@@ -34,7 +34,7 @@ def test_two_insults_are_found_at_the_end_of_a_long_text_and_held_out_labels_pla
     chance = random.Random(2)
 
     def text(number: int) -> str:
-        insults = [f"{chance.choice(('blorg', 'zwick'))}{prose(chance, 1).lower()}" for _ in range(2 * (number % 5 == 0))]
+        insults = [chance.choice(("blorg", "zwick")) + prose(chance, 1).lower() for _ in range(2 * (number % 5 == 0))]
         return " ".join([prose(chance, 5_000 if number < 20 else chance.randrange(200)), *insults])
 
     docs = documents(spark, map(text, range(600)))
