@@ -43,11 +43,11 @@ _ENDED_BY = {"a": "a", "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th",
 
 # Words in a class, id or role by which pages name their furniture, and their content from vague (1) to sure (2).
 _FURNITURE_WORDS = frozenset(
-    "ad ads adv advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot "
-    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond responses share sharing side sidebar signup social sponsor sponsored "
-    "subscribe tags toolbar topbar widget".split()
+    "ad ads adv advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus "
+    "feedback foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo rail recommended related replies reply respond responses share sharing side sidebar "
+    "signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
 _CONTENT_WORDS = {"content": 1, "main": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
 _CONTENT_TAGS = {"main": 1, "article": 3}
@@ -67,6 +67,7 @@ class _Element:
     block_tag: str = ""
     unseen: bool = False
     link: bool = False
+    is_header: bool = False
     level: int = 0
     furniture: int = 0
     first_block: int = 0
@@ -144,8 +145,7 @@ class _BlockParser(HTMLParser):
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         names = _names(attributes) if breaks and tag not in _HEADINGS and tag not in ("html", "body") else set()
         furniture = number if tag in _FURNITURE or names & _FURNITURE_WORDS else around.furniture
-        # An article's own header holds its title.
-        if tag == "main" or (tag in _HEADINGS and around.level > 1 and self._is_plain_header(furniture)):
+        if tag == "main" or (tag in _HEADINGS and self._heads_the_content(furniture)):
             furniture = 0
         return _Element(
             tag,
@@ -153,14 +153,17 @@ class _BlockParser(HTMLParser):
             tag if breaks else around.block_tag,
             around.unseen or hidden or tag in _UNSEEN,
             around.link or (tag == "a" and "href" in attributes),
+            "header" in (tag, *names),
             max(around.level, _CONTENT_TAGS.get(tag, 0), *(_CONTENT_WORDS.get(name, 0) for name in names)),
             furniture,
             len(self.blocks),
         )
 
-    def _is_plain_header(self, number: int) -> bool:
+    def _heads_the_content(self, number: int) -> bool:
+        """Whether an element is an article's own header, which holds its title, and not the site's."""
         element = self.elements[number]
-        return element.tag == "header" and not self.elements[element.parent].furniture
+        in_content = element.level > 1 or self._open_tags["main"] > 0
+        return element.is_header and in_content and not self.elements[element.parent].furniture
 
     def _close_current(self) -> None:
         element = self.elements[self._current]

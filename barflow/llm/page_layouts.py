@@ -16,6 +16,8 @@ _FRAMES = (
     "<article>{title}{body}</article>",
     "<main><article><header>{title}</header><div>{body}</div></article><div><p>[-20]</p></div></main>",
     "<main>{title}{body}</main>",
+    "<main><div>{title}{body}</div><div><h3>[-2]</h3><p>[-15]</p></div></main>",
+    "<article>{title}{body}</article><section><h2>[-2]</h2><article><p>[-15]</p></article></section>",
     '<main>{title}<div class="entry-content">{body}</div></main>',
     '<div class="post">{title}{body}</div>',
     '<div id="content"><div>{title}</div>{body}</div>',

@@ -6,10 +6,11 @@ import re
 import numpy as np
 import pytest
 
-from barflow.llm import queries
+from barflow.llm.__main__ import main
 from barflow.llm.decision_tree import Tree, grow_tree
 from barflow.llm.html_blocks import FEATURES, text_blocks
 from barflow.llm.html_extraction import fit_block_tree, layout_examples, main_text
+from barflow.sources.tables import read_output
 from tests.comparing import as_pandas, as_tuples
 from tests.llm.corpus import prose, table
 
@@ -30,6 +31,8 @@ LAYOUTS = (
     """<div class="c1"><a href=/>{-1}</a> <a href=/>{-1}</a> <a href=/>{-1}</a></div><div class="c2">{-14}</div>
     <div class="c3"><h1>{+8}</h1><p>{+55}</p><p>{+4}</p><p>{+70}</p></div>
     <div class="c4"><div><p>{-22}</p></div><div><p>{-35}</p></div></div><div class="c5">{-9}</div>""",
+    """<main><article><div class="post-header"><h1>{+6}</h1></div><div>{+50}</div><div>{+7}</div></article>
+    <section><article><b>{-1}</b><p>{-25}</p></article><article><b>{-1}</b><p>{-18}</p></article></section></main>""",
 )
 
 
@@ -96,5 +99,6 @@ def test_trees_find_boxes_and_ignore_noise():
 def test_every_row_is_kept_and_measured_in_code_points(spark, tmp_path):
     rows = [(1, None, "<article><p>é😀</p></article>")] * 2 + [(None, "u", None)]
     table(spark, rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
-    found = as_tuples(queries.page_main_texts(spark, str(tmp_path)).orderBy("page_id"))
+    main(["page_main_texts", str(tmp_path), str(tmp_path / "out")])
+    found = as_tuples(read_output(spark, str(tmp_path / "out")).orderBy("page_id"))
     assert found == [(None, "u", "", 0), (1, None, "é😀", 2), (1, None, "é😀", 2)]
