@@ -27,7 +27,7 @@ _USABLE = """coalesce(
 
 
 def embedding_near_duplicates(
-    embeddings: DataFrame, threshold: float = 0.95, *, recall: float = 0.98, sample_rows: int = 2000
+    embeddings: DataFrame, threshold: float = 0.95, *, recall: float = 0.99, sample_rows: int = 2000
 ) -> DataFrame:
     """One row per (vec_id, embedding): vec_id, `n_links`, `component_id` (the smallest id reachable) and `kept`.
 

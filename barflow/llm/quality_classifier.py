@@ -59,7 +59,11 @@ def _with_symbols(words: Words) -> np.ndarray:
 
 
 def _not_plain(words: Words) -> np.ndarray:
-    return words.total(~to_numpy(pc.utf8_is_alnum(pc.utf8_trim(words.distinct, ".,;:?\"'()"))))
+    return words.total(~to_numpy(pc.utf8_is_alpha(pc.utf8_trim(words.distinct, ".,;:?\"'()"))))
+
+
+def _without_letters(words: Words) -> np.ndarray:
+    return words.total(~words.matching(r"\pL"))
 
 
 def _in_capitals(words: Words) -> np.ndarray:
@@ -90,6 +94,7 @@ def _echoed(words: Words) -> np.ndarray:
 STANDARD_LABELLERS = (
     Labeller("symbols", _with_symbols, 0.05, 0.25),
     Labeller("odd_words", _not_plain, 0.1, 0.3),
+    Labeller("no_letters", _without_letters, 0.1, 0.3),
     Labeller("capitals", _in_capitals, 0.1, 0.4),
     Labeller("stutter", _stuttered, 0.05, 0.25),
     Labeller("repeated_phrases", _in_repeated_phrases, 0.2, 0.6),
