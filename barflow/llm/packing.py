@@ -23,7 +23,7 @@ from barflow.sources.scratch import materialize
 from barflow.sources.tables import summary_frame
 
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's  two\twords,\n\n1 2 !\r\n"
+_PROBE = " It's  two\tWords,\n\n1 2 ! See e.g. this...\r\n"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    definition, by_word, memo = tokenizer.to_str(), _ignores_spacing(tokenizer), new_memo(docs.sparkSession)
+    definition, by_word, memo = tokenizer.to_str(), _works_by_word(tokenizer), new_memo(docs.sparkSession)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = None
@@ -85,7 +85,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of its pieces, for attention masks."""
     sequences = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS p"))
     return sequences.selectExpr(
-        "sequence_id", "aggregate(p.ids, X'', (a, b) -> concat(a, b)) AS ids", "p.doc_id AS doc_ids", "p.offset AS offsets"
+        "sequence_id",
+        "aggregate(p.ids, X'', (a, b) -> concat(a, b)) AS ids",
+        "p.doc_id AS doc_ids",
+        "p.offset AS offsets",
     )
 
 
@@ -120,10 +123,10 @@ def _reservations(plan: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
         first_sequence += times
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits at white space and drops it, so that a word has the same ids anywhere."""
-    whole, _ = _ids_by_text(tokenizer, pa.array([_SPACING_PROBE]))
-    return whole.tobytes() == b"".join(_encode_words(tokenizer, _SPACING_PROBE.split()))
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer drops white space and case and splits off punctuation, as `_ids_by_word` assumes."""
+    probe = pa.array([_PROBE])
+    return np.array_equal(_ids_by_text(tokenizer, probe)[0], _ids_by_word(tokenizer, probe, {})[0])
 
 
 def _ids_by_text(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,10 +135,26 @@ def _ids_by_text(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
 
 
 def _ids_by_word(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The same ids as `_ids_by_text`, with the tokenizer called only for words that the memo lacks."""
     words = Words.of(texts)
-    known = recall(memo, to_numpy(words.distinct).tolist(), lambda unseen: _encode_words(tokenizer, unseen))
-    ids, offsets = binary_parts(pa.array(known, pa.binary()).take(words.codes), TOKEN_ID)
-    return ids, offsets[words.offsets]
+    parts = Words.of(_plain_forms(words.distinct))
+    known = recall(memo, to_numpy(parts.distinct).tolist(), lambda unseen: _encode_words(tokenizer, unseen))
+    ids, offsets = binary_parts(pa.array(known, pa.binary()), TOKEN_ID)
+    for level in (parts, words):
+        ids, offsets = binary_parts(binary_array(ids, offsets).take(level.codes), TOKEN_ID)
+        offsets = offsets[level.offsets]
+    return ids, offsets
+
+
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Respell "Word," as "word ,", which nearly halves the number of distinct words. Only ASCII is touched."""
+    data, offsets = binary_parts(words)
+    data, initials = np.append(data, np.uint8(0)), offsets[:-1]
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    data[initials[is_letter[initials] & (data[initials + 1] < 0x80)]] |= 0x20
+    marks = np.flatnonzero(is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
+    spaced = np.insert(data[:-1], marks, ord(" "))
+    return binary_array(spaced, offsets + np.searchsorted(marks, offsets)).view(pa.string())
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
