@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_NEAR_SHARES = (0, 0.004, 0.016, 0.064, 0.25)
+
 
 class Pattern(NamedTuple):
     """So many sequences that each hold pieces of these lengths."""
@@ -22,18 +24,27 @@ class Pattern(NamedTuple):
 def plan_sequences(counts: np.ndarray) -> list[Pattern]:
     """Patterns that place `counts[n]` pieces of each length n >= 1 in sequences of capacity `len(counts) - 1`.
 
-    The longest piece in stock opens a sequence, and the index of sums supplies pieces that fill it exactly. Lengths
-    that cannot be completed are packed by best fit at the end. Exact fills can use up small pieces that were needed
-    elsewhere, so plain best fit is taken on the rare histogram where it needs fewer sequences.
+    The longest piece in stock opens a sequence, and the index of sums supplies pieces that fill it exactly. Pieces that
+    cannot be completed are packed by best fit at the end.
+
+    Where small pieces are scarce, spending two or three on a gap that one piece nearly fills leaves large ones without
+    partners. So the plan is made with several bounds for "nearly", and the shortest is taken.
     """
+    plans = (_fill_exactly(counts, near=int(share * len(counts))) for share in _NEAR_SHARES)
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _fill_exactly(counts: np.ndarray, near: int) -> list[Pattern]:
     stock, exact, residual = _Stock(counts), [], np.zeros_like(counts)
-    for longest in range(len(counts) - 1, 0, -1):
+    for longest in range(stock.capacity, 0, -1):
         while stock.counts[longest]:
-            if lengths := stock.exact_fill(longest):
-                exact.append(Pattern(lengths, stock.consume(lengths)))
+            lengths = stock.fill(longest, near)
+            times = stock.consume(lengths)
+            if sum(lengths) == stock.capacity:
+                exact.append(Pattern(lengths, times))
             else:
-                residual[longest] = stock.consume((longest,))
-    return min(exact + best_fit(residual), best_fit(counts), key=lambda plan: sum(times for _, times in plan))
+                np.add.at(residual, list(lengths), times)
+    return exact + best_fit(residual)
 
 
 def best_fit(counts: np.ndarray) -> list[Pattern]:
@@ -66,21 +77,22 @@ class _Stock:
         for _ in range(3):
             self.sums.append(np.convolve(self.sums[-1], counts > 0)[: len(counts)])
 
-    def exact_fill(self, first: int) -> tuple[int, ...] | None:
-        """Available lengths, starting with `first`, that add up to the capacity.
+    def fill(self, first: int, near: int) -> tuple[int, ...]:
+        """Available lengths, starting with `first`, that add up to the capacity, or else to as much as was reached.
 
-        While no single, pair or triple closes the gap, the longest piece that fits is added.
+        While no single, pair or triple closes the gap, the longest piece that fits is added. It is also added if it
+        comes within `near` of closing the gap alone.
         """
         free, lengths, gap, length = self.counts.copy(), [], self.capacity, first
         while length:
             lengths.append(length)
             free[length] -= 1
             gap -= length
-            for size in range(len(self.sums)):
+            length = int(np.flatnonzero(free[: gap + 1]).max(initial=0))
+            for size in (1,) if gap - length <= near else (1, 2, 3):
                 for complement in self._complements(gap, size, free):
                     return (*lengths, *complement)
-            length = int(np.flatnonzero(free[: gap + 1]).max(initial=0))
-        return None
+        return tuple(lengths)
 
     def consume(self, lengths: tuple[int, ...]) -> int:
         """Take this combination out of stock as often as it is there, and tell how often."""
