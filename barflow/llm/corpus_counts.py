@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import binary_array, binary_parts
+from barflow.functions.columns import nested_literal
+from barflow.llm.arrays import binary_array, binary_parts, offsets_of
 
 BLOCK_BYTES = 5 << 20
 _BYTES_PER_ROW = 32
+_BANDS = 32
 
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
@@ -30,8 +32,7 @@ def with_corpus_counts(
     rows; `totals` holds the corpus's counts for just these hashes. Unless `exact`, half as many bytes travel, and a few
     keys share their total with another. A total is then never too low, and still the same for every block.
     """
-    size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    parts = max(size // BLOCK_BYTES + 1, texts.sparkSession.sparkContext.defaultParallelism)
+    dealt, parts = _deal_into_blocks(texts)
     wire = np.uint64 if exact else np.uint32
 
     def ask(block: pa.Table) -> pa.Table:
@@ -57,8 +58,24 @@ def with_corpus_counts(
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
         return finish(block, binary_parts(answers.sort_by("shard")["totals"], wire)[0])
 
-    address = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    blocks = texts.withColumn("block", F.pmod(address, F.lit(parts))).groupBy("block")
+    blocks = dealt.groupBy("block")
     requests = blocks.applyInArrow(ask, "block long, shard long, keys binary, counts binary")
     answers = requests.groupBy("shard").applyInArrow(answer, "block long, shard long, totals binary")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
+
+
+def _deal_into_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The texts with their `block`, and the number of blocks.
+
+    A block's texts lie in one band of lengths, so code that reads them side by side never waits for one long text.
+    """
+    size = F.octet_length("text").cast("long") + _BYTES_PER_ROW
+    band, band_bytes = F.log2(F.greatest(size, F.lit(8192))).cast("int"), np.zeros(_BANDS, np.int64)
+    for number, total in texts.groupBy(band).agg(F.sum(size)).collect():
+        band_bytes[number] = total
+    block_bytes = min(BLOCK_BYTES, band_bytes.sum() // texts.sparkSession.sparkContext.defaultParallelism + 1)
+    starts = offsets_of(-(-band_bytes // block_bytes))
+
+    first, count = (F.get(nested_literal(each.tolist(), "array<long>"), band) for each in (starts, np.diff(starts)))
+    address = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    return texts.withColumn("block", first + F.pmod(address, count)), int(starts[-1])

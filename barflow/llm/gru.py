@@ -5,8 +5,10 @@ read. The probability of a unit is that of its class times that of the unit with
 `classes + units_per_class` outputs instead of their product.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +18,14 @@ from barflow.llm.learning import Adam
 
 END = 0
 WINDOW = 32
-_SCORING_LANE = 1024
+_SCORING_LANE = 2048
+# Scoring needs no gradients, so its windows lengthen as lanes end, and go on holding about this many tokens.
+_SCORING_TOKENS = 4096
 # Keeps the exponentials finite in single precision without a pass to find the greatest logit.
 _MAX_LOGIT = 60.0
 
+_Runs = list[tuple[int, slice]]
+
 
 class _Layers(NamedTuple):
     """Views of the flat weights. The gates are update, reset and candidate; the outputs' last column is a bias."""
@@ -39,6 +45,15 @@ class _Trace(NamedTuple):
     after: np.ndarray
 
 
+class _Window(NamedTuple):
+    """The `places` of the tokens that a window predicts, which of its cells are `live` with them, and what it read."""
+
+    places: np.ndarray
+    live: np.ndarray
+    inputs: np.ndarray
+    trace: _Trace
+
+
 @dataclass(frozen=True)
 class Gru:
     """`prior[c, k]` is the corpus frequency of unit `c * units_per_class + k`, and a fixed part of the output bias.
@@ -64,9 +79,9 @@ class Gru:
     def log_probabilities(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each document's probability, its state carried from its first unit to its `END`."""
         first_of_lane = np.flatnonzero(np.diff(offsets[:-1] // _SCORING_LANE, prepend=-1))
-        cuts, logs = np.append(offsets[first_of_lane], len(units)), np.log(self.prior.ravel()[units])
-        for places, live, _, trace in self._windows(units, cuts):
-            logs[places] += self._outputs(trace.after[live], units[places])[0]
+        cuts, logs = np.append(offsets[first_of_lane], len(units)), np.empty(len(units))
+        for places, live, _, trace in self._windows(units, cuts, _SCORING_TOKENS):
+            logs[places] = self._outputs(trace.after, live, units[places])
         return row_sums(logs, offsets)
 
     def train(self, units: np.ndarray, optimiser: Adam, rate: float, lane_length: int) -> None:
@@ -82,28 +97,29 @@ class Gru:
         cuts = np.linspace(0, len(units), len(units) // lane_length + 2).astype(np.int64)
         for places, live, inputs, trace in self._windows(units, cuts):
             gradient, into_states = np.zeros_like(self.weights), np.zeros_like(trace.after)
-            into_states[live] = self._outputs(trace.after[live], units[places], self._layers(gradient))[1]
-            self._backward(inputs, trace, into_states, self._layers(gradient))
+            by_layer = self._layers(gradient)
+            self._outputs(trace.after, live, units[places], by_layer, into_states)
+            self._backward(inputs, trace, into_states, by_layer)
             yield gradient / len(places)
 
     def _layers(self, flat: np.ndarray) -> _Layers:
         size, (classes, per_class) = self.hidden, self.prior.shape
         shapes = (self.prior.size, 3, size), (3, size, size), (classes, size + 1), (classes, per_class, size + 1)
-        parts = np.split(flat, np.cumsum([np.prod(shape) for shape in shapes[:-1]]))
-        return _Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)))
+        bounds = pairwise(accumulate(map(math.prod, shapes), initial=0))
+        return _Layers(*(flat[start:stop].reshape(shape) for (start, stop), shape in zip(bounds, shapes, strict=True)))
 
-    def _windows(self, units: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, _Trace]]:
+    def _windows(self, units: np.ndarray, cuts: np.ndarray, least_tokens: int = 0) -> Iterator[_Window]:
         """Run the lanes between the cuts, longest first, a window at a time. Lanes that have ended drop out."""
         order = np.argsort(-np.diff(cuts), kind="stable")
-        starts, lengths = cuts[:-1][order], np.diff(cuts)[order]
+        starts, lengths, first = cuts[:-1][order], np.diff(cuts)[order], 0
         previous, state = np.insert(units[:-1], 0, END), np.zeros((len(starts), self.hidden), self.weights.dtype)
-        for first in range(0, lengths.max(initial=0), WINDOW):
-            lanes, steps = np.count_nonzero(lengths > first), np.arange(first, first + WINDOW)[:, None]
-            places, live = starts[:lanes] + steps, steps < lengths[:lanes]
+        while lanes := np.count_nonzero(lengths > first):
+            steps = np.arange(first, min(first + max(WINDOW, least_tokens // lanes), lengths[0]))[:, None]
+            places, live = starts[:lanes] + steps, np.flatnonzero(steps < lengths[:lanes])
             inputs = previous.take(places, mode="clip")
             trace = self._forward(inputs, state[:lanes])
-            state = trace.after[-1]
-            yield places[live], live, inputs, trace
+            state, first = trace.after[-1], first + len(steps)
+            yield _Window(places.take(live), live, inputs, trace)
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         layers = self._layers(self.weights)
@@ -141,44 +157,67 @@ class Gru:
             into_state[inputs[step] == END] = 0
             into[2] = into_candidate
 
-        read = inputs.ravel().astype(np.int64)
-        for cell, values in enumerate(into_gates.transpose(1, 3, 0, 2).reshape(3 * self.hidden, -1)):
-            gradient.inputs.reshape(self.prior.size, -1)[:, cell] = np.bincount(read, values, self.prior.size)
+        order, _, within, runs = self._by_class(inputs.ravel())
+        steps, lanes = np.divmod(order, inputs.shape[1])
+        rows = (3 * steps[:, None] + np.arange(3)) * inputs.shape[1] + lanes[:, None]
+        slopes = into_gates.reshape(-1, self.hidden).take(rows, axis=0).reshape(len(order), -1)
+        one_hot = np.eye(self.prior.shape[1], dtype=slopes.dtype)
+        per_class = gradient.inputs.reshape(*self.prior.shape, -1)
+        for number, run in runs:
+            np.matmul(one_hot.take(within[run], axis=0).T, slopes[run], out=per_class[number])
+
+    def _by_class(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Runs]:
+        """The order that sorts units, then their classes, their places in those, and the run that each class fills."""
+        order = np.argsort(units, kind="stable")
+        classes, within = np.divmod(units[order], self.prior.shape[1])
+        bounds = pairwise(np.searchsorted(classes, np.arange(len(self.prior) + 1)).tolist())
+        return order, classes, within, [(number, slice(*run)) for number, run in enumerate(bounds) if run[0] < run[1]]
 
     def _outputs(
-        self, states: np.ndarray, targets: np.ndarray, gradient: _Layers | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each target's log probability less that of its prior; with `gradient`, also the loss's slope at each state."""
-        layers, class_prior = self._layers(self.weights), self.prior.sum(axis=1)
-        order = np.argsort(targets, kind="stable")
-        classes, within = np.divmod(targets[order], self.prior.shape[1])
+        self,
+        states: np.ndarray,
+        live: np.ndarray,
+        targets: np.ndarray,
+        gradient: _Layers | None = None,
+        into_states: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """The log probability of the target at each live state. If given, `gradient` and `into_states` are filled."""
+        layers, (order, classes, within, runs) = self._layers(self.weights), self._by_class(targets)
         features = np.ones((len(order), self.hidden + 1), states.dtype)
-        features[:, :-1] = states.take(order, axis=0)
+        features[:, :-1] = states.reshape(-1, self.hidden).take(live[order], axis=0)
+
+        to_class = _biased(layers.to_class[None], self.prior.sum(axis=1))
+        logs, slopes = _softmax(to_class, [(0, slice(None))], features, classes, gradient and gradient.to_class[None])
+        in_class = _softmax(_biased(layers.to_unit, self.prior), runs, features, within, gradient and gradient.to_unit)
+        if gradient:
+            into_states.reshape(-1, self.hidden)[live[order]] = slopes + in_class[1]
+        logs[order] = logs + in_class[0]
+        return logs
 
-        lifts, slopes = _softmax(layers.to_class, class_prior, features, classes, gradient and gradient.to_class)
-        bounds = np.searchsorted(classes, np.arange(len(class_prior) + 1))
-        for c in np.flatnonzero(np.diff(bounds)):
-            rows, prior = slice(bounds[c], bounds[c + 1]), self.prior[c] / class_prior[c]
-            part = _softmax(layers.to_unit[c], prior, features[rows], within[rows], gradient and gradient.to_unit[c])
-            lifts[rows] += part[0]
-            slopes[rows] += part[1]
 
-        restore = np.empty_like(order)
-        restore[order] = np.arange(len(order))
-        return lifts[restore], slopes.take(restore, axis=0)
+def _biased(weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Output layers with the logarithm of their outcomes' prior shares added to the bias."""
+    biased, floor = weights.copy(), np.finfo(float).tiny
+    biased[..., -1] += np.log(np.maximum(prior / (prior.sum(axis=-1, keepdims=True) + floor), floor))
+    return biased
 
 
 def _softmax(
-    weights: np.ndarray, prior: np.ndarray, features: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """One softmax layer of `Gru._outputs`. It fills `gradient`; without one, the slopes have no columns."""
-    scores, chosen, prior = weights @ features.T, (targets, np.arange(len(targets))), prior.astype(weights.dtype)
-    logits = scores[chosen]
-    totals = prior @ np.exp(scores, out=scores)
+    layers: np.ndarray, runs: _Runs, features: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """Each target's log probability under the layer of its run. With a `gradient` to fill, also the loss's slopes."""
+    scores = np.empty((layers.shape[1], len(targets)), layers.dtype)
+    for number, run in runs:
+        np.matmul(layers[number], features[run].T, out=scores[:, run])
+    chosen = targets.astype(np.int64) * len(targets) + np.arange(len(targets))
+    logits, totals = scores.take(chosen), np.exp(scores, out=scores).sum(axis=0)
     if gradient is None:
-        return logits - np.log(totals), np.empty((len(targets), 0))
-    scores *= prior[:, None]
+        return logits - np.log(totals), None
+
     scores *= 1 / totals
-    scores[chosen] -= 1
-    np.matmul(scores, features, out=gradient)
-    return logits - np.log(totals), scores.T @ weights[:, :-1]
+    scores.ravel()[chosen] -= 1
+    slopes = np.empty((len(targets), layers.shape[2] - 1), layers.dtype)
+    for number, run in runs:
+        np.matmul(scores[:, run], features[run], out=gradient[number])
+        np.matmul(scores[:, run].T, layers[number, :, :-1], out=slopes[run])
+    return logits - np.log(totals), slopes
