@@ -33,7 +33,7 @@ def feed_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_decode_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed row."""
-    return _in_any_order(spark, data_dir, DecodedFeed)
+    return _in_any_order(spark, data_dir, DecodedFeed).drop("received_at")
 
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

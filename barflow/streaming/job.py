@@ -95,18 +95,20 @@ class Batch:
     caches: ExitStack
 
     @classmethod
-    def of(cls, number: int, messages: DataFrame, caches: ExitStack) -> "Batch | None":
-        """Decode and size up the messages in one pass; None if there are none."""
+    def of(cls, number: int, messages: DataFrame, caches: ExitStack, by_series: bool) -> "Batch | None":
+        """Decode and size up the messages in one pass; None if there are none.
+
+        Unless they are counted `by_series`, their number stands in for that of the series and for the longest one.
+        """
         messages = caches.enter_context(cached(messages))
-        per_series = messages.groupBy("series_id").agg(
-            *named(n="count(*)", first="min(received_at)", last="max(received_at)")
-        )
-        ((n_rows, longest, n_series, first, last),) = per_series.selectExpr(
-            "sum(n)", "max(n)", "count(*)", "unix_micros(min(first))", "unix_micros(max(last))"
-        ).collect()
-        if not n_rows:
-            return None
-        return cls(number, messages, Extent(n_rows, longest), n_series, first, last, caches)
+        sizes = named(n="count(*)", first="unix_micros(min(received_at))", last="unix_micros(max(received_at))")
+        if by_series:
+            per_series = messages.groupBy("series_id").agg(*sizes)
+            totals = per_series.selectExpr("sum(n)", "max(n)", "count(*)", "min(first)", "max(last)")
+        else:
+            totals = messages.agg(*sizes).select("n", "n", "n", "first", "last")
+        ((n_rows, longest, n_series, first, last),) = totals.collect()
+        return cls(number, messages, Extent(n_rows, longest), n_series, first, last, caches) if n_rows else None
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several tables need. It is done at once, or the tables' writes would each compute them."""
@@ -165,10 +167,11 @@ class MicroBatchJob(StreamJob):
 
     # The columns of a decoded message that the job reads, beside its ids and time of arrival.
     needs: Sequence[str] = ("fault", "bar_ts", "price", "volume")
+    works_by_series = True
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        super().__init__(spark, output_dir)
-        self.received = self.table("received", "series_id bigint, received_at timestamp, message_id bigint")
+    @cached_property
+    def received(self) -> BatchTable:
+        return self.table("received", "series_id bigint, received_at timestamp, message_id bigint")
 
     @abstractmethod
     def changes(self, batch: Batch) -> Changes:
@@ -181,11 +184,11 @@ class MicroBatchJob(StreamJob):
     def _handle(self, messages: DataFrame, number: int) -> None:
         reached = self._reached(number - 1).read_json() if number else None
         with ExitStack() as caches:
-            batch = Batch.of(number, messages, caches)
+            batch = Batch.of(number, messages, caches, self.works_by_series)
             if batch and reached is not None and batch.first_arrival <= reached:
-                batch = Batch.of(number, self._not_received_before(batch), caches)
+                batch = Batch.of(number, self._not_received_before(batch), caches, self.works_by_series)
             if batch:
-                changes = self.changes(batch) | {self.received: batch.messages}
+                changes = {self.received: batch.messages} | self.changes(batch)
                 run_together(self.spark, *(partial(table.write, rows, number) for table, rows in changes.items()))
                 reached = batch.last_arrival if reached is None else max(reached, batch.last_arrival)
                 log.info("batch %d: %d messages of %d series", number, batch.extent.n_rows, batch.n_series)

@@ -19,15 +19,16 @@ _ARRIVAL = "series_id bigint, bar_ts timestamp, message_id bigint, received_at t
 
 
 class DecodedFeed(MicroBatchJob):
-    """Appends every message once to `messages`, typed as far as it can be read."""
+    """Appends every message once to `messages`, typed as far as it can be read. It doubles as `received`."""
 
     needs = ("decoded", "bar_ts", *BAR_NUMBERS)
+    works_by_series = False
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.output = self.table(
-            "messages", f"message_id bigint, series_id bigint, decoded boolean, bar_ts timestamp, {BAR_NUMBERS_DDL}"
-        )
+        record = "message_id bigint, series_id bigint, received_at timestamp"
+        self.output = self.table("messages", f"{record}, decoded boolean, bar_ts timestamp, {BAR_NUMBERS_DDL}")
+        self.received = self.output
 
     def changes(self, batch: Batch) -> Changes:
         return {self.output: batch.messages.distinct()}
@@ -97,6 +98,7 @@ class LiveArchive(MicroBatchJob):
     """
 
     needs = ("fault", "bar_ts", *BAR_NUMBERS, "payload")
+    works_by_series = False
 
     def __init__(self, spark: SparkSession, output_dir: str, bars_path: str) -> None:
         super().__init__(spark, output_dir)
