@@ -67,6 +67,8 @@ class Gru:
 
     @staticmethod
     def untrained(prior: np.ndarray, hidden: int) -> "Gru":
+        if hidden % 2:
+            raise ValueError("the number of hidden cells must be even")
         size = 3 * hidden * (prior.size + hidden) + (len(prior) + prior.size) * (hidden + 1)
         network, random = Gru(prior, hidden, np.zeros(size, np.float32)), np.random.default_rng(0)
         layers = network._layers(network.weights)
@@ -123,8 +125,7 @@ class Gru:
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         layers = self._layers(self.weights)
-        rows = 3 * inputs[:, None, :].astype(np.int64) + np.arange(3)[:, None]
-        gates = layers.inputs.reshape(-1, self.hidden).take(rows, axis=0)
+        gates = layers.inputs.reshape(-1, self.hidden).take(_gate_rows(inputs), axis=0)
         trace = _Trace(np.empty_like(gates[:, 0]), np.empty_like(gates), gates, np.empty_like(gates[:, 0]))
         for resets, before, recurrent, gate, after in zip(inputs == END, *trace, strict=True):
             before[:] = state
@@ -157,21 +158,10 @@ class Gru:
             into_state[inputs[step] == END] = 0
             into[2] = into_candidate
 
-        order, _, within, runs = self._by_class(inputs.ravel())
-        steps, lanes = np.divmod(order, inputs.shape[1])
-        rows = (3 * steps[:, None] + np.arange(3)) * inputs.shape[1] + lanes[:, None]
-        slopes = into_gates.reshape(-1, self.hidden).take(rows, axis=0).reshape(len(order), -1)
-        one_hot = np.eye(self.prior.shape[1], dtype=slopes.dtype)
-        per_class = gradient.inputs.reshape(*self.prior.shape, -1)
-        for number, run in runs:
-            np.matmul(one_hot.take(within[run], axis=0).T, slopes[run], out=per_class[number])
-
-    def _by_class(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Runs]:
-        """The order that sorts units, then their classes, their places in those, and the run that each class fills."""
-        order = np.argsort(units, kind="stable")
-        classes, within = np.divmod(units[order], self.prior.shape[1])
-        bounds = pairwise(np.searchsorted(classes, np.arange(len(self.prior) + 1)).tolist())
-        return order, classes, within, [(number, slice(*run)) for number, run in enumerate(bounds) if run[0] < run[1]]
+        # Adding at scattered places costs per element, so pairs of numbers are added as one complex number.
+        pair, pairs = np.result_type(into_gates, np.complex64), self.hidden // 2
+        places = np.arange(gradient.inputs.size // 2).reshape(-1, pairs).take(_gate_rows(inputs), axis=0)
+        np.add.at(gradient.inputs.view(pair).ravel(), places.ravel(), into_gates.view(pair).ravel())
 
     def _outputs(
         self,
@@ -182,7 +172,10 @@ class Gru:
         into_states: np.ndarray | None = None,
     ) -> np.ndarray:
         """The log probability of the target at each live state. If given, `gradient` and `into_states` are filled."""
-        layers, (order, classes, within, runs) = self._layers(self.weights), self._by_class(targets)
+        layers, order = self._layers(self.weights), np.argsort(targets, kind="stable")
+        classes, within = np.divmod(targets[order], self.prior.shape[1])
+        bounds = pairwise(np.searchsorted(classes, np.arange(len(self.prior) + 1)).tolist())
+        runs = [(number, slice(start, stop)) for number, (start, stop) in enumerate(bounds) if start < stop]
         features = np.ones((len(order), self.hidden + 1), states.dtype)
         features[:, :-1] = states.reshape(-1, self.hidden).take(live[order], axis=0)
 
@@ -195,9 +188,14 @@ class Gru:
         return logs
 
 
+def _gate_rows(inputs: np.ndarray) -> np.ndarray:
+    """By step, gate and lane, the row of the input weights that is read."""
+    return 3 * inputs[:, None, :].astype(np.int64) + np.arange(3)[:, None]
+
+
 def _biased(weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Output layers with the logarithm of their outcomes' prior shares added to the bias."""
-    biased, floor = weights.copy(), np.finfo(float).tiny
+    biased, floor = weights.copy(), 1e-60
     biased[..., -1] += np.log(np.maximum(prior / (prior.sum(axis=-1, keepdims=True) + floor), floor))
     return biased
 
@@ -210,10 +208,11 @@ def _softmax(
     for number, run in runs:
         np.matmul(layers[number], features[run].T, out=scores[:, run])
     chosen = targets.astype(np.int64) * len(targets) + np.arange(len(targets))
-    logits, totals = scores.take(chosen), np.exp(scores, out=scores).sum(axis=0)
+    logits = scores.take(chosen)
     if gradient is None:
-        return logits - np.log(totals), None
+        return logits - np.log(np.exp(scores, out=scores).sum(axis=0)), None
 
+    totals = _exp_for_gradients(scores).sum(axis=0)
     scores *= 1 / totals
     scores.ravel()[chosen] -= 1
     slopes = np.empty((len(targets), layers.shape[2] - 1), layers.dtype)
@@ -221,3 +220,16 @@ def _softmax(
         np.matmul(scores[:, run], features[run], out=gradient[number])
         np.matmul(scores[:, run].T, layers[number, :, :-1], out=slopes[run])
     return logits - np.log(totals), slopes
+
+
+def _exp_for_gradients(scores: np.ndarray) -> np.ndarray:
+    """Exponentiate in place. Single precision writes the bits of the result directly (Schraudolph, 1999).
+
+    That is several times as fast, and its error of 3 % is far below the noise in a window's gradient.
+    """
+    if scores.dtype != np.float32:
+        return np.exp(scores, out=scores)
+    scores *= 2**23 / math.log(2)
+    scores += 2**23 * (127 - 0.043)
+    np.maximum(scores.astype(np.int32), 0, out=scores.view(np.int32))
+    return scores

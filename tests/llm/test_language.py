@@ -66,7 +66,7 @@ def test_with_fewer_than_two_languages_there_is_no_choice(spark, labelled, expec
 def network() -> Gru:
     """Twelve units and random weights in double precision."""
     chance = np.random.default_rng(3)
-    untrained = Gru.untrained(chance.dirichlet(np.ones(12)).reshape(3, 4), hidden=5)
+    untrained = Gru.untrained(chance.dirichlet(np.ones(12)).reshape(3, 4), hidden=6)
     return replace(untrained, weights=untrained.weights + chance.normal(0, 0.5, len(untrained.weights)))
 
 
@@ -80,6 +80,8 @@ def test_backpropagation_agrees_with_finite_differences(network):
 
     slopes = [(loss(change) - loss(-change)) / 2e-6 for change in 1e-6 * np.eye(len(gradient))]
     assert gradient == pytest.approx(slopes, abs=1e-7)
+    (quick,) = replace(network, weights=network.weights.astype(np.float32)).gradients(units, lane_length=100)
+    assert np.linalg.norm(quick - gradient) < 0.03 * np.linalg.norm(gradient)
 
 
 def test_probabilities_add_up_to_one(network):
