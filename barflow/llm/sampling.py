@@ -11,7 +11,7 @@ def sample_texts(docs: DataFrame, max_docs: int, max_bytes: int, per: str | None
 
     Rows are drawn in the order of a hash of all columns, which is added as `draw`. So the sample does not depend on
     partitioning, and a row with a million copies counts once. With `per`, the values of that column take turns, and
-    a rare one gets as many rows as a common one for as long as it has any.
+    a rare one gets about as many rows as a common one for as long as it has any.
     """
     strata = [per] if per else []
     drawn = docs.withColumn("draw", F.xxhash64(*docs.columns))
@@ -30,11 +30,9 @@ def sample_texts(docs: DataFrame, max_docs: int, max_bytes: int, per: str | None
 
 
 def _taking_turns(tickets: DataFrame, per: str, most: int) -> DataFrame:
-    """The first `most` tickets of each stratum, numbered by `turn`.
+    """Add `turn`, a ticket's expected rank in its stratum: draws are uniform, so this takes no sorting.
 
-    Draws are uniform, so a stratum's size tells how low its first ones lie, and only about twice as many are sorted.
+    A sample of `most` rows has room for no more strata than that, and takes the largest.
     """
-    sizes = tickets.groupBy(per).agg(F.count("*").alias("stratum_size")).orderBy(F.desc("stratum_size"), per)
-    low = F.col("draw") / 2.0**64 + 0.5 <= (2 * most + 50) / F.col("stratum_size")
-    turn = F.row_number().over(Window.partitionBy(per).orderBy("draw"))
-    return tickets.join(F.broadcast(sizes.limit(most)), per).where(low).withColumn("turn", turn)
+    sizes = tickets.groupBy(per).count().orderBy(F.desc("count"), per).limit(most)
+    return tickets.join(F.broadcast(sizes), per).withColumn("turn", (F.col("draw") / 2.0**64 + 0.5) * F.col("count"))
