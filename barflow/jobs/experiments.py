@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -96,7 +96,8 @@ def challenge_with_forest(bars: DataFrame, forest_dir: str, n_trees: int = 20, m
     """Test a random forest against the logistic model, and both against always stating the base rate.
 
     All three learn from the same features and split by time. The forest is saved as an MLlib pipeline, which holds
-    its feature list; `best` marks the least test loss, and `beats_logistic` a loss below the logistic model's.
+    its feature list, and tested as it reads back. `best` marks the least test loss, and `beats_logistic` a loss below
+    the logistic model's.
     """
     rows = with_holdout(materialize(labelled_rows(bars).select(*_EXAMPLE)))
     problems = {"base_rate": Problem(features=(), rows=IS_TRAIN), "logistic": Problem(rows=IS_TRAIN)}
@@ -117,7 +118,7 @@ def challenge_with_forest(bars: DataFrame, forest_dir: str, n_trees: int = 20, m
 
     log_odds = {name: problem.log_odds(fit) for (name, problem), fit in zip(problems.items(), fits)}
     log_odds["random_forest"] = log_odds_of(vector_to_array("probability")[1])
-    tested = compare_contenders(forest.transform(rows.where(IS_TEST)), log_odds)
+    tested = compare_contenders(PipelineModel.load(folder).transform(rows.where(IS_TEST)), log_odds)
     results = {row.contender: row for row in tested.collect()}
     best, to_beat = min(log_odds, key=lambda name: results[name].log_loss), results["logistic"].log_loss
     return summary_frame(

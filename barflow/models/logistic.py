@@ -26,14 +26,12 @@ from barflow.models.newton import Fit, NewtonSearch, fit_arrays
 from barflow.operators.features import FEATURES
 from barflow.operators.joins import join_per_key
 from barflow.operators.slices import rows_per_slice
-from barflow.session import temporary_settings
+from barflow.session import collect_totals
 from barflow.sources.scratch import materialize
 
 MAX_ROWS_IN_TASK = 500_000
 
 _ROWS_PER_BUNDLE = 5_000
-# Each task hands on one row of sums per model, so a pass has nothing to adapt to, and runs as a single job.
-_ONE_REDUCER = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
 _STATE = "struct<means: array<double>, point: array<double>>"
 _FIT_SCHEMA = "intercept double, weights array<double>, n_rows bigint, objective double, log_loss double"
 
@@ -164,8 +162,7 @@ def _fit_stacked(stacked: DataFrame, width: int, penalties: Sequence[float]) ->
         states = [_state_of(search) if model in unfinished else None for model, search in enumerate(searches)]
         # As one nested constant, the points stay out of the generated code, which is then compiled only once.
         state = F.get(nested_literal(states, f"array<{_STATE}>"), "key")
-        with temporary_settings(stacked.sparkSession, _ONE_REDUCER):
-            results = _sums_at_state(stacked.withColumn("state", state).where("state IS NOT NULL"), width).collect()
+        results = collect_totals(_sums_at_state(stacked.withColumn("state", state).where("state IS NOT NULL"), width))
         for model, loss, gradient, hessian in results:
             searches[model].update(loss, np.array(gradient), symmetric(hessian, width + 1))
         unfinished = {result.key for result in results if not searches[result.key].done}

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 JOB_SETTINGS = {
     # Unlike the default INT96, these timestamps carry Parquet statistics, so time filters skip row groups.
@@ -51,6 +51,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def collect_totals(totals: DataFrame) -> list[Row]:
+    """Fetch a few aggregates of stored rows in one job: with so little to shuffle, there is nothing to adapt to."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+    with temporary_settings(totals.sparkSession, settings):
+        return totals.collect()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that each fills the cores that the others leave idle.
 

@@ -78,8 +78,8 @@ class OwnFolder(Location):
     def __init__(self, spark: SparkSession, prefix: str) -> None:
         super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
 
-    def hand_over(self, target: str, part: str = "") -> None:
-        """Move the folder, or one of its subfolders, to its final place in one step."""
+    def hand_over(self, target: str, part: str) -> None:
+        """Move a subfolder to its final place in one step."""
         if not self._file_system.rename(self._as_hadoop_path(f"{self.path}/{part}"), self._as_hadoop_path(target)):
             raise StorageError(f"cannot move {self.path}/{part} to {target}")
 

@@ -10,12 +10,12 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import named
 from barflow.schemas import ARRIVAL_ORDER, TABLES
-from barflow.session import JOB_SETTINGS, temporary_settings
+from barflow.session import JOB_SETTINGS, collect_totals, temporary_settings
 from barflow.sources.files import Location, OwnFolder
 from barflow.sources.scratch import materialize
 
@@ -64,20 +64,22 @@ class FolderTopic:
 
     def send(self, records: DataFrame) -> int:
         """Append records, with any further columns, as one segment, and return their number."""
-        spark, written = records.sparkSession, Observation()
+        spark = records.sparkSession
         outbox = OwnFolder(spark, f"{self.path}/_outbox")
-        observed = records.observe(written, *named(n="count(*)", last="unix_micros(max(received_at))"))
-        with temporary_settings(spark, JOB_SETTINGS):
-            observed.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(outbox.path)
-        if not written.get["n"]:
+        try:
+            with temporary_settings(spark, JOB_SETTINGS):
+                records.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(f"{outbox.path}/records")
+            written = spark.read.schema(_SCHEMA).parquet(f"{outbox.path}/records")
+            ((n_records, last),) = collect_totals(written.selectExpr("count(*)", "unix_micros(max(received_at))"))
+            if n_records:
+                Location(spark, f"{self.path}/_clock.json").write_json(max(last, self.clock(spark)))
+                self.add_segment(outbox, "records")
+            return n_records
+        finally:
             outbox.delete()
-            return 0
-        Location(spark, f"{self.path}/_clock.json").write_json(max(written.get["last"], self.clock(spark)))
-        self.add_segment(outbox)
-        return written.get["n"]
 
-    def add_segment(self, folder: OwnFolder, part: str = "") -> None:
-        """Move a folder of records, or a subfolder of it, into the topic."""
+    def add_segment(self, folder: OwnFolder, part: str) -> None:
+        """Move a subfolder of records into the topic."""
         folder.hand_over(f"{self.path}/segment-{time.time_ns()}-{uuid.uuid4().hex}", part)
 
 
