@@ -21,18 +21,22 @@ _BYTES_PER_ROW = 32
 _BANDS = 32
 
 Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+Finish = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
 def with_corpus_counts(
-    texts: DataFrame, tally: Tally, finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: str, *, exact: bool
+    texts: DataFrame, tally: Tally, finish: Finish, schema: str, *, exact: bool, by_length: bool = False
 ) -> DataFrame:
     """The rows of `finish(block, totals)` for every block of `texts`, which have a doc_id and a `whole_text`.
 
     `tally(block)` gives the block's distinct 64-bit hashes in rising order and their counts, whatever the order of its
     rows; `totals` holds the corpus's counts for just these hashes. Unless `exact`, half as many bytes travel, and a few
     keys share their total with another. A total is then never too low, and still the same for every block.
+
+    Rows with one doc_id share a block. With `by_length`, a block instead holds texts of like length, so code that reads
+    them side by side never waits for one long text.
     """
-    dealt, parts = _deal_into_blocks(texts)
+    dealt, parts = _deal_into_blocks(texts, by_length)
     wire = np.uint64 if exact else np.uint32
 
     def ask(block: pa.Table) -> pa.Table:
@@ -64,13 +68,10 @@ def with_corpus_counts(
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
 
 
-def _deal_into_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
-    """The texts with their `block`, and the number of blocks.
-
-    A block's texts lie in one band of lengths, so code that reads them side by side never waits for one long text.
-    """
-    size = F.octet_length("text").cast("long") + _BYTES_PER_ROW
-    band, band_bytes = F.log2(F.greatest(size, F.lit(8192))).cast("int"), np.zeros(_BANDS, np.int64)
+def _deal_into_blocks(texts: DataFrame, by_length: bool) -> tuple[DataFrame, int]:
+    """The texts with their `block`, and the number of blocks. Each band of lengths gets as many as its bytes fill."""
+    size, band_bytes = F.octet_length("text").cast("long") + _BYTES_PER_ROW, np.zeros(_BANDS, np.int64)
+    band = F.log2(F.greatest(size, F.lit(8192)) if by_length else F.lit(1)).cast("int")
     for number, total in texts.groupBy(band).agg(F.sum(size)).collect():
         band_bytes[number] = total
     block_bytes = min(BLOCK_BYTES, band_bytes.sum() // texts.sparkSession.sparkContext.defaultParallelism + 1)

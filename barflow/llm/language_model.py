@@ -100,7 +100,8 @@ def score_documents(
     for share in range(shares):
         network = _train_in_parallel(network, units, training.where(F.pmod(F.xxhash64("doc_id"), shares) == share))
 
-    return with_corpus_counts(texts, _training_counts, partial(_score_block, units, network), _SCORES, exact=True)
+    score = partial(_score_block, units, network)
+    return with_corpus_counts(texts, _training_counts, score, _SCORES, exact=True, by_length=True)
 
 
 def choose_units(training: DataFrame, count: int) -> Units:

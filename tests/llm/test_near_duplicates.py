@@ -62,12 +62,13 @@ def test_the_join_finds_exactly_the_links_of_brute_force(spark, width, percent,
 
 
 def test_repeated_and_missing_ids_have_defined_results(spark):
-    docs = table(spark, [(1, "a b"), (1, "a b"), (2, "A B"), (None, "a b"), (None, "a b"), (3, None), (4, None)])
+    rows = [(1, "a b"), (1, "a b"), (2, "A B"), (None, "a b"), (None, "a b"), (3, None), (4, None)]
+    docs = table(spark, [*rows, (5, "x"), (5, "x" * 50_000)])
     expected = [(1, 1, 1, 1), (2, 1, 1, 1), (None, 1, None, 0), (None, 1, None, 0), (3, 0, 3, 0), (4, 0, 4, 0)]
-    assert Counter(as_tuples(jaccard_join(docs))) == Counter(expected)
+    assert Counter(as_tuples(jaccard_join(docs))) == Counter([*expected, (5, 1, 5, 0)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == {1: 1, None: 2, 3: 1, 4: 1}
+    assert Counter(row.doc_id for row in kept.collect()) == {1: 1, None: 2, 3: 1, 4: 1, 5: 1}
 
 
 def test_components_of_a_graph_that_takes_several_passes(spark):
