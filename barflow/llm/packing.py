@@ -17,9 +17,9 @@ from tokenizers import Tokenizer
 from barflow.functions.columns import nested_literal
 from barflow.llm.arrays import binary_array, binary_parts, offsets_of, ranges, row_numbers, to_numpy
 from barflow.llm.packing_plan import Pattern, plan_sequences
+from barflow.llm.staging import staged
 from barflow.llm.text import Words, text_chunks, whole_text
 from barflow.llm.tokens import TOKEN_ID, new_memo, recall
-from barflow.sources.scratch import materialize
 from barflow.sources.tables import summary_frame
 
 _WORDS_PER_CALL = 256
@@ -63,7 +63,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Sequences are numbered from 0 and filled from offset 0 without gaps. Ties in length go by doc_id and piece, and
     repeated rows get a place each. Other columns are carried along; columns with the two new names are replaced.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = staged(pieces.drop("sequence_id", "offset"))
     lengths = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy(lengths).count().collect():

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from barflow.llm.text import CHUNK_BYTES
 from barflow.session import temporary_settings
 from barflow.sources.scratch import materialize
 
@@ -12,6 +13,8 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Once a step's table is written, nothing reads its shuffles again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over on its way into Python, where only a chunk of it is needed at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES),
 }
 
 

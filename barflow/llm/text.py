@@ -39,17 +39,27 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in _chunk_bounds(batch["text"]):
             yield batch.slice(start, stop - start)
+    _return_memory()
 
 
 def text_udf(compute: Callable[[pa.Array], pa.Array], result_type: str, column: ColumnOrName) -> Column:
     """Apply a function of a chunk of whole texts to a column. Rows stay where they are."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[start:stop]) for start, stop in _chunk_bounds(texts) or [(0, 0)]])
+        _return_memory()
+        results = [compute(texts[start:stop]) for start, stop in _chunk_bounds(texts) or [(0, 0)]]
+        _return_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(by_chunk, result_type)(whole_text(column))
 
 
+def _return_memory() -> None:
+    """Workers outlive their tasks, and neither Arrow's allocator nor numpy's can use what the other has kept."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _chunk_bounds(texts: pa.Array) -> list[tuple[int, int]]:
     bytes_before = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = [*np.flatnonzero(np.diff(bytes_before // CHUNK_BYTES, prepend=-1)).tolist(), len(texts)]
