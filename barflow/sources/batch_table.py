@@ -5,10 +5,11 @@ An upsert therefore costs as much as its own rows, however large the table is; a
 table; and a batch that is retried after a failure reads the table as it was and is not added twice. For each key,
 readers see the row of the latest batch.
 
-    _table.json              schema and key columns
-    base-<attempt>/          the first load, if there was one
-    batch-7-7-0-<attempt>/   batch 7
-    batch-0-15-1-<attempt>/  batches 0 to 15 folded together, so that readers open few folders
+    _table.json                    schema and key columns
+    base-<attempt>/                the first load, if there was one
+    batch-7-7-0-<attempt>/         batch 7
+    batch-0-15-1-<attempt>/        batches 0 to 15 folded together, so that readers open few folders
+    batch-0-31-0-whole-<attempt>/  the first load with the upserts of batches 0 to 31: the base from then on
 
 A small lookup costs little too. Files are sorted by key and have small pages, which a filter on the key skips, and a
 table of bars can be split into one subfolder `month=<number>/` for each month.
@@ -29,6 +30,8 @@ from barflow.schemas import BAR_KEY
 from barflow.sources.files import Location, OwnFolder
 
 FOLD_AFTER = 16
+# Upserts are folded into the base once they have this share of its bytes, which bounds the cost of rewriting it.
+REBASE_SHARE = 0.25
 # How long a folder that was folded stays in place for readers that are still scanning it.
 KEEP_FOLDED_SECONDS = 3_600
 
@@ -49,6 +52,10 @@ class _Folder(NamedTuple):
         name = path.rsplit("/", 1)[1]
         return cls(*map(int, name.split("-")[1:4]), name)
 
+    @property
+    def is_whole(self) -> bool:
+        return "-whole-" in self.name
+
 
 class BatchTable:
     """A table that grows by numbered batches from a single writer: upserts if it has `keys`, else appends.
@@ -91,7 +98,7 @@ class BatchTable:
 
     def load_once(self, make_rows: Callable[[], DataFrame]) -> None:
         """Fill the table with its first rows, one per key. Once that has succeeded, `make_rows` is not called again."""
-        if not self._base():
+        if not self._first_load():
             self._describe()
             self._write_folder(make_rows().selectExpr(*self.columns), "base")
 
@@ -105,11 +112,11 @@ class BatchTable:
         batch = next_batch if batch is None else batch
         if batch < next_batch:
             return batch
-        if not folders and not self._base():
+        if not folders and not self._first_load():
             self._describe()
         self._fold(folders)
         # As text, the number stays out of the generated code, which all batches then share.
-        self._add(rows.selectExpr(*self.columns, f"'{batch:016d}' AS {_BATCH}"), batch, batch, 0)
+        self._add(rows.selectExpr(*self.columns, f"'{batch:016d}' AS {_BATCH}"), f"batch-{batch}-{batch}-0")
         return batch
 
     def read(
@@ -120,25 +127,37 @@ class BatchTable:
         `only` picks rows by their key columns. It is applied before the versions of a key are brought together, so
         the rest of the table is not shuffled. Of a monthly table, only the given `months` are opened.
         """
-        folders, first_load = self._folders(before), self._base()
-        versions = self._scan([folder.name for folder in folders], months)
-        if folders:
-            versions = only(versions)
-        rows = self._newest(versions, len(folders))
-        if first_load:
-            base = only(self._scan(first_load, months))
-            if self.keys and folders:
-                base = base.join(versions, self.keys, "left_anti")
-            rows = rows.unionByName(base)
-        return rows.selectExpr(*self.columns)
+        base, folders = self._base_and_later(self._folders(before))
+        return self._current(base, folders, only, months).selectExpr(*self.columns)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that the latest write, or another that was not folded yet, added."""
         return self._scan([each.name for each in self._folders() if each.first == batch == each.last]).drop(_BATCH)
 
-    def _base(self) -> list[str]:
+    def _current(
+        self,
+        base: list[str],
+        folders: list[_Folder],
+        only: KeyFilter = lambda rows: rows,
+        months: Sequence[int] | None = None,
+    ) -> DataFrame:
+        versions = self._scan([folder.name for folder in folders], months)
+        if folders:
+            versions = only(versions)
+        rows = last_n_per_key(versions, self.keys, [_BATCH], 1) if self.keys and len(folders) > 1 else versions
+        if not base:
+            return rows
+        older = only(self._scan(base, months))
+        return rows.unionByName(older.join(versions, self.keys, "left_anti") if self.keys and folders else older)
+
+    def _first_load(self) -> list[str]:
         return [path.rsplit("/", 1)[1] for path in self._location.complete_folders("base-*")[:1]]
 
+    def _base_and_later(self, folders: list[_Folder]) -> tuple[list[str], list[_Folder]]:
+        if folders and folders[0].is_whole:
+            return [folders[0].name], folders[1:]
+        return self._first_load(), folders
+
     def _folders(self, before: int | None = None) -> list[_Folder]:
         """The fewest complete folders that hold every batch once, oldest first."""
         chosen: list[_Folder] = []
@@ -151,23 +170,34 @@ class BatchTable:
     def _fold(self, folders: list[_Folder]) -> None:
         """Merge folders of like size, so that a row is rewritten once for every sixteenfold growth of the table.
 
-        Of the merged folders, those that this very writer made are deleted after a while.
+        If upserts have piled up by then, they all go into a new base instead, since every read joins the base with
+        them. Of the merged folders, those that this very writer made are deleted after a while.
         """
-        for times_folded, group in itertools.groupby(folders, key=lambda folder: folder.times_folded):
-            alike = list(group)
-            if len(alike) >= FOLD_AFTER:
-                rows = self._newest(self._scan([folder.name for folder in alike]), len(alike))
-                if self.monthly or self.keys:
-                    rows = rows.repartitionByRange(*([month_number("bar_ts"), *BAR_KEY] if self.monthly else self.keys))
-                self._add(rows, alike[0].first, alike[-1].last, times_folded + 1)
-                self._folded_at |= {folder: time.monotonic() for folder in alike if folder in self._written}
+        base, later = self._base_and_later(folders)
+        groups = (list(group) for _, group in itertools.groupby(later, key=lambda folder: folder.times_folded))
+        due = [alike for alike in groups if len(alike) >= FOLD_AFTER]
+        upserts = [folder.name for folder in later]
+        if due and base and self.keys and self._bytes(upserts) >= REBASE_SHARE * self._bytes(base):
+            self._replace(folders, self._current(base, later), "0-whole")
+        else:
+            for alike in due:
+                self._replace(alike, self._current([], alike), str(alike[0].times_folded + 1))
         for folder, folded_at in list(self._folded_at.items()):
             if time.monotonic() - folded_at >= KEEP_FOLDED_SECONDS:
                 self._written.pop(folder).delete()
                 del self._folded_at[folder]
 
-    def _add(self, rows: DataFrame, first: int, last: int, times_folded: int) -> None:
-        folder = self._write_folder(rows, f"batch-{first}-{last}-{times_folded}")
+    def _replace(self, folders: list[_Folder], rows: DataFrame, kind: str) -> None:
+        if self.monthly or self.keys:
+            rows = rows.repartitionByRange(*([month_number("bar_ts"), *BAR_KEY] if self.monthly else self.keys))
+        self._add(rows, f"batch-{folders[0].first}-{folders[-1].last}-{kind}")
+        self._folded_at |= {folder: time.monotonic() for folder in folders if folder in self._written}
+
+    def _bytes(self, names: Sequence[str]) -> int:
+        return sum(Location(self.spark, f"{self.path}/{name}").total_bytes() for name in names)
+
+    def _add(self, rows: DataFrame, name: str) -> None:
+        folder = self._write_folder(rows, name)
         self._written[_Folder.at(folder.path)] = folder
 
     def _write_folder(self, rows: DataFrame, name: str) -> OwnFolder:
@@ -182,9 +212,6 @@ class BatchTable:
         folder.mark_complete()
         return folder
 
-    def _newest(self, versions: DataFrame, n_folders: int) -> DataFrame:
-        return last_n_per_key(versions, self.keys, [_BATCH], 1) if self.keys and n_folders > 1 else versions
-
     def _scan(self, names: Sequence[str], months: Sequence[int] | None = None) -> DataFrame:
         if names and months is not None:
             pattern = f"{{{','.join(names)}}}/month={{{','.join(map(str, months))}}}"

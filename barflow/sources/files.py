@@ -51,6 +51,9 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def total_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def modified_millis(self) -> int:
         return self._file_system.globStatus(self._hadoop_path)[0].getModificationTime()
 

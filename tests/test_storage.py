@@ -86,6 +86,31 @@ def test_folding_keeps_the_rows_and_deletes_only_the_writers_own_folders(spark,
     assert len(list(tmp_path.glob("batch-*"))) < 8
 
 
+@pytest.mark.parametrize(("n_loaded", "is_rewritten"), [(5, True), (50_000, False)])
+def test_upserts_go_into_the_base_once_they_outweigh_a_share_of_it(
+    spark, tmp_path, monkeypatch, n_loaded, is_rewritten
+):
+    monkeypatch.setattr(batch_table, "FOLD_AFTER", 2)
+    monkeypatch.setattr(batch_table, "KEEP_FOLDED_SECONDS", 0)
+    table, expected = BatchTable(spark, str(tmp_path), SCHEMA, ["id"]), dict.fromkeys(range(n_loaded), "loaded")
+    table.load_once(lambda: spark.range(n_loaded).selectExpr("id", "'loaded' AS value"))
+    for batch in range(6):
+        if batch == 4:
+            with pytest.raises(PySparkException, match="went away"):
+                table.write(failing(spark), batch)
+            table = BatchTable.open(spark, str(tmp_path))
+            table.load_once(pytest.fail)
+            assert sorted(as_tuples(table.read(before=batch))) == sorted(expected.items())
+        changes = {batch // 2: str(batch), -1 - batch: "new"}
+        table.write(pairs(spark, changes), batch)
+        table.write(pairs(spark, {0: "retried"}), batch)
+        assert dict(as_tuples(table.read_batch(batch))) == changes
+        expected |= changes
+
+    assert sorted(as_tuples(read_output(spark, str(tmp_path)))) == sorted(expected.items())
+    assert any("/base-" in file for file in table.read().inputFiles()) != is_rewritten
+
+
 def test_scratch_goes_to_the_folder_that_the_cluster_names(spark):
     (file,) = materialize(pairs(spark, {1: "kept"})).inputFiles()
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
