@@ -2,7 +2,7 @@
 
 The cuts come from a sample that is chosen by hashing the sort key. They are constants of the plan, so a task that
 is rerun on another executor sees the same slices, and they compare the whole sort key, so even a burst of rows with
-one time stamp is cut. Their number, and the sample's size, are bounded by `MAX_SLICES` and not by the data.
+one time stamp is cut. Their number, and the sample's size, follow the shuffle's partitions and not the data.
 """
 
 import math
@@ -19,9 +19,10 @@ SLICE = "_slice"
 
 MIN_ROWS_SETTING = "spark.barflow.slices.minRows"
 DEFAULT_MIN_ROWS = 30_000
-MAX_SLICES = 16_384
 
 _SLICES_PER_PARTITION = 16
+# Cuts are part of every task's plan, so beyond this many slices a partition gets fewer, though never less than one.
+_PLENTY_OF_SLICES = 16_384
 _MIN_SAMPLES_PER_SLICE = 32
 # Keeps the rows that are copied across cuts at about a twentieth of a long group.
 _SAMPLES_PER_ROW_OF_REACH = 20
@@ -88,9 +89,8 @@ class SortKey:
 
 
 def rows_per_slice(spark: SparkSession, n_rows: int) -> int:
-    """The size above which a group is cut: a fraction of what one shuffle partition would get in a fair split."""
-    n_slices = min(_shuffle_partitions(spark) * _SLICES_PER_PARTITION, MAX_SLICES)
-    return max(int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), math.ceil(n_rows / n_slices))
+    """The size above which a group is cut: for a large table, at most one shuffle partition's fair share."""
+    return max(int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), math.ceil(n_rows / _most_slices(spark)))
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
@@ -137,8 +137,8 @@ class Slices:
             )
         )
         chosen = candidates.where(f"place > 0 AND place % {per_slice} = 0 AND lead_out IS NOT NULL").drop("place")
-        # About `MAX_SLICES` cuts come up at most, and rows are sliced correctly by any subset of them.
-        cuts = chosen.orderBy("start").take(2 * MAX_SLICES)
+        # About one cut per slice comes up, and rows are sliced correctly by any subset of them.
+        cuts = chosen.orderBy("start").take(2 * max(_PLENTY_OF_SLICES, _most_slices(rows.sparkSession)))
         return cls(keys, sort_key, [Cut(**cut.asDict(recursive=True)) for cut in cuts])
 
     @property
@@ -187,6 +187,11 @@ class Slices:
         return rows
 
 
+def _most_slices(spark: SparkSession) -> int:
+    partitions = _shuffle_partitions(spark)
+    return partitions * min(_SLICES_PER_PARTITION, math.ceil(_PLENTY_OF_SLICES / partitions))
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 

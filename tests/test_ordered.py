@@ -91,6 +91,12 @@ def test_holdout_is_exactly_the_latest_fifth_rounded_up(rows, n_rows):
     assert sides == [("train",)] * (n_rows - n_test) + [("test",)] * n_test
 
 
+@pytest.mark.parametrize("partitions", [200, 5_000, 20_000, 200_000])
+def test_no_slice_of_a_huge_table_exceeds_a_partitions_fair_share(spark, partitions):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        assert rows_per_slice(spark, 10**12) <= 10**12 / partitions
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_one(spark, rows, how):
     per_key = summary_frame(spark, [("hot", 1), ("7", 2), ("absent", 3)], "key string, extra int")
