@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from barflow.llm.arrays import binary_array, binary_parts, list_array, list_parts
 from barflow.llm.perfect_hash import PerfectHash
 from barflow.llm.text import text_chunks, whole_text
-from barflow.llm.tokens import TOKEN_ID, new_memo, recall
+from barflow.llm.tokens import TOKEN_ID, Memo, worker_memo
 
 # The pre-tokens of a text are the matches of this pattern. `ByteBpe.split` finds their bounds for a chunk at once.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,11 +35,11 @@ def encode_documents(docs: DataFrame, codec: "ByteBpe", *, with_decoded: bool =
     There are no special tokens. Null and empty texts have no ids. Each input row gives one output row, be it repeated
     or without an id. A pre-token of n bytes takes O(n log n) steps, however long it is.
     """
-    memo = new_memo(docs.sparkSession)
+    memo = worker_memo(docs.sparkSession)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            ids = codec.encode(chunk["text"], memo.value)
+            ids = codec.encode(chunk["text"], memo())
             decoded = {"decoded": codec.decode(ids)} if with_decoded else {}
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, **decoded})
 
@@ -74,16 +74,16 @@ class ByteBpe:
             cells = [line.split() for line in lines if line.strip()]
         return ByteBpe({base64.b64decode(token): int(rank) for token, rank in cells})
 
-    def encode(self, texts: pa.Array, memo: dict) -> pa.ListArray:
+    def encode(self, texts: pa.Array, memo: Memo) -> pa.ListArray:
         """The ids of each text. `memo` keeps the merged pre-tokens for later calls."""
         pieces, piece_offsets = self.split(texts)
         pieces = pieces.dictionary_encode()
         places = self._table.find(pieces.dictionary)
-        misses = pieces.dictionary.filter(places < 0).to_numpy(zero_copy_only=False).tolist()
-        merged = recall(memo, misses, lambda unseen: [self._merge(piece) for piece in unseen])
+        misses = pieces.dictionary.filter(places < 0)
+        merged = memo.recall(misses, lambda unseen: pa.array(map(self._merge, unseen), pa.binary()))
 
         whole = binary_array(self._ids[places], np.arange(len(places) + 1))
-        per_piece = pc.replace_with_mask(whole, pa.array(places < 0), pa.array(merged, pa.binary()))
+        per_piece = pc.replace_with_mask(whole, pa.array(places < 0), merged)
         ids, id_offsets = binary_parts(per_piece.take(pieces.indices), TOKEN_ID)
         return list_array(ids.astype(np.int32), id_offsets[piece_offsets])
 

@@ -7,6 +7,7 @@ reserves places by length, and the n-th piece of a length takes the n-th place r
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barflow.functions.columns import nested_literal
-from barflow.llm.arrays import binary_array, binary_parts, offsets_of, ranges, row_numbers, to_numpy
+from barflow.llm.arrays import binary_array, binary_parts, offsets_of, ranges, row_numbers
 from barflow.llm.packing_plan import Pattern, plan_sequences
 from barflow.llm.staging import staged
 from barflow.llm.text import Words, text_chunks, whole_text
-from barflow.llm.tokens import TOKEN_ID, new_memo, recall
+from barflow.llm.tokens import TOKEN_ID, Memo, worker_memo
 from barflow.sources.tables import summary_frame
 
 _WORDS_PER_CALL = 256
@@ -36,14 +37,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    definition, by_word, memo = tokenizer.to_str(), _works_by_word(tokenizer), new_memo(docs.sparkSession)
+    definition, by_word, memo = tokenizer.to_str(), _works_by_word(tokenizer), worker_memo(docs.sparkSession)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = None
         for chunk in text_chunks(batches):
             loaded = loaded or Tokenizer.from_str(definition)
             texts = chunk["text"]
-            ids, offsets = _ids_by_word(loaded, texts, memo.value) if by_word else _ids_by_text(loaded, texts)
+            ids, offsets = _ids_by_word(loaded, texts, memo()) if by_word else _ids_by_text(loaded, texts)
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
             pieces_per_doc = -(-np.diff(offsets) // capacity)
@@ -126,7 +127,7 @@ def _reservations(plan: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
 def _works_by_word(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer drops white space and case and splits off punctuation, as `_ids_by_word` assumes."""
     probe = pa.array([_PROBE])
-    return np.array_equal(_ids_by_text(tokenizer, probe)[0], _ids_by_word(tokenizer, probe, {})[0])
+    return np.array_equal(_ids_by_text(tokenizer, probe)[0], _ids_by_word(tokenizer, probe, Memo())[0])
 
 
 def _ids_by_text(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -134,12 +135,11 @@ def _ids_by_text(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     return np.concatenate(rows), offsets_of(np.array([len(row) for row in rows]))
 
 
-def _ids_by_word(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> tuple[np.ndarray, np.ndarray]:
+def _ids_by_word(tokenizer: Tokenizer, texts: pa.Array, memo: Memo) -> tuple[np.ndarray, np.ndarray]:
     """The same ids as `_ids_by_text`, with the tokenizer called only for words that the memo lacks."""
     words = Words.of(texts)
     parts = Words.of(_plain_forms(words.distinct))
-    known = recall(memo, to_numpy(parts.distinct).tolist(), lambda unseen: _encode_words(tokenizer, unseen))
-    ids, offsets = binary_parts(pa.array(known, pa.binary()), TOKEN_ID)
+    ids, offsets = binary_parts(memo.recall(parts.distinct, partial(_encode_words, tokenizer)), TOKEN_ID)
     for level in (parts, words):
         ids, offsets = binary_parts(binary_array(ids, offsets).take(level.codes), TOKEN_ID)
         offsets = offsets[level.offsets]
@@ -157,11 +157,11 @@ def _plain_forms(words: pa.Array) -> pa.Array:
     return binary_array(spaced, offsets + np.searchsorted(marks, offsets)).view(pa.string())
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    packed = []
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+    packed = [pa.array([], pa.binary())]
     for start in range(0, len(words), _WORDS_PER_CALL):
         some = words[start : start + _WORDS_PER_CALL]
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(np.array(encoding.word_ids), np.arange(len(some) + 1))
-        packed += to_numpy(binary_array(np.array(encoding.ids, TOKEN_ID), offsets)).tolist()
-    return packed
+        packed.append(binary_array(np.array(encoding.ids, TOKEN_ID), offsets))
+    return pa.concat_arrays(packed)

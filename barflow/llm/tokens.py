@@ -1,20 +1,23 @@
 """What the two tokenizing operators share: finding vocabulary files, and remembering the ids of words."""
 
 import os
-from collections.abc import Callable, Sequence
-from itertools import islice
+from collections.abc import Callable
 
 import numpy as np
-from pyspark import Broadcast
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from barflow.errors import MissingInputError
+from barflow.llm.arrays import to_numpy
 
 # How token ids lie in binary columns.
 TOKEN_ID = np.dtype("<u4")
-MEMO_ENTRIES = 690_000
-# Longer words hardly ever come again, and leaving them out bounds the memo's bytes.
-_LONGEST_REMEMBERED = 32
+MEMO_BYTES = 28 << 20
+# Words of more bytes hardly ever come again.
+_LONGEST_REMEMBERED = 48
+# Beside its word and its ids, an entry has two offsets and a count.
+_ENTRY_OVERHEAD = 12
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,26 +28,57 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def new_memo(spark: SparkSession) -> Broadcast:
-    """An empty dict of which each Python worker keeps its own copy from task to task. Losing one only costs time."""
-    return spark.sparkContext.broadcast({})
+class Memo:
+    """The packed ids of the words that were asked for most often, in at most `max_bytes`.
 
+    Entries lie in Arrow columns, where they take a quarter of the memory that Python objects would.
+    """
 
-def recall(memo: dict, words: Sequence, encode: Callable[[list], list[bytes]]) -> list[bytes]:
-    """The packed ids of distinct words, calling `encode` only for those that the memo lacks.
+    def __init__(self, max_bytes: int = MEMO_BYTES) -> None:
+        self.max_bytes = max_bytes
+        self._words = self._ids = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int32)
 
-    A full memo forgets its newest quarter: frequent words are met early, so the oldest entries are the useful ones.
-    """
-    found = list(map(memo.get, words))
-    missing = [place for place, ids in enumerate(found) if ids is None]
-    new_words = [words[place] for place in missing]
-    if len(memo) + len(new_words) > MEMO_ENTRIES:
-        oldest = list(islice(memo, MEMO_ENTRIES * 3 // 4))
-        their_ids = list(islice(memo.values(), len(oldest)))
-        memo.clear()
-        memo.update(zip(oldest, their_ids, strict=True))
-    for place, word, ids in zip(missing, new_words, encode(new_words), strict=True):
-        found[place] = ids
-        if len(word) <= _LONGEST_REMEMBERED:
-            memo[word] = ids
-    return found
+    @property
+    def nbytes(self) -> int:
+        return self._words.total_values_length + self._ids.total_values_length + _ENTRY_OVERHEAD * len(self._uses)
+
+    def recall(self, words: pa.Array, encode: Callable[[list], pa.Array]) -> pa.Array:
+        """The packed ids of distinct words, calling `encode` only for those that are not remembered."""
+        keys = words.cast(pa.binary())
+        asked_as = pc.index_in(self._words, keys)
+        hits, places = np.flatnonzero(to_numpy(asked_as.is_valid())), asked_as.drop_null().to_numpy()
+        self._uses[hits] += 1
+
+        sources = np.full(len(keys), -1)
+        sources[places] = np.arange(len(hits))
+        misses = np.flatnonzero(sources < 0)
+        sources[misses] = len(hits) + np.arange(len(misses))
+        encoded = encode(to_numpy(words.take(misses)).tolist())
+        ids = pa.concat_arrays([self._ids.take(hits), encoded]).take(sources)
+        self._remember(keys.take(misses), encoded)
+        return ids
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
+        self._words = pa.concat_arrays([self._words, words.filter(short)])
+        self._ids = pa.concat_arrays([self._ids, ids.filter(short)])
+        self._uses = np.pad(self._uses, (0, len(self._words) - len(self._uses)))
+        if self.nbytes > self.max_bytes:
+            self._forget_rarest()
+
+    def _forget_rarest(self) -> None:
+        """Free an eighth of the room. Of equally used words the older stay, since frequent words are met early."""
+        sizes = pc.binary_length(self._words).to_numpy() + pc.binary_length(self._ids).to_numpy() + _ENTRY_OVERHEAD
+        by_use, stays = np.argsort(-self._uses, kind="stable"), np.zeros(len(sizes), bool)
+        stays[by_use] = np.cumsum(sizes[by_use]) <= self.max_bytes * 7 // 8
+        self._words = self._words.filter(stays)
+        self._ids = self._ids.filter(stays)
+        self._uses = self._uses[stays]
+
+
+def worker_memo(spark: SparkSession) -> Callable[[], Memo]:
+    """A way for tasks to get a memo that their Python worker keeps from task to task. Losing one only costs time."""
+    # Unlike a task's code, a broadcast object could only be read by executors that have the package installed.
+    holder = spark.sparkContext.broadcast({})
+    return lambda: holder.value.setdefault("memo", Memo())

@@ -17,12 +17,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from barflow.llm import queries, tokens
+from barflow.llm import queries
 from barflow.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
 from barflow.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from barflow.llm.packing_plan import best_fit, plan_sequences
 from barflow.llm.perfect_hash import PerfectHash
-from barflow.llm.tokens import tokenizer_file
+from barflow.llm.tokens import Memo, tokenizer_file
 from tests.comparing import as_pandas, as_tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
@@ -48,7 +48,7 @@ def library() -> tiktoken.Encoding:
 def test_splitting_and_merging_agree_with_the_pattern_and_the_library(codec, library, texts):
     pieces, _ = codec.split(pa.array(texts, pa.string()))
     assert pieces.to_pylist() == [piece.encode() for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
-    assert codec.encode(pa.array(texts, pa.string()), {}).to_pylist() == list(map(library.encode_ordinary, texts))
+    assert codec.encode(pa.array(texts, pa.string()), Memo()).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
 def test_odd_texts_make_the_round_trip(spark, codec, library):
@@ -78,15 +78,19 @@ def test_the_perfect_hash_fills_every_slot_and_knows_strangers(size):
     assert lookup.find(pa.array([b"", b"key", b"key -1"])).tolist() == [-1] * 3
 
 
-def test_the_memo_stays_bounded_and_right(monkeypatch):
-    monkeypatch.setattr(tokens, "MEMO_ENTRIES", 40)
-    memo = {}
+def test_the_memo_stays_bounded_and_right_and_keeps_what_is_asked_for_again():
+    memo, encoded, long_word = Memo(max_bytes=600), Counter(), "x" * 99
+
+    def encode(unseen: list[str]) -> pa.Array:
+        encoded.update(unseen)
+        return pa.array([word[::-1].encode() for word in unseen], pa.binary())
+
     for start in range(0, 200, 5):
-        words = [str(number) for number in range(start, start + 10)]
-        assert tokens.recall(memo, words, lambda unseen: list(map(str.encode, unseen))) == list(map(str.encode, words))
-        assert len(memo) <= 40
-    assert tokens.recall(memo, ["x" * 999], lambda unseen: [b"ids"]) == [b"ids"]
-    assert "x" * 999 not in memo
+        words = [long_word, *map(str, range(start, start + 10)), *["fréquent"] * (start >= 20)]
+        assert memo.recall(pa.array(words), encode).to_pylist() == [word[::-1].encode() for word in words]
+        assert memo.nbytes <= 600
+    assert (encoded["fréquent"], encoded[long_word]) == (1, 40)
+    assert memo.recall(pa.array([], pa.string()), encode).to_pylist() == []
 
 
 def plain_best_fit(lengths: list[int], capacity: int) -> int:
