@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.columns import nested_literal
+from barflow.functions.columns import named, nested_literal
 from barflow.llm.arrays import binary_array, binary_parts, offsets_of
+from barflow.llm.staging import staged
 
 BLOCK_BYTES = 5 << 20
 _BYTES_PER_ROW = 32
@@ -33,8 +34,8 @@ def with_corpus_counts(
     rows; `totals` holds the corpus's counts for just these hashes. Unless `exact`, half as many bytes travel, and a few
     keys share their total with another. A total is then never too low, and still the same for every block.
 
-    Rows with one doc_id share a block. With `by_length`, a block instead holds texts of like length, so code that reads
-    them side by side never waits for one long text.
+    With `by_length`, a block holds texts of like length, so code that reads them side by side never waits for one long
+    text. Blocks stay small however often a doc_id or a whole row is repeated.
     """
     dealt, parts = _deal_into_blocks(texts, by_length)
     wire = np.uint64 if exact else np.uint32
@@ -69,14 +70,25 @@ def with_corpus_counts(
 
 
 def _deal_into_blocks(texts: DataFrame, by_length: bool) -> tuple[DataFrame, int]:
-    """The texts with their `block`, and the number of blocks. Each band of lengths gets as many as its bytes fill."""
-    size, band_bytes = F.octet_length("text").cast("long") + _BYTES_PER_ROW, np.zeros(_BANDS, np.int64)
+    """The texts with their `block`, and the number of blocks. Each band of lengths gets as many as its bytes fill.
+
+    A row goes by a hash of its id, or of its text if it has none. If the repeats of one such address would overfill a
+    block, rows go by their position instead, and are written out so that a rerun task finds them in the same blocks.
+    """
+    size = F.octet_length("text").cast("long") + _BYTES_PER_ROW
     band = F.log2(F.greatest(size, F.lit(8192)) if by_length else F.lit(1)).cast("int")
-    for number, total in texts.groupBy(band).agg(F.sum(size)).collect():
-        band_bytes[number] = total
+    address = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    loads = texts.groupBy(band.alias("band"), address).agg(*named(total=F.sum(size), longest=F.max(size)))
+    bands = loads.groupBy("band").agg(*named(total="sum(total)", repeats="max(total - longest)")).collect()
+
+    band_bytes = np.zeros(_BANDS, np.int64)
+    for each in bands:
+        band_bytes[each.band] = each.total
     block_bytes = min(BLOCK_BYTES, band_bytes.sum() // texts.sparkSession.sparkContext.defaultParallelism + 1)
     starts = offsets_of(-(-band_bytes // block_bytes))
-
     first, count = (F.get(nested_literal(each.tolist(), "array<long>"), band) for each in (starts, np.diff(starts)))
-    address = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    return texts.withColumn("block", first + F.pmod(address, count)), int(starts[-1])
+    if any(each.repeats > BLOCK_BYTES for each in bands):
+        dealt = staged(texts.withColumn("block", first + F.pmod(F.xxhash64(F.monotonically_increasing_id()), count)))
+    else:
+        dealt = texts.withColumn("block", first + F.pmod(address, count))
+    return dealt, int(starts[-1])

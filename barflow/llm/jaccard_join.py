@@ -55,10 +55,41 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, *, cou
     Counting links means comparing near copies with each other unless they are very close to one anchor. Without
     `count_links`, being linked with the anchor is enough, and `n_links` is left out.
     """
+    return _join(_one_row_per_id(docs.select("doc_id", "text")), width, threshold, count_links)
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows of `docs`, with all their columns, that have the smallest doc_id of their component.
+
+    Of rows that repeat a doc_id, the one whose text was compared stays. Rows without an id have no links, and all stay.
+    """
+    docs = _one_row_per_id(docs)
+    copies = _join(docs, width, threshold, count_links=False).where("doc_id <> component_id")
+    return _without(docs, staged(copies.select("doc_id")))
+
+
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Only rows whose id repeats are aggregated, and each task reduces its own before they travel."""
+    counts = docs.select("doc_id").dropna().groupBy("doc_id").count()
+    repeated = staged(counts.where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "left_semi")
+    chosen = rows.groupBy("doc_id").agg(F.max_by("row", F.xxhash64(whole_text("row.text"))).alias("row"))
+    return _without(docs, repeated).union(staged(chosen.select("row.*")))
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop the rows with these staged ids. Spark broadcasts them if their files are small, and shuffles otherwise."""
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def _join(docs: DataFrame, width: int, threshold: float, count_links: bool) -> DataFrame:
+    """`jaccard_join` for rows whose ids do not repeat."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and the threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text()).withColumn("text_hash", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     tally, sign = partial(_document_frequencies, width), partial(_signatures, width, least)
     signatures = staged(with_corpus_counts(texts, tally, sign, _SIGNATURE, exact=False))
 
@@ -79,21 +110,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, *, cou
     return result if count_links else result.drop("n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of `docs`, with all their columns, that have the smallest doc_id of their component.
-
-    Of rows that repeat a doc_id, the one whose text was compared stays. Rows without an id have no links, and all stay.
-    """
-    components = jaccard_join(docs, width, threshold, count_links=False)
-    copies = components.where("doc_id <> component_id").select("doc_id")
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    one_per_id = rows.groupBy("doc_id").agg(F.max_by("row", F.xxhash64(whole_text("row.text"))).alias("row"))
-    return one_per_id.join(copies, "doc_id", "left_anti").select("row.*").union(docs.where("doc_id IS NULL"))
-
-
 def _shingle_sets(width: int, block: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray]:
     """The block's doc ids, its distinct shingles in rising order, and each document's set as places among those."""
-    block = _one_row_per_id(block)
     words = Words.of(pc.ascii_lower(block["text"]))
     # Zeros after each text make the one shingle of a short text.
     starts = words.offsets[:-1] + (width - 1) * np.arange(len(block))
@@ -107,14 +125,6 @@ def _shingle_sets(width: int, block: pa.Table) -> tuple[pa.ChunkedArray, np.ndar
     return block["doc_id"], shingles, pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(block) + 1) << 32)
 
 
-def _one_row_per_id(block: pa.Table) -> pa.Table:
-    if pc.count_distinct(block["doc_id"]) == pc.count(block["doc_id"]):
-        return block
-    block = block.sort_by([("doc_id", "ascending"), ("text_hash", "descending")])
-    differs = pc.not_equal(block["doc_id"][1:], block["doc_id"][:-1]).fill_null(True)
-    return block.filter(np.append(True, to_numpy(differs)))
-
-
 def _document_frequencies(width: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     _, shingles, places, _ = _shingle_sets(width, block)
     return shingles, np.bincount(places)

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barflow.llm import corpus_counts, teams
@@ -71,6 +72,32 @@ def test_repeated_and_missing_ids_have_defined_results(spark):
     assert Counter(row.doc_id for row in kept.collect()) == {1: 1, None: 2, 3: 1, 4: 1, 5: 1}
 
 
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_that_makes_up_a_third_of_the_corpus_is_spread_over_the_blocks(spark, hot_id):
+    texts = table(spark, [(hot_id if number % 3 == 0 else number, "x" * 200) for number in range(3_000)])
+
+    def tally(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.ones(1, np.uint64), np.array([len(block)])
+
+    def finish(block: pa.Table, totals: np.ndarray) -> pa.Table:
+        return pa.table({"rows": [len(block)], "total": totals.astype(np.int64)})
+
+    blocks = corpus_counts.with_corpus_counts(texts, tally, finish, "rows long, total long", exact=True)
+    sizes, totals = zip(*as_tuples(blocks), strict=True)
+    assert {sum(sizes), *totals} == {3_000}
+    assert 200 * max(sizes) < 2 * corpus_counts.BLOCK_BYTES
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_hot_and_missing_ids_are_deduplicated_like_any_others(spark):
+    chance = random.Random(5)
+    texts = [prose(chance, 40) for _ in range(200)]
+    rows = [*enumerate(texts), *[(500, texts[0]), (500, texts[1])] * 100, *[(None, texts[2])] * 200, (3, texts[3])]
+    kept = drop_near_duplicates(table(spark, rows)).select("doc_id", "text")
+    assert Counter(as_tuples(kept)) == Counter([*enumerate(texts), *[(None, texts[2])] * 200])
+
+
 def test_components_of_a_graph_that_takes_several_passes(spark):
     chance = random.Random(2)
     ids = chance.sample(range(-500, 500), 200)
