@@ -34,13 +34,15 @@ from barflow.llm.arrays import (
 from barflow.llm.corpus_counts import with_corpus_counts
 from barflow.llm.staging import staged
 from barflow.llm.teams import CLOSE, colliding_teams, link_teams
-from barflow.llm.text import Words, whole_text
+from barflow.llm.text import Words, text_chunks, whole_text
 
 # Teams that are not close to their anchor. A remote set has too many shingles of its own to link with another such.
 _OPEN, _REMOTE = 1, 2
 _SET_IDENTITY = ["size", "digest", "shared_digest"]
 _SIGNATURE = "doc_id long, size long, digest long, shared_digest long, prefix_size int, shared array<long>"
 _SHINGLES_PER_PRODUCT = 2048
+# Splitting and hashing take many times a text's bytes, so a block is hashed in steps of this size.
+_HASHED_BYTES = 1 << 20
 
 
 def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, *, count_links: bool = True) -> DataFrame:
@@ -112,17 +114,24 @@ def _join(docs: DataFrame, width: int, threshold: float, count_links: bool) -> D
 
 def _shingle_sets(width: int, block: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray]:
     """The block's doc ids, its distinct shingles in rising order, and each document's set as places among those."""
-    words = Words.of(pc.ascii_lower(block["text"]))
+    chunks = text_chunks(block.to_batches(), _HASHED_BYTES)
+    hashes, per_text = map(np.concatenate, zip(*(_shingles(width, chunk["text"]) for chunk in chunks), strict=True))
+    shingles, pairs = np.unique(hashes, return_inverse=True)
+    pairs |= np.repeat(np.arange(len(block)) << 32, per_text)
+    pairs.sort()
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return block["doc_id"], shingles, pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(block) + 1) << 32)
+
+
+def _shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, text after text, and their number in each text."""
+    words = Words.of(pc.ascii_lower(texts))
     # Zeros after each text make the one shingle of a short text.
-    starts = words.offsets[:-1] + (width - 1) * np.arange(len(block))
-    padded = np.zeros(len(words.codes) + (width - 1) * len(block), np.uint64)
+    starts = words.offsets[:-1] + (width - 1) * np.arange(len(texts))
+    padded = np.zeros(len(words.codes) + (width - 1) * len(texts), np.uint64)
     padded[ranges(starts, words.counts)] = hash_strings(words.distinct)[words.codes]
     per_text = np.maximum(words.counts - width + 1, words.counts > 0)
-    shingles, places = np.unique(hash_windows(padded, width)[ranges(starts, per_text)], return_inverse=True)
-
-    pairs = np.sort(row_numbers(offsets_of(per_text)) << 32 | places)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return block["doc_id"], shingles, pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(block) + 1) << 32)
+    return hash_windows(padded, width)[ranges(starts, per_text)], per_text
 
 
 def _document_frequencies(width: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:

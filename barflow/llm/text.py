@@ -27,6 +27,8 @@ from barflow.llm.arrays import (
 )
 
 CHUNK_BYTES = 3 << 20
+# Models hold several features for every word, and so take less text at a time.
+_SCORED_BYTES = 2 << 20
 
 
 def whole_text(column: ColumnOrName = "text") -> Column:
@@ -34,10 +36,11 @@ def whole_text(column: ColumnOrName = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias("text")
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of these batches in runs of about `CHUNK_BYTES` of `text`."""
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of these batches in runs of about `chunk_bytes` of `text`."""
+    _return_memory()
     for batch in batches:
-        for start, stop in _chunk_bounds(batch["text"]):
+        for start, stop in _chunk_bounds(batch["text"], chunk_bytes):
             yield batch.slice(start, stop - start)
     _return_memory()
 
@@ -47,7 +50,7 @@ def text_udf(compute: Callable[[pa.Array], pa.Array], result_type: str, column:
 
     def by_chunk(texts: pa.Array) -> pa.Array:
         _return_memory()
-        results = [compute(texts[start:stop]) for start, stop in _chunk_bounds(texts) or [(0, 0)]]
+        results = [compute(texts[start:stop]) for start, stop in _chunk_bounds(texts, _SCORED_BYTES) or [(0, 0)]]
         _return_memory()
         return pa.concat_arrays(results)
 
@@ -55,14 +58,14 @@ def text_udf(compute: Callable[[pa.Array], pa.Array], result_type: str, column:
 
 
 def _return_memory() -> None:
-    """Workers outlive their tasks, and neither Arrow's allocator nor numpy's can use what the other has kept."""
+    """Workers outlive their tasks. Arrow moves to numpy's allocator there, so each can use what the other has freed."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
-def _chunk_bounds(texts: pa.Array) -> list[tuple[int, int]]:
+def _chunk_bounds(texts: pa.Array, chunk_bytes: int) -> list[tuple[int, int]]:
     bytes_before = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = [*np.flatnonzero(np.diff(bytes_before // CHUNK_BYTES, prepend=-1)).tolist(), len(texts)]
+    cuts = [*np.flatnonzero(np.diff(bytes_before // chunk_bytes, prepend=-1)).tolist(), len(texts)]
     return list(zip(cuts[:-1], cuts[1:], strict=True))
 
 
