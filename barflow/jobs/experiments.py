@@ -19,6 +19,7 @@ from barflow.models.store import ModelStore
 from barflow.operators.features import FEATURES, TRAINING, labelled_rows, momentum_sql
 from barflow.operators.splits import IS_TEST, IS_TRAIN, SEED, with_holdout, with_time_blocks
 from barflow.schemas import BAR_ORDER
+from barflow.session import temporary_settings
 from barflow.sources.runs import new_run
 from barflow.sources.scratch import materialize
 from barflow.sources.tables import summary_frame
@@ -36,6 +37,8 @@ FEATURE_SETS = {
 _EXAMPLE = (*BAR_ORDER, *FEATURES, "target")
 # Prices are mostly noise, so a leaf must speak for a fair share of the rows.
 _MIN_LEAF_SHARE = 0.005
+# MLlib caches a task's rows as one block, with a draw for each tree: about 200 bytes a row, far more than in Parquet.
+_FOREST_ROWS_PER_TASK = 250_000
 
 
 def walk_forward(bars: DataFrame, n_folds: int = 4) -> DataFrame:
@@ -99,7 +102,7 @@ def challenge_with_forest(bars: DataFrame, forest_dir: str, n_trees: int = 20, m
     its feature list, and tested as it reads back. `best` marks the least test loss, and `beats_logistic` a loss below
     the logistic model's.
     """
-    rows = with_holdout(materialize(labelled_rows(bars).select(*_EXAMPLE)))
+    rows = with_holdout(materialize(labelled_rows(bars).select(*_EXAMPLE), max_rows_per_file=_FOREST_ROWS_PER_TASK))
     problems = {"base_rate": Problem(features=(), rows=IS_TRAIN), "logistic": Problem(rows=IS_TRAIN)}
     fits = fit_all(rows, list(problems.values()))
 
@@ -112,7 +115,7 @@ def challenge_with_forest(bars: DataFrame, forest_dir: str, n_trees: int = 20, m
         seed=SEED,
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    forest = Pipeline(stages=[assembler, trees]).fit(rows.where(IS_TRAIN))
+    forest = _fit_forest(Pipeline(stages=[assembler, trees]), rows.where(IS_TRAIN), fits[0].n_rows)
     with new_run(bars.sparkSession, forest_dir) as folder:
         forest.save(folder)
 
@@ -132,6 +135,16 @@ def challenge_with_forest(bars: DataFrame, forest_dir: str, n_trees: int = 20, m
     )
 
 
+def _fit_forest(pipeline: Pipeline, rows: DataFrame, n_rows: int) -> PipelineModel:
+    """Fit on rows that are stored in small files, with a task for each file if sharing tasks would overfill them."""
+    if n_rows <= _FOREST_ROWS_PER_TASK * rows.rdd.getNumPartitions():
+        return pipeline.fit(rows)
+    # When opening a file counts as a whole task's bytes, no two files share a task, and no shuffle is needed.
+    whole_task = rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+    with temporary_settings(rows.sparkSession, {"spark.sql.files.openCostInBytes": whole_task}):
+        return pipeline.fit(rows)
+
+
 def _fit_and_test(examples: DataFrame, problems: Sequence[Problem]) -> tuple[list[Fit], list[float]]:
     """Each problem's fit on the earlier rows, and its mean loss on the latest fifth."""
     rows = with_holdout(materialize(examples))

@@ -27,7 +27,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return _own_folder(spark, purpose).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, max_rows_per_file: int | None = None) -> DataFrame:
     """Compute rows once for several passes.
 
     They are written as Parquet to the shared folder and deleted when the application ends. Unlike a cache, the copy
@@ -35,7 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = _own_folder(rows.sparkSession, "scratch")
     # Computed numbers hardly ever repeat, so looking for a dictionary would be wasted work.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path)
+    writer = rows.write.option("parquet.enable.dictionary", False)
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+    writer.parquet(folder.path)
     folder.delete_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 

@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import functions as F
 
 from barflow.errors import MissingInputError, TrainingError
 from barflow.jobs import experiments, train
@@ -193,6 +195,31 @@ def test_forest_wins_where_direction_is_not_linear_in_the_features(spark, tmp_pa
     assert PipelineModel.load(current_run(spark, forest_dir)).stages[0].getInputCols() == list(FEATURES)
 
 
+def test_forest_learns_from_every_training_row_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    bars = spark.range(4_000).selectExpr(
+        "id AS bar_id",
+        "id % 10 AS series_id",
+        "timestamp_seconds(id DIV 10 * 86400) AS bar_ts",
+        "double(100 + id % 7) AS price",
+        "double(id % 11) AS volume",
+    )
+    task_sizes, plain_fit = [], RandomForestClassifier.fit
+
+    def measured_fit(trees, examples):
+        task_sizes.extend(size for _, size in examples.groupBy(F.spark_partition_id()).count().collect())
+        return plain_fit(trees, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", measured_fit)
+    monkeypatch.setattr(experiments, "_FOREST_ROWS_PER_TASK", 300)
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    contest = experiments.challenge_with_forest(bars, str(tmp_path), n_trees=2, max_depth=2)
+
+    n_train = (4_000 - 10 * 19) * 4 // 5
+    assert sum(task_sizes) == contest.first().n_train == n_train
+    assert max(task_sizes) <= 300
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
 @pytest.mark.parametrize(
     ("plan", "n_contenders", "winner"),
     [
