Finish point-in-time rows in the task that sums their windows

Symptom: point_in_time_training_set wrote four scratch copies of the archive and shuffled every bar seven times, mostly to join each bar's sums back to its first version and target.
Evidence: On 2.5 million bars it read 32,356,150 rows in 15 scans and 26 stages, shuffled 520 MB and took 52 CPU seconds and 0.54 GB of disk; the closing sort-merge join held 92 MB in a task.
Fix: First version, target and sums now come from one sorted pass. Only series long enough to be cut are stored, once, and only windows and targets that cross a cut are completed afterwards.
Effect: at 1 GB of input CPU 1012 -> 649 s, shuffle 5.50 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 1.74 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4130 -> 2364 s, shuffle 33.55 -> 9.40 GB, spill 0.00 -> 0.00 GB, read 31.48 -> 10.31 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 922 -> 578 s, shuffle 4.70 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 1.66 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -4,10 +4,11 @@ Every version of a bar is valid from its load until the next version's. A bar's
 versions, going back in time, that were valid when it arrived. Any number of later loads may lie between those, so no
 row frame can express this, and a join would pair every bar with its whole past. Instead, tasks search their own slice
 of a series. The few windows that this leaves short are told by a small summary of each slice which earlier slices hold
-the rest, and ask just those.
+the rest, and ask just those. All other bars are finished where they lie, and only series that are cut are stored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -20,17 +21,20 @@ from barflow.functions.numbers import finite, is_finite
 from barflow.operators.features import LONG_WINDOW, MOMENTUM_LAG, SHORT_WINDOW
 from barflow.operators.latest import last_n_per_key, last_per_key
 from barflow.operators.ordered import OrderedRows
-from barflow.operators.slices import SLICE, Extent, Reach
+from barflow.operators.slices import SLICE, Extent, Reach, rows_per_slice
 from barflow.schemas import BAR_KEY, SERIES_KEY
 from barflow.sources.scratch import materialize
 
 _FOREVER = 2**63 - 1
 _ROWS_PER_BUNDLE = 30_000
+_BAR = ["series_id", "time"]
 _SLICE_KEY = ["series_id", SLICE]
 # A row that `asks` wants the window at its moment `since`, of which `skip` bars are accounted for elsewhere.
 _QUESTION = f"series_id long, {SLICE} int, time long, since long, skip long"
+_SEARCHED = (*_SLICE_KEY, "time", "since", "until", "price", "volume", "asks", "skip")
 _SUMS = ("n_bars", "short_total", "long_total", "volume_total", "earlier_price")
-_ANSWER = f"{_QUESTION}, " + ", ".join(f"{name} double" for name in _SUMS)
+# What a bar takes from its first version. `rises` is null if the next bar's final price is not in the same slice.
+_FIRST_VERSION = ("since", "bar_id", "price", "rises")
 
 
 def features_as_first_known(bars: DataFrame) -> DataFrame:
@@ -42,13 +46,9 @@ def features_as_first_known(bars: DataFrame) -> DataFrame:
     volume = F.coalesce(finite("volume"), F.lit(0.0))
     loads = named(time="unix_micros(bar_ts)", since="unix_micros(loaded_at)", volume=volume)
     priced = bars.where(is_finite("price")).select("series_id", "bar_id", "price", *loads)
-    versions = materialize(last_per_key(priced, ("series_id", "time", "since"), ["bar_id"]))
-    extent = Extent.of(versions)
-
-    sums = _window_parts(versions, extent).groupBy("series_id", "time").agg(*(F.sum(n).alias(n) for n in _SUMS))
+    versions = last_per_key(priced, ("series_id", "time", "since"), ["bar_id"])
     return (
-        _first_versions(versions, extent)
-        .join(sums, ["series_id", "time"])
+        _first_versions(versions, Extent.of(bars))
         .withColumn("bar_ts", F.timestamp_micros("time"))
         .selectExpr(
             *BAR_KEY,
@@ -59,46 +59,85 @@ def features_as_first_known(bars: DataFrame) -> DataFrame:
             f"if(n_bars = {LONG_WINDOW}, long_total / {LONG_WINDOW}, NULL) AS sma_20",
             f"if(n_bars > {MOMENTUM_LAG}, price - earlier_price, NULL) AS momentum_5",
             f"if(n_bars = {LONG_WINDOW}, volume_total / {LONG_WINDOW}, NULL) AS volume_sma_20",
-            "target",
+            "if(rises, 1, 0) AS target",
         )
     )
 
 
 def _first_versions(versions: DataFrame, extent: Extent) -> DataFrame:
-    def label(window: WindowSpec) -> dict[str, Column]:
-        return {"target": F.coalesce(F.lead("final").over(window) > F.col("final"), F.lit(False)).cast("int")}
-
-    ends = named(
-        since="min(since)", bar_id="min_by(bar_id, since)", price="min_by(price, since)", final="max_by(price, since)"
-    )
-    per_bar = materialize(versions.groupBy("series_id", "time").agg(*ends))
-    return OrderedRows.rolling(per_bar, SERIES_KEY, ["time"], Reach(after=1), label, extent=extent).to_frame()
+    """Each bar's first version, with the sums over its window and whether the next bar ends up higher."""
+    sliced = _in_order(versions, SERIES_KEY, extent)
+    if not sliced.slices.cuts:
+        return _of_whole_series(versions, extent)
+    is_cut = sliced.slices.in_cut_group()
+    return _of_whole_series(versions.where(~is_cut), extent).unionByName(_of_cut_series(sliced.where(is_cut)))
 
 
-def _window_parts(versions: DataFrame, extent: Extent) -> DataFrame:
-    """For each bar, the sums over its window, in one row for each slice that holds a part of it."""
+def _in_order(versions: DataFrame, keys: Sequence[str], extent: Extent) -> OrderedRows:
+    """Add until when each version was valid, whether it is its bar's first and so `asks`, and `rises`."""
 
     def validity(window: WindowSpec) -> dict[str, Column]:
         replaced = F.lead("time").over(window) == F.col("time")
         until = F.when(replaced, F.lead("since").over(window)).otherwise(_FOREVER)
         return {"until": until, "asks": ~F.lag("time").over(window).eqNullSafe(F.col("time")), "skip": F.expr("0L")}
 
-    sliced = OrderedRows.rolling(versions, SERIES_KEY, ["time", "since"], Reach(1, 1), validity, extent=extent).stored()
-    rows = sliced.rows.drop("bar_id")
-    bundled = rows.withColumn("bundle", F.pmod(F.xxhash64(*_SLICE_KEY), extent.n_rows // _ROWS_PER_BUNDLE + 1))
-    own = bundled.groupBy("bundle").applyInArrow(_sum_windows, _ANSWER)
-    if not sliced.slices.cuts:
-        return own
+    ordered = OrderedRows.rolling(versions, keys, ["time", "since"], Reach(1, 1), validity, extent=extent)
+    final_price = f"if(until = {_FOREVER}, price, NULL)"
+    first, second = (F.expr(f"lead({final_price}, {n}) IGNORE NULLS").over(ordered.window) for n in (1, 2))
+    # After a version that was replaced, the first final price is still that of its own bar.
+    rises = F.when(F.col("until") == _FOREVER, first > F.col("price")).otherwise(second > first)
+    return ordered.with_columns(rises=rises)
+
 
-    own, is_cut = materialize(own), sliced.slices.in_cut_group()
-    address = partial(_address_questions, _earliest_bars(rows.where(is_cut)))
-    short = own.where(is_cut).where(f"n_bars < {LONG_WINDOW}")
-    questions = materialize(short.mapInArrow(address, f"{_QUESTION}, sender int"))
+def _of_whole_series(versions: DataFrame, extent: Extent) -> DataFrame:
+    """`_first_versions` for series that need no cut. They are shuffled in bundles, which Python takes as they come."""
+    bundle = F.pmod(F.xxhash64(*SERIES_KEY), extent.n_rows // _ROWS_PER_BUNDLE + 1)
+    bundled = versions.withColumn("bundle", bundle).repartition("bundle")
+    uncut = Extent(extent.n_rows, rows_per_slice(versions.sparkSession, extent.n_rows))
+    rows = _in_order(bundled, ["bundle", *SERIES_KEY], uncut).rows
+    return _with_sums(rows, ["bundle"]).where("asks").select(*_BAR, *_FIRST_VERSION, *_SUMS)
+
+
+def _of_cut_series(sliced: OrderedRows) -> DataFrame:
+    """`_first_versions` for long series. The first and last final price of each slice settle the targets at a cut."""
+
+    def label(window: WindowSpec) -> dict[str, Column]:
+        return {"rises_at_edge": F.coalesce("rises", F.lead("price").over(window) > F.col("price"))}
+
+    is_outermost = (F.first("time").over(sliced.window) == F.col("time")) | F.isnull("rises")
+    marked = sliced.rows.withColumn("is_edge", (F.col("until") == _FOREVER) & is_outermost)
+    rows = replace(sliced, rows=_with_sums(marked, _SLICE_KEY)).stored().rows
+
+    two_per_slice = Extent.of_groups_up_to(2 * (len(sliced.slices.cuts) + 1))
+    edges = OrderedRows.rolling(rows.where("is_edge"), SERIES_KEY, ["time"], Reach(0, 1), label, extent=two_per_slice)
+    # The bound on the number of slices bounds this broadcast.
+    labelled = _window_parts(rows).join(F.broadcast(edges.to_frame().select(*_BAR, "rises_at_edge")), _BAR, "left")
+    return labelled.withColumn("rises", F.coalesce("rises", "rises_at_edge")).drop("rises_at_edge")
+
+
+def _window_parts(rows: DataFrame) -> DataFrame:
+    """The first versions among stored slices, with the parts of their windows that lie in earlier slices added."""
+    own = rows.where("asks")
+    full, short = own.where(f"n_bars = {LONG_WINDOW}"), own.where(f"n_bars < {LONG_WINDOW}")
+    address = partial(_address_questions, _earliest_bars(rows))
+    asking = short.select(*_SLICE_KEY, "time", "since", "n_bars")
+    questions = materialize(asking.mapInArrow(address, f"{_QUESTION}, sender int"))
     # Each asking slice gets a copy of the slice it asks, so one that all others ask is no hot spot.
-    asked = rows.join(questions.select(*_SLICE_KEY, "sender").distinct(), _SLICE_KEY).withColumn("asks", F.lit(False))
+    senders = questions.select(*_SLICE_KEY, "sender").distinct()
+    asked = rows.select(*_SEARCHED).join(senders, _SLICE_KEY).withColumn("asks", F.lit(False))
     never_valid = ("since AS until", "0D AS price", "0D AS volume")
     visits = asked.unionByName(questions.selectExpr("*", "true AS asks", *never_valid))
-    return own.union(visits.groupBy(*_SLICE_KEY, "sender").applyInArrow(_sum_windows, _ANSWER))
+    answers = _with_sums(visits, [*_SLICE_KEY, "sender"]).where("asks").select(*_BAR, *_SUMS)
+
+    parts = short.unionByName(answers, allowMissingColumns=True).groupBy(*_BAR)
+    completed = parts.agg(*(F.max(n).alias(n) for n in _FIRST_VERSION), *(F.sum(n).alias(n) for n in _SUMS))
+    return full.select(completed.columns).union(completed)
+
+
+def _with_sums(rows: DataFrame, together: Sequence[str]) -> DataFrame:
+    """Apply `_sum_windows` to groups that consist of whole slices."""
+    schema = ", ".join([rows.schema.toDDL(), *(f"{name} double" for name in _SUMS)])
+    return rows.groupBy(*together).applyInArrow(_sum_windows, schema)
 
 
 def _earliest_bars(rows: DataFrame) -> pa.Table:
@@ -137,8 +176,10 @@ def _address_questions(earliest: pa.Table, short_windows: Iterator[pa.RecordBatc
 
 def _sum_windows(table: pa.Table) -> pa.Table:
     """For each row that asks, add up the versions in its slice, up to its time, that were valid at its moment."""
+    if any(table[name].null_count for name in (*_BAR, "since")):
+        raise ValueError("a bar that has a price needs a series_id, a bar_ts and a loaded_at")
     table = table.sort_by([(name, "ascending") for name in (*_SLICE_KEY, "time", "since")])
-    column = {name: table[name].to_numpy() for name in table.column_names}
+    column = {name: table[name].to_numpy() for name in _SEARCHED}
     slice_starts, slice_of = _runs(column["series_id"], column[SLICE])
     bar_starts, bar_of = _runs(slice_of, column["time"])
     search = _BackwardSearch(np.where(column["since"] < column["until"], column["since"], _FOREVER)[bar_starts])
@@ -148,16 +189,15 @@ def _sum_windows(table: pa.Table) -> pa.Table:
     asking = np.flatnonzero(column["asks"])
     at, floors = bar_of[asking] + 1, bar_of[slice_starts[slice_of[asking]]]
     moments, depths = column["since"][asking], column["skip"][asking]
-    sums, rows = np.zeros((len(_SUMS), len(asking))), np.arange(len(asking))
+    sums, rows = np.zeros((len(_SUMS), len(table))), np.arange(len(asking))
     while len(rows := search.step(at, rows[depths[rows] < LONG_WINDOW], moments, floors)):
         versions = np.searchsorted(version_keys, at[rows] * len(table) + moment_ranks[asking[rows]], "right") - 1
         is_valid = moments[rows] < column["until"][versions]
         hits, price, volume = rows[is_valid], column["price"][versions[is_valid]], column["volume"][versions[is_valid]]
         is_recent, is_lagged = depths[hits] < SHORT_WINDOW, depths[hits] == MOMENTUM_LAG
-        sums[:, hits] += np.ones(len(hits)), price * is_recent, price, volume, price * is_lagged
+        sums[:, asking[hits]] += np.ones(len(hits)), price * is_recent, price, volume, price * is_lagged
         depths[hits] += 1
-    question = {name: column[name][asking] for name in (*_SLICE_KEY, "time", "since", "skip")}
-    return pa.table(question | dict(zip(_SUMS, sums, strict=True)))
+    return pa.table([*table.columns, *sums], [*table.column_names, *_SUMS])
 
 
 def _runs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from barflow.errors import EmptySplitError, MissingInputError, UnreadableTextError
@@ -189,6 +190,33 @@ def test_point_in_time_windows_reach_over_any_number_of_later_loads(spark, tmp_p
     assert_same(features.point_in_time_training_set(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_point_in_time_targets_follow_corrections_across_cuts(spark, tmp_path):
+    """Some bars have more versions than a slice has rows. Some loads tie or lack numbers, and some rows come twice."""
+    chance = random.Random(2)
+    n_versions = {1: [1, 1, 2, 3, 1, 90, 70, 1] * 8, 2: [2, 1, 3, 1], 3: [80]}
+    loads = [
+        (series, FIRST_DAY + day * DAY, FIRST_DAY + day * DAY + chance.randrange(300) * HOUR)
+        for series, counts in n_versions.items()
+        for day, count in enumerate(counts)
+        for _ in range(count)
+    ]
+    numbers = (None, math.nan, math.inf, *map(float, range(12)))
+    bars = [(n, series, time, *chance.choices(numbers, k=6), loaded) for n, (series, time, loaded) in enumerate(loads)]
+    write_table(tmp_path, "price_bars", bars + chance.sample(bars, 400))
+    expected = run_sql(str(tmp_path), features_sql.POINT_IN_TIME_TABLE)
+    assert_same(features.point_in_time_training_set(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(
+    ("series", "time", "loaded"), [(None, FIRST_DAY, FIRST_DAY), (1, None, FIRST_DAY), (1, FIRST_DAY, None)]
+)
+def test_point_in_time_refuses_a_priced_bar_that_cannot_be_placed(spark, tmp_path, series, time, loaded):
+    write_table(tmp_path, "price_bars", [(1, series, time, *[1.0] * 6, loaded)])
+    with pytest.raises(PythonException):
+        features.point_in_time_training_set(spark, str(tmp_path))
+
+
 def test_the_archive_can_be_compacted_in_place_and_is_then_sorted(spark, odd_dir, tmp_path):
     archive.compact(read_table(spark, odd_dir, "price_bars"), str(tmp_path))
     again = archive.compact(read_bars(spark, str(tmp_path)), str(tmp_path))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from barflow.operators.cleaning import clean_rows, parse_vendor_rows
 from barflow.operators.messages import decode_messages
+from barflow.operators.point_in_time import features_as_first_known
 from barflow.operators.restating import near_changes
 from barflow.plans import evaluation, features, market
 from barflow.sources.tables import read_table
@@ -40,6 +41,23 @@ def test_only_the_slice_sizes_of_a_single_series_meet_in_one_task(spark, odd_dir
     assert re.findall(r"(\w+)#", gathered) == ["_slice", "count"]
 
 
+def test_point_in_time_rows_of_short_series_are_neither_stored_nor_joined(spark, odd_dir):
+    bars = read_table(spark, odd_dir, "price_bars").where("series_id IN (3, 4, 5)")
+    rows = features_as_first_known(bars)
+    plan = physical_plan(rows)
+    assert rows.inputFiles() == bars.inputFiles()
+    assert "Join" not in plan
+    # One shuffle picks the versions. The windows and Python share the other, and its sort.
+    assert len(shuffles(plan)) == 2
+    assert len(re.findall(r"Sort\n.*\nArguments: \[bundle", plan)) == 1
+
+
+def test_point_in_time_targets_of_long_series_take_no_shuffled_join(spark, odd_dir):
+    plan = physical_plan(features_as_first_known(read_table(spark, odd_dir, "price_bars")))
+    joins_by_bar = re.findall(r"^\(\d+\) (\w+Join)\nLeft keys .*\btime#", plan, re.MULTILINE)
+    assert set(joins_by_bar) == {"BroadcastHashJoin"}
+
+
 def test_cleaning_and_decoding_need_no_shuffle_and_no_python(spark, odd_dir):
     cleaning = physical_plan(clean_rows(parse_vendor_rows(read_table(spark, odd_dir, "vendor_bars"))))
     decoding = physical_plan(decode_messages(read_table(spark, odd_dir, "feed_messages")).where("fault IS NULL"))
