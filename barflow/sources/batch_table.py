@@ -120,15 +120,23 @@ class BatchTable:
         return batch
 
     def read(
-        self, before: int | None = None, only: KeyFilter = lambda rows: rows, months: Sequence[int] | None = None
+        self,
+        before: int | None = None,
+        only: KeyFilter = lambda rows: rows,
+        months: Sequence[int] | None = None,
+        *,
+        is_lookup: bool = False,
     ) -> DataFrame:
         """The table as it is now, or as it was before the batch that is being written.
 
         `only` picks rows by their key columns. It is applied before the versions of a key are brought together, so
         the rest of the table is not shuffled. Of a monthly table, only the given `months` are opened.
+
+        To spare a large base a sort, it is joined with the upserts, which reads these twice. If `only` keeps just
+        the keys of one batch, the read `is_lookup`: base and upserts then share one scan, and `only` runs once.
         """
         base, folders = self._base_and_later(self._folders(before))
-        return self._current(base, folders, only, months).selectExpr(*self.columns)
+        return self._current(base, folders, only, months, is_lookup).selectExpr(*self.columns)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that the latest write, or another that was not folded yet, added."""
@@ -140,11 +148,16 @@ class BatchTable:
         folders: list[_Folder],
         only: KeyFilter = lambda rows: rows,
         months: Sequence[int] | None = None,
+        is_lookup: bool = False,
     ) -> DataFrame:
-        versions = self._scan([folder.name for folder in folders], months)
-        if folders:
+        names = [folder.name for folder in folders]
+        if is_lookup:
+            # Rows of the first load have no batch number, which ranks them below every upsert.
+            base, names = [], base + names
+        versions = self._scan(names, months)
+        if names:
             versions = only(versions)
-        rows = last_n_per_key(versions, self.keys, [_BATCH], 1) if self.keys and len(folders) > 1 else versions
+        rows = last_n_per_key(versions, self.keys, [_BATCH], 1) if self.keys and len(names) > 1 else versions
         if not base:
             return rows
         older = only(self._scan(base, months))

@@ -75,7 +75,7 @@ class ForwardJob(MicroBatchJob):
         # Copies end up side by side and are dropped there; only a flood of them is worth a shuffle of its own.
         usable = batch.usable.distinct() if batch.has_flood() else batch.usable
         arrivals = usable.selectExpr("*", "true AS is_new")
-        tails = self.history.read(before=batch.number, only=batch.of_its_series)
+        tails = self.history.read(before=batch.number, only=batch.of_its_series, is_lookup=True)
         carried = tails.selectExpr("series_id", "inline(bars)", "false AS is_new")
         # Carried bars have no time of arrival, and nulls sort first.
         in_order = OrderedRows.of(
@@ -85,6 +85,9 @@ class ForwardJob(MicroBatchJob):
             extent=batch.extent,
             spread_like=arrivals,
         )
+        if in_order.slices.cuts and tails.inputFiles():
+            # Carrying the maximum across cuts takes a second pass, which would look up the stored history again.
+            batch.keep(tails)
         return (
             in_order.with_columns(previous=F.lag(F.expr(RECORD)).over(in_order.window))
             .running(newest_ts=running_max("bar_ts", with_current_row=False))

@@ -70,6 +70,21 @@ def test_upserts_replace_by_key_and_a_retried_batch_changes_nothing(spark, tmp_p
     assert as_tuples(table.read(only=lambda rows: rows.where("id = 2"))) == [(2, "first")]
 
 
+@pytest.mark.parametrize("n_batches", [0, 1, 2, 3])
+def test_a_lookup_scans_and_filters_base_and_upserts_once(spark, tmp_path, monkeypatch, n_batches):
+    """The third batch folds the others into a new base."""
+    monkeypatch.setattr(batch_table, "FOLD_AFTER", 2)
+    table = BatchTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.load_once(lambda: pairs(spark, dict.fromkeys([None, *range(6)], "loaded")))
+    for batch in range(n_batches):
+        table.write(pairs(spark, {batch: str(batch), batch + 1: None, -1: str(batch)}))
+
+    only = Mock(side_effect=lambda rows: rows.where("id IS DISTINCT FROM 2"))
+    found = table.read(only=only, is_lookup=True)
+    assert only.call_count == found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert as_tuples(found.orderBy("id")) == as_tuples(table.read(only=only).orderBy("id"))
+
+
 @pytest.mark.parametrize("keys", [[], ["id"]])
 def test_folding_keeps_the_rows_and_deletes_only_the_writers_own_folders(spark, tmp_path, monkeypatch, keys):
     monkeypatch.setattr(batch_table, "FOLD_AFTER", 2)

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barflow.errors import MissingInputError, MissingModelError, StorageError
 from barflow.jobs.publish import publish
@@ -358,6 +359,17 @@ def test_a_small_batch_reads_little_more_from_ten_times_the_past(spark, tmp_path
     assert 0 < large < 2 * small
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_a_batch_that_is_cut_into_slices_reads_the_history_once(spark, odd_dir, tmp_path, monkeypatch):
+    job = WarmFeatures(spark, str(tmp_path), table_path(odd_dir, "price_bars"))
+    n_stored, n_read, of_its_series = job.history.read().count(), spark.sparkContext.accumulator(0), Batch.of_its_series
+    counted = F.udf(lambda _: n_read.add(1) or True, "boolean").asNondeterministic()("series_id")
+    monkeypatch.setattr(Batch, "of_its_series", lambda batch, rows: of_its_series(batch, rows.where(counted)))
+    features = job.catch_up(FolderTopic(table_path(odd_dir, "feed_messages"), None))
+    assert n_read.value == n_stored
+    assert_same(features, run_sql(odd_dir, feed_sql.WARM_FEATURES))
+
+
 def test_sessions_are_continued_without_reading_the_closed_ones(spark, odd_dir, tmp_path, monkeypatch):
     job = FeedSessions(spark, str(tmp_path))
     monkeypatch.setattr(job.output, "read", lambda: None)
