@@ -20,6 +20,8 @@ MESSAGE_SCHEMA = {
     "Change": "double",
 }
 
+# Every value that `_FAULT` can give.
+FAULTS = ("not_json", "no_series", "bad_date", "bad_price")
 _FAULT = """
     CASE WHEN NOT decoded THEN 'not_json'
          WHEN series_id IS NULL THEN 'no_series'

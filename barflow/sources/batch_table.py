@@ -138,6 +138,10 @@ class BatchTable:
         base, folders = self._base_and_later(self._folders(before))
         return self._current(base, folders, only, months, is_lookup).selectExpr(*self.columns)
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether `write` would take this batch for a retry, and so not compute its rows."""
+        return any(folder.last >= batch for folder in self._folders())
+
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that the latest write, or another that was not folded yet, added."""
         return self._scan([each.name for each in self._folders() if each.first == batch == each.last]).drop(_BATCH)

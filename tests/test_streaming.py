@@ -5,6 +5,7 @@ import logging
 import shutil
 from collections.abc import Callable
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from barflow.plans.shared_sql import SERVING_FEATURES
 from barflow.sources.batch_table import BatchTable
 from barflow.sources.tables import read_output, read_table, table_path
 from barflow.sources.topics import FolderTopic
+from barflow.streaming import history
 from barflow.streaming.features import RestatedFeatures, TrainingRows, WarmFeatures
 from barflow.streaming.history import RejectLog
 from barflow.streaming.job import Batch, StreamJob
@@ -138,6 +140,25 @@ def test_every_message_is_either_scored_or_rejected_once(spark, odd_dir, tmp_pat
     assert set(kept["reason"]) == {"not_json", "no_series", "bad_date", "bad_price", "repeated", "late"}
 
 
+def test_rejects_are_counted_as_they_are_written_and_a_retry_logs_the_same(
+    spark, odd_dir, tmp_path, monkeypatch, caplog
+):
+    job = LiveScoring(spark, str(tmp_path), table_path(odd_dir, "stored_models"))
+    topic = FolderTopic(table_path(odd_dir, "feed_messages"), None)
+    with caplog.at_level(logging.INFO, "barflow"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the storage went away"):
+            patch.setattr(history, "_count_verdicts", Mock(side_effect=AssertionError("a pass only for counting")))
+            patch.setattr(job.output, "write", Mock(side_effect=OSError("the storage went away")))
+            job.catch_up(topic)
+        n_scored = job.catch_up(topic).count()
+
+    expected = run_sql(odd_dir, feed_sql.REJECTED_MESSAGES)
+    assert_same(job.rejects.read().drop("payload"), expected)
+    reasons = expected.to_pandas()["reason"].value_counts().sort_index().to_dict()
+    logged = [record.message for record in caplog.records if "accepted" in record.message]
+    assert logged == [f"batch 0: {n_scored} accepted, {expected.num_rows} rejected {reasons}"] * 2
+
+
 def test_sketched_counts_are_close_to_exact_ones(spark, odd_dir, sample_dir, tmp_path, rough_ride):
     """`n_rows` is the traffic with all its copies, so the topic has to deliver just what the table holds."""
     results = {
